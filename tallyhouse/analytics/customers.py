@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_total
 from tallyhouse.models.dimensions import activity_status
-from tallyhouse.operators.components import connected_components, links_by_shared_value
+from tallyhouse.operators.components import (
+    connected_components,
+    holders_of_shared_values,
+    links_by_shared_value,
+)
 from tallyhouse.operators.history import with_version_at
 from tallyhouse.operators.joins import broadcast_if_few, lookup, spread_join
 from tallyhouse.session import checkpointed
@@ -55,7 +59,7 @@ def linked_accounts(dim_users: DataFrame, slv_events: DataFrame) -> DataFrame:
     Each user gets their group's smallest user id, its size and its lifetime revenue. Closed and
     unknown accounts link nothing.
     """
-    visits = slv_events.select("session_id", "user_id").dropna().distinct()
+    visits = holders_of_shared_values(slv_events, "user_id", "session_id")
     visits = checkpointed(spread_join(visits, dim_users.select("user_id"), "user_id", "inner"))
     links = links_by_shared_value(dim_users, "user_id", "email").union(
         links_by_shared_value(visits, "user_id", "session_id")

@@ -1,6 +1,6 @@
 """How the shop runs: stock, fulfilment and daily order volume."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_total, money_as_doubles, ratio
@@ -10,7 +10,9 @@ from tallyhouse.operators.joins import lookup
 FULFILMENT_PERCENTILES = {"median_hours": 50, "p95_hours": 95}
 
 
-def inventory_aging(slv_inventory_items: DataFrame, brz_distribution_centers: DataFrame) -> DataFrame:
+def inventory_aging(
+    slv_inventory_items: DataFrame, brz_distribution_centers: DataFrame
+) -> DataFrame:
     """Sell-through, days to sell, and the age and cost of unsold stock per depot and category."""
     sold, days = F.col("is_sold"), F.col("days_in_inventory")
     center = F.col("product_distribution_center_id").alias("distribution_center_id")
@@ -52,18 +54,17 @@ def fulfilment_times(slv_orders: DataFrame, slv_users: DataFrame) -> DataFrame:
             "in_all": F.sum(measured).over(in_group),
         }
     )
-    percentiles = [
-        F.min(F.when((hours >= 0) & (F.col("up_to") * 100 >= F.col("in_all") * level), hours)).alias(
-            name
-        )
-        for name, level in FULFILMENT_PERCENTILES.items()
-    ]
+
+    def percentile(level: int) -> Column:
+        is_enough = F.col("up_to") * 100 >= F.col("in_all") * level
+        return F.min(F.when((hours >= 0) & is_enough, hours))
+
     return histogram.groupBy(*group).agg(
         F.sum(orders).alias("total_orders"),
         F.sum(measured).alias("measured_orders"),
         F.sum(F.when(hours < 0, orders).otherwise(0)).alias("negative_orders"),
         ratio(F.sum(measured * hours), F.sum(measured)).alias("avg_hours"),
-        *percentiles,
+        *[percentile(level).alias(name) for name, level in FULFILMENT_PERCENTILES.items()],
     )
 
 

@@ -96,8 +96,8 @@ def attributes_at_purchase(
     accounts = copies_to_date(models["user_extracts"], models["shop_users"], models.settings)
     return customers.attributes_at_purchase(
         models["fct_order_items"],
-        product_history(catalogs, models["brz_distribution_centers"]),
-        user_history(accounts, models["channel_map"]),
+        product_history(catalogs, models["brz_distribution_centers"], models.settings.run_time),
+        user_history(accounts, models["channel_map"], models.settings.run_time),
     )
 
 

@@ -112,4 +112,5 @@ def _with_idle_months(rows: DataFrame, measures: list[str]) -> DataFrame:
     repeated = rows.withColumn("_month", each_month("revenue_month", "until"))
     is_own = F.col("_month") == F.col("revenue_month")
     zeroed = {name: F.when(is_own, F.col(name)).otherwise(0) for name in measures}
-    return repeated.withColumns({**zeroed, "revenue_month": F.col("_month")}).drop("_month", "until")
+    filled = repeated.withColumns({**zeroed, "revenue_month": F.col("_month")})
+    return filled.drop("_month", "until")

@@ -1,4 +1,7 @@
-"""The product page, from the product analytics report. In a mean, every product weighs the same."""
+"""The product page, from the product report with or without its ranks.
+
+In a mean, every product weighs the same whatever it sold.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_totals, money_as_doubles, percent
+from tallyhouse.models.sales_reports import product_ranks
 from tallyhouse.operators.ranking import Rank, exact_quantile, with_ranks
 from tallyhouse.session import checkpointed
 
@@ -57,10 +61,18 @@ def margin_vs_returns(products: DataFrame) -> DataFrame:
 
 
 def ranked_table(products: DataFrame, length: int | None = None) -> DataFrame:
-    """The performance table in revenue order: its first ``length`` rows, or all of them."""
-    place = F.struct("overall_revenue_rank", F.isnull("product_id").alias("no_id"), "product_id")
+    """The performance table in revenue order: its first ``length`` rows, or all of them.
+
+    A revenue rank depends only on the products that sold more, so the head of the table is ranked
+    without the rest.
+    """
+    ranks = product_ranks()
+    del ranks["units_rank_in_category"]
+    by_revenue = ranks["overall_revenue_rank"].sort_key.alias("revenue")
+    place = F.struct(by_revenue, F.isnull("product_id").alias("no_id"), "product_id")
     listed = products if length is None else products.orderBy(place).limit(length)
-    return with_ranks(listed, {"list_position": Rank(place)}).select(
+    missing = {name: rank for name, rank in ranks.items() if name not in products.columns}
+    return with_ranks(listed, {"list_position": Rank(place), **missing}).select(
         "list_position",
         "product_id",
         "product_name",

@@ -1,7 +1,7 @@
-"""One-call dashboard tables, with no filter set.
+"""One-call dashboard tables.
 
 ``folder`` is a built warehouse, whose stored reports are read, or a folder of raw tables, from
-which the report is computed on the way. For filters, call the page's function on the report.
+which the report is computed on the way.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,8 @@ from tallyhouse.dashboards import (
     retention,
     segments,
 )
-from tallyhouse.plans.warehouse import open_models
+from tallyhouse.models.sales_reports import product_sales
+from tallyhouse.plans.warehouse import Models, Warehouse, open_models
 from tallyhouse.settings import Settings
 
 
@@ -55,17 +56,27 @@ def mrr_movement_mix(
 
 
 def retention_rollup(
-    spark: SparkSession, folder: str, settings: Settings | None = None
+    spark: SparkSession,
+    folder: str,
+    settings: Settings | None = None,
+    segment: str | None = None,
+    last_period: int = 12,
 ) -> DataFrame:
     """Retention per cohort and period, over all segments."""
-    return retention.rollup(open_models(spark, folder, settings)["rpt_cohort_retention"])
+    report = open_models(spark, folder, settings)["rpt_cohort_retention"]
+    return retention.rollup(report, segment, last_period)
 
 
 def retention_matrix(
-    spark: SparkSession, folder: str, settings: Settings | None = None
+    spark: SparkSession,
+    folder: str,
+    settings: Settings | None = None,
+    segment: str | None = None,
+    last_period: int = 12,
 ) -> DataFrame:
     """The cohort retention heatmap."""
-    return retention.matrix(open_models(spark, folder, settings)["rpt_cohort_retention"])
+    report = open_models(spark, folder, settings)["rpt_cohort_retention"]
+    return retention.matrix(report, segment, last_period)
 
 
 def retention_curves(
@@ -177,63 +188,97 @@ def filter_options(spark: SparkSession, folder: str, settings: Settings | None =
 
 
 def segment_revenue_trend(
-    spark: SparkSession, folder: str, settings: Settings | None = None
+    spark: SparkSession,
+    folder: str,
+    settings: Settings | None = None,
+    segment: str | None = None,
+    category: str | None = None,
 ) -> DataFrame:
     """Monthly revenue per segment, unfiltered and per category."""
-    return segments.revenue_trend(open_models(spark, folder, settings)["rpt_revenue_by_segment"])
+    report = open_models(spark, folder, settings)["rpt_revenue_by_segment"]
+    return segments.revenue_trend(report, segment, category)
 
 
 def margin_by_category(
-    spark: SparkSession, folder: str, settings: Settings | None = None
+    spark: SparkSession,
+    folder: str,
+    settings: Settings | None = None,
+    segment: str | None = None,
+    category: str | None = None,
 ) -> DataFrame:
     """Each category's gross margin and its rating."""
     report = open_models(spark, folder, settings)["rpt_revenue_by_segment"]
-    return segments.margin_by_category(report)
+    return segments.margin_by_category(report, segment, category)
 
 
-def top_countries(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
+def top_countries(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings | None = None,
+    segment: str | None = None,
+    category: str | None = None,
+) -> DataFrame:
     """The 40 countries with the most revenue."""
-    return segments.top_countries(open_models(spark, folder, settings)["rpt_revenue_by_segment"])
+    report = open_models(spark, folder, settings)["rpt_revenue_by_segment"]
+    return segments.top_countries(report, segment, category)
 
 
 def subscriber_order_mix(
-    spark: SparkSession, folder: str, settings: Settings | None = None
+    spark: SparkSession,
+    folder: str,
+    settings: Settings | None = None,
+    segment: str | None = None,
+    category: str | None = None,
 ) -> DataFrame:
     """Monthly orders of subscribers and of others."""
     report = open_models(spark, folder, settings)["rpt_revenue_by_segment"]
-    return segments.subscriber_order_mix(report)
+    return segments.subscriber_order_mix(report, segment, category)
 
 
 def channel_revenue_matrix(
-    spark: SparkSession, folder: str, settings: Settings | None = None
+    spark: SparkSession,
+    folder: str,
+    settings: Settings | None = None,
+    segment: str | None = None,
+    category: str | None = None,
 ) -> DataFrame:
     """The full grid of revenue by channel and month."""
-    return segments.channel_matrix(open_models(spark, folder, settings)["rpt_revenue_by_segment"])
+    report = open_models(spark, folder, settings)["rpt_revenue_by_segment"]
+    return segments.channel_matrix(report, segment, category)
 
 
 def product_kpis(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The headline product figures."""
-    return products.kpis(open_models(spark, folder, settings)["rpt_product_analytics"])
+    return products.kpis(_product_sales(open_models(spark, folder, settings)))
 
 
 def category_tree(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The revenue treemap of categories and departments."""
-    return products.category_tree(open_models(spark, folder, settings)["rpt_product_analytics"])
+    return products.category_tree(_product_sales(open_models(spark, folder, settings)))
 
 
 def margin_vs_returns(
     spark: SparkSession, folder: str, settings: Settings | None = None
 ) -> DataFrame:
     """Each category's mean margin against its mean return rate."""
-    return products.margin_vs_returns(open_models(spark, folder, settings)["rpt_product_analytics"])
+    return products.margin_vs_returns(_product_sales(open_models(spark, folder, settings)))
 
 
-def top_products(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
-    """The 20 products with the most revenue."""
-    report = open_models(spark, folder, settings)["rpt_product_analytics"]
-    return products.ranked_table(report, length=20)
+def top_products(
+    spark: SparkSession, folder: str, settings: Settings | None = None, length: int | None = 20
+) -> DataFrame:
+    """The products with the most revenue; without a length, the whole ranked table."""
+    report = _product_sales(open_models(spark, folder, settings))
+    return products.ranked_table(report, length)
 
 
 def product_table(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The whole product performance table in revenue order."""
-    return products.ranked_table(open_models(spark, folder, settings)["rpt_product_analytics"])
+    return products.ranked_table(_product_sales(open_models(spark, folder, settings)))
+
+
+def _product_sales(models: Models) -> DataFrame:
+    """The stored product report, or its figures without the cost of ranking the whole catalog."""
+    if isinstance(models, Warehouse):
+        return models["rpt_product_analytics"]
+    return models.compute(product_sales)

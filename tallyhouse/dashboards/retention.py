@@ -45,7 +45,8 @@ def matrix(retention: DataFrame, segment: str | None = None, last_period: int =
 def curves(retention: DataFrame, cohorts: int = 12, last_period: int = 12) -> DataFrame:
     """The latest cohorts' curves for every choice of segment, that of all segments included."""
     choices = F.explode(F.array(F.lit(ALL_SEGMENTS), "customer_segment"))
-    points = _by_period(retention.withColumn("segment_choice", choices), last_period, "segment_choice")
+    per_choice = retention.withColumn("segment_choice", choices)
+    points = _by_period(per_choice, last_period, "segment_choice")
     age = F.dense_rank().over(Window.partitionBy("segment_choice").orderBy(F.desc("cohort")))
     return points.withColumn("_age", age).where(F.col("_age") <= cohorts).drop("_age")
 

@@ -10,15 +10,18 @@ _ISO_TIME = (
     r"^(\d{4})-?(\d\d)-?(\d\d)"
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(?:Z|([+-]\d\d(?::?\d\d)?))?)?\z"
 )
+_COMPLETE_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _OMITTED_TIME_PART = r"(?<=[ :.])(?=[:.U])"
 _NUMBER = r"(?i)^\s*[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)?|nan|inf|infinity)\s*$"
 
 
 def iso_time(text: ColumnOrName) -> Column:
     """The instant that ISO 8601 text names. Without an offset it is UTC, in any session."""
+    text = as_column(text)
     spelled_out = F.regexp_replace(text, _ISO_TIME, "$1-$2-$3 $4:$5:$6.$7UTC$8")
     complete = F.regexp_replace(spelled_out, _OMITTED_TIME_PART, "0")
-    return F.when(as_column(text).rlike(_ISO_TIME), complete.try_cast("timestamp"))
+    usable = F.when(text.rlike(_COMPLETE_TIME), text).when(text.rlike(_ISO_TIME), complete)
+    return usable.try_cast("timestamp")
 
 
 def is_number(text: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import ColumnOrName
+from tallyhouse.functions import ColumnOrName, as_column
 
 # The code points with Unicode's White_Space property. Spark's plain trim knows only U+0020.
 WHITE_SPACE = (
@@ -15,7 +15,10 @@ WHITE_SPACE = (
 
 def stripped(text: ColumnOrName) -> Column:
     """The text without surrounding Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Most values begin and end in visible ASCII, which is twice as fast to see as to trim.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def normalized(text: ColumnOrName) -> Column:

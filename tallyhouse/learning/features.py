@@ -1,4 +1,4 @@
-"""What was known about each user at a cut-off, and the regression that both predictors fit to it."""
+"""What was known about each user at a cut-off, and the regression that is fitted to it."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def created_between(rows: DataFrame, start: datetime | None, end: datetime) -> D
 
 
 def order_history(orders: DataFrame, cutoff: datetime, *more: Column) -> DataFrame:
-    """For each user with an order before the cut-off, how recently, often and evenly they ordered."""
+    """How recently, how often and how evenly each user had ordered before the cut-off."""
     age = _age_in_days(cutoff)
     # One bit for each of the last six periods of thirty days.
     period_bit = F.when(age < 180, F.pow(2, F.floor(age / 30)).cast("int")).otherwise(0)
@@ -52,7 +52,7 @@ def order_features() -> list[Column]:
     # Two months are added so that a user with a single order has a usual gap too.
     usual_gap = (tenure - idle + 60) / orders
     return [
-        idle / 90,
+        F.least(idle, F.lit(365)) / 90,
         F.log1p(idle),
         F.log1p(tenure),
         _damped(idle / usual_gap),

@@ -29,8 +29,8 @@ def train(
 ) -> GeneralizedLinearRegressionModel:
     """Fit a Poisson model to the buyers of one period ago, whose outcome the cut-off knows."""
     earlier = cutoff - period
-    later = created_between(orders, earlier, cutoff).where("is_completed").groupBy("user_id").count()
-    examples = _buyers(orders, earlier).join(later, "user_id", "left").fillna(0, "count")
+    later = created_between(orders, earlier, cutoff).where("is_completed").groupBy("user_id")
+    examples = _buyers(orders, earlier).join(later.count(), "user_id", "left").fillna(0, "count")
     return fit_regression(examples, order_features(), F.col("count") / _exposure(), "poisson")
 
 
@@ -60,7 +60,7 @@ def score(
 def with_outcome(
     users: DataFrame, fct_orders: DataFrame, cutoff: datetime, period: timedelta
 ) -> DataFrame:
-    """Add ``actual_revenue``: that of the user's completed orders in the period from the cut-off."""
+    """Add ``actual_revenue``: the user's completed orders in the period from the cut-off."""
     earned = (
         created_between(fct_orders, cutoff, cutoff + period)
         .where("is_completed")

@@ -54,7 +54,7 @@ def dim_users(
     counts = ["total_orders", "completed_orders"]
     amounts = ["lifetime_revenue", "lifetime_gross_margin", "avg_order_item_price"]
     users = (
-        _current(snap_users, "user_id")
+        open_versions(snap_users)
         .join(ordering, "user_id", "left")
         .join(money_as_doubles(spending), "user_id", "left")
         .fillna(0, counts + amounts)
@@ -112,7 +112,7 @@ def dim_products(snap_products: DataFrame, slv_order_items: DataFrame) -> DataFr
     sales = slv_order_items.groupBy("product_id").agg(
         *[measure.alias(name) for name, measure in measures.items()]
     )
-    products = _current(snap_products, "product_id").join(sales, "product_id", "left")
+    products = open_versions(snap_products).join(sales, "product_id", "left")
     return products.fillna(0, list(measures)).select(
         surrogate_key("product_id").alias("product_sk"),
         "product_id",
@@ -151,8 +151,3 @@ def dim_date(spark: SparkSession, settings: Settings) -> DataFrame:
         is_weekend.alias("is_weekend"),
         (~is_weekend).alias("is_weekday"),
     )
-
-
-def _current(history: DataFrame, key: str) -> DataFrame:
-    """The open versions. Stating that they are unique lets Catalyst drop unused joins to them."""
-    return open_versions(history).dropDuplicates([key])

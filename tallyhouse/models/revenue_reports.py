@@ -39,8 +39,8 @@ def rpt_mrr(fct_orders: DataFrame) -> DataFrame:
     context = ("customer_segment", "cohort_month")
     revenue, prior = F.col("monthly_revenue"), F.col("prior_month_revenue")
     by_user = Window.partitionBy("user_id")
-    months = monthly_revenue(fct_orders, *context).withColumn("_index", month_index("revenue_month"))
-    months = months.withColumns(
+    months = monthly_revenue(fct_orders, *context)
+    months = months.withColumn("_index", month_index("revenue_month")).withColumns(
         {
             "prior_month_revenue": F.lag(revenue).over(by_user.orderBy("_index", *context)),
             "_lapses": F.count("*").over(by_user.orderBy("_index").rangeBetween(1, 1)) == 0,

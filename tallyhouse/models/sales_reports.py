@@ -7,11 +7,25 @@ from tallyhouse.functions.money import exact_total, money_as_doubles, ratio
 from tallyhouse.models.dimensions import sales_measures
 from tallyhouse.models.silver import COMPLETE
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import highest_first, with_ranks
+from tallyhouse.operators.ranking import Rank, highest_first, with_ranks
 
 
 def rpt_product_analytics(fct_order_items: DataFrame) -> DataFrame:
-    """Each product's completed sales, ranked within its category and across the catalog.
+    """Each product's completed sales, ranked within its category and across the catalog."""
+    return with_ranks(product_sales(fct_order_items), product_ranks())
+
+
+def product_ranks() -> dict[str, Rank]:
+    """The rankings of the product report."""
+    return {
+        "revenue_rank_in_category": highest_first("total_revenue", within=("category",)),
+        "units_rank_in_category": highest_first("total_units_sold", within=("category",)),
+        "overall_revenue_rank": highest_first("total_revenue"),
+    }
+
+
+def product_sales(fct_order_items: DataFrame) -> DataFrame:
+    """The product report without its ranks.
 
     Lines keep the product text they were stored with. A product that was renamed between
     incremental runs therefore has a row for each text until the fact is fully refreshed.
@@ -25,17 +39,11 @@ def rpt_product_analytics(fct_order_items: DataFrame) -> DataFrame:
         "first_sold_at": F.min("created_at"),
         "last_sold_at": F.max("created_at"),
     }
-    products = (
+    return (
         fct_order_items.where(F.col("status") == COMPLETE)
         .groupBy("product_id", "product_name", "category", "brand", "department")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
     )
-    ranks = {
-        "revenue_rank_in_category": highest_first("total_revenue", within=("category",)),
-        "units_rank_in_category": highest_first("total_units_sold", within=("category",)),
-        "overall_revenue_rank": highest_first("total_revenue"),
-    }
-    return with_ranks(products, ranks)
 
 
 def rpt_revenue_by_segment(

@@ -1,6 +1,7 @@
 """Snapshots: the histories of user profiles and of products."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,16 +75,20 @@ def copies_to_date(extracts: DataFrame, present: DataFrame, settings: Settings)
     return earlier_copies(extracts, settings).unionByName(newest)
 
 
-def user_history(copies: DataFrame, channel_map: DataFrame) -> DataFrame:
+def user_history(
+    copies: DataFrame, channel_map: DataFrame, last_run: datetime | None = None
+) -> DataFrame:
     """The user history that a run on each full copy of the accounts would have left."""
     profiles = slv_users(_loaded_when_taken(copies, brz_users), channel_map)
-    return history_from_copies(profiles, USER_TRACKING, "_loaded_at")
+    return history_from_copies(profiles, USER_TRACKING, "_loaded_at", last_run)
 
 
-def product_history(copies: DataFrame, centers: DataFrame) -> DataFrame:
+def product_history(
+    copies: DataFrame, centers: DataFrame, last_run: datetime | None = None
+) -> DataFrame:
     """The product history that a run on each full copy of the catalog would have left."""
     catalog = slv_products(_loaded_when_taken(copies, brz_products), centers)
-    return history_from_copies(catalog, PRODUCT_TRACKING, "_loaded_at")
+    return history_from_copies(catalog, PRODUCT_TRACKING, "_loaded_at", last_run)
 
 
 def _loaded_when_taken(

@@ -26,7 +26,8 @@ WITH copies AS (
     LEFT JOIN seen USING (product_id, extracted_at)
 ), changes AS (
     SELECT product_id, extracted_at FROM states
-    QUALIFY checked IS DISTINCT FROM lag(checked) OVER (PARTITION BY product_id ORDER BY extracted_at)
+    QUALIFY checked
+        IS DISTINCT FROM lag(checked) OVER (PARTITION BY product_id ORDER BY extracted_at)
 ), periods AS (
     SELECT *, lead(extracted_at) OVER (PARTITION BY product_id ORDER BY extracted_at) AS valid_to
     FROM changes

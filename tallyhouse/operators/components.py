@@ -9,23 +9,29 @@ are only ever reduced to their minimum, so a hub is no larger a group than any o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import spread_join
+from tallyhouse.operators.joins import broadcast_if_few, spread_join
 from tallyhouse.session import checkpointed
 
 
+def holders_of_shared_values(members: DataFrame, node: str, value: str) -> DataFrame:
+    """The distinct pairs of a node and a value that it shares, with the value's smallest node."""
+    members = members.select(node, value).dropna()
+    shared = checkpointed(
+        members.groupBy(value)
+        .agg(F.min(node).alias("root"), F.max(node).alias("largest"))
+        .where(F.col("root") < F.col("largest"))
+        .drop("largest")
+    )
+    return spread_join(members, broadcast_if_few(shared), value, "inner").distinct()
+
+
 def links_by_shared_value(members: DataFrame, node: str, value: str) -> DataFrame:
     """Link each node to the smallest one with the same non-null value, as ``node``, ``root``.
 
     That connects the same nodes as linking every pair would, with one link per member.
     """
-    members = members.select(F.col(node).alias("node"), value).dropna()
-    shared = (
-        members.groupBy(value)
-        .agg(F.min("node").alias("root"), F.max("node").alias("_largest"))
-        .where(F.col("root") < F.col("_largest"))
-    )
-    linked = spread_join(members, shared, value, "inner")
-    return linked.where(F.col("node") != F.col("root")).select("node", "root")
+    linked = holders_of_shared_values(members, node, value).where(F.col(node) != F.col("root"))
+    return linked.select(F.col(node).alias("node"), "root")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

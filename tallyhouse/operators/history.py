@@ -76,15 +76,21 @@ def changed_versions(
     )
 
 
-def history_from_copies(copies: DataFrame, tracking: Tracking, taken_at: str) -> DataFrame:
+def history_from_copies(
+    copies: DataFrame, tracking: Tracking, taken_at: str, last_run: datetime | None = None
+) -> DataFrame:
     """The history that one run per full copy would have left, computed in a single pass.
 
     ``taken_at`` says which copy a row belongs to. Rows repeated within a copy count once, so a
-    key's window holds at most one row per copy however often the key occurs.
+    key's window holds at most one row per copy however often the key occurs. A run at ``last_run``
+    takes place even if its copy is empty.
     """
     at, next_run = F.col(taken_at), F.col("_next_run")
-    runs = copies.select(taken_at).distinct()
-    runs = checkpointed(runs.withColumn("_next_run", F.lead(at).over(Window.orderBy(at))))
+    runs = copies.select(taken_at)
+    if last_run:
+        runs = runs.union(copies.sparkSession.range(1, numPartitions=1).select(F.lit(last_run)))
+    following = F.lead(at).over(Window.orderBy(at))
+    runs = checkpointed(runs.distinct().withColumn("_next_run", following))
     sightings = (
         copies.select(tracking.key, *tracking.attributes, taken_at)
         .dropDuplicates([tracking.key, taken_at])

@@ -15,7 +15,12 @@ BROADCAST_ROWS = 500_000
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+    # Each union analyses the plan so far again, so halving beats appending one by one.
+    frames = list(frames)
+    if len(frames) <= 2:
+        return reduce(DataFrame.unionByName, frames)
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]))
 
 
 def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:

@@ -68,20 +68,20 @@ def with_running(
     cuts = _cut_points(rows.select(group.alias("_group"), place.alias("_place")), rows_per_slice)
     in_group = group == F.col("_group")
     sliced = _with_slice(rows.join(F.broadcast(cuts), in_group, "left"), place)
-    in_cut_groups = _with_slice(rows.join(F.broadcast(cuts), in_group), place)
-    carried = _carried_in(in_cut_groups, group, columns)
+    totals = _totals_at_cuts(sliced.where("_is_cut"), group, columns)
+    earlier = F.get("_totals", F.col("_slice") - 1).alias("_earlier")
+    carried = sliced.join(F.broadcast(totals), in_group, "left").select(*sliced.columns, earlier)
 
-    in_slice = in_group & (F.col("_slice") == F.col("_into_slice"))
     so_far = (
         Window.partitionBy(*group_by, "_slice")
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     results = [
-        spec.combine(F.col(f"_earlier_{name}"), spec.aggregate(spec.value).over(so_far)).alias(name)
+        spec.combine(F.col("_earlier")[name], spec.aggregate(spec.value).over(so_far)).alias(name)
         for name, spec in columns.items()
     ]
-    return sliced.join(F.broadcast(carried), in_slice, "left").select(*rows.columns, *results)
+    return carried.select(*rows.columns, *results)
 
 
 def with_row_number(
@@ -99,10 +99,10 @@ def with_row_number(
 
 
 def storage_position(rows: DataFrame) -> Column:
-    """A repeatable number that differs between copies of a row read from Parquet, else zero."""
+    """A repeatable number that scatters the copies of a row read from Parquet, else zero."""
     try:
         origin = rows.metadataColumn("_metadata")
-        position = F.xxhash64(origin["file_path"], origin["row_index"])
+        position = F.xxhash64(origin["file_size"], origin["row_index"])
         rows.select(position)
     except AnalysisException:
         return F.lit(0).cast("long")
@@ -123,29 +123,35 @@ def _cut_points(places: DataFrame, rows_per_slice: int) -> DataFrame:
 
 
 def _with_slice(rows: DataFrame, place: Column) -> DataFrame:
-    """Replace a row's ``_cuts`` by how many of them lie before it, found by binary search."""
-    rows = rows.withColumns({"_place": place, "_slice": F.lit(0)})
-    for step in (2**power for power in reversed(range(SEARCH_STEPS))):
-        is_past = f"try_element_at(_cuts, _slice + {step}) < _place"
-        rows = rows.withColumn("_slice", F.expr(f"_slice + if({is_past}, {step}, 0)"))
-    return rows.drop("_group", "_cuts", "_place")
-
-
-def _carried_in(sliced: DataFrame, group: Column, columns: Mapping[str, Running]) -> DataFrame:
-    """For each slice of a group that was cut, the aggregates of the slices before it."""
-    earlier = (
-        Window.partitionBy("_group")
-        .orderBy("_into_slice")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    """Replace a row's ``_cuts`` by how many of them lie before it, found by binary search.
+
+    Each step reads the alias before it, so the search compiles to straight-line code. Do not join
+    or filter on ``_slice``: the optimizer would inline the steps, doubling the size with each.
+    """
+    passed, steps = "0", []
+    for stride in (2**power for power in reversed(range(SEARCH_STEPS))):
+        is_past = f"try_element_at(_cuts, {passed} + {stride}) < _place"
+        steps.append(f"{passed} + if({is_past}, {stride}, 0) AS _passed_{stride}")
+        passed = f"_passed_{stride}"
+    searched = rows.withColumn("_place", place).selectExpr("*", *steps)
+    return searched.select(
+        *[name for name in rows.columns if name not in ("_group", "_cuts")],
+        F.col("_cuts").isNotNull().alias("_is_cut"),
+        F.col(passed).alias("_slice"),
     )
-    totals = sliced.groupBy(group.alias("_group"), F.col("_slice").alias("_into_slice")).agg(
+
+
+def _totals_at_cuts(sliced: DataFrame, group: Column, columns: Mapping[str, Running]) -> DataFrame:
+    """For each group that was cut, the running aggregates at the end of each slice, in order."""
+    per_slice = sliced.groupBy(group.alias("_group"), "_slice").agg(
         *[spec.aggregate(spec.value).alias(name) for name, spec in columns.items()]
     )
-    return totals.select(
-        "_group",
-        "_into_slice",
-        *[
-            spec.aggregate(F.col(name)).over(earlier).alias(f"_earlier_{name}")
-            for name, spec in columns.items()
-        ],
+    so_far = Window.partitionBy("_group").orderBy("_slice")
+    totals = [
+        spec.aggregate(F.col(name)).over(so_far).alias(name) for name, spec in columns.items()
+    ]
+    return (
+        per_slice.select("_group", F.struct("_slice", *totals).alias("_total"))
+        .groupBy("_group")
+        .agg(F.sort_array(F.collect_list("_total")).alias("_totals"))
     )

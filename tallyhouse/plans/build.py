@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.catalog import LAYERS, MODELS, Model, raw_inputs, select_models
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.quality.checks import CheckReport, run_checks
+from tallyhouse.quality.checks import CheckReport, CheckResult, run_checks
 from tallyhouse.quality.suites import checks_on
 from tallyhouse.settings import Settings
 from tallyhouse.sources import Tables
@@ -27,11 +28,11 @@ Outcome = TypeVar("Outcome")
 
 @dataclass(frozen=True)
 class Build:
-    """A finished build: where it wrote, what it rebuilt, and how its checks, if any, came out."""
+    """A finished build: where it wrote, what it rebuilt, and how its data checks came out."""
 
     warehouse: Warehouse
     models: Sequence[Model]
-    checks: CheckReport | None
+    checks: CheckReport
 
 
 def build_warehouse(
@@ -60,10 +61,7 @@ def build_warehouse(
     warehouse = Warehouse(spark, target, source, settings)
     models = select_models(select, downstream)
     publish_models(warehouse, models, full_refresh)
-    checked = [*raw_inputs(models), *(model.name for model in models)]
-    if not (checks := checks_on(checked, warehouse.settings)):
-        return Build(warehouse, models, None)
-    report = run_checks(warehouse, checks)
+    report = check_models(warehouse, models)
     store_check_results(warehouse, report.results)
     return Build(warehouse, models, report)
 
@@ -73,16 +71,44 @@ def publish_models(
 ) -> None:
     """Publish the models, each after its inputs, and fail if one is missing afterwards."""
     refresh_channel_map(warehouse, models)
-
-    def publish(model: Model, _inputs: dict[str, None]) -> None:
-        warehouse.publish(model.name, full_refresh)
-        log.info("published %s", model.name)
-
-    for_each_model(warehouse.spark, models, publish)
+    with publisher(warehouse, models, full_refresh) as publish:
+        for_each_model(warehouse.spark, models, lambda model, _inputs: publish(model))
     if missing := [model.name for model in models if not warehouse.has(model.name)]:
         raise MissingTableError(f"the build left these models unreadable: {', '.join(missing)}")
 
 
+def check_models(warehouse: Warehouse, models: Sequence[Model]) -> CheckReport:
+    """Run the declared checks on the models, and on their raw inputs if there is a source."""
+    sources = raw_inputs(models) if warehouse.source is not None else []
+
+    def check(table: str) -> list[CheckResult]:
+        return run_checks(warehouse, checks_on([table], warehouse.settings))
+
+    with ThreadPoolExecutor() as pool:
+        jobs = [
+            pool.submit(inheritable_thread_target(warehouse.spark)(check), table)
+            for table in (*sources, *(model.name for model in models))
+        ]
+    results = [result for job in jobs for result in job.result()]
+    return CheckReport.of_results(warehouse.spark, results)
+
+
+@contextmanager
+def publisher(
+    warehouse: Warehouse, models: Sequence[Model], full_refresh: bool = False
+) -> Iterator[Callable[[Model], None]]:
+    """A function that publishes one of the models. Costly views are shared until the block ends."""
+    with ExitStack() as shared_views:
+
+        def publish(model: Model) -> None:
+            warehouse.publish(model.name, full_refresh)
+            if model.is_costly and sum(model.name in other.inputs for other in models) > 1:
+                shared_views.enter_context(warehouse.computed_once(model.name))
+            log.info("published %s", model.name)
+
+        yield publish
+
+
 def refresh_channel_map(warehouse: Warehouse, models: Sequence[Model]) -> None:
     """Copy the raw area's channel map, which the views need. A partial build keeps a stored one."""
     name = "channel_map"
@@ -105,7 +131,8 @@ def for_each_model(
     futures: dict[str, Future[Outcome]] = {}
 
     def after_inputs(model: Model) -> Outcome:
-        return task(model, {name: futures[name].result() for name in model.inputs if name in futures})
+        awaited = [name for name in model.prerequisites if name in futures]
+        return task(model, {name: futures[name].result() for name in awaited})
 
     with ThreadPoolExecutor(max_workers=len(MODELS)) as pool:
         for model in models:
@@ -115,7 +142,8 @@ def for_each_model(
 
 def check_results(warehouse: Warehouse) -> Table:
     """The table that keeps the check results of every run."""
-    return Table(warehouse.spark, f"{warehouse.root}/ops/check_results", Layout("run_date"))
+    path = f"{warehouse.operations_folder}/check_results"
+    return Table(warehouse.spark, path, Layout("run_date"))
 
 
 def store_check_results(warehouse: Warehouse, results: DataFrame) -> None:

@@ -33,12 +33,18 @@ GOLD_GROUPS = {"dimensions": "dim_", "facts": "fct_", "reports": "rpt_"}
 
 @dataclass(frozen=True)
 class Model:
-    """A model's function and its storage. Without an increment, each run replaces the table."""
+    """A model's function and its storage.
+
+    Attributes:
+        increment: How an existing table is updated. Without one, each run replaces the table.
+        is_costly: Marks a view that a build computes once for all its readers.
+    """
 
     function: ModelFunction
     layer: str
     layout: Layout = Layout()
     increment: Increment | None = None
+    is_costly: bool = False
 
     @property
     def name(self) -> str:
@@ -51,6 +57,12 @@ class Model:
         parameters = inspect.getfullargspec(self.function).args
         return [name for name in parameters if name not in ("spark", "settings")]
 
+    @property
+    def prerequisites(self) -> set[str]:
+        """Its inputs, and the tables behind those inputs that are views."""
+        views = [MODELS[name] for name in self.inputs if name in MODELS and MODELS[name].is_view]
+        return set(self.inputs).union(*(view.prerequisites for view in views))
+
     @property
     def is_view(self) -> bool:
         """Whether it is computed on reading instead of being stored."""
@@ -63,7 +75,8 @@ class Model:
         return {self.name, self.layer, *groups}
 
 
-# Every model comes after its inputs.
+# Every model comes after its inputs. Facts are merged on the ids behind their surrogate keys,
+# which match the same rows and are cheaper to scan.
 _IN_BUILD_ORDER = (
     Model(
         bronze.brz_orders,
@@ -95,7 +108,7 @@ _IN_BUILD_ORDER = (
     Model(silver.slv_users, SILVER),
     Model(silver.slv_products, SILVER),
     Model(silver.slv_orders, SILVER),
-    Model(silver.slv_order_items, SILVER),
+    Model(silver.slv_order_items, SILVER, is_costly=True),
     Model(silver.slv_inventory_items, SILVER),
     Model(silver.slv_events, SILVER),
     Model(
@@ -122,13 +135,13 @@ _IN_BUILD_ORDER = (
         facts.fct_orders,
         GOLD,
         Layout("order_date", ("user_sk", "billing_month")),
-        MergeRecent(facts.recent_orders, ("order_sk",)),
+        MergeRecent(facts.recent_orders, ("order_id",)),
     ),
     Model(
         facts.fct_order_items,
         GOLD,
         Layout("order_date", ("product_id", "category")),
-        MergeRecent(facts.recent_order_items, ("order_item_sk",)),
+        MergeRecent(facts.recent_order_items, ("order_item_id",)),
     ),
     Model(
         facts.fct_user_sessions,

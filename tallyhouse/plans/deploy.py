@@ -11,14 +11,15 @@ import time
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.build import for_each_model, refresh_channel_map
+from tallyhouse.plans.build import for_each_model, publisher, refresh_channel_map
 from tallyhouse.plans.catalog import Model, raw_inputs, select_models
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.quality.checks import ERROR, PASS, WARN, run_checks
+from tallyhouse.quality.checks import ERROR, PASS, WARN, Check, run_checks
 from tallyhouse.quality.suites import checks_on
 from tallyhouse.runlog.calls import RunContext, logging_call
 from tallyhouse.runlog.steps import SUCCESS
@@ -65,7 +66,7 @@ class Step:
 
 @dataclass(frozen=True)
 class Deployment:
-    """A logged deploy. Its ``status`` is success only if every model built and every check passed."""
+    """A logged deploy. It is a success only if every model was built and every check passed."""
 
     invocation_id: str
     status: str
@@ -112,8 +113,10 @@ def deploy(
     warehouse = Warehouse(spark, target, source, settings)
     steps = _gated_build(warehouse)
 
-    run_log = RunLog(spark, f"{warehouse.root}/ops")
-    results = json.dumps({"results": [step.as_result() for step in steps]})
+    run_log = RunLog(spark, warehouse.operations_folder)
+    # Without an id of its own, the log names a run after its CI run, which a retry shares.
+    metadata = {} if context.ci_run_id else {"invocation_id": warehouse.settings.run_id}
+    results = json.dumps({"metadata": metadata, "results": [step.as_result() for step in steps]})
     exit_code = int(any(step.holds_back for step in steps))
     run_log.record(logging_call(spark, context, results, started_at, exit_code))
     summary = run_log.validate()
@@ -123,23 +126,30 @@ def deploy(
 def _gated_build(warehouse: Warehouse) -> list[Step]:
     models = select_models()
     lookup = _attempt("seed.tallyhouse.channel_map", "seed", refresh_channel_map, warehouse, models)
-
-    def build(model: Model, upstream: dict[str, list[Step]]) -> list[Step]:
-        source_checks = _check(warehouse, raw_inputs([model]))
-        gates = [*source_checks, *(step for steps in upstream.values() for step in steps)]
-        unique_id = f"model.tallyhouse.{model.name}"
-        kind = "view" if model.is_view else "incremental" if model.increment else "table"
-        if any(step.holds_back for step in gates):
-            step = Step(unique_id, kind, SKIPPED)
-        else:
-            step = _attempt(unique_id, kind, warehouse.publish, model.name)
-        return [*source_checks, step, *_check(warehouse, [model.name], skip=step.holds_back)]
-
-    outcomes = for_each_model(warehouse.spark, models, build)
+    with publisher(warehouse, models) as publish:
+        outcomes = for_each_model(warehouse.spark, models, partial(_gated, warehouse, publish))
     steps = [step for model_steps in outcomes.values() for step in model_steps]
     return [lookup, *steps] if lookup.holds_back else steps
 
 
+def _gated(
+    warehouse: Warehouse,
+    publish: Callable[[Model], None],
+    model: Model,
+    upstream: dict[str, list[Step]],
+) -> list[Step]:
+    """Check a model's sources, publish it unless something holds it back, and check it."""
+    source_checks = _check(warehouse, raw_inputs([model]))
+    gates = [*source_checks, *(step for steps in upstream.values() for step in steps)]
+    unique_id = f"model.tallyhouse.{model.name}"
+    kind = "view" if model.is_view else "incremental" if model.increment else "table"
+    if any(step.holds_back for step in gates):
+        step = Step(unique_id, kind, SKIPPED)
+    else:
+        step = _attempt(unique_id, kind, publish, model)
+    return [*source_checks, step, *_check(warehouse, [model.name], skip=step.holds_back)]
+
+
 def _attempt(unique_id: str, kind: str, action: Callable[..., object], *arguments: object) -> Step:
     """Time an action, and turn its failure into a step, so that the run can still be logged."""
     start = time.monotonic()
@@ -154,17 +164,21 @@ def _attempt(unique_id: str, kind: str, action: Callable[..., object], *argument
 def _check(warehouse: Warehouse, tables: Collection[str], skip: bool = False) -> list[Step]:
     """A step for each check on the tables. They run as one job and share its time equally."""
     checks = checks_on(tables, warehouse.settings)
-    ids = {(c.table, c.column, c.name): f"test.tallyhouse.{c.table}.{c.label}" for c in checks}
     if skip or not checks:
-        return [Step(unique_id, "test", SKIPPED) for unique_id in ids.values()]
+        return [_check_step(check, SKIPPED) for check in checks]
     start = time.monotonic()
     try:
-        results = run_checks(warehouse, checks).results.collect()
+        results = run_checks(warehouse, checks)
     except Exception as error:
         log.exception("the checks on %s could not run", ", ".join(tables))
-        return [Step(unique_id, "test", BROKE, str(error)) for unique_id in ids.values()]
-    seconds = (time.monotonic() - start) / len(checks)
+        return [_check_step(check, BROKE, str(error)) for check in checks]
+    share = (time.monotonic() - start) / len(checks)
     return [
-        Step(ids[row[:3]], "test", _STEP_STATUS[row.status], f"{row.failures} failures", seconds)
-        for row in results
+        _check_step(result.check, _STEP_STATUS[result.status], f"{result.failures} failures", share)
+        for result in results
     ]
+
+
+def _check_step(check: Check, status: str, message: str | None = None, seconds: float = 0) -> Step:
+    unique_id = f"test.tallyhouse.{check.table}.{check.name}_{check.column}"
+    return Step(unique_id, "test", status, message, seconds)

@@ -30,7 +30,10 @@ def warehouse_full_build(
 
 
 def deploy_with_run_log(
-    spark: SparkSession, folder: str, settings: Settings | None = None
+    spark: SparkSession,
+    folder: str,
+    settings: Settings | None = None,
+    context: RunContext = RunContext(),
 ) -> DataFrame:
     """Deploy with checks gating the models downstream, and give the logged model steps."""
-    return deploy(spark, folder, None, RunContext(), settings).model_steps()
+    return deploy(spark, folder, None, context, settings).model_steps()

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import inspect
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.catalog import GOLD, MODELS, Model
 from tallyhouse.plans.increments import ModelFunction
 from tallyhouse.quality.contracts import CONTRACTS
-from tallyhouse.session import checkpointed, scratch_folder, with_defaults
+from tallyhouse.session import checkpointed, scratch_folder, shared_folder, with_defaults
 from tallyhouse.settings import Settings
 from tallyhouse.sources import Tables
 from tallyhouse.sources.files import Location
@@ -93,6 +94,11 @@ class Warehouse(Models):
         super().__init__(spark, source, settings)
         self.root = str(root) if root else scratch_folder(spark)
 
+    @property
+    def operations_folder(self) -> str:
+        """Where the run log and the check results are kept."""
+        return f"{self.root}/ops"
+
     def table(self, name: str) -> Table:
         """The table behind a stored model or a lookup."""
         if name in LOOKUP_SCHEMAS:
@@ -139,6 +145,19 @@ class Warehouse(Models):
         """Replace a lookup with the content of a CSV file, unless the file is malformed."""
         return self.store(name, checkpointed(read_lookup_csv(self.spark, name, csv_path)))
 
+    @contextmanager
+    def computed_once(self, name: str) -> Iterator[None]:
+        """Within the block, serve a view from a scratch copy instead of computing it each time."""
+        view = self[name]
+        with Location(self.spark, shared_folder(self.spark)).new_subfolder() as scratch:
+            copy = Table(self.spark, f"{scratch}/{name}")
+            copy.replace(view)
+            self._frames[name] = copy.read()
+            try:
+                yield
+            finally:
+                self._frames[name] = view
+
     def register_views(self) -> list[str]:
         """Make every published model available to ``spark.sql`` under its name."""
         names = [name for name in MODELS if self.has(name)]

@@ -69,14 +69,15 @@ def business_rules(settings: Settings) -> list[BusinessRule]:
 def broken_rules(models: Tables, settings: Settings) -> CheckReport:
     """Every row that breaks a business rule, and the worst severity among them."""
     offenders = (_offending_rows(models, rule) for rule in business_rules(settings))
-    return CheckReport.of(union_all(offenders), "severity")
+    return CheckReport.of_rows(union_all(offenders), "severity")
 
 
 def _offending_rows(models: Tables, rule: BusinessRule) -> DataFrame:
     check = rule.check
+    given = {name: F.col(column) for name, column in rule.evidence.items()}
     evidence = [
-        (F.col(rule.evidence[name]) if name in rule.evidence else F.lit(None)).cast(kind).alias(name)
-        for name, kind in _EVIDENCE_TYPES.items()
+        given.get(name, F.lit(None)).cast(data_type).alias(name)
+        for name, data_type in _EVIDENCE_TYPES.items()
     ]
     offenders = models[check.table].where(check.suspect(F.col(check.column)))
     return offenders.select(

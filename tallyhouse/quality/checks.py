@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 PASS, WARN, ERROR = "pass", "warn", "error"
 BY_GRAVITY = (PASS, WARN, ERROR)
 CHECK_LABELS = ("table_name", "column_name", "check_name", "severity")
+_LABEL_SCHEMA = ", ".join(f"{label} STRING" for label in CHECK_LABELS)
 
 
 @dataclass(frozen=True)
@@ -44,9 +45,9 @@ class Check:
     repeats: int | None = None
 
     @property
-    def label(self) -> str:
-        """A name that is unique among the checks of its table."""
-        return f"{self.name}_{self.column}"
+    def labels(self) -> tuple[str, str, str, str]:
+        """The values by which results name the check, in the order of ``CHECK_LABELS``."""
+        return (self.table, self.column, self.name, self.severity)
 
 
 def not_null(table: str, column: str, severity: str = ERROR) -> Check:
@@ -73,24 +74,47 @@ def between(
     where: str = "true",
 ) -> Check:
     """Fails for each row that meets ``where`` and lies outside the inclusive range."""
-    return Check(table, column, "between", severity, lambda c: F.expr(where) & ~c.between(low, high))
+    return Check(
+        table, column, "between", severity, lambda c: F.expr(where) & ~c.between(low, high)
+    )
+
+
+@dataclass(frozen=True)
+class CheckResult:
+    """How many failures a check found."""
+
+    check: Check
+    failures: int
+
+    @property
+    def status(self) -> str:
+        """A pass without failures, else the check's severity."""
+        return self.check.severity if self.failures else PASS
 
 
 @dataclass(frozen=True)
 class CheckReport:
-    """The rows that a set of checks gave, computed once, and the worst status among them."""
+    """The rows that a set of checks gave, and the worst status among them."""
 
     results: DataFrame
     status: str
 
+    def __post_init__(self) -> None:
+        if self.status != PASS:
+            log.warning("data checks ended with status %s", self.status)
+
     @classmethod
-    def of(cls, results: DataFrame, status_column: str = "status") -> CheckReport:
-        """Compute the results and grade them; anything short of a pass is also logged."""
-        results = checkpointed(results)
-        status = worst_status(results.agg(F.collect_set(status_column)).first()[0])
-        if status != PASS:
-            log.warning("data checks ended with status %s", status)
-        return cls(results, status)
+    def of_results(cls, spark: SparkSession, results: Sequence[CheckResult]) -> CheckReport:
+        """One graded row for each check."""
+        rows = [(*result.check.labels, result.failures, result.status) for result in results]
+        frame = literal_rows(spark, rows, f"{_LABEL_SCHEMA}, failures BIGINT, status STRING")
+        return cls(frame, worst_status(result.status for result in results))
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame, status_column: str = "status") -> CheckReport:
+        """Rows that carry their own status, computed once."""
+        rows = checkpointed(rows)
+        return cls(rows, worst_status(rows.agg(F.collect_set(status_column)).first()[0]))
 
 
 def worst_status(statuses: Iterable[str]) -> str:
@@ -98,17 +122,14 @@ def worst_status(statuses: Iterable[str]) -> str:
     return max(statuses, key=BY_GRAVITY.index, default=PASS)
 
 
-def run_checks(tables: Tables, checks: Sequence[Check]) -> CheckReport:
-    """Run every check, whatever the others find, and give one graded row for each."""
-    offences = _offences(tables, checks, name_rows=False)
-    failures = offences.groupBy("check_id").agg(
-        F.sum(F.when(F.col("repeats").isNull(), F.col("row_count")).otherwise(1)).alias("failures")
-    )
-    graded = _labels(offences, checks).join(F.broadcast(failures), "check_id", "left")
-    status = F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity"))
-    return CheckReport.of(
-        graded.fillna(0, "failures").select(*CHECK_LABELS, "failures", status.alias("status"))
-    )
+def run_checks(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
+    """Run every check, whatever the others find. Only a count per check leaves the cluster."""
+    if not checks:
+        return []
+    weight = F.when(F.col("repeats").isNull(), F.col("row_count")).otherwise(1)
+    counts = _offences(tables, checks, name_rows=False).groupBy("check_id").agg(F.sum(weight))
+    failures = dict(counts.collect())
+    return [CheckResult(check, failures.get(check_id, 0)) for check_id, check in enumerate(checks)]
 
 
 def violations(tables: Tables, checks: Sequence[Check]) -> DataFrame:
@@ -118,7 +139,12 @@ def violations(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     which is the table's first column.
     """
     offences = _offences(tables, checks, name_rows=True)
-    labelled = offences.join(F.broadcast(_labels(offences, checks)), "check_id")
+    labels = literal_rows(
+        offences.sparkSession,
+        [(check_id, *check.labels) for check_id, check in enumerate(checks)],
+        f"check_id INT, {_LABEL_SCHEMA}",
+    )
+    labelled = offences.join(F.broadcast(labels), "check_id")
     return labelled.select(*CHECK_LABELS, "offender", "row_count")
 
 
@@ -148,9 +174,3 @@ def _suspects(table: DataFrame, checks: dict[int, Check], name_rows: bool) -> Da
         ]
     records = F.stack(F.lit(len(checks)), *fields).alias("check_id", "repeats", "offender")
     return table.select(records).where(F.col("check_id").isNotNull())
-
-
-def _labels(beside: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    schema = ", ".join(["check_id INT", *[f"{label} STRING" for label in CHECK_LABELS]])
-    rows = [(i, c.table, c.column, c.name, c.severity) for i, c in enumerate(checks)]
-    return literal_rows(beside.sparkSession, rows, schema)

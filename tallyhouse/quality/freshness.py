@@ -40,4 +40,4 @@ def check_freshness(
         .when(F.col("age_hours") <= F.col("error_after_hours"), WARN)
         .otherwise(ERROR)
     )
-    return CheckReport.of(ages.withColumn("status", status))
+    return CheckReport.of_rows(ages.withColumn("status", status))

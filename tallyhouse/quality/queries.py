@@ -4,6 +4,7 @@ These give the result rows and log a worst status other than pass. A caller that
 the status uses the functions underneath, which return it in a ``CheckReport``.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.warehouse import open_models
 from tallyhouse.quality import suites
 from tallyhouse.quality.business_rules import broken_rules
-from tallyhouse.quality.checks import run_checks, violations
+from tallyhouse.quality.checks import Check, CheckReport, run_checks, violations
 from tallyhouse.quality.contracts import contract_report
 from tallyhouse.quality.freshness import check_freshness
 from tallyhouse.quality.integrity import orphan_report
 from tallyhouse.settings import Settings
+from tallyhouse.sources import Tables
 from tallyhouse.sources.raw import RawTables
 
 # When the sources of the closed reporting period are checked for staleness.
@@ -24,7 +26,7 @@ PERIOD_FRESHNESS_CHECK = datetime(2025, 7, 3, 6, tzinfo=UTC)
 
 def source_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Grade the declared checks on the raw tables."""
-    return run_checks(RawTables(spark, folder), suites.SOURCE_CHECKS).results
+    return _graded(spark, RawTables(spark, folder), suites.SOURCE_CHECKS)
 
 
 def source_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,22 +48,22 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_checks(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Grade the declared checks on the bronze tables."""
-    return run_checks(open_models(spark, folder, settings), suites.BRONZE_CHECKS).results
+    return _graded(spark, open_models(spark, folder, settings), suites.BRONZE_CHECKS)
 
 
 def silver_checks(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Grade the declared checks on the silver views."""
-    return run_checks(open_models(spark, folder, settings), suites.SILVER_CHECKS).results
+    return _graded(spark, open_models(spark, folder, settings), suites.SILVER_CHECKS)
 
 
 def star_checks(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Grade the declared checks on the dimensions and facts."""
-    return run_checks(open_models(spark, folder, settings), suites.STAR_CHECKS).results
+    return _graded(spark, open_models(spark, folder, settings), suites.STAR_CHECKS)
 
 
 def report_checks(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Grade the declared checks on the reports."""
-    return run_checks(open_models(spark, folder, settings), suites.REPORT_CHECKS).results
+    return _graded(spark, open_models(spark, folder, settings), suites.REPORT_CHECKS)
 
 
 def business_assertions(
@@ -77,3 +79,7 @@ def model_contract_check(
 ) -> DataFrame:
     """Set every column of the models under contract against its declaration."""
     return contract_report(open_models(spark, folder, settings))
+
+
+def _graded(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    return CheckReport.of_results(spark, run_checks(tables, checks)).results

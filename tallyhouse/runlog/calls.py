@@ -99,8 +99,8 @@ def counted_calls(calls: DataFrame) -> DataFrame:
 def _is_readable() -> Column:
     # Spark's parser stops after the first value. Inside an array, it must read what follows too.
     text = F.col("run_results")
-    padded = F.concat(F.lit("["), text, F.lit(",0]"))
-    values = F.from_json(padded, "ARRAY<STRING>", {"allowSingleQuotes": "false"})
+    padded = F.concat(F.lit("["), text, F.lit(",{}]"))
+    values = F.from_json(padded, "ARRAY<STRUCT<>>", {"allowSingleQuotes": "false"})
     return text.isNull() | (text.rlike(r"^\s*\{") & F.array_size(values).eqNullSafe(2))
 
 

@@ -10,7 +10,7 @@ SELECT invocation_id, step_index, model_name, status, reported.job_id,
        if(job.job_id IS NULL, reply ->> 'state', job.state) AS job_state,
        if(job.job_id IS NULL, if(status = 'pass', 'success', status),
           if(error_result IS NULL, 'success', error_result.reason)) AS job_result,
-       coalesce(if(job.job_id IS NULL, if(bytes ~ '[+-]?[0-9]+', try_cast(bytes AS BIGINT), 0),
+       coalesce(if(job.job_id IS NULL, if(bytes ~ '^[+-]?[0-9]+$', try_cast(bytes AS BIGINT), 0),
                    total_bytes_processed), 0) AS bytes_consumed_bytes,
        bytes_consumed_bytes / 2 ^ 20 AS bytes_consumed_mb,
        bytes_consumed_bytes / 2 ^ 30 AS bytes_consumed_gb,

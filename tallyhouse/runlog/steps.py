@@ -159,7 +159,7 @@ def _response(key: str, data_type: str) -> Column:
 
 
 def _reported_bytes(key: str) -> Column:
-    """A byte count under one spelling of its key: null if empty or the number 0, 0 if unreadable."""
+    """The byte count under a key: null if empty or the number 0, 0 if unreadable."""
     is_text = F.schema_of_variant(_response(key, "variant")) == "STRING"
     is_given = F.when(is_text, _response(key, "string") != "").otherwise(
         _response(key, "double") != 0

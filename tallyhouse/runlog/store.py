@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
-from tallyhouse.runlog.calls import CALL_ORDER, counted_calls, rejected_calls
+from tallyhouse.runlog.calls import (
+    CALL_ORDER,
+    RunContext,
+    calls_from_files,
+    counted_calls,
+    logging_call,
+    rejected_calls,
+)
 from tallyhouse.runlog.steps import (
     BYTE_UNITS,
     run_steps,
@@ -17,6 +25,7 @@ from tallyhouse.runlog.steps import (
     with_run_context,
 )
 from tallyhouse.session import checkpointed, scratch_folder
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.tables import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -78,6 +87,7 @@ class RunLog:
     """The two log tables under ``root``, or in a new scratch folder, by day of logging."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
         root = root or scratch_folder(spark)
         self.steps = Table(
             spark, f"{root}/run_steps", Layout(LOGGED_ON, ("invocation_id", "status", "model_name"))
@@ -103,6 +113,17 @@ class RunLog:
         self.summaries.merge(summaries, ["invocation_id"])
         return rejected
 
+    def record_files(
+        self, path: str, context: RunContext, exit_code: int = 0, jobs: DataFrame | None = None
+    ) -> int:
+        """Log a result file, or every one below a folder, and give the number rejected.
+
+        A build that died before it wrote its file is logged as a run without steps.
+        """
+        if Location(self.spark, path).exists():
+            return self.record(calls_from_files(self.spark, path, context, exit_code), jobs)
+        return self.record(logging_call(self.spark, context, None, datetime.now(UTC), exit_code))
+
     def reconciliation(self) -> DataFrame:
         """The tie-out of every stored run."""
         if missing := [table.path for table in (self.steps, self.summaries) if not table.exists()]:

@@ -23,17 +23,24 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# These can only be chosen when a session starts.
+START_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # A stream checkpoints every batch; let Spark drop the checkpoints that nothing refers to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A build plans and compiles hundreds of stages. These four cut the cost of each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def start_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs; without ``master`` the launcher's choice applies."""
-    options = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        # Recording a Python call site for each column expression doubles planning time.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName("tallyhouse").config(map=options | (conf or {}))
+    builder = SparkSession.builder.appName("tallyhouse").config(map=START_DEFAULTS | (conf or {}))
     if master:
         builder = builder.master(master)
     return with_defaults(builder.getOrCreate())

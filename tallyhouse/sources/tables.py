@@ -148,8 +148,8 @@ class Table:
         keys = broadcast_if_few(keys.select(*key))
         stored, day = self.read(), self.layout.partition_by
 
-        old_days = null_safe_join(stored, keys, key, "left_semi").select(day)
-        touched = self._partitions_of(old_days.union(batch.select(day)))
+        old_versions = keys if day in key else null_safe_join(stored, keys, key, "left_semi")
+        touched = self._partitions_of(old_versions.select(day).union(batch.select(day)))
         if not touched:
             return
         nearby = stored.where(self._is_in(touched))

@@ -180,8 +180,9 @@ class Sessions(RunningTotals):
         return self._sessions(batch, session_measures())
 
     def add_up(self, totals: DataFrame) -> DataFrame:
-        span = [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")]
-        return self._sessions(totals, [*span, *_sums("num_events", *FUNNEL_COUNTERS)])
+        start = F.min("session_start").alias("session_start")
+        end = F.max("session_end").alias("session_end")
+        return self._sessions(totals, [start, end, *_sums("num_events", *FUNNEL_COUNTERS)])
 
     def _sessions(self, rows: DataFrame, measures: list[Column]) -> DataFrame:
         times = ("session_start", "session_end", "session_date", "session_duration_sec")

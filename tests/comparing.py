@@ -1,7 +1,9 @@
 """Comparing Spark results with each other and with plain SQL, whatever the order of the rows."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -16,6 +18,20 @@ def sample_folder(size: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples of the given columns, or of all, sorted with nulls first."""
+    table = frame.select(*(columns or frame.columns)).toArrow()
+    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after an action on the same frame, the one that ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the raw tables of a folder."""
     with duckdb.connect() as database:
@@ -25,7 +41,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:

@@ -15,7 +15,7 @@ from tallyhouse.dashboards import queries as dashboard_queries
 from tallyhouse.learning import queries as learning_queries
 from tallyhouse.plans.audit import model_sizes
 from tallyhouse.plans.build import build_warehouse, check_models
-from tallyhouse.plans.catalog import LAYERS, select_models
+from tallyhouse.plans.catalog import LAYERS, Model, select_models
 from tallyhouse.plans.deploy import deploy
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality import queries as quality_queries
@@ -66,8 +66,9 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
         args.warehouse,
         _settings(args),
         args.select,
-        args.downstream,
-        args.full_refresh,
+        downstream=args.downstream,
+        upstream=args.upstream,
+        full_refresh=args.full_refresh,
     )
     return _show_findings(build.checks)
 
@@ -82,7 +83,7 @@ def _deploy(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run the data checks on the stored models without building."""
     warehouse = Warehouse(spark, args.warehouse, settings=_settings(args))
-    return _show_findings(check_models(warehouse, select_models(args.select, args.downstream)))
+    return _show_findings(check_models(warehouse, _models(args)))
 
 
 def _freshness(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -93,7 +94,7 @@ def _freshness(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _audit(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Show the size of each stored model, and fail if one is missing."""
     warehouse = Warehouse(spark, args.warehouse)
-    models = select_models(args.select, args.downstream)
+    models = _models(args)
     if missing := [model.name for model in models if not warehouse.has(model.name)]:
         print(f"missing: {', '.join(missing)}")
         return False
@@ -161,6 +162,10 @@ def _show_findings(report: CheckReport) -> bool:
     return report.status != ERROR
 
 
+def _models(args: argparse.Namespace) -> list[Model]:
+    return select_models(args.select, args.downstream, args.upstream)
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(run_time=args.run_time, lookback_days=args.lookback_days)
 
@@ -184,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     clock.add_argument("--lookback-days", type=int, default=Settings.lookback_days)
     selection.add_argument("--select", nargs="+", default=LAYERS, help="models, layers or groups")
     selection.add_argument("--downstream", action="store_true", help="and all that read them")
+    selection.add_argument("--upstream", action="store_true", help="and all that they read")
     origin.add_argument("--project", default=RunContext.project_id)
     origin.add_argument("--target-name", default=RunContext.target_name)
     for option in ("--ci-run-id", "--commit", "--git-ref"):

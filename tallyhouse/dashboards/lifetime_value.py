@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.dashboards.retention import ALL_SEGMENTS
 from tallyhouse.models.customer_reports import RFM_SCORES, buyers
 from tallyhouse.operators.ranking import exact_quantile
+from tallyhouse.operators.sampling import fixed_size_sample
 from tallyhouse.session import checkpointed
 
 # Charts end at this quantile, so that a few very large buyers do not flatten them.
@@ -54,17 +55,11 @@ def histogram(customer_ltv: DataFrame, bins: int = 60) -> DataFrame:
 
 
 def sample(customer_ltv: DataFrame, size: int = 5000, seed: int = 42) -> DataFrame:
-    """A uniform sample of buyers with positive observed and predicted value, for a scatter plot.
-
-    The users with the lowest seeded hashes are drawn, so the row order plays no part.
-    """
+    """A repeatable sample of buyers with positive observed and predicted value, to be plotted."""
     axes = ("observed_ltv", "predicted_12m_ltv")
-    drawn = (
-        buyers(customer_ltv)
-        .where((F.col("observed_ltv") > 0) & (F.col("predicted_12m_ltv") > 0))
-        .select("user_id", "customer_segment", *axes)
-        .orderBy(F.xxhash64(F.lit(seed), "user_id"), "user_id")
-        .limit(size)
+    eligible = buyers(customer_ltv).where(F.least(*axes) > 0)
+    drawn = fixed_size_sample(
+        eligible.select("user_id", "customer_segment", *axes), "user_id", size, seed
     )
     ends = [F.percentile(axis, AXIS_QUANTILE).over(Window.partitionBy()) for axis in axes]
     return drawn.withColumn("axis_cap", F.greatest(*ends))

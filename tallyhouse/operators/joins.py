@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Rows of keys or short labels that may be sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+_MORE_PARTITIONS_THAN_EXIST = 10_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
@@ -38,18 +40,20 @@ def spread_join(
 ) -> DataFrame:
     """Join on ``key`` so that no single task has to take all rows of one key value.
 
-    The join gets a second key that changes no match. Rows with a null key take it from
-    ``spread_nulls_by`` and so scatter. It also gives both sides a shuffle of their own, even a
-    side that was just grouped by ``key``; only then can adaptive execution split a hot key.
+    Rows with a null key, which match nothing, are scattered by their ``spread_nulls_by`` column.
+    Any other hot key is split by adaptive execution. It can do that only if both sides are shuffled
+    for the join, which a side that was just grouped by ``key`` would not be.
     """
     own, theirs = F.col(key), F.col("_other_key")
-    route = F.hash(own)
+    matches = own == theirs
     if spread_nulls_by:
-        route = F.when(own.isNull(), F.hash(spread_nulls_by)).otherwise(route)
-    matches = (own == theirs) & (route == F.hash(theirs))
+        stand_in = F.hash(spread_nulls_by).cast(rows.schema[key].dataType)
+        matches = (F.coalesce(own, stand_in) == theirs) & own.isNotNull()
     if condition is not None:
         matches &= condition
-    return rows.join(other.withColumnRenamed(key, "_other_key"), matches, how).drop("_other_key")
+    # This coalesce merges nothing. It only makes Spark forget how the rows are partitioned.
+    reshuffled = other.withColumnRenamed(key, "_other_key").coalesce(_MORE_PARTITIONS_THAN_EXIST)
+    return rows.join(reshuffled, matches, how).drop("_other_key")
 
 
 def lookup(

@@ -41,7 +41,9 @@ def build_warehouse(
     target: str | None,
     settings: Settings | None = None,
     select: Collection[str] = LAYERS,
+    *,
     downstream: bool = False,
+    upstream: bool = False,
     full_refresh: bool = False,
 ) -> Build:
     """Build the warehouse at ``target`` from the raw tables, then check it.
@@ -56,10 +58,11 @@ def build_warehouse(
         settings: The run time and the thresholds.
         select: Models, layers or gold groups to build. Other inputs are read as stored.
         downstream: Also build every model that depends on a selected one.
+        upstream: Also build every model that a selected one depends on.
         full_refresh: Load the selected incremental tables in full, as after a backfill.
     """
     warehouse = Warehouse(spark, target, source, settings)
-    models = select_models(select, downstream)
+    models = select_models(select, downstream, upstream)
     publish_models(warehouse, models, full_refresh)
     report = check_models(warehouse, models)
     store_check_results(warehouse, report.results)

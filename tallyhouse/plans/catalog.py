@@ -162,16 +162,26 @@ _IN_BUILD_ORDER = (
 MODELS = {model.name: model for model in _IN_BUILD_ORDER}
 
 
-def select_models(selectors: Collection[str] = LAYERS, downstream: bool = False) -> list[Model]:
-    """The named models, layers or groups in build order, optionally with all that read them."""
+def select_models(
+    selectors: Collection[str] = LAYERS, downstream: bool = False, upstream: bool = False
+) -> list[Model]:
+    """The named models, layers or groups in build order.
+
+    ``downstream`` adds every model that depends on a named one, and ``upstream`` every model that
+    a named one depends on.
+    """
     wanted = set(selectors)
     if unknown := wanted.difference(*(model.selectors for model in MODELS.values())):
         raise ValueError(f"no such model or layer: {', '.join(sorted(unknown))}")
-    chosen: dict[str, Model] = {}
+    named = {model.name for model in MODELS.values() if model.selectors & wanted}
+    later, earlier = set(named), set(named)
     for model in MODELS.values():
-        if model.selectors & wanted or (downstream and chosen.keys() & model.inputs):
-            chosen[model.name] = model
-    return list(chosen.values())
+        if downstream and later.intersection(model.inputs):
+            later.add(model.name)
+    for model in reversed(MODELS.values()):
+        if upstream and model.name in earlier:
+            earlier.update(model.inputs)
+    return [model for model in MODELS.values() if model.name in later | earlier]
 
 
 def raw_inputs(models: Collection[Model]) -> list[str]:

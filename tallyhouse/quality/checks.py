@@ -126,9 +126,11 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
     """Run every check, whatever the others find. Only a count per check leaves the cluster."""
     if not checks:
         return []
-    weight = F.when(F.col("repeats").isNull(), F.col("row_count")).otherwise(1)
-    counts = _offences(tables, checks, name_rows=False).groupBy("check_id").agg(F.sum(weight))
-    failures = dict(counts.collect())
+    per_check = _offences(tables, checks, name_rows=False).groupBy("check_id")
+    failures = {
+        check_id: offenders if checks[check_id].repeats else rows
+        for check_id, offenders, rows in per_check.agg(F.count("*"), F.sum("row_count")).collect()
+    }
     return [CheckResult(check, failures.get(check_id, 0)) for check_id, check in enumerate(checks)]
 
 
@@ -154,23 +156,26 @@ def _offences(tables: Tables, checks: Sequence[Check], name_rows: bool) -> DataF
     for check_id, check in enumerate(checks):
         by_table[check.table][check_id] = check
     suspects = union_all(_suspects(tables[name], own, name_rows) for name, own in by_table.items())
+    rows_needed = F.lit([check.repeats or 1 for check in checks])
     return (
-        suspects.groupBy("check_id", "repeats", "offender")
+        suspects.groupBy("check_id", "number", "text")
         .agg(F.count("*").alias("row_count"))
-        .where(F.col("row_count") >= F.coalesce("repeats", F.lit(1)))
+        .where(F.col("row_count") >= F.get(rows_needed, "check_id"))
+        .withColumn("offender", F.coalesce("text", F.col("number").cast("string")))
     )
 
 
 def _suspects(table: DataFrame, checks: dict[int, Check], name_rows: bool) -> DataFrame:
-    row_name = F.col(table.columns[0]) if name_rows else F.lit(None)
+    """A record for each row and check that it may offend. Ids stay numbers, which group faster."""
+    types = dict(table.dtypes)
     fields = []
     for check_id, check in checks.items():
-        is_suspect = check.suspect(F.col(check.column))
-        offender = F.col(check.column) if check.repeats else row_name
-        fields += [
-            F.when(is_suspect, check_id),
-            F.lit(check.repeats).cast("int"),
-            F.when(is_suspect, offender.cast("string")),
-        ]
-    records = F.stack(F.lit(len(checks)), *fields).alias("check_id", "repeats", "offender")
+        offender = check.column if check.repeats else table.columns[0] if name_rows else None
+        number, text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+        if types.get(offender) == "bigint":
+            number = F.col(offender)
+        elif offender:
+            text = F.col(offender).cast("string")
+        fields += [F.when(check.suspect(F.col(check.column)), check_id), number, text]
+    records = F.stack(F.lit(len(checks)), *fields).alias("check_id", "number", "text")
     return table.select(records).where(F.col("check_id").isNotNull())

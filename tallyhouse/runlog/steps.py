@@ -90,9 +90,7 @@ def with_job_costs(steps: DataFrame, jobs: DataFrame | None) -> DataFrame:
             result.alias("job_result"),
             F.coalesce("total_bytes_processed", F.lit(0)).alias("bytes_consumed_bytes"),
         )
-        matched = lookup(
-            steps.select("*", job), jobs.select(job, record.alias("_record")), "_job", "log_id"
-        )
+        matched = lookup(steps.select("*", job), jobs.select(job, record.alias("_record")), "_job")
         best = F.coalesce("_record", F.struct(*figures))
         steps = matched.withColumns({name: best[name] for name in figures}).drop("_job", "_record")
     return steps.select("*", *_in_units("bytes_consumed"))

@@ -14,6 +14,7 @@ A table has one writer at a time. Readers are not isolated from a write in progr
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -77,7 +78,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()) -> None:
         self.spark = spark
-        self.path = str(path)
+        self.path = str(path).rstrip("/")
         self.layout = layout
         self._schema_file = Location(spark, f"{path}/_schema.json")
         self._staging = Location(spark, f"{path}/_staged")
@@ -99,7 +100,8 @@ class Table:
         return self._scan(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table. A folder with someone else's files in it is refused."""
+        self._claim_folder()
         writer = self.layout.writer(rows).option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite")
         self._schema_file.create(rows.schema.json())
@@ -119,7 +121,9 @@ class Table:
         batch = checkpointed(batch)
         stored = self.read().where(self._is_in(self._partitions_of(batch))).select(*key)
         new = null_safe_join(batch, stored, key, "left_anti")
-        self.layout.writer(new).parquet(self.path, mode="append")
+        # Under the default attempt id, Hadoop would also commit what a killed append left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(30) + 1}
+        self.layout.writer(new).options(**attempt).parquet(self.path, mode="append")
 
     def merge(
         self,
@@ -162,6 +166,15 @@ class Table:
         for stage in self._unfinished_stages():
             self._publish(stage)
 
+    def _claim_folder(self) -> None:
+        """Mark an unused folder as this table's. The mark lies beside it, to outlast a replace."""
+        parent, _, name = self.path.rpartition("/")
+        mark = Location(self.spark, f"{parent or '.'}/_{name}.table")
+        if not mark.exists():
+            if Location(self.spark, self.path).children():
+                raise FileExistsError(f"{self.path} holds files that are not a warehouse table")
+            mark.create()
+
     def _accepts_increment(self, batch: DataFrame) -> bool:
         """Get an existing table ready for the batch; false if there is no table yet."""
         if not self.exists():

@@ -90,10 +90,12 @@ def test_every_model_comes_after_its_inputs():
         assert not set(model.inputs) & set(order[position:])
 
 
-def test_selecting_layers_groups_and_what_lies_downstream():
+def test_selecting_layers_groups_and_their_neighbours():
     assert [len(select_models([name])) for name in ("bronze", "gold", "facts")] == [7, 15, 3]
     chosen = {model.name for model in select_models(["brz_events"], downstream=True)}
     assert chosen == {"brz_events", "slv_events", "fct_user_sessions", "rpt_subscription_health"}
+    needed = [model.name for model in select_models(["snap_users"], upstream=True)]
+    assert needed == ["brz_users", "slv_users", "snap_users"]
     with pytest.raises(ValueError, match="platinum"):
         select_models(["platinum"])
 

@@ -19,6 +19,7 @@ from tallyhouse.operators.running import (
     with_row_number,
     with_running,
 )
+from tallyhouse.operators.sampling import fixed_size_sample
 from tallyhouse.sources.literal import literal_rows
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
@@ -89,6 +90,12 @@ def test_exact_quantile_of_nothing_is_none(skewed):
     assert exact_quantile(skewed.where("value IS NULL"), "value", 0.5) is None
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_a_sample_is_the_head_of_the_whole_hash_order(skewed, seed):
+    expected = skewed.orderBy(F.xxhash64(F.lit(seed), "id")).limit(2)
+    assert rows_of(fixed_size_sample(skewed, "id", 2, seed)) == rows_of(expected)
+
+
 def test_latest_per_key_keeps_whole_rows_and_is_idempotent(skewed):
     expected = {name: (name, value, number) for name, value, number in rows_of(skewed)}
     latest = latest_per_key(skewed.union(skewed), ["name"], ["value", "id"])

@@ -95,6 +95,21 @@ def test_appending_skips_stored_keys(table):
         assert rows_of(table.read()) == [*STORED, (5, MON, "new")]
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_killed_one(table):
+    new = batch(table, [(5, MON, "new")])
+    new.write.partitionBy("day").parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000")
+    table.append_missing(new, ["id"])
+    assert rows_of(table.read()) == [*STORED, (5, MON, "new")]
+
+
+def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "home").mkdir()
+    (tmp_path / "home" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Table(spark, tmp_path / "home").replace(spark.range(1))
+    assert (tmp_path / "home" / "notes.txt").read_text() == "keep"
+
+
 @pytest.mark.parametrize(
     ("change", "drifted"),
     [

@@ -11,13 +11,13 @@ from tallyhouse.operators.components import (
     links_by_shared_value,
 )
 from tallyhouse.operators.history import with_version_at
-from tallyhouse.operators.joins import broadcast_if_few, lookup, spread_join
+from tallyhouse.operators.joins import broadcast_if_small, lookup, spread_join
 from tallyhouse.session import checkpointed
 
 
 def churn_by_segment_threshold(dim_users: DataFrame, churn_thresholds: DataFrame) -> DataFrame:
     """Each user's status under their segment's own inactivity limit, and its value target."""
-    limits = broadcast_if_few(churn_thresholds).withColumnRenamed("segment", "customer_segment")
+    limits = broadcast_if_small(churn_thresholds).withColumnRenamed("segment", "customer_segment")
     status = activity_status(F.col("churn_days"))
     return lookup(dim_users, limits, "customer_segment").select(
         "user_id",

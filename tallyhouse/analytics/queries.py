@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import customers, marketing, operations, revenue
-from tallyhouse.models.snapshots import copies_to_date, product_history, user_history
+from tallyhouse.models.snapshots import product_history, user_history
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.plans.warehouse import Warehouse, open_models
 from tallyhouse.settings import Settings
+from tallyhouse.sources.lookups import read_lookup_csv
 
 
 def mrr_bridge(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
@@ -29,10 +30,18 @@ def category_revenue_allocated(
 
 
 def churn_by_segment_threshold(
-    spark: SparkSession, folder: str, settings: Settings | None = None
+    spark: SparkSession,
+    folder: str,
+    settings: Settings | None = None,
+    thresholds_csv: str | None = None,
 ) -> DataFrame:
-    """Reclassify each user by their segment's own inactivity limit."""
-    return open_models(spark, folder, settings).compute(customers.churn_by_segment_threshold)
+    """Reclassify each user by their segment's own inactivity limit.
+
+    The limits come from the CSV file, else from the warehouse's lookup, else from the defaults.
+    """
+    models, name = open_models(spark, folder, settings), "churn_thresholds"
+    thresholds = read_lookup_csv(spark, name, thresholds_csv) if thresholds_csv else models[name]
+    return customers.churn_by_segment_threshold(models["dim_users"], thresholds)
 
 
 def linked_accounts(
@@ -92,12 +101,10 @@ def attributes_at_purchase(
     models = open_models(spark, folder, settings)
     if isinstance(models, Warehouse):
         return models.compute(customers.attributes_at_purchase)
-    catalogs = copies_to_date(models["product_extracts"], models["products"], models.settings)
-    accounts = copies_to_date(models["user_extracts"], models["shop_users"], models.settings)
     return customers.attributes_at_purchase(
         models["fct_order_items"],
-        product_history(catalogs, models["brz_distribution_centers"], models.settings.run_time),
-        user_history(accounts, models["channel_map"], models.settings.run_time),
+        models.compute(product_history, present=models["products"]),
+        models.compute(user_history, present=models["shop_users"]),
     )
 
 

@@ -14,6 +14,7 @@ from tallyhouse.analytics import queries as analytics_queries
 from tallyhouse.dashboards import queries as dashboard_queries
 from tallyhouse.learning import queries as learning_queries
 from tallyhouse.plans.audit import model_sizes
+from tallyhouse.plans.backfill import HISTORIES, backfill_history
 from tallyhouse.plans.build import build_warehouse, check_models
 from tallyhouse.plans.catalog import LAYERS, Model, select_models
 from tallyhouse.plans.deploy import deploy
@@ -73,6 +74,14 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
     return _show_findings(build.checks)
 
 
+def _backfill_history(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Before the first build, start the user and product histories from earlier extracts."""
+    warehouse = Warehouse(spark, args.warehouse, args.source, _settings(args))
+    for name in HISTORIES:
+        print(f"{name}: {backfill_history(warehouse, name).count()} versions")
+    return True
+
+
 def _deploy(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Build with failed checks holding back the models downstream, and log the run."""
     deployment = deploy(spark, args.source, args.warehouse, _context(args), _settings(args))
@@ -210,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
 
     build = add("build", _build, source, warehouse, clock, selection)
     build.add_argument("--full-refresh", action="store_true", help="reload incremental tables")
+    add("backfill-history", _backfill_history, source, warehouse, clock)
     add("deploy", _deploy, source, warehouse, clock, origin)
     add("check", _check, warehouse, clock, selection)
     add("freshness", _freshness, source, clock)

@@ -1,3 +1,4 @@
-"""The tables behind the dashboard pages. Each function takes a gold report and stays lazy
-wherever it can, so that only the finished tile or chart series leaves the cluster.
+"""The tables behind the dashboard pages.
+
+Each function takes a gold report, so only the finished tile or chart series leaves the cluster.
 """

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.settings import Settings
 
-AUDIT_COLUMNS = ("_loaded_at", "_run_id", "_source_model")
+LOADED_AT = "_loaded_at"
+AUDIT_COLUMNS = (LOADED_AT, "_run_id", "_source_model")
 
 
 def audit_columns(model: str, settings: Settings) -> dict[str, Column]:

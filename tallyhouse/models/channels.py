@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.files import broadcast_if_small
+from tallyhouse.sources.files import broadcast_if_small_files
 
 UNKNOWN_CHANNEL = "unknown"
 
@@ -16,7 +16,7 @@ def with_channel(rows: DataFrame, channel_map: DataFrame) -> DataFrame:
     """
     source = F.lower("raw_traffic_source")
     entry = F.min_by(F.struct("normalized_channel", "is_paid"), "raw_traffic_source")
-    entries = broadcast_if_small(channel_map).groupBy(source.alias("_source"))
+    entries = broadcast_if_small_files(channel_map).groupBy(source.alias("_source"))
     matched = rows.join(entries.agg(entry.alias("_entry")), source == F.col("_source"), "left")
     return matched.withColumns(
         {

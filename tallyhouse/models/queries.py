@@ -7,7 +7,8 @@ published rows without the audit columns. To keep a warehouse, see ``plans.build
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.audit import AUDIT_COLUMNS
-from tallyhouse.models import snapshots
+from tallyhouse.models.snapshots import CLOSED_ON
+from tallyhouse.plans.backfill import backfill_history
 from tallyhouse.plans.warehouse import LiveModels, Warehouse
 from tallyhouse.settings import Settings
 
@@ -170,25 +171,16 @@ def rpt_revenue_by_segment(
 
 def snap_users(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Rebuild the user history from the earlier extracts, then advance it to the present."""
-    live = LiveModels(spark, folder, settings)
-    copies = snapshots.earlier_copies(live["user_extracts"], live.settings)
-    return _advanced("snap_users", live, snapshots.user_history(copies, live["channel_map"]))
+    warehouse = Warehouse(spark, source=folder, settings=settings)
+    return backfill_history(warehouse, "snap_users").drop(CLOSED_ON)
 
 
 def snap_products(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Rebuild the product history from the earlier extracts, then advance it to the present."""
-    live = LiveModels(spark, folder, settings)
-    copies = snapshots.earlier_copies(live["product_extracts"], live.settings)
-    history = snapshots.product_history(copies, live["brz_distribution_centers"])
-    return _advanced("snap_products", live, history)
+    warehouse = Warehouse(spark, source=folder, settings=settings)
+    return backfill_history(warehouse, "snap_products").drop(CLOSED_ON)
 
 
 def _published(name: str, live: LiveModels) -> DataFrame:
     warehouse = Warehouse(live.spark, settings=live.settings)
     return warehouse.publish(name, upstream=live).drop(*AUDIT_COLUMNS)
-
-
-def _advanced(name: str, live: LiveModels, history: DataFrame) -> DataFrame:
-    warehouse = Warehouse(live.spark, settings=live.settings)
-    warehouse.store(name, snapshots.with_closing_day(history))
-    return warehouse.publish(name, upstream=live).drop(snapshots.CLOSED_ON)

@@ -14,7 +14,7 @@ from tallyhouse.models.channels import with_channel
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import with_row_number
 from tallyhouse.settings import Settings
-from tallyhouse.sources.files import broadcast_if_small
+from tallyhouse.sources.files import broadcast_if_small_files
 
 COMPLETE = "complete"
 REFUNDED_STATUSES = ("returned", "cancelled")
@@ -105,8 +105,8 @@ def slv_order_items(
 
 def with_center_name(rows: DataFrame, centers: DataFrame) -> DataFrame:
     """Add the name of the depot that a row's ``distribution_center_id`` points to."""
-    names = broadcast_if_small(centers).select("distribution_center_id", "distribution_center_name")
-    return lookup(rows, names, "distribution_center_id")
+    names = centers.select("distribution_center_id", "distribution_center_name")
+    return lookup(rows, broadcast_if_small_files(names), "distribution_center_id")
 
 
 def slv_products(brz_products: DataFrame, brz_distribution_centers: DataFrame) -> DataFrame:

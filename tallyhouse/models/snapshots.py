@@ -1,11 +1,11 @@
 """Snapshots: the histories of user profiles and of products."""
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.audit import LOADED_AT
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.models.bronze import brz_products, brz_users
 from tallyhouse.models.silver import slv_products, slv_users
@@ -64,34 +64,40 @@ def snap_products(slv_products: DataFrame, settings: Settings) -> DataFrame:
     return with_closing_day(first_versions(slv_products, PRODUCT_TRACKING, settings.run_time))
 
 
-def earlier_copies(extracts: DataFrame, settings: Settings) -> DataFrame:
-    """The full copies of a raw table that were taken before the run."""
-    return extracts.where(F.col("extracted_at") < settings.run_time)
-
-
-def copies_to_date(extracts: DataFrame, present: DataFrame, settings: Settings) -> DataFrame:
-    """The earlier copies of a raw table, and the table itself as the copy of the run time."""
-    newest = present.withColumn("extracted_at", F.lit(settings.run_time))
-    return earlier_copies(extracts, settings).unionByName(newest)
-
-
 def user_history(
-    copies: DataFrame, channel_map: DataFrame, last_run: datetime | None = None
+    user_extracts: DataFrame,
+    channel_map: DataFrame,
+    settings: Settings,
+    *,
+    present: DataFrame | None = None,
 ) -> DataFrame:
-    """The user history that a run on each full copy of the accounts would have left."""
-    profiles = slv_users(_loaded_when_taken(copies, brz_users), channel_map)
-    return history_from_copies(profiles, USER_TRACKING, "_loaded_at", last_run)
+    """The user history that a run on each earlier extract, and now on ``present``, would leave."""
+    copies = _as_loaded(brz_users, user_extracts, present, settings)
+    last_run = None if present is None else settings.run_time
+    return history_from_copies(slv_users(copies, channel_map), USER_TRACKING, LOADED_AT, last_run)
 
 
 def product_history(
-    copies: DataFrame, centers: DataFrame, last_run: datetime | None = None
+    product_extracts: DataFrame,
+    brz_distribution_centers: DataFrame,
+    settings: Settings,
+    *,
+    present: DataFrame | None = None,
 ) -> DataFrame:
-    """The product history that a run on each full copy of the catalog would have left."""
-    catalog = slv_products(_loaded_when_taken(copies, brz_products), centers)
-    return history_from_copies(catalog, PRODUCT_TRACKING, "_loaded_at", last_run)
-
-
-def _loaded_when_taken(
-    copies: DataFrame, bronze: Callable[[DataFrame, Settings], DataFrame]
+    """The same as ``user_history``, for the catalog."""
+    copies = _as_loaded(brz_products, product_extracts, present, settings)
+    last_run = None if present is None else settings.run_time
+    catalogs = slv_products(copies, brz_distribution_centers)
+    return history_from_copies(catalogs, PRODUCT_TRACKING, LOADED_AT, last_run)
+
+
+def _as_loaded(
+    bronze: Callable[[DataFrame, Settings], DataFrame],
+    extracts: DataFrame,
+    present: DataFrame | None,
+    settings: Settings,
 ) -> DataFrame:
-    return bronze(copies, Settings()).withColumn("_loaded_at", F.col("extracted_at"))
+    """All copies of a raw table in bronze shape, each as if loaded at the time it was taken."""
+    earlier = bronze(extracts.where(F.col("extracted_at") < settings.run_time), settings)
+    copies = earlier.withColumn(LOADED_AT, F.col("extracted_at")).drop("extracted_at")
+    return copies if present is None else copies.unionByName(bronze(present, settings))

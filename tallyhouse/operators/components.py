@@ -9,7 +9,7 @@ are only ever reduced to their minimum, so a hub is no larger a group than any o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_few, spread_join
+from tallyhouse.operators.joins import broadcast_if_small, spread_join
 from tallyhouse.session import checkpointed
 
 
@@ -22,7 +22,7 @@ def holders_of_shared_values(members: DataFrame, node: str, value: str) -> DataF
         .where(F.col("root") < F.col("largest"))
         .drop("largest")
     )
-    return spread_join(members, broadcast_if_few(shared), value, "inner").distinct()
+    return spread_join(members, broadcast_if_small(shared), value, "inner").distinct()
 
 
 def links_by_shared_value(members: DataFrame, node: str, value: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import surrogate_key
-from tallyhouse.operators.joins import broadcast_if_few, spread_join
+from tallyhouse.operators.joins import broadcast_if_small, spread_join
 from tallyhouse.session import checkpointed
 
 VERSION_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
@@ -94,7 +94,7 @@ def history_from_copies(
     sightings = (
         copies.select(tracking.key, *tracking.attributes, taken_at)
         .dropDuplicates([tracking.key, taken_at])
-        .join(broadcast_if_few(runs), taken_at)
+        .join(broadcast_if_small(runs), taken_at)
     )
 
     in_order = Window.partitionBy(tracking.key).orderBy(at)

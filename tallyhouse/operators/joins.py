@@ -9,9 +9,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of keys or short labels that may be sent to every executor: some tens of megabytes.
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 * 1024**2
 
+# What a hash table spends on each row, beyond the row's own fields.
+_ROW_OVERHEAD_BYTES = 32
 _MORE_PARTITIONS_THAN_EXIST = 10_000_000
 
 
@@ -25,9 +26,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:half]).unionByName(union_all(frames[half:]))
 
 
-def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow rows for broadcast after counting them; beyond the limit the join shuffles."""
-    return F.broadcast(rows) if rows.count() <= limit else rows
+def measured_bytes(rows: DataFrame) -> int:
+    """The memory that rows of numbers, dates and text need in a hash table. It takes one job."""
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
+    row_bytes = sum(lengths, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark rows for broadcast after measuring them; beyond the limit the join shuffles."""
+    return F.broadcast(rows) if measured_bytes(rows) <= limit else rows
 
 
 def spread_join(
@@ -75,15 +84,26 @@ def null_safe_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: s
     return rows.join(other.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is null or lies between its extremes in ``other``.
+
+    The filter reaches the Parquet scan. Where ids grow with time, a recent batch then skips all
+    older files by their statistics.
+    """
+    low, high = other.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(low, high) | F.isnull(column))
+
+
 def near_keys_of(
-    rows: DataFrame, recent: DataFrame, *key: str, limit: int = BROADCAST_ROWS
+    rows: DataFrame, recent: DataFrame, *key: str, limit: int = BROADCAST_BYTES
 ) -> DataFrame:
     """At least the rows that share a key with ``recent``, found without shuffling ``rows``.
 
-    If the recent keys are counted to be few, their hashes filter the rows as they are read.
-    Otherwise all rows pass: an aggregation of them all is cheaper than a shuffled filter.
+    If the recent keys are measured to be few, their hashes filter the rows as they are read.
+    Otherwise all rows in their range pass: aggregating those is cheaper than a shuffled filter.
     """
+    rows = within_range_of(rows, recent, key[0])
     hashes = recent.select(F.xxhash64(*key).alias("_key_hash")).distinct()
-    if hashes.count() > limit:
+    if measured_bytes(hashes) > limit:
         return rows
     return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_key_hash"), "left_semi")

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.audit import LOADED_AT
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.catalog import Model
 from tallyhouse.plans.warehouse import Warehouse
@@ -38,15 +39,15 @@ def missed_rows(warehouse: Warehouse, models: Iterable[Model]) -> DataFrame:
 
 def _daily_gaps(warehouse: Warehouse, model: Model) -> DataFrame:
     day = F.col(model.layout.partition_by).alias("row_date")
-    stored = warehouse[model.name].select(day, "_loaded_at")
+    stored = warehouse[model.name].select(day, LOADED_AT)
     delivered = warehouse.compute(model.function).select(day, F.lit(True).alias("in_source"))
     return (
         stored.unionByName(delivered, allowMissingColumns=True)
         .groupBy(F.lit(model.name).alias("model"), "row_date")
         .agg(
-            F.count("_loaded_at").alias("row_count"),
-            (F.count("in_source") - F.count("_loaded_at")).alias("missed_rows"),
-            F.max("_loaded_at").alias("loaded_at"),
+            F.count(LOADED_AT).alias("row_count"),
+            (F.count("in_source") - F.count(LOADED_AT)).alias("missed_rows"),
+            F.max(LOADED_AT).alias("loaded_at"),
         )
     )
 

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.catalog import LAYERS, MODELS, Model, raw_inputs, select_models
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.plans.warehouse import Source, Warehouse
 from tallyhouse.quality.checks import CheckReport, CheckResult, run_checks
 from tallyhouse.quality.suites import checks_on
 from tallyhouse.settings import Settings
-from tallyhouse.sources import Tables
 from tallyhouse.sources.tables import Layout, MissingTableError, Table
 
 log = logging.getLogger(__name__)
@@ -37,7 +36,7 @@ class Build:
 
 def build_warehouse(
     spark: SparkSession,
-    source: str | Tables,
+    source: Source,
     target: str | None,
     settings: Settings | None = None,
     select: Collection[str] = LAYERS,
@@ -155,5 +154,5 @@ def store_check_results(warehouse: Warehouse, results: DataFrame) -> None:
     stamp = {"run_id": settings.run_id, "run_time": settings.run_time, "run_date": settings.today}
     check_results(warehouse).merge(
         results.withColumns({name: F.lit(value) for name, value in stamp.items()}),
-        ["run_time", "table_name", "column_name", "check_name"],
+        ["run_date", "run_time", "table_name", "column_name", "check_name"],
     )

@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.build import for_each_model, publisher, refresh_channel_map
 from tallyhouse.plans.catalog import Model, raw_inputs, select_models
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.plans.warehouse import Source, Warehouse
 from tallyhouse.quality.checks import ERROR, PASS, WARN, Check, run_checks
 from tallyhouse.quality.suites import checks_on
 from tallyhouse.runlog.calls import RunContext, logging_call
 from tallyhouse.runlog.steps import SUCCESS
 from tallyhouse.runlog.store import RunLog
 from tallyhouse.settings import Settings
-from tallyhouse.sources import Tables
 
 log = logging.getLogger(__name__)
 
@@ -99,7 +98,7 @@ class Deployment:
 
 def deploy(
     spark: SparkSession,
-    source: str | Tables,
+    source: Source,
     target: str | None,
     context: RunContext,
     settings: Settings | None = None,

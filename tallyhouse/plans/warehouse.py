@@ -6,6 +6,7 @@ import inspect
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,22 +15,24 @@ from tallyhouse.plans.increments import ModelFunction
 from tallyhouse.quality.contracts import CONTRACTS
 from tallyhouse.session import checkpointed, scratch_folder, shared_folder, with_defaults
 from tallyhouse.settings import Settings
-from tallyhouse.sources import Tables
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.lookups import default_churn_thresholds, read_lookup_csv
 from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.schemas import LOOKUP_SCHEMAS
 from tallyhouse.sources.tables import MissingTableError, Table
 
+# Where raw tables come from: their folder, a reader of it, or the tables themselves by name.
+Source = str | PathLike | RawTables | Mapping[str, DataFrame]
+
 
 class Models(ABC):
     """Gives any model, lookup or raw table by name: ``models["rpt_mrr"]``."""
 
     def __init__(
-        self, spark: SparkSession, source: str | Tables | None, settings: Settings | None = None
+        self, spark: SparkSession, source: Source | None, settings: Settings | None = None
     ) -> None:
         self.spark = with_defaults(spark)
-        self.source = RawTables(spark, source) if isinstance(source, str) else source
+        self.source = RawTables(spark, source) if isinstance(source, str | PathLike) else source
         self.settings = settings or Settings()
         self._frames: dict[str, DataFrame] = {}
 
@@ -40,11 +43,12 @@ class Models(ABC):
             self._frames[name] = frame
         return frame
 
-    def compute(self, function: ModelFunction) -> DataFrame:
+    def compute(self, function: ModelFunction, **options: object) -> DataFrame:
         """Call a model function with the tables that its positional parameters name."""
         context = {"spark": self.spark, "settings": self.settings}
         names = inspect.getfullargspec(function).args
-        return function(*[context[name] if name in context else self[name] for name in names])
+        inputs = [context[name] if name in context else self[name] for name in names]
+        return function(*inputs, **options)
 
     @abstractmethod
     def _model(self, model: Model) -> DataFrame:
@@ -67,7 +71,7 @@ class LiveModels(Models):
     def __init__(
         self,
         spark: SparkSession,
-        source: str | Tables | None,
+        source: Source | None,
         settings: Settings | None = None,
         given: Mapping[str, DataFrame] | None = None,
     ) -> None:
@@ -88,7 +92,7 @@ class Warehouse(Models):
         self,
         spark: SparkSession,
         root: str | None = None,
-        source: str | Tables | None = None,
+        source: Source | None = None,
         settings: Settings | None = None,
     ) -> None:
         super().__init__(spark, source, settings)

@@ -72,7 +72,7 @@ class Location:
         self._fs.delete(folder._path, True)
 
 
-def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_FILE_BYTES) -> DataFrame:
+def broadcast_if_small_files(table: DataFrame, limit: int = BROADCAST_FILE_BYTES) -> DataFrame:
     """Mark a stored lookup for broadcast if its files are within the limit; no job runs."""
     total = 0
     for path in table.inputFiles():

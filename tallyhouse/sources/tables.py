@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import broadcast_if_few, null_safe_join
+from tallyhouse.operators.joins import broadcast_if_small, null_safe_join, within_range_of
 from tallyhouse.session import checkpointed
 from tallyhouse.sources.files import Location
 
@@ -134,8 +134,8 @@ class Table:
     ) -> None:
         """Replace the stored rows that share a key with the batch, and insert the other rows.
 
-        A row may move to another partition. Only the key columns of the whole table are read;
-        only partitions that hold an old or a new version are rewritten. Null is a key value.
+        A row may move to another partition. Old versions are found by reading key columns
+        alone, and only partitions with an old or a new version are rewritten. Null is a key value.
 
         Args:
             batch: The new rows, in any column order.
@@ -149,10 +149,13 @@ class Table:
             return
         batch = checkpointed(batch)
         keys = batch if replaced_keys is None else replaced_keys
-        keys = broadcast_if_few(keys.select(*key))
+        keys = broadcast_if_small(keys.select(*key))
         stored, day = self.read(), self.layout.partition_by
 
-        old_versions = keys if day in key else null_safe_join(stored, keys, key, "left_semi")
+        old_versions = keys
+        if day not in key:
+            candidates = within_range_of(stored, keys, key[0])
+            old_versions = null_safe_join(candidates, keys, key, "left_semi")
         touched = self._partitions_of(old_versions.select(day).union(batch.select(day)))
         if not touched:
             return

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.cli import main
 from tallyhouse.models.snapshots import CLOSED_ON, with_closing_day
 from tallyhouse.operators.history import (
     Tracking,
@@ -10,11 +11,14 @@ from tallyhouse.operators.history import (
     history_from_copies,
     with_version_at,
 )
+from tallyhouse.plain_sql import standalone
+from tallyhouse.plans.backfill import backfill_history
 from tallyhouse.plans.increments import AdvanceHistory
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.settings import Settings
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.tables import Layout, Table
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 from tests.shops import at
 
 TRACKING = Tracking("id", attributes=("city", "note"), checked=("city",))
@@ -102,3 +106,10 @@ def test_a_version_holds_from_its_start_to_just_before_its_end(spark, all_copies
     ]
     moments = literal_rows(spark, [row[:2] for row in expected], "id BIGINT, moment TIMESTAMP")
     assert rows_of(with_version_at(moments, history, "id", "moment", {"note": "then"})) == expected
+
+
+def test_a_backfill_can_be_run_again(spark, messy_folder, tmp_path):
+    where = ["--source", messy_folder, "--warehouse", str(tmp_path)]
+    assert main(["backfill-history", *where, "--run-time", "2025-07-01"]) == 0
+    again = backfill_history(Warehouse(spark, tmp_path, messy_folder), "snap_users")
+    assert_matches_sql(again.drop(CLOSED_ON), messy_folder, standalone("snap_users"))

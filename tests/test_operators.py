@@ -116,10 +116,11 @@ def test_null_safe_join_matches_nulls(spark):
     assert rows_of(null_safe_join(rows, keys, ["x", "y"], "left_semi")) == [("a", None)]
 
 
-def test_near_keys_filters_only_while_the_keys_are_few(skewed):
-    recent = skewed.where("name IS NULL OR name = 'hot'")
+def test_near_keys_are_exact_while_few_and_a_range_beyond(skewed):
+    recent = skewed.where("name IS NULL OR name IN ('g5', 'hot')")
     assert rows_of(near_keys_of(skewed, recent, "name")) == rows_of(recent)
-    assert near_keys_of(skewed, recent, "name", limit=1) is skewed
+    in_range = skewed.where("name IS NULL OR name >= 'g5'")
+    assert rows_of(near_keys_of(skewed, recent, "name", limit=1)) == rows_of(in_range)
 
 
 def smallest_connected(links):

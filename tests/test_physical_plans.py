@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.revenue import mrr_bridge
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, within_range_of
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.plans.warehouse import LiveModels
 from tallyhouse.sources.schemas import RAW_SCHEMAS
@@ -48,6 +48,12 @@ def test_tables_that_grow_are_never_forced_into_a_broadcast(models, name):
     assert "Broadcast" not in plan_of(models[name].select("*"))
 
 
+def test_a_batchs_id_range_reaches_the_scan(spark, models, conf):
+    conf("spark.sql.maxMetadataStringLength", "500")
+    plan = plan_of(within_range_of(models["order_items"], spark.range(40, 43), "id"))
+    assert "And(GreaterThanOrEqual(id,40),LessThanOrEqual(id,42))" in plan
+
+
 def test_latest_rows_are_picked_before_the_shuffle(models):
     plan = plan_of(latest_per_key(models["web_events"], ["user_id"]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

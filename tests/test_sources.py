@@ -4,10 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.operators.joins import broadcast_if_few
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import scratch_folder, shared_folder, with_defaults
-from tallyhouse.sources.files import broadcast_if_small
+from tallyhouse.sources.files import broadcast_if_small_files
 from tallyhouse.sources.raw import RawTables
 from tests.comparing import plan_of, rows_of
 
@@ -46,7 +46,7 @@ def test_a_malformed_file_leaves_the_stored_lookup(spark, tmp_path, load, text):
     assert rows_of(Warehouse(spark, tmp_path / "warehouse")["channel_map"]) == good
 
 
-@pytest.mark.parametrize("checked", [broadcast_if_few, broadcast_if_small])
+@pytest.mark.parametrize("checked", [broadcast_if_small, broadcast_if_small_files])
 def test_only_a_side_within_its_limit_is_broadcast(spark, messy_folder, conf, checked):
     conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     centers = RawTables(spark, messy_folder)["distribution_centers"]

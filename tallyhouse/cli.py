@@ -1,13 +1,15 @@
-"""The command line. A command exits with 1 if a check of severity error or a logged run failed."""
+"""Subscription analytics jobs. Exit codes: 1 the job broke, 2 wrong usage, 3 the data is flawed."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import queries as analytics_queries
@@ -16,11 +18,13 @@ from tallyhouse.learning import queries as learning_queries
 from tallyhouse.plans.audit import model_sizes
 from tallyhouse.plans.backfill import HISTORIES, backfill_history
 from tallyhouse.plans.build import build_warehouse, check_models
-from tallyhouse.plans.catalog import LAYERS, Model, select_models
+from tallyhouse.plans.catalog import LAYERS, SELECTORS, Model, select_models
 from tallyhouse.plans.deploy import deploy
+from tallyhouse.plans.increments import RunOrderError
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality import queries as quality_queries
 from tallyhouse.quality.checks import ERROR, PASS, CheckReport
+from tallyhouse.quality.contracts import ContractError
 from tallyhouse.quality.freshness import check_freshness
 from tallyhouse.runlog import queries as runlog_queries
 from tallyhouse.runlog.calls import RunContext
@@ -30,6 +34,7 @@ from tallyhouse.session import start_session
 from tallyhouse.settings import Settings
 from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.schemas import LOOKUP_SCHEMAS
+from tallyhouse.sources.tables import MissingTableError, SchemaDriftError
 from tallyhouse.streaming.jobs import JOBS
 
 Command = Callable[[SparkSession, argparse.Namespace], bool]
@@ -48,6 +53,17 @@ QUERIES = {
 }
 
 SHOWN_ROWS = 200
+JOB_BROKE, DATA_IS_FLAWED = 1, 3
+
+# Failures whose message says all there is to know.
+SELF_EXPLAINING = (
+    AnalysisException,
+    ContractError,
+    FileExistsError,
+    MissingTableError,
+    RunOrderError,
+    SchemaDriftError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -56,7 +72,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or start_session(args.master, dict(args.conf))
-    return 0 if args.run(spark, args) else 1
+    try:
+        return 0 if args.run(spark, args) else DATA_IS_FLAWED
+    except SELF_EXPLAINING as failure:
+        print(f"error: {failure}", file=sys.stderr)
+        return JOB_BROKE
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -184,7 +204,10 @@ def _context(args: argparse.Namespace) -> RunContext:
 
 
 def _instant(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
+    try:
+        moment = datetime.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not an ISO 8601 time") from None
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
@@ -196,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
     clock.add_argument("--run-time", type=_instant, default=datetime.now(UTC), help="default: now")
     clock.add_argument("--lookback-days", type=int, default=Settings.lookback_days)
-    selection.add_argument("--select", nargs="+", default=LAYERS, help="models, layers or groups")
+    selection.add_argument("--select", nargs="+", choices=SELECTORS, default=LAYERS, metavar="NAME")
     selection.add_argument("--downstream", action="store_true", help="and all that read them")
     selection.add_argument("--upstream", action="store_true", help="and all that they read")
     origin.add_argument("--project", default=RunContext.project_id)

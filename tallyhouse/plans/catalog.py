@@ -160,6 +160,7 @@ _IN_BUILD_ORDER = (
 )
 
 MODELS = {model.name: model for model in _IN_BUILD_ORDER}
+SELECTORS = sorted({word for model in _IN_BUILD_ORDER for word in model.selectors})
 
 
 def select_models(
@@ -171,7 +172,7 @@ def select_models(
     a named one depends on.
     """
     wanted = set(selectors)
-    if unknown := wanted.difference(*(model.selectors for model in MODELS.values())):
+    if unknown := wanted.difference(SELECTORS):
         raise ValueError(f"no such model or layer: {', '.join(sorted(unknown))}")
     named = {model.name for model in MODELS.values() if model.selectors & wanted}
     later, earlier = set(named), set(named)

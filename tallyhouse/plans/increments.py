@@ -17,6 +17,10 @@ from tallyhouse.sources.tables import Table
 ModelFunction = Callable[..., DataFrame]
 
 
+class RunOrderError(ValueError):
+    """A history was asked to take a run that is older than its latest one."""
+
+
 class Increment(ABC):
     """How a model's table is updated once it exists."""
 
@@ -69,6 +73,6 @@ class AdvanceHistory(Increment):
             F.col("valid_to") > settings.run_time
         )
         if not history.where(is_later).isEmpty():
-            raise ValueError(f"{table.path} already holds a run later than {settings.run_time}")
+            raise RunOrderError(f"{table.path} already holds a run later than {settings.run_time}")
         changes = changed_versions(history, rows, self.tracking, settings.run_time)
         table.merge(with_closing_day(changes), [self.tracking.key, "valid_from"])

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.analytics import queries as analytics
-from tallyhouse.cli import main
+from tallyhouse.cli import DATA_IS_FLAWED, JOB_BROKE, main
 from tallyhouse.dashboards import queries as dashboards
 from tallyhouse.functions.audit import AUDIT_COLUMNS
 from tallyhouse.plain_sql import standalone
@@ -221,8 +221,10 @@ def test_the_command_line_builds_checks_and_queries(spark, copy, first_source, t
     assert main(["build", "--source", first_source, *where, *clock, "--select", "rpt_churn"]) == 0
     assert main(["check", *where, *clock, "--select", "facts"]) == 0
     assert main(["audit", *where, "--select", "reports"]) == 0
-    assert main(["audit", "--warehouse", str(tmp_path / "nowhere")]) == 1
-    assert main(["freshness", "--source", first_source, *clock]) == 1
+    assert main(["audit", "--warehouse", str(tmp_path / "nowhere")]) == DATA_IS_FLAWED
+    assert main(["freshness", "--source", first_source, *clock]) == DATA_IS_FLAWED
+    assert main(["check", "--warehouse", str(tmp_path / "nowhere")]) == JOB_BROKE
+    assert "error: there is no table" in capsys.readouterr().err
 
     assert main(["query", "cohort_sizes", copy, "--output", str(tmp_path / "sizes")]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "sizes"))) == [("2024-01", 4)]

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -212,59 +213,67 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, warehouse, clock, selection, origin, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
-    )
-    source.add_argument("--source", required=True, help="the folder of raw tables")
-    warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
-    clock.add_argument("--run-time", type=_instant, default=datetime.now(UTC), help="default: now")
-    clock.add_argument("--lookback-days", type=int, default=Settings.lookback_days)
-    selection.add_argument("--select", nargs="+", choices=SELECTORS, default=LAYERS, metavar="NAME")
-    selection.add_argument("--downstream", action="store_true", help="and all that read them")
-    selection.add_argument("--upstream", action="store_true", help="and all that they read")
-    origin.add_argument("--project", default=RunContext.project_id)
-    origin.add_argument("--target-name", default=RunContext.target_name)
-    for option in ("--ci-run-id", "--commit", "--git-ref"):
-        origin.add_argument(option)
-    output.add_argument("--output", help="a new folder for the whole result, as Parquet")
-
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument(
         "--conf", action="append", default=[], type=lambda text: text.split("=", 1), metavar="K=V"
     )
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands, shared = parser.add_subparsers(required=True, metavar="command"), _shared_options()
 
-    def add(name: str, run: Command, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, parents=options, help=run.__doc__)
+    def add(name: str, run: Command, *groups: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=[shared[g] for g in groups], help=run.__doc__)
         command.set_defaults(run=run)
         return command
 
-    build = add("build", _build, source, warehouse, clock, selection)
+    build = add("build", _build, "source", "warehouse", "clock", "selection")
     build.add_argument("--full-refresh", action="store_true", help="reload incremental tables")
-    add("backfill-history", _backfill_history, source, warehouse, clock)
-    add("deploy", _deploy, source, warehouse, clock, origin)
-    add("check", _check, warehouse, clock, selection)
-    add("freshness", _freshness, source, clock)
-    add("audit", _audit, warehouse, selection)
+    add("backfill-history", _backfill_history, "source", "warehouse", "clock")
+    add("deploy", _deploy, "source", "warehouse", "clock", "origin")
+    add("check", _check, "warehouse", "clock", "selection")
+    add("freshness", _freshness, "source", "clock")
+    add("audit", _audit, "warehouse", "selection")
 
-    load_lookup = add("load-lookup", _load_lookup, warehouse)
+    load_lookup = add("load-lookup", _load_lookup, "warehouse")
     load_lookup.add_argument("name", choices=LOOKUP_SCHEMAS)
     load_lookup.add_argument("csv")
 
-    log_run = add("log-run", _log_run, warehouse, origin)
+    log_run = add("log-run", _log_run, "warehouse", "origin")
     log_run.add_argument("results", help="a result file, or a folder of them")
     log_run.add_argument("--exit-code", type=int, default=0)
     log_run.add_argument("--jobs-from", help="a raw folder with the warehouse_jobs table")
 
-    stream = add("stream", _stream, source, warehouse, clock)
+    stream = add("stream", _stream, "source", "warehouse", "clock")
     stream.add_argument("name", choices=JOBS)
     stream.add_argument("--every", help='a trigger interval such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int)
 
-    query = add("query", _query, clock, output)
+    query = add("query", _query, "clock", "output")
     query.add_argument("name", choices=sorted(QUERIES))
     query.add_argument("folder", help="a warehouse, or a folder of raw tables")
 
-    add("sql", _sql, warehouse, clock, output).add_argument("statement")
+    add("sql", _sql, "warehouse", "clock", "output").add_argument("statement")
     return parser
+
+
+def _shared_options() -> dict[str, argparse.ArgumentParser]:
+    """The groups of options that several commands take, by name."""
+    groups = defaultdict(lambda: argparse.ArgumentParser(add_help=False))
+    groups["source"].add_argument("--source", required=True, help="the folder of raw tables")
+    groups["warehouse"].add_argument("--warehouse", required=True, help="the warehouse's folder")
+    groups["output"].add_argument("--output", help="a new folder for the whole result, as Parquet")
+
+    clock = groups["clock"]
+    clock.add_argument("--run-time", type=_instant, default=datetime.now(UTC), help="default: now")
+    clock.add_argument("--lookback-days", type=int, default=Settings.lookback_days)
+
+    selection = groups["selection"]
+    selection.add_argument("--select", nargs="+", choices=SELECTORS, default=LAYERS, metavar="NAME")
+    selection.add_argument("--downstream", action="store_true", help="and all that read them")
+    selection.add_argument("--upstream", action="store_true", help="and all that they read")
+
+    origin = groups["origin"]
+    origin.add_argument("--project", default=RunContext.project_id)
+    origin.add_argument("--target-name", default=RunContext.target_name)
+    for option in ("--ci-run-id", "--commit", "--git-ref"):
+        origin.add_argument(option)
+    return dict(groups)

@@ -56,25 +56,10 @@ def rpt_cohort_retention(dim_users: DataFrame, fct_orders: DataFrame) -> DataFra
 
 def rpt_customer_ltv(dim_users: DataFrame, rpt_mrr: DataFrame, fct_orders: DataFrame) -> DataFrame:
     """Each user's observed value, a twelve-month projection of it, order cadence and RFM scores."""
-    revenue_months = (
-        rpt_mrr.where(~is_movement(CHURNED))
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("active_revenue_months"),
-            ratio(exact_sum("monthly_revenue"), F.count("*")).alias("avg_monthly_revenue"),
-            F.max("monthly_revenue").alias("peak_monthly_revenue"),
-        )
-    )
-    # Consecutive gaps add up to the span from first to last order, so no window is needed.
-    span = calendar_days(F.min("order_date"), F.max("order_date"))
-    cadence = (
-        fct_orders.where("is_completed")
-        .groupBy("user_id")
-        .agg(ratio(span, F.count("*") - 1).alias("avg_days_between_orders"))
-    )
+    revenue_months = _revenue_months(rpt_mrr)
     users = (
         dim_users.join(revenue_months, "user_id", "left")
-        .join(cadence, "user_id", "left")
+        .join(_cadence(fct_orders), "user_id", "left")
         .fillna(0, [*revenue_months.columns[1:], "avg_days_between_orders"])
     )
 
@@ -148,3 +133,23 @@ def rpt_cac_and_payback(rpt_customer_ltv: DataFrame) -> DataFrame:
             "rfm_composite_score": composite,
         }
     )
+
+
+def _revenue_months(mrr: DataFrame) -> DataFrame:
+    """The number, mean and peak of each user's months with revenue."""
+    by_user = mrr.where(~is_movement(CHURNED)).groupBy("user_id")
+    return by_user.agg(
+        F.count("*").alias("active_revenue_months"),
+        ratio(exact_sum("monthly_revenue"), F.count("*")).alias("avg_monthly_revenue"),
+        F.max("monthly_revenue").alias("peak_monthly_revenue"),
+    )
+
+
+def _cadence(orders: DataFrame) -> DataFrame:
+    """Each user's mean gap between completed orders.
+
+    Consecutive gaps add up to the span from the first order to the last, so no window is needed.
+    """
+    span = calendar_days(F.min("order_date"), F.max("order_date"))
+    by_user = orders.where("is_completed").groupBy("user_id")
+    return by_user.agg(ratio(span, F.count("*") - 1).alias("avg_days_between_orders"))

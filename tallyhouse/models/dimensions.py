@@ -36,27 +36,12 @@ def dim_users(
     snap_users: DataFrame, slv_orders: DataFrame, slv_order_items: DataFrame, settings: Settings
 ) -> DataFrame:
     """Each current user with lifetime orders and revenue, subscriber status and value segment."""
-    ordering = slv_orders.groupBy("user_id").agg(
-        F.count("*").alias("total_orders"),
-        F.count_if("is_completed").alias("completed_orders"),
-        F.min("created_at").alias("first_order_at"),
-        F.max("created_at").alias("last_order_at"),
-    )
-    spending = (
-        slv_order_items.where(F.col("status") == COMPLETE)
-        .groupBy("user_id")
-        .agg(
-            exact_sum("sale_price").alias("lifetime_revenue"),
-            exact_sum("gross_margin").alias("lifetime_gross_margin"),
-            F.avg("sale_price").alias("avg_order_item_price"),
-        )
-    )
     counts = ["total_orders", "completed_orders"]
     amounts = ["lifetime_revenue", "lifetime_gross_margin", "avg_order_item_price"]
     users = (
         open_versions(snap_users)
-        .join(ordering, "user_id", "left")
-        .join(money_as_doubles(spending), "user_id", "left")
+        .join(_order_record(slv_orders), "user_id", "left")
+        .join(_spending(slv_order_items), "user_id", "left")
         .fillna(0, counts + amounts)
     )
 
@@ -151,3 +136,24 @@ def dim_date(spark: SparkSession, settings: Settings) -> DataFrame:
         is_weekend.alias("is_weekend"),
         (~is_weekend).alias("is_weekday"),
     )
+
+
+def _order_record(orders: DataFrame) -> DataFrame:
+    """Each user's number and span of orders of any status."""
+    return orders.groupBy("user_id").agg(
+        F.count("*").alias("total_orders"),
+        F.count_if("is_completed").alias("completed_orders"),
+        F.min("created_at").alias("first_order_at"),
+        F.max("created_at").alias("last_order_at"),
+    )
+
+
+def _spending(lines: DataFrame) -> DataFrame:
+    """What each user's completed lines came to, whatever the status of their orders."""
+    by_user = lines.where(F.col("status") == COMPLETE).groupBy("user_id")
+    spending = by_user.agg(
+        exact_sum("sale_price").alias("lifetime_revenue"),
+        exact_sum("gross_margin").alias("lifetime_gross_margin"),
+        F.avg("sale_price").alias("avg_order_item_price"),
+    )
+    return money_as_doubles(spending)

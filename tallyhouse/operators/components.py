@@ -1,9 +1,9 @@
 """Connected components of a graph given as a table of links.
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a component's
-size, not with the length of its chains, and the number of links never grows. A node's neighbours
-are only ever reduced to their minimum, so a hub is no larger a group than any other node.
+in MapReduce and Beyond" (2014). Each pass shortens long chains by a factor, not by a step, and the
+number of links never grows. A node's neighbours are only ever reduced to their minimum, so a hub is
+no larger a group than any other node.
 """
 
 from pyspark.sql import DataFrame

@@ -112,8 +112,10 @@ def storage_position(rows: DataFrame) -> Column:
 def _cut_points(places: DataFrame, rows_per_slice: int) -> DataFrame:
     """For each group that gets cut, the sorted places at which its slices end."""
     draw = F.xxhash64("_group", "_place")
+    # Random cuts fall unevenly. At a fifth of the wanted length, under 1% of slices exceed it.
+    spacing = max(rows_per_slice // 5, 1)
     return (
-        places.where(F.pmod(draw, F.lit(rows_per_slice)) == 0)
+        places.where(F.pmod(draw, F.lit(spacing)) == 0)
         .distinct()
         .orderBy(draw, "_group", "_place")
         .limit(MAX_CUTS)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.runlog.calls import counted_calls, rejected_calls
 from tallyhouse.runlog.steps import (
     BYTE_UNITS,
@@ -43,7 +44,13 @@ def run_log_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_cost_by_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Which models cost the most bytes and time, by month and target."""
+    """Which models cost the most bytes and time, by month and target.
+
+    Given a warehouse that has a run log, this reads the stored steps instead.
+    """
+    stored = RunLog(spark, Warehouse(spark, folder).operations_folder).steps
+    if stored.exists():
+        return cost_by_model(stored.read())
     raw = RawTables(spark, folder)
     calls = checkpointed(counted_calls(raw["build_runs"]))
     steps = with_job_costs(run_steps(calls), raw["warehouse_jobs"])

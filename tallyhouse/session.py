@@ -13,17 +13,19 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # A small table of many days costs time per file, not per byte: keep its write parallel.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    # List day folders in a few tasks instead of one task for each.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Sketches for every month and channel fit in memory; the default would sort the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # The default timestamp encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# These can only be chosen when a session starts.
+# On one machine a table of many days costs time per file and per task, not per byte.
+SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+}
+
+# Chosen only for a session that the library starts itself.
 START_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -48,7 +50,8 @@ def start_session(master: str | None = None, conf: dict[str, str] | None = None)
 
 def with_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the tuning defaults that the session's owner has not set."""
-    for key, value in SQL_DEFAULTS.items():
+    defaults = SQL_DEFAULTS | (SINGLE_MACHINE_DEFAULTS if _is_single_machine(spark) else {})
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -62,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
     if not context.getCheckpointDir():
@@ -79,3 +82,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive a lost executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

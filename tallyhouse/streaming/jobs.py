@@ -102,8 +102,8 @@ class EventIngest(StreamingJob):
         events = brz_events(batch, replace(self.settings, run_time=datetime.now(UTC)))
         is_late = calendar_days("event_date", utc_date("arrived_at")) > self.settings.lookback_days
         late = events.where(is_late).withColumn("event_month", utc_month("created_at"))
-        self.late_table.append_missing(late.distinct(), ["event_id"])
-        self.table.append_missing(events.where(~is_late).distinct(), ["event_id"])
+        for table, rows in ((self.late_table, late), (self.table, events.where(~is_late))):
+            table.append_missing(latest_per_key(rows, ["event_id"]), ["event_id"])
 
 
 class LatestOrderLines(StreamingJob):

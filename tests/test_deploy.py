@@ -5,6 +5,7 @@ import pytest
 from tallyhouse.plans.catalog import select_models
 from tallyhouse.plans.deploy import deploy
 from tallyhouse.runlog.calls import RunContext
+from tallyhouse.runlog.queries import run_cost_by_model
 from tests.comparing import rows_of
 from tests.shops import add_file, tidy_shop, write_shop
 
@@ -26,6 +27,7 @@ def test_a_clean_shop_deploys_every_model(spark, tidy_folder, tmp_path):
     assert list(steps_of(deployment).values()) == [("success", 0)] * 30
     summary = deployment.run_log.summaries.read()
     assert rows_of(summary, "total_steps", "ci_run_id", "git_ref") == [(30 + 158, "77", "main")]
+    assert rows_of(run_cost_by_model(spark, str(tmp_path)), "executions") == [(1,)] * 30
 
 
 def test_errors_hold_back_what_lies_downstream_and_warnings_do_not(spark, tmp_path):

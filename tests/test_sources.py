@@ -1,4 +1,4 @@
-"""CSV lookups, size-checked broadcasts and the shared folder."""
+"""CSV lookups, size-checked broadcasts and the shared folder. All CSV text here is made up."""
 
 from types import SimpleNamespace
 

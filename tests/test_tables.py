@@ -95,6 +95,14 @@ def test_appending_skips_stored_keys(table):
         assert rows_of(table.read()) == [*STORED, (5, MON, "new")]
 
 
+def test_rewriting_a_day_from_itself_compacts_its_files(table):
+    table.append_missing(batch(table, [(5, MON, "new")]), ["id"])
+    assert len(files_of(table, MON)) == 2
+    table.replace_partitions(table.read().where(F.col("day") == MON))
+    assert len(files_of(table, MON)) == 1
+    assert rows_of(table.read()) == [*STORED, (5, MON, "new")]
+
+
 def test_an_append_ignores_the_finished_tasks_of_a_killed_one(table):
     new = batch(table, [(5, MON, "new")])
     new.write.partitionBy("day").parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000")

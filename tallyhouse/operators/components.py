@@ -9,11 +9,13 @@ no larger a group than any other node.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_small, spread_join
+from tallyhouse.operators.joins import BROADCAST_BYTES, measured_bytes, spread_join
 from tallyhouse.session import checkpointed
 
 
-def holders_of_shared_values(members: DataFrame, node: str, value: str) -> DataFrame:
+def holders_of_shared_values(
+    members: DataFrame, node: str, value: str, broadcast_limit: int = BROADCAST_BYTES
+) -> DataFrame:
     """The distinct pairs of a node and a value that it shares, with the value's smallest node."""
     members = members.select(node, value).dropna()
     shared = checkpointed(
@@ -22,7 +24,10 @@ def holders_of_shared_values(members: DataFrame, node: str, value: str) -> DataF
         .where(F.col("root") < F.col("largest"))
         .drop("largest")
     )
-    return spread_join(members, broadcast_if_small(shared), value, "inner").distinct()
+    if measured_bytes(shared) <= broadcast_limit:
+        return spread_join(members, F.broadcast(shared), value, "inner").distinct()
+    # The join has to shuffle, so a busy value's repeats are removed before it.
+    return spread_join(members.distinct(), shared, value, "inner")
 
 
 def links_by_shared_value(members: DataFrame, node: str, value: str) -> DataFrame:

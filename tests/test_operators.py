@@ -8,7 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.components import connected_components, links_by_shared_value
+from tallyhouse.operators.components import (
+    connected_components,
+    holders_of_shared_values,
+    links_by_shared_value,
+)
 from tallyhouse.operators.joins import lookup, near_keys_of, null_safe_join
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.ranking import exact_quantile, highest_first, with_ranks
@@ -152,3 +156,11 @@ def test_a_shared_value_gives_one_link_per_member(spark):
     members = [(n, "kiosk") for n in range(50)] * 2 + [(60, None), (61, None), (62, "own")]
     links = links_by_shared_value(literal_rows(spark, members, "n INT, token STRING"), "n", "token")
     assert rows_of(links) == [(n, 0) for n in range(1, 50)]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+def test_holders_are_the_same_with_and_without_a_broadcast(spark, broadcast_limit):
+    rows = [(2, "a"), (1, "a"), (2, "a"), (3, "b"), (3, "b"), (None, "b"), (4, None), (5, None)]
+    members = literal_rows(spark, rows, "n INT, token STRING")
+    holders = holders_of_shared_values(members, "n", "token", broadcast_limit)
+    assert rows_of(holders) == [(1, "a", 1), (2, "a", 1)]

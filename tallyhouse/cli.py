@@ -165,7 +165,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     query = QUERIES[args.name]
     offered = {"settings": _settings(args), "checked_at": args.run_time}
     taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
-    return _deliver(query(spark, args.folder, **taken), args.output)
+    rows = query(spark, args.folder, **taken)
+    return _deliver(rows if args.output else rows.orderBy(*rows.columns), args.output)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:

@@ -1,5 +1,7 @@
 """Table writes: what they touch, and that a stop at any point loses and doubles nothing."""
 
+import random
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -84,6 +86,16 @@ def test_a_merge_moves_rows_and_clears_the_partitions_they_leave(spark, table):
     assert not list(Path(table.path, "_staged").iterdir())
 
 
+def test_any_sequence_of_merges_behaves_like_a_dictionary(table):
+    draw, expected = random.Random(4), {row[0]: row for row in STORED}
+    for number in range(5):
+        keys = draw.sample([None, *range(-2, 8)], draw.randrange(5))
+        rows = [(key, draw.choice([MON, TUE, WED, None]), f"merge {number}") for key in keys]
+        table.merge(batch(table, rows), ["id"])
+        expected |= {row[0]: row for row in rows}
+        assert Counter(rows_of(table.read())) == Counter(expected.values())
+
+
 def test_replaced_keys_go_even_without_new_rows(table):
     table.merge(batch(table, []), ["id"], replaced_keys=batch(table, STORED[1:]))
     assert rows_of(table.read()) == STORED[:1]

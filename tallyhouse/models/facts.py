@@ -41,7 +41,8 @@ def fct_orders(
     context = ("is_subscriber", "customer_segment", "cohort_month")
 
     orders = slv_orders.join(money_as_doubles(totals), "order_id", "left").fillna(0, measures)
-    return lookup(orders, dim_users.select("user_id", "user_sk", *context), "user_id").select(
+    users = dim_users.select("user_id", "user_sk", *context)
+    return lookup(orders, users, "user_id", spread_by="order_id").select(
         surrogate_key("order_id").alias("order_sk"),
         "order_id",
         "user_id",
@@ -80,8 +81,8 @@ def fct_order_items(
     products = dim_products.select("product_id", "product_sk")
 
     lines = latest_per_key(slv_order_items, ["order_item_id"], LINE_VERSION_ORDER)
-    lines = lookup(lines, users, "user_id", "order_item_id")
-    return lookup(lines, products, "product_id", "order_item_id").select(
+    lines = lookup(lines, users, "user_id", spread_by="order_item_id")
+    return lookup(lines, products, "product_id", spread_by="order_item_id").select(
         surrogate_key("order_item_id").alias("order_item_sk"),
         "order_item_id",
         "order_id",
@@ -153,7 +154,7 @@ def fct_user_sessions(slv_events: DataFrame, dim_users: DataFrame) -> DataFrame:
 
     user_context = ("customer_segment", "is_subscriber", "cohort_month")
     users = dim_users.select("user_id", "user_sk", *user_context)
-    return lookup(with_session_outcome(sessions), users, "user_id", "session_id").select(
+    return lookup(with_session_outcome(sessions), users, "user_id", spread_by="session_id").select(
         surrogate_key(*SESSION_KEY).alias("session_sk"),
         *SESSION_KEY,
         "user_sk",

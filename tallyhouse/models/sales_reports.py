@@ -58,9 +58,9 @@ def rpt_revenue_by_segment(
     profile = ("acquisition_channel", "age_band", "country")
     shelf = ("category", "department")
     shelves = fct_order_items.where(F.col("status") == COMPLETE).select("order_id", *shelf)
-    orders = lookup(
-        fct_orders.where("is_completed"), dim_users.select("user_id", *profile), "user_id"
-    ).join(shelves.distinct(), "order_id", "left")
+    users = dim_users.select("user_id", *profile)
+    orders = lookup(fct_orders.where("is_completed"), users, "user_id", spread_by="order_id")
+    orders = orders.join(shelves.distinct(), "order_id", "left")
 
     subscriber = F.col("is_subscriber")
     revenue, margin = exact_total("order_revenue"), exact_total("order_gross_margin")

@@ -86,9 +86,10 @@ def slv_order_items(
     catalog = brz_products.select("product_id", *product_columns, F.col("cost").alias("list_cost"))
     ledger = brz_inventory_items.select("inventory_item_id", F.col("cost").alias("paid_cost"))
 
+    lines = cleaned_lines(brz_order_items)
     # The ledger is as large as the lines, so it is joined before product text widens them.
-    lines = lookup(cleaned_lines(brz_order_items), ledger, "inventory_item_id", "order_item_id")
-    lines = lookup(lines, catalog, "product_id", "order_item_id")
+    lines = lookup(lines, ledger, "inventory_item_id", spread_by="order_item_id")
+    lines = lookup(lines, catalog, "product_id", spread_by="order_item_id")
 
     unit_cost = F.coalesce("paid_cost", "list_cost")
     margin = F.col("sale_price") - unit_cost

@@ -128,7 +128,7 @@ def with_version_at(
         *[F.col(name).alias(alias) for name, alias in columns.items()],
     )
     holds = (F.col("_from") <= F.col(at)) & (F.col("_to").isNull() | (F.col(at) < F.col("_to")))
-    joined = spread_join(rows, versions, key, spread_nulls_by=at, condition=holds)
+    joined = spread_join(rows, versions, key, spread_by=at, condition=holds)
     return joined.drop("_from", "_to")
 
 

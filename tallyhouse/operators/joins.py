@@ -44,19 +44,21 @@ def spread_join(
     other: DataFrame,
     key: str,
     how: str = "left",
-    spread_nulls_by: str | None = None,
+    spread_by: str | None = None,
     condition: Column | None = None,
 ) -> DataFrame:
     """Join on ``key`` so that no single task has to take all rows of one key value.
 
-    Rows with a null key, which match nothing, are scattered by their ``spread_nulls_by`` column.
-    Any other hot key is split by adaptive execution. It can do that only if both sides are shuffled
-    for the join, which a side that was just grouped by ``key`` would not be.
+    A hot key is split by adaptive execution. It can do that only if both sides are shuffled for the
+    join, which a side that was just grouped by ``key`` would not be.
+
+    ``spread_by`` names a column that scatters the rows with a null key. It also keeps a later
+    aggregation on ``key`` from reusing the join's partitions, where a hot key is a single task.
     """
     own, theirs = F.col(key), F.col("_other_key")
     matches = own == theirs
-    if spread_nulls_by:
-        stand_in = F.hash(spread_nulls_by).cast(rows.schema[key].dataType)
+    if spread_by:
+        stand_in = F.hash(spread_by).cast(rows.schema[key].dataType)
         matches = (F.coalesce(own, stand_in) == theirs) & own.isNotNull()
     if condition is not None:
         matches &= condition
@@ -66,7 +68,7 @@ def spread_join(
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, key: str, spread_nulls_by: str | None = None
+    rows: DataFrame, dimension: DataFrame, key: str, spread_by: str | None = None
 ) -> DataFrame:
     """Add the other columns of the dimension row with the same ``key``, or nulls without one.
 
@@ -74,7 +76,7 @@ def lookup(
     that: a query that uses none of the added columns loses the join and the dimension's scan.
     """
     attributes = [F.any_value(name).alias(name) for name in dimension.columns if name != key]
-    return spread_join(rows, dimension.groupBy(key).agg(*attributes), key, "left", spread_nulls_by)
+    return spread_join(rows, dimension.groupBy(key).agg(*attributes), key, "left", spread_by)
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -100,11 +101,17 @@ def publisher(
     warehouse: Warehouse, models: Sequence[Model], full_refresh: bool = False
 ) -> Iterator[Callable[[Model], None]]:
     """A function that publishes one of the models. Costly views are shared until the block ends."""
+    selected = {model.name for model in models}
+    readers = Counter(name for model in models for name in model.inputs)
+    worth_sharing = [view for view in MODELS.values() if view.is_costly and readers[view.name] > 1]
     with ExitStack() as shared_views:
+        for view in worth_sharing:
+            if selected.isdisjoint({view.name, *view.prerequisites}):
+                shared_views.enter_context(warehouse.computed_once(view.name))
 
         def publish(model: Model) -> None:
             warehouse.publish(model.name, full_refresh)
-            if model.is_costly and sum(model.name in other.inputs for other in models) > 1:
+            if model in worth_sharing:
                 shared_views.enter_context(warehouse.computed_once(model.name))
             log.info("published %s", model.name)
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.revenue import mrr_bridge
+from tallyhouse.models.revenue_reports import monthly_revenue
 from tallyhouse.operators.joins import lookup, within_range_of
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.plans.warehouse import LiveModels
@@ -70,3 +71,11 @@ def test_a_key_with_half_of_the_rows_is_split_even_against_an_aggregate(spark, h
     rows_per_task = joined.toArrow().group_by("task").aggregate([("id", "count")])["id_count"]
     assert sum(rows_per_task.to_pylist()) == 80_000
     assert max(rows_per_task.to_pylist()) < 15_000
+
+
+def test_a_busy_buyers_orders_are_summed_map_side_after_a_runtime_broadcast(models, conf):
+    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    conf("spark.sql.adaptive.autoBroadcastJoinThreshold", "10m")
+    totals = monthly_revenue(models["fct_orders"], "customer_segment")
+    totals.toArrow()
+    assert re.search(r"Exchange hashpartitioning\(billing_month.*\n.*partial_sum", plan_of(totals))

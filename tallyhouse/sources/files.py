@@ -59,6 +59,12 @@ class Location:
         if not self._fs.rename(draft, self._path):
             raise OSError(f"could not create {self}")
 
+    def rename(self, target: str) -> None:
+        """Give the file or folder a path that is not in use."""
+        destination = Location(self._spark, target)
+        if destination.exists() or not self._fs.rename(self._path, destination._path):
+            raise OSError(f"could not rename {self} to {target}")
+
     @contextmanager
     def new_subfolder(self) -> Iterator[Location]:
         """Make a folder with a fresh name and remove it when the block succeeds.

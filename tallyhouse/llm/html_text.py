@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 SMOOTHING_LINES = 1.0
 
+# How much more text counts if it stands under the page's title.
+_TITLE_WEIGHT = 4
+
 # HTML elements by the part that they play here.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -112,27 +115,49 @@ def _threshold(values: np.ndarray) -> float:
 
 def _region(candidates: list[_Line], dense: list[_Line]) -> list[_Line]:
     """The lines of the container with most dense text and of its like siblings, with the title."""
+    home = _containers(candidates, dense)
     votes = Counter()
     for line in dense:
-        votes[line.block.container] += line.plain_chars
-    for title in {line.block.container for line in candidates if line.block.tag == "h1"}:
-        votes[title] *= 2
+        votes[home[line.number]] += line.plain_chars
+    titles = [line for line in candidates if line.block.tag == "h1"]
+    with_prose = {home[line.number] for line in dense if line.block.tag not in _HEADINGS}
+    for titled in with_prose.intersection(home[title.number] for title in titles):
+        votes[titled] *= _TITLE_WEIGHT
     best = max(votes, key=votes.get)
     if not votes[best] and not best.in_content:
         return []
 
-    containers = {line.block.container for line in candidates}
-    parts = [part for part in containers if part is best or part.continues(best, votes[part] > 0)]
-    first, end = min(part.first_line for part in parts), max(part.end_line for part in parts)
+    parts = {best, *(part for part in set(home.values()) if part.continues(best, votes[part] > 0))}
+    opens, closes = min(part.first_line for part in parts), max(part.end_line for part in parts)
+    # Sparse boxes nested at either end of the container are not yet, or no longer, the article.
+    anchors = [number for number, container in home.items() if container in parts]
+    paragraphs = (line.number for line in dense if line.block.tag == "p")
+    anchors += [number for number in paragraphs if opens <= number < closes]
+    first, last = min(anchors), max(anchors)
     inside = [
         line
         for line in candidates
-        if first <= line.number < end and (line.is_prose() or line.block.tag in _HEADINGS)
+        if first <= line.number <= last and (line.is_prose() or line.block.tag in _HEADINGS)
     ]
-    if any(line.block.tag == "h1" for line in inside):
+    if any(first <= title.number <= last for title in titles):
         return inside
-    titles = [line for line in candidates if line.block.tag == "h1" and line.is_prose()]
-    return [title for title in titles if 0 < first - title.number <= 3][-1:] + inside
+    just_above = [title for title in titles if 0 < first - title.number <= 3 and title.is_prose()]
+    return just_above[-1:] + inside
+
+
+def _containers(candidates: list[_Line], dense: list[_Line]) -> dict[int, _Element]:
+    """Each line's container. Where several dense boxes hold a line each, they are paragraphs."""
+
+    def kind(box: _Element) -> tuple | None:
+        holds_one_line = box.container is box and box.end_line - box.first_line == 1
+        return (box.parent, box.classes) if holds_one_line and box.tag == "div" else None
+
+    dense_boxes = Counter(filter(None, (kind(line.block) for line in dense)))
+    blocks = {line.number: line.block for line in candidates}
+    return {
+        number: (block.parent if dense_boxes[kind(block)] > 1 else block).container
+        for number, block in blocks.items()
+    }
 
 
 class _Element:

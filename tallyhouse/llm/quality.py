@@ -120,7 +120,7 @@ def _fit(features: np.ndarray, quality: np.ndarray) -> Classifier:
         if np.abs(step).max() < 1e-9:
             break
     weights = fitted[:-1] / spread
-    base_rate = float(quality.sum() + 1) / (len(quality) + 2)
+    base_rate = float(chance.mean())
     return Classifier(tuple(weights.tolist()), float(fitted[-1] - weights @ centre), base_rate)
 
 

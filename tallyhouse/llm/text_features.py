@@ -10,19 +10,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
-from tallyhouse.llm.words import Words, gram_hashes, run_bounds, small_batches
+from tallyhouse.llm.words import Words, combine, gram_hashes, run_bounds, small_batches
 
 # Kinds of characters, by the start of their Unicode category. Prose punctuation is a kind apart.
 _KINDS = {"upper_case": ("Lu",), "digits": ("N",), "symbols": ("P", "S")}
 _PROSE_MARKS = ".,;:'\"()-‘’“”、。"
 
-# All but the first two are shares of the characters, words or word triples.
+# Words recur more the longer a text is, so they are compared within stretches of this many.
+_STRETCH_WORDS = 128
+_PHRASE_WORDS = 5
+
+# All but the first two are shares of the characters or words. None keeps growing with the length.
 FEATURES = (
-    "log_words",
+    "brevity",
     "log_word_bytes",
     "short_words",
     "repeated_words",
-    "repeated_triples",
+    "repeated_phrases",
     "top_word",
     *_KINDS,
     "prose_marks",
@@ -53,17 +57,20 @@ def _word_features(words: Words) -> list[np.ndarray]:
     def per_word(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
         return np.bincount(owners, values, len(counts)) / np.maximum(counts, 1)
 
-    is_whole = text[:-2] == text[2:]
+    phrases = gram_hashes(hashes, _PHRASE_WORDS)
+    is_whole = text[: len(phrases)] == text[_PHRASE_WORDS - 1 :]
+    stretch = (np.arange(len(text)) - words.bounds[text]) // _STRETCH_WORDS
     word_texts, word_uses = _uses(text, hashes)
-    triple_texts, triple_uses = _uses(text[:-2][is_whole], gram_hashes(hashes, 3)[is_whole])
+    nearby_texts, nearby_uses = _uses(text, combine(hashes, stretch.view(np.uint64)))
+    phrase_texts, phrase_uses = _uses(text[: len(phrases)][is_whole], phrases[is_whole])
     top_repeats = np.zeros(len(counts), np.int64)
     np.maximum.at(top_repeats, word_texts, word_uses - 1)
     return [
-        np.log1p(counts),
+        1 / np.sqrt(1 + counts),
         np.log1p(per_word(text, lengths)),
         per_word(text, lengths <= 3),
-        per_word(word_texts, word_uses - 1),
-        per_word(triple_texts, triple_uses - 1),
+        per_word(nearby_texts, nearby_uses - 1),
+        per_word(phrase_texts, phrase_uses - 1),
         top_repeats / np.maximum(counts, 1),
     ]
 

@@ -10,6 +10,8 @@ _ISO_TIME = (
     r"^(\d{4})-?(\d\d)-?(\d\d)"
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(?:Z|([+-]\d\d(?::?\d\d)?))?)?\z"
 )
+# The other two ways to write the date: by week and weekday, or by day of the year.
+_COUNTED_DATE = r"^(\d{4})-?(?:W(\d\d)-?([1-7])|(\d{3}))((?:[T ].*)?)\z"
 _COMPLETE_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _OMITTED_TIME_PART = r"(?<=[ :.])(?=[:.U])"
 _NUMBER = r"(?i)^\s*[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)?|nan|inf|infinity)\s*$"
@@ -18,12 +20,25 @@ _NUMBER = r"(?i)^\s*[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)?|nan|inf|infini
 def iso_time(text: ColumnOrName) -> Column:
     """The instant that ISO 8601 text names. Without an offset it is UTC, in any session."""
     text = as_column(text)
-    spelled_out = F.regexp_replace(text, _ISO_TIME, "$1-$2-$3 $4:$5:$6.$7UTC$8")
+    dated = F.when(text.rlike(_COUNTED_DATE), _with_calendar_date(text)).otherwise(text)
+    spelled_out = F.regexp_replace(dated, _ISO_TIME, "$1-$2-$3 $4:$5:$6.$7UTC$8")
     complete = F.regexp_replace(spelled_out, _OMITTED_TIME_PART, "0")
-    usable = F.when(text.rlike(_COMPLETE_TIME), text).when(text.rlike(_ISO_TIME), complete)
+    usable = F.when(text.rlike(_COMPLETE_TIME), text).when(dated.rlike(_ISO_TIME), complete)
     return usable.try_cast("timestamp")
 
 
+def _with_calendar_date(text: Column) -> Column:
+    """A week date or an ordinal date, rewritten; null if the year has no such week or day."""
+    year, week, weekday, ordinal = (
+        F.regexp_extract(text, _COUNTED_DATE, group).try_cast("int") for group in range(1, 5)
+    )
+    fourth_of_january = F.make_date(year, F.lit(1), F.lit(4))
+    by_week = F.date_add(F.trunc(fourth_of_january, "week"), 7 * week + weekday - 8)
+    by_day = F.date_add(fourth_of_january, ordinal - 4)
+    day = F.when(F.weekofyear(by_week) == week, by_week).when(F.year(by_day) == year, by_day)
+    return F.concat(day.cast("string"), F.regexp_extract(text, _COUNTED_DATE, 5))
+
+
 def is_number(text: ColumnOrName) -> Column:
     """Whether text is a decimal number, or spells infinity or not-a-number."""
     return as_column(text).rlike(_NUMBER)

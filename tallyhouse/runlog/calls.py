@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 
-# Steps stay JSON text at this level, so that one odd step cannot spoil the others.
-RESULT_FILE_SCHEMA = "metadata VARIANT, results ARRAY<STRING>"
+# The parts stay JSON text at this level, so that an odd one cannot spoil the others.
+RESULT_FILE_SCHEMA = "metadata STRING, results ARRAY<STRING>"
 CALL_ORDER = ("logged_at", "log_id")
 
 # A build without an id of its own is named after its CI run and its short commit hash.
@@ -82,7 +82,7 @@ def accepted_calls(calls: DataFrame) -> DataFrame:
     document = F.from_json("run_results", RESULT_FILE_SCHEMA)
     parsed = calls.where(_is_readable()).select("*", F.inline(F.array(document)))
 
-    own_id = F.nullif(F.try_variant_get("metadata", "$.invocation_id", "string"), F.lit(""))
+    own_id = F.nullif(F.from_json("metadata", "invocation_id STRING")["invocation_id"], F.lit(""))
     origin = (F.col("ci_run_id"), F.substring("commit_sha", 1, SHORT_HASH_LENGTH))
     fallback = F.concat_ws(
         "-", F.lit(FALLBACK_ID_PREFIX), *[F.coalesce(part, F.lit("")) for part in origin]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_month
 from tallyhouse.functions.parsing import finite_number, is_number, iso_time
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, spread_join
 from tallyhouse.operators.ranking import highest_first, with_ranks
 
 SUCCESS, FAILURE = "success", "failure"
@@ -16,12 +16,16 @@ GOOD_STATUSES = (SUCCESS, "pass")
 # The suffix of each converted byte figure, and the size of its unit.
 BYTE_UNITS = {"mb": 1024**2, "gb": 1024**3, "tb": 1024**4}
 
-# Fields whose type varies between files are variants, so a wrong type costs only that field.
+# Nested parts stay JSON text until they are parsed by themselves, so a wrong type costs only that
+# part. Where an object repeats a key, the last value counts.
 STEP_SCHEMA = """
-    unique_id STRING, status STRING, message STRING, execution_time VARIANT, config VARIANT,
-    timing VARIANT, adapter_response VARIANT
+    unique_id STRING, status STRING, message STRING, execution_time VARIANT, config STRING,
+    timing STRING, adapter_response STRING
 """
-TIMING_SCHEMA = "ARRAY<STRUCT<started_at: STRING, completed_at: STRING>>"
+RESPONSE_SCHEMA = """
+    job_id VARIANT, jobId VARIANT, state VARIANT, bytes_processed VARIANT, bytesProcessed VARIANT
+"""
+TIMING_SCHEMA = "started_at STRING, completed_at STRING"
 
 STEP_COLUMNS = (
     "invocation_id",
@@ -47,12 +51,17 @@ def run_steps(calls: DataFrame) -> DataFrame:
     entries = calls.select(
         "invocation_id", "log_id", "project_id", F.posexplode("results").alias("index", "entry")
     ).select("*", F.inline(F.array(F.from_json("entry", STEP_SCHEMA))))
+    phases = F.from_json("timing", "ARRAY<STRING>")
+    parts = F.struct(
+        F.transform(phases, lambda phase: F.from_json(phase, TIMING_SCHEMA)).alias("phases"),
+        F.from_json("adapter_response", RESPONSE_SCHEMA).alias("response"),
+    )
+    entries = entries.select("*", F.inline(F.array(parts)))
 
     unique_id = F.coalesce("unique_id", F.lit(""))
     kind = F.when(unique_id.contains("."), F.substring_index(unique_id, ".", 1))
     name = F.when(unique_id != "", F.substring_index(unique_id, ".", -1))
     status = F.coalesce("status", F.lit("unknown"))
-    timing = F.col("timing").try_cast(TIMING_SCHEMA)
     seconds = F.col("execution_time").try_cast("string")
     job_ids = [F.nullif(_response(key, "string"), F.lit("")) for key in ("job_id", "jobId")]
     byte_counts = [_reported_bytes(key) for key in ("bytes_processed", "bytesProcessed")]
@@ -64,10 +73,10 @@ def run_steps(calls: DataFrame) -> DataFrame:
         kind.otherwise("unknown").alias("resource_type"),
         name.otherwise("unknown").alias("model_name"),
         status.alias("status"),
-        F.try_variant_get("config", "$.materialized", "string").alias("materialization"),
+        F.from_json("config", "materialized STRING")["materialized"].alias("materialization"),
         F.col("message").alias("error_message"),
-        F.array_min(F.transform(timing["started_at"], iso_time)).alias("node_started_at"),
-        F.array_max(F.transform(timing["completed_at"], iso_time)).alias("node_completed_at"),
+        F.array_min(F.transform("phases.started_at", iso_time)).alias("node_started_at"),
+        F.array_max(F.transform("phases.completed_at", iso_time)).alias("node_completed_at"),
         F.when(is_number(seconds), finite_number(seconds))
         .otherwise(0.0)
         .alias("execution_time_seconds"),
@@ -83,14 +92,17 @@ def with_job_costs(steps: DataFrame, jobs: DataFrame | None) -> DataFrame:
     """Let the warehouse's record of a step's job override the step's own, and convert the bytes."""
     if jobs is not None:
         figures = ("job_state", "job_result", "bytes_consumed_bytes")
-        job = F.when(F.col("job_id") != "", F.struct("project_id", "job_id")).alias("_job")
+        job = F.when(F.col("job_id") != "", F.to_json(F.array("project_id", "job_id")))
         result = F.when(F.isnull("error_result"), SUCCESS).otherwise(F.col("error_result.reason"))
         record = F.struct(
             F.col("state").alias("job_state"),
             result.alias("job_result"),
             F.coalesce("total_bytes_processed", F.lit(0)).alias("bytes_consumed_bytes"),
         )
-        matched = lookup(steps.select("*", job), jobs.select(job, record.alias("_record")), "_job")
+        records = jobs.select(job.alias("_job"), record.alias("_record"))
+        matched = spread_join(
+            steps.withColumn("_job", job), records, "_job", spread_by="invocation_id"
+        )
         best = F.coalesce("_record", F.struct(*figures))
         steps = matched.withColumns({name: best[name] for name in figures}).drop("_job", "_record")
     return steps.select("*", *_in_units("bytes_consumed"))
@@ -153,7 +165,7 @@ def cost_by_model(step_log: DataFrame) -> DataFrame:
 
 
 def _response(key: str, data_type: str) -> Column:
-    return F.try_variant_get("adapter_response", f"$.{key}", data_type)
+    return F.col("response")[key].try_cast(data_type)
 
 
 def _reported_bytes(key: str) -> Column:

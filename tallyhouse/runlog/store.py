@@ -35,7 +35,7 @@ UNIT_TOLERANCE = 1e-9
 
 
 class InvalidLogError(RuntimeError):
-    """The run log is missing or empty, or its latest run does not add up."""
+    """The run log is missing or empty, or a run in it does not add up."""
 
 
 def report_rejected(calls: DataFrame) -> int:
@@ -96,7 +96,7 @@ class RunLog:
             spark, f"{root}/run_summaries", Layout(LOGGED_ON, ("invocation_id", "run_status"))
         )
 
-    def record(self, calls: DataFrame, jobs: DataFrame | None = None) -> int:
+    def record(self, calls: DataFrame, jobs: DataFrame | None = None, force: bool = False) -> int:
         """Log any number of calls, creating the tables if needed, and give the number rejected.
 
         A call replaces all stored rows of its build unless a later call is stored already. The
@@ -105,9 +105,10 @@ class RunLog:
         Args:
             calls: Rows like those of ``build_runs``; ``calls_from_files`` makes them from files.
             jobs: The warehouse's own record of its jobs, if there is one.
+            force: Replace even a call that is stamped later, as a clock that runs ahead leaves it.
         """
-        rejected = report_rejected(calls)
-        steps, summaries = log_rows(self._not_superseded(counted_calls(calls)), jobs)
+        rejected, counted = report_rejected(calls), counted_calls(calls)
+        steps, summaries = log_rows(counted if force else self._not_superseded(counted), jobs)
         # The keys come from the summaries, so that a retry without steps clears the old ones.
         self.steps.merge(steps, ["invocation_id"], replaced_keys=summaries)
         self.summaries.merge(summaries, ["invocation_id"])
@@ -130,16 +131,19 @@ class RunLog:
             raise InvalidLogError(f"missing log tables: {', '.join(missing)}")
         return reconcile(self.summaries.read(), self.steps.read())
 
-    def validate(self) -> Row:
-        """Give the summary of the latest run, or raise if there is none or it does not add up."""
-        tie_out = self.reconciliation()
-        latest = self.summaries.read().orderBy(F.desc("inserted_at"), F.desc("log_id")).first()
-        if latest is None:
-            raise InvalidLogError("the run log is empty")
-        finding = tie_out.where(F.col("invocation_id") == latest["invocation_id"]).first()
+    def validate(self, invocation_id: str | None = None) -> Row:
+        """Give a run's summary, by default the latest, or raise if it is missing or is wrong."""
+        tie_out, summaries = self.reconciliation(), self.summaries.read()
+        if invocation_id is not None:
+            summaries = summaries.where(F.col("invocation_id") == invocation_id)
+        run = summaries.orderBy(F.desc("inserted_at"), F.desc("log_id")).first()
+        if run is None:
+            problem = "is empty" if invocation_id is None else f"lacks {invocation_id}"
+            raise InvalidLogError(f"the run log {problem}")
+        finding = tie_out.where(F.col("invocation_id") == run["invocation_id"]).first()
         if not finding["passed"]:
-            raise InvalidLogError(f"the latest run does not add up: {finding.asDict()}")
-        return latest
+            raise InvalidLogError(f"the run does not add up: {finding.asDict()}")
+        return run
 
     def _not_superseded(self, calls: DataFrame) -> DataFrame:
         if not self.summaries.exists():

@@ -67,6 +67,28 @@ def test_a_field_of_the_wrong_type_costs_only_that_field(spark):
     ]
 
 
+def test_a_repeated_key_costs_nothing_and_its_last_value_counts(spark):
+    text = """{"metadata": {"invocation_id": "a", "x": 1, "x": 2}, "results": [{
+        "config": {"materialized": "view", "materialized": "table"},
+        "timing": [{"k": 1, "k": 1, "started_at": "2025-01-01"}],
+        "adapter_response": {"k": 1, "k": 1, "bytes_processed": 5}}]}"""
+    steps = run_steps(counted_calls(calls(spark, text)))
+    columns = ("invocation_id", "materialization", "node_started_at", "bytes_consumed_bytes")
+    assert rows_of(steps, *columns) == [("a", "table", at("2025-01-01"), 5)]
+
+
+def test_times_may_be_dated_by_week_or_by_day_of_the_year(spark):
+    times = {
+        "2025-W02-1T10:00:00": at("2025-01-06T10:00"),
+        "2020W537": at("2021-01-03"),
+        "2024-366T01:00+01": at("2024-12-31"),
+        **dict.fromkeys(["2025-W53-1", "2025-W00-1", "2025-366", "2025-000"]),
+    }
+    text = results("a", *[{"timing": [{"started_at": time}]} for time in times])
+    steps = run_steps(counted_calls(calls(spark, text)))
+    assert rows_of(steps, "step_index", "node_started_at") == list(enumerate(times.values()))
+
+
 @pytest.mark.parametrize(
     ("exit_code", "step_status", "run_status"),
     [

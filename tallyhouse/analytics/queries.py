@@ -41,7 +41,7 @@ def churn_by_segment_threshold(
     """
     models, name = open_models(spark, folder, settings), "churn_thresholds"
     thresholds = read_lookup_csv(spark, name, thresholds_csv) if thresholds_csv else models[name]
-    return customers.churn_by_segment_threshold(models["dim_users"], thresholds)
+    return customers.churn_by_segment_threshold(models.lean["dim_users"], thresholds)
 
 
 def linked_accounts(
@@ -102,7 +102,7 @@ def attributes_at_purchase(
     if isinstance(models, Warehouse):
         return models.compute(customers.attributes_at_purchase)
     return customers.attributes_at_purchase(
-        models["fct_order_items"],
+        models.lean["fct_order_items"],
         models.compute(product_history, present=models["products"]),
         models.compute(user_history, present=models["shop_users"]),
     )

@@ -1,7 +1,7 @@
 """Gold facts: orders, order lines and sessions.
 
-Each fact has a ``recent_`` companion with the same inputs. It gives the rows of the full fact that
-fall in the lookback window, reading as little as it can, for an incremental run to merge.
+Each fact has a ``recent_`` companion. It gives the rows of the full fact that fall in the window
+of days being reloaded, reading as little as it can, for an incremental run to merge.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import utc_date, whole_seconds
 from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.functions.money import exact_total, money_as_doubles
-from tallyhouse.operators.joins import lookup, near_keys_of
+from tallyhouse.operators.joins import lookup, with_keys_of
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.settings import Settings
 
@@ -68,9 +68,9 @@ def fct_orders(
 def recent_orders(
     slv_orders: DataFrame, slv_order_items: DataFrame, dim_users: DataFrame, settings: Settings
 ) -> DataFrame:
-    """The order facts dated in the lookback window, with totals over lines of any date."""
-    orders = slv_orders.where(_in_lookback("created_date", settings))
-    return fct_orders(orders, near_keys_of(slv_order_items, orders, "order_id"), dim_users)
+    """The order facts dated in the window, with totals over lines of any date."""
+    orders = slv_orders.where(F.col("created_date").between(*settings.window))
+    return fct_orders(orders, with_keys_of(slv_order_items, orders, "order_id"), dim_users)
 
 
 def fct_order_items(
@@ -111,9 +111,10 @@ def fct_order_items(
 def recent_order_items(
     slv_order_items: DataFrame, dim_users: DataFrame, dim_products: DataFrame, settings: Settings
 ) -> DataFrame:
-    """The line facts dated in the lookback window. An older version can never be the latest."""
-    lines = slv_order_items.where(_in_lookback("created_date", settings))
-    return fct_order_items(lines, dim_users, dim_products)
+    """The line facts dated in the window. A version from before it can never be the latest."""
+    first, last = settings.window
+    lines = slv_order_items.where(F.col("created_date") >= first)
+    return fct_order_items(lines, dim_users, dim_products).where(F.col("order_date") <= last)
 
 
 def session_measures() -> list[Column]:
@@ -129,6 +130,15 @@ def session_measures() -> list[Column]:
     ]
 
 
+def combined_session_measures() -> list[Column]:
+    """The ``session_measures`` of a session, from those of its parts."""
+    return [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        *[F.sum(counter).alias(counter) for counter in ("num_events", *FUNNEL_COUNTERS)],
+    ]
+
+
 def with_session_outcome(sessions: DataFrame) -> DataFrame:
     """Add the date, duration and conversion flag that follow from a session's measures."""
     return sessions.withColumns(
@@ -146,11 +156,24 @@ def fct_user_sessions(slv_events: DataFrame, dim_users: DataFrame) -> DataFrame:
     A visitor who signs in midway gives two rows. Channel, browser and place are those of the
     earliest event that has them, so a rebuild picks the same values.
     """
+    return sessions_of_parts(session_parts(slv_events), dim_users)
+
+
+def session_parts(slv_events: DataFrame) -> DataFrame:
+    """The measures of each session and user, apart for each day, channel, browser and place.
+
+    With the texts in the key, the events are reduced in a hash table instead of being sorted.
+    """
+    return slv_events.groupBy(*SESSION_KEY, "event_date", *SESSION_CONTEXT).agg(*session_measures())
+
+
+def sessions_of_parts(parts: DataFrame, dim_users: DataFrame) -> DataFrame:
+    """The session facts that ``session_parts`` add up to."""
     context = [
-        F.min(F.when(F.col(name).isNotNull(), F.struct("created_at", name)))[name].alias(name)
+        F.min(F.when(F.col(name).isNotNull(), F.struct("session_start", name)))[name].alias(name)
         for name in SESSION_CONTEXT
     ]
-    sessions = slv_events.groupBy(*SESSION_KEY).agg(*session_measures(), *context)
+    sessions = parts.groupBy(*SESSION_KEY).agg(*combined_session_measures(), *context)
 
     user_context = ("customer_segment", "is_subscriber", "cohort_month")
     users = dim_users.select("user_id", "user_sk", *user_context)
@@ -170,12 +193,7 @@ def fct_user_sessions(slv_events: DataFrame, dim_users: DataFrame) -> DataFrame:
     )
 
 
-def recent_sessions(slv_events: DataFrame, dim_users: DataFrame, settings: Settings) -> DataFrame:
-    """The session facts with an event in the lookback window, each over all of its events."""
-    recent_events = slv_events.where(_in_lookback("event_date", settings))
-    sessions = fct_user_sessions(near_keys_of(slv_events, recent_events, *SESSION_KEY), dim_users)
-    return sessions.where(F.col("session_end") >= settings.lookback_start)
-
-
-def _in_lookback(day: str, settings: Settings) -> Column:
-    return F.col(day) >= settings.lookback_start.date()
+def recent_sessions(parts: DataFrame, dim_users: DataFrame, settings: Settings) -> DataFrame:
+    """The session facts with an event in the window, each over all of its ``session_parts``."""
+    touched = parts.where(F.col("event_date").between(*settings.window))
+    return sessions_of_parts(with_keys_of(parts, touched, *SESSION_KEY), dim_users)

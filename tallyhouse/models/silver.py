@@ -1,6 +1,7 @@
 """Silver: cleaned and enriched rows, one for each bronze row. These models are views."""
 
 import operator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tallyhouse.functions.dates import calendar_days, month_start, utc_date, utc
 from tallyhouse.functions.money import ratio
 from tallyhouse.functions.text import cleaned_columns, normalized
 from tallyhouse.models.channels import with_channel
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, spread_join
 from tallyhouse.operators.running import with_row_number
 from tallyhouse.settings import Settings
 from tallyhouse.sources.files import broadcast_if_small_files
@@ -82,14 +83,30 @@ def slv_order_items(
 
     The cost is what was paid for that very unit, or the catalog's cost if the ledger has none.
     """
+    return _costed_lines(brz_order_items, brz_products, brz_inventory_items, spread_join)
+
+
+def prunable_order_items(
+    brz_order_items: DataFrame, brz_products: DataFrame, brz_inventory_items: DataFrame
+) -> DataFrame:
+    """``slv_order_items`` for a reader that may need no costs or text, and then pays for none."""
+    return _costed_lines(brz_order_items, brz_products, brz_inventory_items, lookup)
+
+
+def _costed_lines(
+    brz_order_items: DataFrame,
+    brz_products: DataFrame,
+    brz_inventory_items: DataFrame,
+    join: Callable[..., DataFrame],
+) -> DataFrame:
     product_columns = ("product_name", "category", "brand", "department", "retail_price")
     catalog = brz_products.select("product_id", *product_columns, F.col("cost").alias("list_cost"))
     ledger = brz_inventory_items.select("inventory_item_id", F.col("cost").alias("paid_cost"))
 
     lines = cleaned_lines(brz_order_items)
     # The ledger is as large as the lines, so it is joined before product text widens them.
-    lines = lookup(lines, ledger, "inventory_item_id", spread_by="order_item_id")
-    lines = lookup(lines, catalog, "product_id", spread_by="order_item_id")
+    lines = join(lines, ledger, "inventory_item_id", spread_by="order_item_id")
+    lines = join(lines, catalog, "product_id", spread_by="order_item_id")
 
     unit_cost = F.coalesce("paid_cost", "list_cost")
     margin = F.col("sale_price") - unit_cost
@@ -128,13 +145,17 @@ def slv_products(brz_products: DataFrame, brz_distribution_centers: DataFrame) -
 
 
 def slv_events(brz_events: DataFrame, channel_map: DataFrame) -> DataFrame:
-    """Page events with a cleaned type, a channel and their position within the session.
+    """Page events with a cleaned type, a channel and their position within the session."""
+    rank = "session_event_rank"
+    ranked = with_row_number(brz_events, rank, ["session_id"], ["sequence_number", "event_id"])
+    return unranked_events(ranked, channel_map, more=(rank,))
 
-    Only a query that uses ``session_event_rank`` pays for the shuffle behind it.
-    """
-    events = with_row_number(
-        brz_events, "session_event_rank", ["session_id"], ["sequence_number", "event_id"]
-    ).withColumnRenamed("traffic_source", "raw_traffic_source")
+
+def unranked_events(
+    brz_events: DataFrame, channel_map: DataFrame, *, more: tuple[str, ...] = ()
+) -> DataFrame:
+    """``slv_events`` without the position, and so without a shuffle."""
+    events = brz_events.withColumnRenamed("traffic_source", "raw_traffic_source")
     return with_channel(events, channel_map).select(
         "event_id",
         "user_id",
@@ -151,7 +172,7 @@ def slv_events(brz_events: DataFrame, channel_map: DataFrame) -> DataFrame:
         "uri",
         "created_at",
         "event_date",
-        "session_event_rank",
+        *more,
         *AUDIT_COLUMNS,
     )
 

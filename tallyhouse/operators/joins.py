@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import checkpointed
+
 BROADCAST_BYTES = 32 * 1024**2
 
 # What a hash table spends on each row, beyond the row's own fields.
@@ -27,9 +29,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The memory that rows of numbers, dates and text need in a hash table. It takes one job."""
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
+    """The memory that rows need in a hash table, nested values as their JSON. It takes one job."""
+    texts = [
+        F.to_json(name) if "<" in data_type else name
+        for name, data_type in rows.dtypes
+        if data_type in ("string", "binary") or "<" in data_type
+    ]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(0)) for text in texts]
     row_bytes = sum(lengths, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
@@ -74,6 +80,8 @@ def lookup(
 
     Grouping the dimension by its key means that no row can be doubled, and Catalyst can see
     that: a query that uses none of the added columns loses the join and the dimension's scan.
+    The price is a second shuffle of the dimension, unless it was just grouped by that key. Where
+    the added columns are sure to be used and the key is unique, ``spread_join`` is cheaper.
     """
     attributes = [F.any_value(name).alias(name) for name in dimension.columns if name != key]
     return spread_join(rows, dimension.groupBy(key).agg(*attributes), key, "left", spread_by)
@@ -96,16 +104,14 @@ def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame
     return rows.where(F.col(column).between(low, high) | F.isnull(column))
 
 
-def near_keys_of(
-    rows: DataFrame, recent: DataFrame, *key: str, limit: int = BROADCAST_BYTES
+def with_keys_of(
+    rows: DataFrame, other: DataFrame, *key: str, limit: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """At least the rows that share a key with ``recent``, found without shuffling ``rows``.
+    """Exactly the rows that share a key with ``other``, null being a value of its own.
 
-    If the recent keys are measured to be few, their hashes filter the rows as they are read.
-    Otherwise all rows in their range pass: aggregating those is cheaper than a shuffled filter.
+    Keys that are measured to be within ``limit`` filter the rows as they are read; beyond it the
+    join shuffles. Either way the range of the first key column reaches the scan.
     """
-    rows = within_range_of(rows, recent, key[0])
-    hashes = recent.select(F.xxhash64(*key).alias("_key_hash")).distinct()
-    if measured_bytes(hashes) > limit:
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
+    keys = checkpointed(other.select(*key).distinct())
+    in_range = within_range_of(rows, keys, key[0])
+    return null_safe_join(in_range, broadcast_if_small(keys, limit), key, "left_semi")

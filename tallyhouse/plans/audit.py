@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.audit import LOADED_AT
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.running import running_sum, with_running
 from tallyhouse.plans.catalog import Model
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.session import checkpointed
+from tallyhouse.sources.tables import Table
 
 
 def model_sizes(warehouse: Warehouse, models: Iterable[Model]) -> DataFrame:
     """The number of rows and columns of each model. A missing one raises ``MissingTableError``."""
     return union_all(
-        warehouse[model.name].agg(
+        warehouse.lean[model.name].agg(
             F.lit(model.layer).alias("layer"),
             F.lit(model.name).alias("model"),
             F.count("*").alias("row_count"),
@@ -37,6 +40,43 @@ def missed_rows(warehouse: Warehouse, models: Iterable[Model]) -> DataFrame:
     return union_all(_daily_gaps(warehouse, model) for model in models)
 
 
+def file_skipping(table: Table, column: str) -> DataFrame:
+    """For each day of a table, its files and how many of them filters on ``column`` have to open.
+
+    ``files_probed`` adds up, over the day's distinct values, the files whose range holds the value.
+    It is close to ``distinct_values`` if the day is well clustered.
+    """
+    day, value = table.layout.partition_by, F.col(column)
+    in_files = table.read().groupBy(day, F.col("_metadata.file_name").alias("file"), column)
+    in_files = checkpointed(in_files.count())
+    files = in_files.groupBy(day, "file").agg(
+        F.sum("count").alias("rows"), F.min(column).alias("low"), F.max(column).alias("high")
+    )
+    # A sweep along each day's values, where a file opens at its lowest and closes at its highest.
+    ranges = files.dropna(subset="low")
+    sweep = union_all(
+        rows.select(day, F.col(at).alias(column), F.lit(closes).alias("closes"))
+        for rows, at, closes in (
+            (ranges, "low", -1),
+            (in_files.where(value.isNotNull()).select(day, column).distinct(), column, 0),
+            (ranges, "high", 1),
+        )
+    )
+    still_open = {"open_files": running_sum(-F.col("closes"))}
+    probes = with_running(sweep, [day], [column, "closes"], still_open).where("closes = 0")
+    return (
+        files.unionByName(probes, allowMissingColumns=True)
+        .groupBy(day)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count("open_files").alias("distinct_values"),
+            F.count("file").alias("file_count"),
+            F.max("rows").alias("largest_file_rows"),
+            F.coalesce(F.sum("open_files"), F.lit(0)).alias("files_probed"),
+        )
+    )
+
+
 def _daily_gaps(warehouse: Warehouse, model: Model) -> DataFrame:
     day = F.col(model.layout.partition_by).alias("row_date")
     stored = warehouse[model.name].select(day, LOADED_AT)

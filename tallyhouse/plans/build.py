@@ -63,17 +63,25 @@ def build_warehouse(
     """
     warehouse = Warehouse(spark, target, source, settings)
     models = select_models(select, downstream, upstream)
-    publish_models(warehouse, models, full_refresh)
+    publish_models(warehouse, models, full_refresh, refresh_lookups=len(models) == len(MODELS))
     report = check_models(warehouse, models)
     store_check_results(warehouse, report.results)
     return Build(warehouse, models, report)
 
 
 def publish_models(
-    warehouse: Warehouse, models: Sequence[Model], full_refresh: bool = False
+    warehouse: Warehouse,
+    models: Sequence[Model],
+    full_refresh: bool = False,
+    refresh_lookups: bool = False,
 ) -> None:
-    """Publish the models, each after its inputs, and fail if one is missing afterwards."""
-    refresh_channel_map(warehouse, models)
+    """Publish the models, each after its inputs, and fail if one is missing afterwards.
+
+    A stored channel map is kept unless ``refresh_lookups`` is set.
+    """
+    if "channel_map" in raw_inputs(models):
+        if refresh_lookups or not warehouse.has("channel_map"):
+            refresh_channel_map(warehouse)
     with publisher(warehouse, models, full_refresh) as publish:
         for_each_model(warehouse.spark, models, lambda model, _inputs: publish(model))
     if missing := [model.name for model in models if not warehouse.has(model.name)]:
@@ -85,7 +93,7 @@ def check_models(warehouse: Warehouse, models: Sequence[Model]) -> CheckReport:
     sources = raw_inputs(models) if warehouse.source is not None else []
 
     def check(table: str) -> list[CheckResult]:
-        return run_checks(warehouse, checks_on([table], warehouse.settings))
+        return run_checks(warehouse.lean, checks_on([table], warehouse.settings))
 
     with ThreadPoolExecutor() as pool:
         jobs = [
@@ -118,13 +126,12 @@ def publisher(
         yield publish
 
 
-def refresh_channel_map(warehouse: Warehouse, models: Sequence[Model]) -> None:
-    """Copy the raw area's channel map, which the views need. A partial build keeps a stored one."""
+def refresh_channel_map(warehouse: Warehouse) -> None:
+    """Copy the raw area's channel map, which the views need, but never over one loaded by hand."""
     name = "channel_map"
-    is_whole = len(models) == len(MODELS)
-    if name in raw_inputs(models):
-        if not warehouse.has(name) or (is_whole and name in warehouse.source):
-            warehouse.store(name, warehouse.source[name])
+    follows_source = name in warehouse.source and not warehouse.is_loaded_by_hand(name)
+    if follows_source or not warehouse.has(name):
+        warehouse.store(name, warehouse.source[name])
 
 
 def for_each_model(

@@ -20,6 +20,7 @@ from tallyhouse.plans.increments import (
     AdvanceHistory,
     Increment,
     MergeRecent,
+    MergeSessions,
     ModelFunction,
     ReloadRecentDays,
 )
@@ -38,6 +39,7 @@ class Model:
     Attributes:
         increment: How an existing table is updated. Without one, each run replaces the table.
         is_costly: Marks a view that a build computes once for all its readers.
+        lean: A cheaper form of a view, for readers that use only some of its columns.
     """
 
     function: ModelFunction
@@ -45,6 +47,7 @@ class Model:
     layout: Layout = Layout()
     increment: Increment | None = None
     is_costly: bool = False
+    lean: ModelFunction | None = None
 
     @property
     def name(self) -> str:
@@ -108,9 +111,9 @@ _IN_BUILD_ORDER = (
     Model(silver.slv_users, SILVER),
     Model(silver.slv_products, SILVER),
     Model(silver.slv_orders, SILVER),
-    Model(silver.slv_order_items, SILVER, is_costly=True),
+    Model(silver.slv_order_items, SILVER, is_costly=True, lean=silver.prunable_order_items),
     Model(silver.slv_inventory_items, SILVER),
-    Model(silver.slv_events, SILVER),
+    Model(silver.slv_events, SILVER, lean=silver.unranked_events),
     Model(
         snapshots.snap_users,
         SNAPSHOTS,
@@ -147,7 +150,7 @@ _IN_BUILD_ORDER = (
         facts.fct_user_sessions,
         GOLD,
         Layout("session_date", ("user_id", "acquisition_channel")),
-        MergeRecent(facts.recent_sessions, facts.SESSION_KEY),
+        MergeSessions(),
     ),
     Model(revenue_reports.rpt_mrr, GOLD, Layout("revenue_month")),
     Model(sales_reports.rpt_product_analytics, GOLD),
@@ -160,6 +163,7 @@ _IN_BUILD_ORDER = (
 )
 
 MODELS = {model.name: model for model in _IN_BUILD_ORDER}
+DAILY_BRONZE = [model for model in _IN_BUILD_ORDER if model.layer == BRONZE and model.increment]
 SELECTORS = sorted({word for model in _IN_BUILD_ORDER for word in model.selectors})
 
 

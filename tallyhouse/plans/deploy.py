@@ -9,7 +9,7 @@ import json
 import logging
 import time
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.build import for_each_model, publisher, refresh_channel_map
-from tallyhouse.plans.catalog import Model, raw_inputs, select_models
+from tallyhouse.plans.catalog import MODELS, Model, raw_inputs, select_models
 from tallyhouse.plans.warehouse import Source, Warehouse
 from tallyhouse.quality.checks import ERROR, PASS, WARN, Check, run_checks
 from tallyhouse.quality.suites import checks_on
-from tallyhouse.runlog.calls import RunContext, logging_call
+from tallyhouse.runlog.calls import RunContext, accepted_calls, logging_call
 from tallyhouse.runlog.steps import SUCCESS
 from tallyhouse.runlog.store import RunLog
 from tallyhouse.settings import Settings
+from tallyhouse.sources.files import stored_bytes
 
 log = logging.getLogger(__name__)
 
@@ -35,13 +36,18 @@ _STEP_STATUS = {PASS: PASS, WARN: WARN, ERROR: FAIL}
 
 @dataclass(frozen=True)
 class Step:
-    """One model or check of a deploy. A check's id holds its table's name as the third part."""
+    """One model or check of a deploy. A check's id holds its table's name as the third part.
+
+    ``bytes_read`` is the size of the stored tables that the step read, before any files or columns
+    are skipped.
+    """
 
     unique_id: str
     materialization: str
     status: str
     message: str | None = None
     seconds: float = 0.0
+    bytes_read: int = 0
     completed_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     @property
@@ -58,6 +64,7 @@ class Step:
             "status": self.status,
             "message": self.message,
             "execution_time": self.seconds,
+            "adapter_response": {"bytes_processed": self.bytes_read},
             "config": {"materialized": self.materialization},
             "timing": [{name: moment.isoformat() for name, moment in times.items()}],
         }
@@ -69,11 +76,12 @@ class Deployment:
 
     invocation_id: str
     status: str
+    bytes_read: int
     warehouse: Warehouse
     run_log: RunLog
 
     def model_steps(self) -> DataFrame:
-        """The deploy's models as logged, each with the number of its own checks that failed."""
+        """The deploy's models as logged, each with its cost and its own checks that failed."""
         is_own = F.col("invocation_id") == self.invocation_id
         steps = self.run_log.steps.read().where(is_own)
         failures = (
@@ -92,6 +100,7 @@ class Deployment:
                 failed_checks.alias("failed_checks"),
                 F.lit(self.status).alias("run_status"),
                 "execution_time_seconds",
+                "bytes_consumed_bytes",
             )
         )
 
@@ -117,14 +126,16 @@ def deploy(
     metadata = {} if context.ci_run_id else {"invocation_id": warehouse.settings.run_id}
     results = json.dumps({"metadata": metadata, "results": [step.as_result() for step in steps]})
     exit_code = int(any(step.holds_back for step in steps))
-    run_log.record(logging_call(spark, context, results, started_at, exit_code))
-    summary = run_log.validate()
-    return Deployment(summary["invocation_id"], summary["run_status"], warehouse, run_log)
+    call = logging_call(spark, context, results, started_at, exit_code)
+    (own_id,) = accepted_calls(call).select("invocation_id").first()
+    run_log.record(call, force=True)
+    run = run_log.validate(own_id)
+    return Deployment(own_id, run.run_status, run.total_bytes_consumed_bytes, warehouse, run_log)
 
 
 def _gated_build(warehouse: Warehouse) -> list[Step]:
     models = select_models()
-    lookup = _attempt("seed.tallyhouse.channel_map", "seed", refresh_channel_map, warehouse, models)
+    lookup = _attempt("seed.tallyhouse.channel_map", "seed", refresh_channel_map, warehouse)
     with publisher(warehouse, models) as publish:
         outcomes = for_each_model(warehouse.spark, models, partial(_gated, warehouse, publish))
     steps = [step for model_steps in outcomes.values() for step in model_steps]
@@ -146,9 +157,18 @@ def _gated(
         step = Step(unique_id, kind, SKIPPED)
     else:
         step = _attempt(unique_id, kind, publish, model)
+    if step.status == SUCCESS and not model.is_view:
+        step = replace(step, bytes_read=_bytes_behind(warehouse, model.inputs))
     return [*source_checks, step, *_check(warehouse, [model.name], skip=step.holds_back)]
 
 
+def _bytes_behind(warehouse: Warehouse, tables: Collection[str]) -> int:
+    """The size of the named tables, and of those behind the named views, each counted once."""
+    views = {name for name in tables if name in MODELS and MODELS[name].is_view}
+    stored = set(tables).union(*(MODELS[view].inputs for view in views)) - views
+    return sum(stored_bytes(warehouse[name]) for name in stored)
+
+
 def _attempt(unique_id: str, kind: str, action: Callable[..., object], *arguments: object) -> Step:
     """Time an action, and turn its failure into a step, so that the run can still be logged."""
     start = time.monotonic()
@@ -161,23 +181,28 @@ def _attempt(unique_id: str, kind: str, action: Callable[..., object], *argument
 
 
 def _check(warehouse: Warehouse, tables: Collection[str], skip: bool = False) -> list[Step]:
-    """A step for each check on the tables. They run as one job and share its time equally."""
+    """A step for each check on the tables. They run as one job and share its cost equally."""
     checks = checks_on(tables, warehouse.settings)
     if skip or not checks:
         return [_check_step(check, SKIPPED) for check in checks]
     start = time.monotonic()
     try:
-        results = run_checks(warehouse, checks)
+        results = run_checks(warehouse.lean, checks)
     except Exception as error:
         log.exception("the checks on %s could not run", ", ".join(tables))
         return [_check_step(check, BROKE, str(error)) for check in checks]
-    share = (time.monotonic() - start) / len(checks)
-    return [
-        _check_step(result.check, _STEP_STATUS[result.status], f"{result.failures} failures", share)
+    seconds = (time.monotonic() - start) / len(checks)
+    each, spare = divmod(_bytes_behind(warehouse, tables), len(checks))
+    steps = [
+        _check_step(result.check, _STEP_STATUS[result.status], f"{result.failures} failures")
         for result in results
     ]
+    return [
+        replace(step, seconds=seconds, bytes_read=each + (number < spare))
+        for number, step in enumerate(steps)
+    ]
 
 
-def _check_step(check: Check, status: str, message: str | None = None, seconds: float = 0) -> Step:
+def _check_step(check: Check, status: str, message: str | None = None) -> Step:
     unique_id = f"test.tallyhouse.{check.table}.{check.name}_{check.column}"
-    return Step(unique_id, "test", status, message, seconds)
+    return Step(unique_id, "test", status, message)

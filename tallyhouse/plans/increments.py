@@ -5,14 +5,20 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime, time
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.models import facts
 from tallyhouse.models.snapshots import CLOSED_ON, with_closing_day
 from tallyhouse.operators.history import Tracking, changed_versions
 from tallyhouse.settings import Settings
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Layout, Table
+
+if TYPE_CHECKING:
+    from tallyhouse.plans.warehouse import Models
 
 ModelFunction = Callable[..., DataFrame]
 
@@ -27,9 +33,13 @@ class Increment(ABC):
     # Whether a full refresh may throw the stored rows away and compute them again.
     can_be_rebuilt = True
 
-    def batch_function(self, full: ModelFunction) -> ModelFunction:
-        """The function that computes the rows for ``apply``; by default the model itself."""
-        return full
+    def all_rows(self, table: Table, inputs: Models, model: ModelFunction) -> DataFrame:
+        """The rows of a full load."""
+        return inputs.compute_whole(model)
+
+    def batch(self, table: Table, inputs: Models, model: ModelFunction) -> DataFrame:
+        """The rows for ``apply``; by default all of the model's."""
+        return inputs.compute_whole(model)
 
     @abstractmethod
     def apply(self, table: Table, rows: DataFrame, settings: Settings) -> None:
@@ -37,11 +47,15 @@ class Increment(ABC):
 
 
 class ReloadRecentDays(Increment):
-    """Replace the days in the lookback window. Rows that come later than that are missed."""
+    """Replace the days in the window. Rows that come later than that are missed."""
 
     def apply(self, table: Table, rows: DataFrame, settings: Settings) -> None:
         # Filtering on the timestamp, not on the date made from it, reaches the Parquet scan.
-        table.replace_partitions(rows.where(F.col("created_at") >= settings.lookback_start))
+        first, last = settings.window
+        rows = rows.where(F.col("created_at") >= datetime.combine(first, time.min, UTC))
+        if settings.reload_days:
+            rows = rows.where(F.col("created_at") <= datetime.combine(last, time.max, UTC))
+        table.replace_partitions(rows)
 
 
 @dataclass(frozen=True)
@@ -51,13 +65,47 @@ class MergeRecent(Increment):
     recent: ModelFunction
     key: tuple[str, ...]
 
-    def batch_function(self, full: ModelFunction) -> ModelFunction:
-        return self.recent
+    def batch(self, table: Table, inputs: Models, model: ModelFunction) -> DataFrame:
+        return inputs.compute_whole(self.recent)
 
     def apply(self, table: Table, rows: DataFrame, settings: Settings) -> None:
         table.merge(rows, self.key)
 
 
+class MergeSessions(Increment):
+    """Upsert the sessions that the window touches, without aggregating their history again.
+
+    A side table keeps each session's part of each day. Events are only ever added, so a day is
+    aggregated anew only if it lies in the window or its number of events has changed.
+    """
+
+    def all_rows(self, table: Table, inputs: Models, model: ModelFunction) -> DataFrame:
+        parts = self.parts_of(table)
+        parts.replace(inputs.compute(facts.session_parts))
+        return facts.sessions_of_parts(parts.read(), inputs.lean["dim_users"])
+
+    def batch(self, table: Table, inputs: Models, model: ModelFunction) -> DataFrame:
+        parts, events = self.parts_of(table), inputs.lean["slv_events"]
+        stale = set()
+        if parts.exists():
+            parts.recover()
+            stored = parts.read().select("event_date", (-F.col("num_events")).alias("gain"))
+            days = stored.union(events.select("event_date", F.lit(1))).groupBy("event_date")
+            is_stale = (F.col("gain") != 0) | F.col("event_date").between(*inputs.settings.window)
+            stale = parts.partitions_of(days.agg(F.sum("gain").alias("gain")).where(is_stale))
+            events = events.where(F.col("event_date").cast("string").isin(sorted(stale)))
+        parts.replace_partitions(facts.session_parts(events), emptied=stale)
+        return facts.recent_sessions(parts.read(), inputs.lean["dim_users"], inputs.settings)
+
+    def apply(self, table: Table, rows: DataFrame, settings: Settings) -> None:
+        table.merge(rows, facts.SESSION_KEY)
+
+    @staticmethod
+    def parts_of(table: Table) -> Table:
+        """The side table that belongs to a session fact."""
+        return Table(table.spark, f"{table.path}_by_day", Layout("event_date", facts.SESSION_KEY))
+
+
 @dataclass(frozen=True)
 class AdvanceHistory(Increment):
     """Close and open the versions that differ from the present rows."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from os import PathLike
 
@@ -25,8 +25,22 @@ from tallyhouse.sources.tables import MissingTableError, Table
 Source = str | PathLike | RawTables | Mapping[str, DataFrame]
 
 
+class _Frames(dict):
+    """DataFrames by name, each made when it is first asked for."""
+
+    def __init__(self, make: Callable[[str], DataFrame]) -> None:
+        super().__init__()
+        self._make = make
+
+    def __missing__(self, name: str) -> DataFrame:
+        return self.setdefault(name, self._make(name))
+
+
 class Models(ABC):
-    """Gives any model, lookup or raw table by name: ``models["rpt_mrr"]``."""
+    """Gives any model, lookup or raw table by name: ``models["rpt_mrr"]``.
+
+    ``models.lean[name]`` has the same rows, planned for a reader of only some of their columns.
+    """
 
     def __init__(
         self, spark: SparkSession, source: Source | None, settings: Settings | None = None
@@ -34,26 +48,38 @@ class Models(ABC):
         self.spark = with_defaults(spark)
         self.source = RawTables(spark, source) if isinstance(source, str | PathLike) else source
         self.settings = settings or Settings()
-        self._frames: dict[str, DataFrame] = {}
+        self._frames = _Frames(
+            lambda name: self._model(MODELS[name]) if name in MODELS else self._input(name)
+        )
+        self.lean = _Frames(
+            lambda name: self._lean_model(MODELS[name]) if name in MODELS else self[name]
+        )
 
     def __getitem__(self, name: str) -> DataFrame:
-        frame = self._frames.get(name)
-        if frame is None:
-            frame = self._model(MODELS[name]) if name in MODELS else self._input(name)
-            self._frames[name] = frame
-        return frame
+        return self._frames[name]
 
     def compute(self, function: ModelFunction, **options: object) -> DataFrame:
-        """Call a model function with the tables that its positional parameters name."""
-        context = {"spark": self.spark, "settings": self.settings}
+        """Call a function with the lean form of the tables that its positional parameters name."""
+        return function(*map(self._argument, inspect.getfullargspec(function).args), **options)
+
+    def compute_whole(self, function: ModelFunction) -> DataFrame:
+        """Like ``compute``, for a result of which every column is used."""
+        costly = {name for name, model in MODELS.items() if model.is_costly}
         names = inspect.getfullargspec(function).args
-        inputs = [context[name] if name in context else self[name] for name in names]
-        return function(*inputs, **options)
+        return function(*[self[name] if name in costly else self._argument(name) for name in names])
+
+    def _argument(self, name: str) -> DataFrame | SparkSession | Settings:
+        context = {"spark": self.spark, "settings": self.settings}
+        return context[name] if name in context else self.lean[name]
 
     @abstractmethod
     def _model(self, model: Model) -> DataFrame:
         """The rows of a model."""
 
+    @abstractmethod
+    def _lean_model(self, model: Model) -> DataFrame:
+        """The rows of a model, with no work that is needed only for unused columns."""
+
     def _input(self, name: str) -> DataFrame:
         if name == "churn_thresholds":
             return default_churn_thresholds(self.spark)
@@ -77,9 +103,13 @@ class LiveModels(Models):
     ) -> None:
         super().__init__(spark, source, settings)
         self._frames.update(given or {})
+        self.lean.update(given or {})
 
     def _model(self, model: Model) -> DataFrame:
-        return self.compute(model.function)
+        return self.compute_whole(model.function)
+
+    def _lean_model(self, model: Model) -> DataFrame:
+        return self.compute(model.lean or model.function)
 
 
 class Warehouse(Models):
@@ -130,12 +160,14 @@ class Warehouse(Models):
             upstream[name].createOrReplaceTempView(name)
             return self.spark.table(name)
 
-        table, increment = self.table(name), model.increment
-        if increment and table.exists() and not (full_refresh and increment.can_be_rebuilt):
-            batch = upstream.compute(increment.batch_function(model.function))
+        table, increment, function = self.table(name), model.increment, model.function
+        if increment is None:
+            table.replace(_under_contract(name, upstream.compute_whole(function)))
+        elif table.exists() and not (full_refresh and increment.can_be_rebuilt):
+            batch = increment.batch(table, upstream, function)
             increment.apply(table, _under_contract(name, batch), self.settings)
         else:
-            table.replace(_under_contract(name, upstream.compute(model.function)))
+            table.replace(_under_contract(name, increment.all_rows(table, upstream, function)))
         self._forget(name)
         return self[name]
 
@@ -146,21 +178,30 @@ class Warehouse(Models):
         return self[name]
 
     def load_lookup(self, name: str, csv_path: str) -> DataFrame:
-        """Replace a lookup with the content of a CSV file, unless the file is malformed."""
-        return self.store(name, checkpointed(read_lookup_csv(self.spark, name, csv_path)))
+        """Replace a lookup with the content of a CSV file, unless the file is malformed.
+
+        From then on no build copies the raw area's version over it.
+        """
+        rows = checkpointed(read_lookup_csv(self.spark, name, csv_path))
+        if not self.is_loaded_by_hand(name):
+            self._hand_mark(name).create()
+        return self.store(name, rows)
+
+    def is_loaded_by_hand(self, name: str) -> bool:
+        """Whether ``load_lookup`` has ever stored this lookup."""
+        return self._hand_mark(name).exists()
 
     @contextmanager
     def computed_once(self, name: str) -> Iterator[None]:
         """Within the block, serve a view from a scratch copy instead of computing it each time."""
-        view = self[name]
         with Location(self.spark, shared_folder(self.spark)).new_subfolder() as scratch:
             copy = Table(self.spark, f"{scratch}/{name}")
-            copy.replace(view)
-            self._frames[name] = copy.read()
+            copy.replace(self[name])
+            self._frames[name] = self.lean[name] = copy.read()
             try:
                 yield
             finally:
-                self._frames[name] = view
+                self._forget(name)
 
     def register_views(self) -> list[str]:
         """Make every published model available to ``spark.sql`` under its name."""
@@ -172,6 +213,12 @@ class Warehouse(Models):
     def _model(self, model: Model) -> DataFrame:
         return self.compute(model.function) if model.is_view else self.table(model.name).read()
 
+    def _lean_model(self, model: Model) -> DataFrame:
+        return self.compute(model.lean) if model.lean else self[model.name]
+
+    def _hand_mark(self, name: str) -> Location:
+        return Location(self.spark, f"{self.table(name).path}.loaded_by_hand")
+
     def _input(self, name: str) -> DataFrame:
         is_stored = name in LOOKUP_SCHEMAS and self.has(name)
         return self.table(name).read() if is_stored else super()._input(name)
@@ -181,6 +228,7 @@ class Warehouse(Models):
         views = [model.name for model in MODELS.values() if model.is_view and name in model.inputs]
         for stale in (name, *views):
             self._frames.pop(stale, None)
+            self.lean.pop(stale, None)
 
 
 def open_models(spark: SparkSession, folder: str, settings: Settings | None = None) -> Models:

@@ -13,6 +13,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # A job that goes on from a checkpoint never reads the shuffles behind it, so free their disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Sketches for every month and channel fit in memory; the default would sort the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # The default timestamp encoding has no statistics, so time filters could skip nothing.

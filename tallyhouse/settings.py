@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 # The close of the reporting period, used by the one-call queries unless they are given settings.
 PERIOD_CLOSE = datetime(2025, 7, 1, tzinfo=UTC)
@@ -20,6 +20,7 @@ class Settings:
         run_time: The run's "now". It must carry a time zone.
         run_id: Stamped on the bronze rows that the run writes.
         lookback_days: How many days before today an incremental run reloads.
+        reload_days: The first and last day that a backfill reloads, in place of the lookback.
         subscriber_min_orders: Orders, of any status, that make a user a subscriber.
         inactivity_days: Days without an order that an active user may have.
         high_value_revenue: Lifetime revenue at which the ``high_value`` segment starts.
@@ -31,6 +32,7 @@ class Settings:
     run_time: datetime = PERIOD_CLOSE
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     lookback_days: int = 3
+    reload_days: tuple[date, date] | None = None
     subscriber_min_orders: int = 2
     inactivity_days: int = 90
     high_value_revenue: float = 500
@@ -43,6 +45,8 @@ class Settings:
             raise ValueError("run_time needs a time zone")
         if self.lookback_days < 0:
             raise ValueError("lookback_days cannot be negative")
+        if self.reload_days and self.reload_days[0] > self.reload_days[1]:
+            raise ValueError("the first day to reload is after the last")
 
     @property
     def today(self) -> date:
@@ -50,6 +54,6 @@ class Settings:
         return self.run_time.astimezone(UTC).date()
 
     @property
-    def lookback_start(self) -> datetime:
-        """Midnight UTC of the first day that an incremental run reloads."""
-        return datetime.combine(self.today - timedelta(days=self.lookback_days), time(), UTC)
+    def window(self) -> tuple[date, date]:
+        """The first and last day that an incremental run reloads. A lookback has no end."""
+        return self.reload_days or (self.today - timedelta(days=self.lookback_days), date.max)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,19 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._text = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._text.rpartition("/")[2]
 
     def __str__(self) -> str:
         return self._text
@@ -31,6 +44,10 @@ class Location:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether what is there is a folder."""
+        return self._fs.getFileStatus(self._path).isDirectory()
+
     def size(self) -> int:
         """A file's length in bytes."""
         return self._fs.getFileStatus(self._path).getLen()
@@ -60,8 +77,9 @@ class Location:
             raise OSError(f"could not create {self}")
 
     def rename(self, target: str) -> None:
-        """Give the file or folder a path that is not in use."""
+        """Give the file or folder a path that is not in use, making the folders above it."""
         destination = Location(self._spark, target)
+        self._fs.mkdirs(destination._path.getParent())
         if destination.exists() or not self._fs.rename(self._path, destination._path):
             raise OSError(f"could not rename {self} to {target}")
 
@@ -69,8 +87,7 @@ class Location:
     def new_subfolder(self) -> Iterator[Location]:
         """Make a folder with a fresh name and remove it when the block succeeds.
 
-        After a failure it stays, so that the next run can use what is in it. This is the only
-        place where the library removes anything.
+        This is the only place where the library removes anything.
         """
         folder = self / uuid.uuid4().hex
         self._fs.mkdirs(folder._path)
@@ -78,6 +95,15 @@ class Location:
         self._fs.delete(folder._path, True)
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind a DataFrame, from the listing that Spark already holds."""
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(
+        scan.relation().sizeInBytes() for scan in scans if scan.nodeName() == "LogicalRelation"
+    )
+
+
 def broadcast_if_small_files(table: DataFrame, limit: int = BROADCAST_FILE_BYTES) -> DataFrame:
     """Mark a stored lookup for broadcast if its files are within the limit; no job runs."""
     total = 0

@@ -1,4 +1,8 @@
-"""The raw area: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""The raw area: one Parquet file or folder per table, named ``<table>.parquet``.
+
+A source that the library wrote itself, such as the accepted rows of a screening, holds warehouse
+tables under the tables' plain names instead.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.session import with_defaults
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import RAW_SCHEMAS
+from tallyhouse.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -22,9 +27,12 @@ class RawTables:
         with_defaults(self.spark)
 
     def __contains__(self, name: str) -> bool:
-        return Location(self.spark, f"{self.folder}/{name}.parquet").exists()
+        delivered = Location(self.spark, f"{self.folder}/{name}.parquet")
+        return delivered.exists() or Table(self.spark, f"{self.folder}/{name}").exists()
 
     def __getitem__(self, name: str) -> DataFrame:
+        if (written := Table(self.spark, f"{self.folder}/{name}")).exists():
+            return written.read()
         return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,35 +1,39 @@
-"""Warehouse tables: plain partitioned Parquet folders that can be replaced or merged into.
+"""Warehouse tables: partitioned Parquet folders that can be replaced or merged into.
 
-Every write can be repeated after a stop without losing or doubling rows.
+Rows are written once, in their final layout, beside what readers see. Only then does the table
+switch over, so a write that fails changes nothing and any write can be repeated after a stop.
 
-* A full write saves the table's schema last. Until then the table counts as missing, and the next
-  run loads it in full again.
-* A partial write first saves the new content of the affected partitions under ``_staged``. Only
-  when that copy is complete are the partitions overwritten from it, and if that step is cut short
-  the next writer repeats it.
+* A replace fills a new numbered folder and saves the schema in it last. Readers open the highest
+  number that has a schema.
+* A partial write fills a folder under ``staged``, marks it ready and moves its partitions into
+  place. If that is cut short, the next writer finishes it.
 
-A table has one writer at a time. Readers are not isolated from a write in progress.
+Nothing is deleted; ``Table.superseded`` lists what may go. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import secrets
-from collections.abc import Callable, Collection, Sequence
+import re
+import uuid
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import broadcast_if_small, null_safe_join, within_range_of
+from tallyhouse.operators.joins import broadcast_if_small, null_safe_join, with_keys_of
+from tallyhouse.operators.running import with_row_number
 from tallyhouse.session import checkpointed
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.literal import literal_rows
 
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Resolver = Callable[[DataFrame, DataFrame], DataFrame]
+_SCHEMA_FILE = "_schema.json"
+_VERSION = re.compile(r"v\d{6}")
 
 
 class MissingTableError(RuntimeError):
@@ -56,21 +60,22 @@ class Layout:
 
     Attributes:
         partition_by: A date column; each value gets a folder. Partial writes need one.
-        cluster_by: The sort order inside the files, which lets filters skip Parquet pages.
+        cluster_by: The order of the rows, which lets filters skip files and Parquet pages.
     """
 
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer of well-sized files: small days share a task and a busy day is split."""
-        if self.partition_by:
-            balanced = rows.hint("rebalance", self.partition_by)
-            arranged = balanced.sortWithinPartitions(self.partition_by, *self.cluster_by)
-            return arranged.write.partitionBy(self.partition_by)
-        if self.cluster_by:
-            rows = rows.hint("rebalance", *self.cluster_by).sortWithinPartitions(*self.cluster_by)
-        return rows.write
+        """A writer of well-sized files: small days share a task and a busy day is split by range.
+
+        A hash of the first column, the id, splits even a day on which one key has most rows.
+        """
+        days = [self.partition_by] if self.partition_by else []
+        if order := [*days, *self.cluster_by]:
+            ranged = rows.repartitionByRange(*order, F.xxhash64(rows.columns[0]))
+            rows = ranged.sortWithinPartitions(*order)
+        return rows.write.partitionBy(*days)
 
 
 class Table:
@@ -80,57 +85,83 @@ class Table:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.layout = layout
-        self._schema_file = Location(spark, f"{path}/_schema.json")
-        self._staging = Location(spark, f"{path}/_staged")
+        self._root = Location(spark, self.path)
 
     def exists(self) -> bool:
         """Whether a full write has finished."""
-        return self._schema_file.exists()
+        return self._current() is not None
+
+    def folder(self) -> Location:
+        """The folder with the present rows, which any Parquet reader can open."""
+        return self._required() / "rows"
 
     def schema(self) -> StructType:
         """The saved schema, which also serves an empty table and types the partition column."""
-        if not self.exists():
-            raise MissingTableError(f"there is no table at {self.path}")
-        return StructType.fromJson(json.loads(self._schema_file.read_text()))
+        return _saved_schema(self._required())
 
-    def read(self) -> DataFrame:
-        """The stored rows."""
-        if self._unfinished_stages():
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The stored rows. Given the names of some partitions, no other folder is even listed."""
+        version = self._required()
+        if _unfinished_stages(version):
             raise MissingTableError(f"a write to {self.path} has not finished; run it again")
-        return self._scan(self.path)
+        schema, base = _saved_schema(version), version / "rows"
+        folders = [base]
+        if partitions is not None:
+            named = (base / f"{self.layout.partition_by}={name}" for name in sorted(partitions))
+            folders = [folder for folder in named if folder.exists()]
+        if not folders:
+            return literal_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", str(base))
+        return reader.parquet(*map(str, folders)).select(*schema.names)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the rows' partitions: at most one for each day of the calendar."""
+        name = F.coalesce(F.col(self.layout.partition_by).cast("string"), F.lit(NULL_PARTITION))
+        return {row[0] for row in rows.select(name).distinct().collect()}
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. A folder with someone else's files in it is refused."""
-        self._claim_folder()
-        writer = self.layout.writer(rows).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite")
-        self._schema_file.create(rows.schema.json())
+        self._write_version(self.layout.writer(rows), rows.schema)
+
+    def compact(self, rows_per_file: int, cluster_by: Sequence[str] | None = None) -> None:
+        """Rewrite the table so that each file is an unbroken stretch of its day in cluster order.
 
-    def replace_partitions(self, batch: DataFrame) -> None:
-        """Replace the partitions that occur in the batch and leave the others unwritten."""
+        All files of a day but the last hold exactly ``rows_per_file`` rows.
+        """
+        stored = self.read()
+        days = [self.layout.partition_by] if self.layout.partition_by else []
+        numbered = with_row_number(stored, "_number", days, cluster_by or self.layout.cluster_by)
+        stretches = numbered.repartition(*days, F.expr(f"(_number - 1) div {rows_per_file:d}"))
+        arranged = stretches.sortWithinPartitions(*days, "_number").drop("_number")
+        writer = arranged.write.partitionBy(*days).option("maxRecordsPerFile", rows_per_file)
+        self._write_version(writer, stored.schema)
+
+    def replace_partitions(self, batch: DataFrame, emptied: Collection[str] = ()) -> None:
+        """Make the batch the whole content of its own partitions and of the ``emptied`` ones."""
         if self._accepts_increment(batch):
-            self._rewrite(batch)
+            self._write_stage(batch, emptied=sorted(emptied))
         else:
             self.replace(batch)
 
+    def append(self, batch: DataFrame, name: str) -> None:
+        """Add the batch, unless one of that name has been added since the last replace."""
+        if not self._accepts_increment(batch):
+            self.replace(batch.limit(0))
+        if not (self._required() / "published" / name).exists():
+            self._write_stage(batch, emptied=None, name=name)
+
     def append_missing(self, batch: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet. A key must always fall in one partition."""
         if not self._accepts_increment(batch):
             self.replace(batch)
             return
         batch = checkpointed(batch)
-        stored = self.read().where(self._is_in(self._partitions_of(batch))).select(*key)
-        new = null_safe_join(batch, stored, key, "left_anti")
-        # Under the default attempt id, Hadoop would also commit what a killed append left behind.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(30) + 1}
-        self.layout.writer(new).options(**attempt).parquet(self.path, mode="append")
+        if partitions := self.partitions_of(batch):
+            known = with_keys_of(self.read(partitions).select(*key), batch, *key)
+            self._write_stage(null_safe_join(batch, known, key, "left_anti"), emptied=None)
 
     def merge(
-        self,
-        batch: DataFrame,
-        key: Sequence[str],
-        resolve: Resolver | None = None,
-        replaced_keys: DataFrame | None = None,
+        self, batch: DataFrame, key: Sequence[str], replaced_keys: DataFrame | None = None
     ) -> None:
         """Replace the stored rows that share a key with the batch, and insert the other rows.
 
@@ -140,43 +171,55 @@ class Table:
         Args:
             batch: The new rows, in any column order.
             key: The columns on which rows are matched.
-            resolve: Makes the rows to store from the matched stored rows and the batch. By
-                default the batch wins. Its rows must stay in the partitions of those two.
             replaced_keys: The keys whose stored rows go, if there are more than the batch has.
         """
         if not self._accepts_increment(batch):
             self.replace(batch)
             return
-        batch = checkpointed(batch)
-        keys = batch if replaced_keys is None else replaced_keys
-        keys = broadcast_if_small(keys.select(*key))
-        stored, day = self.read(), self.layout.partition_by
-
-        old_versions = keys
-        if day not in key:
-            candidates = within_range_of(stored, keys, key[0])
-            old_versions = null_safe_join(candidates, keys, key, "left_semi")
-        touched = self._partitions_of(old_versions.select(day).union(batch.select(day)))
-        if not touched:
-            return
-        nearby = stored.where(self._is_in(touched))
-        if resolve:
-            batch = resolve(null_safe_join(nearby, keys, key, "left_semi"), batch)
-        self._rewrite(null_safe_join(nearby, keys, key, "left_anti").unionByName(batch), touched)
+        batch, day = checkpointed(batch), self.layout.partition_by
+        keys = (batch if replaced_keys is None else replaced_keys).select(*key)
+        old_versions = keys if day in key else with_keys_of(self.read(), keys, *key)
+        if touched := self.partitions_of(old_versions.select(day).union(batch.select(day))):
+            kept = null_safe_join(self.read(touched), broadcast_if_small(keys), key, "left_anti")
+            self._write_stage(kept.unionByName(batch), emptied=sorted(touched))
 
     def recover(self) -> None:
         """Finish a partial write that an earlier run staged but did not complete."""
-        for stage in self._unfinished_stages():
+        for stage in _unfinished_stages(self._required()):
             self._publish(stage)
 
-    def _claim_folder(self) -> None:
-        """Mark an unused folder as this table's. The mark lies beside it, to outlast a replace."""
-        parent, _, name = self.path.rpartition("/")
-        mark = Location(self.spark, f"{parent or '.'}/_{name}.table")
-        if not mark.exists():
-            if Location(self.spark, self.path).children():
-                raise FileExistsError(f"{self.path} holds files that are not a warehouse table")
-            mark.create()
+    def superseded(self) -> list[Location]:
+        """The folders that no new reader opens: earlier versions, and what was staged or replaced.
+
+        They can be removed while nothing writes, once the readers that began before have ended.
+        """
+        version = self._required()
+        stages = (version / "staged").children()
+        abandoned = [stage for stage in stages if not (stage / "ready.json").exists()]
+        replaced = [write / "old" for write in (version / "published").children()]
+        others = [other for other in self._versions() if other.name != version.name]
+        return [*others, *abandoned, *(folder for folder in replaced if folder.exists())]
+
+    def _versions(self) -> list[Location]:
+        """The numbered folders, newest first."""
+        numbered = (child for child in self._root.children() if _VERSION.fullmatch(child.name))
+        return sorted(numbered, key=str, reverse=True)
+
+    def _current(self) -> Location | None:
+        return next((v for v in self._versions() if (v / _SCHEMA_FILE).exists()), None)
+
+    def _required(self) -> Location:
+        if version := self._current():
+            return version
+        raise MissingTableError(f"there is no table at {self.path}")
+
+    def _write_version(self, writer: DataFrameWriter, schema: StructType) -> None:
+        versions = self._versions()
+        if not versions and self._root.children():
+            raise FileExistsError(f"{self.path} holds files that are not a warehouse table")
+        version = self._root / f"v{int(versions[0].name[1:]) + 1 if versions else 1:06}"
+        writer.parquet(f"{version}/rows")
+        (version / _SCHEMA_FILE).create(schema.json())
 
     def _accepts_increment(self, batch: DataFrame) -> bool:
         """Get an existing table ready for the batch; false if there is no table yet."""
@@ -187,45 +230,52 @@ class Table:
         self.recover()
         return True
 
-    def _rewrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
-        """Make ``rows`` the whole content of their own partitions and of the listed ones."""
-        with self._staging.new_subfolder() as data:
-            rows.write.parquet(f"{data}/rows")
-            # The note lives in a folder of its own, so it is gone before the rows it points to.
-            with self._staging.new_subfolder() as stage:
-                note = {"rows": str(data).rpartition("/")[2], "partitions": sorted(partitions)}
-                (stage / "ready.json").create(json.dumps(note))
-                self._publish(stage)
+    def _write_stage(
+        self, rows: DataFrame, emptied: list[str] | None, name: str | None = None
+    ) -> None:
+        """Stage and publish rows that replace partitions or, without ``emptied``, add to them."""
+        stage = self._required() / "staged" / uuid.uuid4().hex
+        self.layout.writer(rows.select(*self.schema().names)).parquet(f"{stage}/rows")
+        prefix = f"{self.layout.partition_by}="
+        written = [own.name for own in (stage / "rows").children() if own.name.startswith(prefix)]
+        note = {
+            "name": name or stage.name,
+            "appends": emptied is None,
+            "written": written,
+            "emptied": sorted({f"{prefix}{value}" for value in emptied or ()}.difference(written)),
+        }
+        (stage / "ready.json").create(json.dumps(note))
+        self._publish(stage)
 
     def _publish(self, stage: Location) -> None:
-        note = json.loads((stage / "ready.json").read_text())
-        rows = self._scan(f"{self._staging}/{note['rows']}/rows")
-        writer = self.layout.writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
-        if note["partitions"]:
-            # A dynamic overwrite skips a partition whose rows have all moved away.
-            day = self.layout.partition_by
-            for name in set(note["partitions"]) - self._partitions_of(rows):
-                rows.drop(day).limit(0).write.parquet(f"{self.path}/{day}={name}", mode="overwrite")
-        (stage / "done").create()
-
-    def _unfinished_stages(self) -> list[Location]:
-        return [
-            stage
-            for stage in self._staging.children()
-            if (stage / "ready.json").exists() and not (stage / "done").exists()
-        ]
-
-    def _scan(self, path: str) -> DataFrame:
-        schema = self.schema()
-        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
-
-    def _partition_name(self) -> Column:
-        return F.coalesce(F.col(self.layout.partition_by).cast("string"), F.lit(NULL_PARTITION))
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        """The names of the rows' partitions: at most one for each day of the calendar."""
-        return {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
-
-    def _is_in(self, partitions: Collection[str]) -> Column:
-        return self._partition_name().isin(sorted(partitions))
+        """Move a ready stage into place. Each move is skipped if an earlier attempt has made it."""
+        version, note = self._required(), json.loads((stage / "ready.json").read_text())
+        for partition in (*note["written"], *note["emptied"]):
+            new, present = stage / "rows" / partition, version / "rows" / partition
+            if note["appends"]:
+                for file in new.children():
+                    file.rename(f"{present}/{file.name}")
+                continue
+            if present.exists() and (new.exists() or partition in note["emptied"]):
+                present.rename(f"{stage}/old/{partition}")
+            if new.exists():
+                new.rename(str(present))
+        stage.rename(f"{version}/published/{note['name']}")
+
+
+def tables_under(spark: SparkSession, path: str) -> Iterator[Table]:
+    """Every table in a folder, at any depth."""
+    if (table := Table(spark, path)).exists():
+        yield table
+        return
+    for child in Location(spark, path).children():
+        if child.is_folder():
+            yield from tables_under(spark, str(child))
+
+
+def _saved_schema(version: Location) -> StructType:
+    return StructType.fromJson(json.loads((version / _SCHEMA_FILE).read_text()))
+
+
+def _unfinished_stages(version: Location) -> list[Location]:
+    return [stage for stage in (version / "staged").children() if (stage / "ready.json").exists()]

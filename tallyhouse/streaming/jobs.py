@@ -18,11 +18,12 @@ from tallyhouse.models.facts import (
     FUNNEL_COUNTERS,
     LINE_VERSION_ORDER,
     SESSION_KEY,
+    combined_session_measures,
     session_measures,
     with_session_outcome,
 )
 from tallyhouse.models.silver import COMPLETE, cleaned_lines
-from tallyhouse.operators.joins import near_keys_of, null_safe_join
+from tallyhouse.operators.joins import with_keys_of
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.plans.catalog import MODELS
 from tallyhouse.session import scratch_folder
@@ -30,15 +31,13 @@ from tallyhouse.settings import Settings
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.tables import Layout, Table
-
-BATCH_ID = "_batch_id"
+from tallyhouse.streaming.deltas import Deltas
 
 
 class StreamingJob(ABC):
     """A stream from the raw area into a table under ``root``, or under a new scratch folder."""
 
     name: str
-    layout: Layout
 
     def __init__(
         self, source: RawTables, root: str | None = None, settings: Settings | None = None
@@ -46,7 +45,6 @@ class StreamingJob(ABC):
         self.source = source
         self.settings = settings or Settings()
         self.root = root or scratch_folder(source.spark)
-        self.table = Table(source.spark, f"{self.root}/{self.name}", self.layout)
 
     @abstractmethod
     def changes(self, files_per_batch: int | None) -> DataFrame:
@@ -54,11 +52,11 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into the table. Doing so twice in a row changes nothing."""
+        """Store one micro-batch. Doing so twice in a row changes nothing."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        """The job's result so far."""
-        return self.table.read()
+        """The job's result so far, which is empty before the first batch."""
 
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Start the stream, carrying on from where an earlier one under the same root stopped.
@@ -78,21 +76,26 @@ class StreamingJob(ABC):
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
         """Work off everything that has arrived, and give the result."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
-        if not self.table.exists():
-            self.write_batch(literal_rows(self.source.spark, [], self.changes(None).schema), -1)
         return self.read()
 
+    def _no_changes(self) -> DataFrame:
+        return literal_rows(self.source.spark, [], self.changes(None).schema)
+
 
 class EventIngest(StreamingJob):
-    """Lands each page event once: in bronze, or in a side table if it came after the lookback."""
+    """Lands each page event once, shaped as in bronze. Those after the lookback are set aside."""
 
     name = "brz_events"
-    layout = MODELS["brz_events"].layout
+
+    @property
+    def table(self) -> Table:
+        """The table of events that came in time."""
+        return Table(self.source.spark, f"{self.root}/{self.name}", MODELS[self.name].layout)
 
     @property
     def late_table(self) -> Table:
-        """The side table of late events."""
-        return Table(self.source.spark, f"{self.root}/late_events", Layout("event_month"))
+        """The side table of late events, by the day on which they arrived."""
+        return Table(self.source.spark, f"{self.root}/late_events", Layout("arrival_date"))
 
     def changes(self, files_per_batch: int | None) -> DataFrame:
         return self.source.stream("web_events", files_per_batch)
@@ -101,16 +104,47 @@ class EventIngest(StreamingJob):
         # Copies of an event are equal throughout, so they always meet in the same partition.
         events = brz_events(batch, replace(self.settings, run_time=datetime.now(UTC)))
         is_late = calendar_days("event_date", utc_date("arrived_at")) > self.settings.lookback_days
-        late = events.where(is_late).withColumn("event_month", utc_month("created_at"))
+        late = events.where(is_late).withColumn("arrival_date", utc_date("arrived_at"))
         for table, rows in ((self.late_table, late), (self.table, events.where(~is_late))):
             table.append_missing(latest_per_key(rows, ["event_id"]), ["event_id"])
 
+    def read(self) -> DataFrame:
+        if self.table.exists():
+            return self.table.read()
+        return brz_events(self._no_changes(), self.settings)
+
+
+class KeyedJob(StreamingJob):
+    """A job that keeps one row per key. Each batch is reduced and stored as a delta of its own."""
+
+    key: tuple[str, ...]
+
+    @property
+    def deltas(self) -> Deltas:
+        """The stored batches."""
+        return Deltas(self.source.spark, f"{self.root}/{self.name}", self.key, self.reduce)
+
+    @abstractmethod
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        """Several stored rows per key reduced to one."""
+
+    def delta_of(self, batch: DataFrame) -> DataFrame:
+        """What is stored of a batch: one row per key."""
+        return self.reduce(batch)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.deltas.add(self.delta_of(batch), batch_id)
+
+    def read(self) -> DataFrame:
+        stored = self.deltas.read()
+        return money_as_doubles(self.delta_of(self._no_changes()) if stored is None else stored)
+
 
-class LatestOrderLines(StreamingJob):
+class LatestOrderLines(KeyedJob):
     """Keeps the latest version of every order line, in whatever order the versions come."""
 
     name = "order_lines"
-    layout = Layout("order_date", ("order_item_id",))
+    key = ("order_item_id",)
 
     def changes(self, files_per_batch: int | None) -> DataFrame:
         return cleaned_lines(self.source.stream("order_items", files_per_batch)).select(
@@ -125,64 +159,25 @@ class LatestOrderLines(StreamingJob):
             utc_date("created_at").alias("order_date"),
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = ["order_item_id"]
-
-        def latest(lines: DataFrame) -> DataFrame:
-            return latest_per_key(lines, key, LINE_VERSION_ORDER)
-
-        self.table.merge(latest(batch), key, lambda stored, new: latest(stored.unionByName(new)))
-
-
-class RunningTotals(StreamingJob):
-    """A job whose batches add to stored totals.
-
-    Each stored row remembers the last batch that went into it, so a batch that is replayed after a
-    stop is not added twice.
-    """
-
-    key: tuple[str, ...]
-
-    @abstractmethod
-    def totals_of(self, batch: DataFrame) -> DataFrame:
-        """The batch's own totals, one row per key."""
-
-    @abstractmethod
-    def add_up(self, totals: DataFrame) -> DataFrame:
-        """Several rows of totals per key reduced to one."""
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stamp = F.lit(batch_id).cast("long")
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, LINE_VERSION_ORDER)
 
-        def resolve(stored: DataFrame, new: DataFrame) -> DataFrame:
-            has_batch = stored.where(F.col(BATCH_ID) == stamp).select(*self.key)
-            pending = null_safe_join(new, has_batch, self.key, "left_anti")
-            return self.add_up(stored.unionByName(pending)).withColumn(BATCH_ID, stamp)
 
-        self.table.merge(self.totals_of(batch).withColumn(BATCH_ID, stamp), self.key, resolve)
-
-    def read(self) -> DataFrame:
-        return money_as_doubles(self.table.read().drop(BATCH_ID))
-
-
-class Sessions(RunningTotals):
+class Sessions(KeyedJob):
     """Keeps the duration, funnel counts and conversion of every session and user."""
 
     name = "sessions"
     key = SESSION_KEY
-    layout = Layout("session_date", SESSION_KEY)
 
     def changes(self, files_per_batch: int | None) -> DataFrame:
         events = self.source.stream("web_events", files_per_batch).dropna(subset="session_id")
         return events.select(*self.key, "created_at", cleaned("event_type").alias("event_type"))
 
-    def totals_of(self, batch: DataFrame) -> DataFrame:
+    def delta_of(self, batch: DataFrame) -> DataFrame:
         return self._sessions(batch, session_measures())
 
-    def add_up(self, totals: DataFrame) -> DataFrame:
-        start = F.min("session_start").alias("session_start")
-        end = F.max("session_end").alias("session_end")
-        return self._sessions(totals, [start, end, *_sums("num_events", *FUNNEL_COUNTERS)])
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return self._sessions(rows, combined_session_measures())
 
     def _sessions(self, rows: DataFrame, measures: list[Column]) -> DataFrame:
         times = ("session_start", "session_end", "session_date", "session_duration_sec")
@@ -190,15 +185,14 @@ class Sessions(RunningTotals):
         return sessions.select(*self.key, *times, "num_events", *FUNNEL_COUNTERS, "converted")
 
 
-class OrderTotals(RunningTotals):
+class OrderTotals(KeyedJob):
     """Keeps each order's totals from the streams of headers and of lines, whichever comes first.
 
-    Lines that are ahead of their header wait, already summed, in the partition without a date.
+    Lines that are ahead of their header wait, already summed, in a row without a date.
     """
 
     name = "order_totals"
     key = ("order_id",)
-    layout = Layout("order_date", key)
 
     def changes(self, files_per_batch: int | None) -> DataFrame:
         headers = self.source.stream("shop_orders", files_per_batch).select(
@@ -215,24 +209,20 @@ class OrderTotals(RunningTotals):
         )
         return headers.unionByName(lines, allowMissingColumns=True).dropna(subset="order_id")
 
-    def totals_of(self, batch: DataFrame) -> DataFrame:
-        return self.add_up(batch)
-
-    def add_up(self, totals: DataFrame) -> DataFrame:
+    def reduce(self, rows: DataFrame) -> DataFrame:
         header = [F.max(name).alias(name) for name in ("user_id", "order_date", "status")]
         sums = _sums("order_revenue", "num_line_items", "num_returned_items")
-        return totals.groupBy(*self.key).agg(*header, *sums)
+        return rows.groupBy(*self.key).agg(*header, *sums)
 
     def read(self) -> DataFrame:
         return super().read().where(F.col("order_date").isNotNull())
 
 
-class MonthlyRevenue(RunningTotals):
+class MonthlyRevenue(KeyedJob):
     """Keeps each user's monthly revenue from the stream of orders and the standing line table."""
 
     name = "monthly_revenue"
     key = ("revenue_month", "user_id")
-    layout = Layout("revenue_month", ("user_id",))
 
     def changes(self, files_per_batch: int | None) -> DataFrame:
         orders = self.source.stream("shop_orders", files_per_batch)
@@ -240,14 +230,14 @@ class MonthlyRevenue(RunningTotals):
             "order_id", "user_id", utc_month("created_at").alias("revenue_month")
         )
 
-    def totals_of(self, batch: DataFrame) -> DataFrame:
-        lines = near_keys_of(self.source["order_items"], batch, "order_id")
+    def delta_of(self, batch: DataFrame) -> DataFrame:
+        lines = with_keys_of(self.source["order_items"], batch, "order_id")
         revenue = lines.groupBy("order_id").agg(exact_total("sale_price").alias("monthly_revenue"))
         orders = batch.join(revenue, "order_id", "left")
-        return self.add_up(orders.withColumn("orders_in_month", F.lit(1)))
+        return self.reduce(orders.withColumn("orders_in_month", F.lit(1)))
 
-    def add_up(self, totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*self.key).agg(*_sums("orders_in_month", "monthly_revenue"))
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*_sums("orders_in_month", "monthly_revenue"))
 
 
 def _sums(*names: str) -> list[Column]:

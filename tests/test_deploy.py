@@ -1,13 +1,17 @@
 """The gated deploy and the log that it leaves."""
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.catalog import select_models
 from tallyhouse.plans.deploy import deploy
-from tallyhouse.runlog.calls import RunContext
+from tallyhouse.runlog.calls import RunContext, logging_call
 from tallyhouse.runlog.queries import run_cost_by_model
+from tallyhouse.runlog.store import RunLog
 from tests.comparing import rows_of
-from tests.shops import add_file, tidy_shop, write_shop
+from tests.shops import add_file, at, tidy_shop, write_shop
 
 CONTEXT = RunContext(ci_run_id="77", commit_sha="0123456789abcdef", git_ref="main")
 
@@ -28,6 +32,23 @@ def test_a_clean_shop_deploys_every_model(spark, tidy_folder, tmp_path):
     summary = deployment.run_log.summaries.read()
     assert rows_of(summary, "total_steps", "ci_run_id", "git_ref") == [(30 + 158, "77", "main")]
     assert rows_of(run_cost_by_model(spark, str(tmp_path)), "executions") == [(1,)] * 30
+    free = deployment.model_steps().where("bytes_consumed_bytes = 0")
+    views = {model.name for model in select_models(["silver"])}
+    assert {name for (name,) in rows_of(free, "model_name")} == {*views, "dim_date"}
+    logged = rows_of(deployment.run_log.steps.read(), "bytes_consumed_bytes")
+    assert deployment.bytes_read == sum(size for (size,) in logged)
+
+
+@pytest.mark.parametrize("other_id", ["other", "github-77-01234567"])
+def test_a_deploy_reports_itself_even_if_a_success_is_stamped_later(spark, tmp_path, other_id):
+    results = json.dumps({"metadata": {"invocation_id": other_id}, "results": [{"status": "pass"}]})
+    call = logging_call(spark, CONTEXT, results, at("2025-01-01"), 0)
+    ahead = call.withColumn("logged_at", F.lit(at("2999-01-01")))
+    RunLog(spark, str(tmp_path / "out" / "ops")).record(ahead)
+
+    deployment = deploy(spark, str(tmp_path / "nowhere"), tmp_path / "out", CONTEXT)
+    assert (deployment.invocation_id, deployment.status) == ("github-77-01234567", "failure")
+    assert len(steps_of(deployment)) == 30
 
 
 def test_errors_hold_back_what_lies_downstream_and_warnings_do_not(spark, tmp_path):

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.revenue import mrr_bridge
+from tallyhouse.models import facts
 from tallyhouse.models.revenue_reports import monthly_revenue
+from tallyhouse.operators import joins
 from tallyhouse.operators.joins import lookup, within_range_of
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.plans.warehouse import LiveModels
@@ -37,7 +39,7 @@ def test_joins_for_unused_columns_disappear(models):
 
 def test_events_are_not_shuffled_unless_their_rank_is_used(models):
     used = ["session_id", "event_type"]
-    plan = plan_of(models["slv_events"].select(*used))
+    plan = plan_of(models.lean["slv_events"].select(*used))
     assert "Exchange" not in plan
     read = re.findall(r"(\w+):", plan.partition("ReadSchema:")[2])
     assert [name for name in read if name in RAW_SCHEMAS["web_events"]] == used
@@ -49,6 +51,28 @@ def test_tables_that_grow_are_never_forced_into_a_broadcast(models, name):
     assert "Broadcast" not in plan_of(models[name].select("*"))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("name", ["slv_order_items", "fct_orders"])
+def test_the_ledger_and_the_catalog_are_shuffled_once(models, conf, name):
+    conf("spark.sql.maxMetadataStringLength", "500")
+    plan = plan_of(models[name].select("*"))
+    for table in ("inventory_items", "products"):
+        branch = plan.partition(f"/{table}.parquet")[0].split("FileScan")[-2]
+        assert branch.count("Exchange") == 1
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_untouched_sessions_never_reach_the_final_aggregate(models, monkeypatch):
+    monkeypatch.setattr(joins, "measured_bytes", lambda rows: 10**12)
+    monkeypatch.setattr(facts, "sessions_of_parts", lambda parts, users: parts)
+    parts = models.compute(facts.session_parts)
+    reaching = facts.recent_sessions(parts, None, models.settings)
+    touched = parts.where("event_date >= '2025-06-28'")
+    assert re.search("SortMergeJoin.*LeftSemi", plan_of(reaching))
+    keys = [set(rows_of(rows, *facts.SESSION_KEY)) for rows in (reaching, touched, parts)]
+    assert keys[0] == keys[1] < keys[2]
+
+
 def test_a_batchs_id_range_reaches_the_scan(spark, models, conf):
     conf("spark.sql.maxMetadataStringLength", "500")
     plan = plan_of(within_range_of(models["order_items"], spark.range(40, 43), "id"))

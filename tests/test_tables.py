@@ -3,12 +3,15 @@
 import random
 from collections import Counter
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.audit import file_skipping
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.tables import Layout, MissingTableError, SchemaDriftError, Table
@@ -31,7 +34,7 @@ def batch(table, rows):
 
 
 def files_of(table, pattern="*"):
-    return set(Path(table.path).glob(f"day={pattern}/*.parquet"))
+    return set(Path(str(table.folder())).glob(f"day={pattern}/*.parquet"))
 
 
 @pytest.fixture
@@ -60,11 +63,44 @@ def test_files_are_sorted_by_the_cluster_columns(table):
     assert pq.ParquetFile(file).read()["value"].to_pylist() == list("abcd")
 
 
-def test_a_busy_day_is_written_by_several_tasks(spark, table, conf):
-    conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
-    rows = spark.range(40_000, numPartitions=8)
-    table.replace(rows.select("id", F.lit(MON).alias("day"), F.md5(F.hex("id")).alias("value")))
-    assert len(files_of(table)) > 4
+def value_ranges(table, day):
+    columns = [pq.ParquetFile(file).read()["value"].to_pylist() for file in files_of(table, day)]
+    return sorted((min(values), max(values), len(values)) for values in columns)
+
+
+@pytest.mark.parametrize("distinct_values", [40_000, 1])
+def test_a_busy_day_is_split_into_files_with_separate_ranges(spark, table, conf, distinct_values):
+    conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    value = F.md5(F.hex(F.col("id") % distinct_values)).alias("value")
+    table.replace(spark.range(40_000, numPartitions=8).select("id", F.lit(MON).alias("day"), value))
+    ranges = value_ranges(table, MON)
+    assert len(ranges) > 4
+    assert all(one[1] <= other[0] for one, other in pairwise(ranges))
+
+
+def test_compaction_fills_files_with_unbroken_stretches(table):
+    for name, parity in (("even", 0), ("odd", 1), ("odd", 1)):
+        table.append(batch(table, [(n, MON, f"{n:02}") for n in range(parity, 24, 2)]), name)
+    before = rows_of(table.read())
+    table.compact(rows_per_file=10)
+    assert value_ranges(table, MON) == [("00", "09", 10), ("10", "19", 10), ("20", "a", 5)]
+    assert rows_of(table.read()) == before
+    monday = file_skipping(table, "value").where(F.col("day") == MON)
+    assert rows_of(monday) == [(MON, 25, 25, 3, 10, 25)]
+
+
+def test_a_merge_writes_its_rows_once(table, monkeypatch):
+    write, written = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *call: written.append(write(*call)))
+    table.merge(batch(table, [(1, TUE, "moved")]), ["id"])
+    assert len(written) == 1
+
+
+def test_superseded_folders_are_all_that_the_table_no_longer_needs(table):
+    table.replace(batch(table, STORED))
+    table.merge(batch(table, [(1, MON, "new")]), ["id"])
+    unneeded = {f for folder in table.superseded() for f in Path(str(folder)).rglob("*.parquet")}
+    assert set(Path(table.path).rglob("*.parquet")) - unneeded == files_of(table)
 
 
 def test_replacing_partitions_leaves_the_others_unwritten(table):
@@ -82,8 +118,8 @@ def test_a_merge_moves_rows_and_clears_the_partitions_they_leave(spark, table):
         table.merge(batch(table, changes), ["id"])
         assert rows_of(table.read()) == expected
     assert files_of(table, MON) == monday
-    assert rows_of(spark.read.parquet(table.path), "id", "day", "value") == expected
-    assert not list(Path(table.path, "_staged").iterdir())
+    assert rows_of(spark.read.parquet(str(table.folder())), "id", "day", "value") == expected
+    assert not list(Path(table.path).glob("*/staged/*"))
 
 
 def test_any_sequence_of_merges_behaves_like_a_dictionary(table):
@@ -117,7 +153,7 @@ def test_rewriting_a_day_from_itself_compacts_its_files(table):
 
 def test_an_append_ignores_the_finished_tasks_of_a_killed_one(table):
     new = batch(table, [(5, MON, "new")])
-    new.write.partitionBy("day").parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000")
+    new.write.partitionBy("day").parquet(f"{table.folder()}/_temporary/0/task_1_0001_m_000000")
     table.append_missing(new, ["id"])
     assert rows_of(table.read()) == [*STORED, (5, MON, "new")]
 
@@ -152,13 +188,26 @@ def test_column_order_is_no_drift(table):
     assert rows_of(table.read().where("id = 1")) == [(1, MON, "z")]
 
 
-def test_a_stopped_full_write_counts_as_no_table(table, monkeypatch):
+def test_a_stopped_first_write_counts_as_no_table(spark, tmp_path, monkeypatch):
+    table = Table(spark, tmp_path / "table")
     monkeypatch.setattr(Location, "create", stop)
     with pytest.raises(StoppedError):
         table.replace(batch(table, STORED))
     assert not table.exists()
 
 
+def test_a_failed_replace_leaves_the_old_rows_and_a_reader_outlives_a_good_one(spark, table):
+    opened_before, unarranged = table.read(), Table(spark, table.path)
+    failing = spark.range(9).withColumn("day", F.when(F.col("id") == 8, F.raise_error("made up")))
+    with pytest.raises(Exception, match="made up"):
+        unarranged.replace(failing.withColumn("day", F.col("day").cast("date")))
+    assert rows_of(table.read()) == STORED
+
+    table.replace(batch(table, STORED[:1]))
+    assert rows_of(table.read()) == STORED[:1]
+    assert rows_of(opened_before) == STORED
+
+
 def test_a_stop_before_the_staged_copy_is_complete_changes_nothing(table, monkeypatch):
     monkeypatch.setattr(Location, "create", stop)
     with pytest.raises(StoppedError):
@@ -166,14 +215,25 @@ def test_a_stop_before_the_staged_copy_is_complete_changes_nothing(table, monkey
     assert rows_of(table.read()) == STORED
 
 
-def test_a_stop_while_partitions_are_overwritten_is_repaired_by_the_next_write(table, monkeypatch):
-    def lose_a_partition_and_stop(*_arguments):
-        for file in files_of(table, WED):
-            file.unlink()
-        raise StoppedError
+def stopping_at_move(patch, number):
+    rename, moves = Location.rename, iter(range(number, -1, -1))
+    patch.setattr(Location, "rename", lambda *call: rename(*call) if next(moves) else stop())
+
+
+@pytest.mark.parametrize("moves", range(3))
+def test_a_named_append_lands_once_wherever_it_is_stopped(table, monkeypatch, moves):
+    new = [(5, MON, "e"), (6, TUE, "f")]
+    with monkeypatch.context() as patch, pytest.raises(StoppedError):
+        stopping_at_move(patch, moves)
+        table.append(batch(table, new), "first")
+    table.append(batch(table, new), "first")
+    assert rows_of(table.read()) == STORED + new
+
 
+@pytest.mark.parametrize("moves", range(5))
+def test_a_stop_while_partitions_are_moved_is_repaired_by_the_next_write(table, monkeypatch, moves):
     with monkeypatch.context() as patch, pytest.raises(StoppedError):
-        patch.setattr(Table, "_publish", lose_a_partition_and_stop)
+        stopping_at_move(patch, moves)
         table.merge(batch(table, [(3, MON, "moved")]), ["id"])
     with pytest.raises(MissingTableError, match="not finished"):
         table.read()

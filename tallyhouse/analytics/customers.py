@@ -61,9 +61,9 @@ def linked_accounts(dim_users: DataFrame, slv_events: DataFrame) -> DataFrame:
     """
     visits = holders_of_shared_values(slv_events, "user_id", "session_id")
     visits = checkpointed(spread_join(visits, dim_users.select("user_id"), "user_id", "inner"))
-    links = links_by_shared_value(dim_users, "user_id", "email").union(
-        links_by_shared_value(visits, "user_id", "session_id")
-    )
+    firsts = visits.groupBy("session_id").agg(F.min("user_id").alias("first"))
+    by_session = spread_join(visits, firsts, "session_id", "inner").select("user_id", "first")
+    links = links_by_shared_value(dim_users, "user_id", "email").union(by_session)
     roots = connected_components(links).toDF("user_id", "group_id")
 
     members = checkpointed(

@@ -1,11 +1,17 @@
 """How the shop runs: stock, fulfilment and daily order volume."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_total, money_as_doubles, ratio
+from tallyhouse.models.dimensions import dim_date
 from tallyhouse.models.silver import with_center_name
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import checkpointed
+from tallyhouse.settings import Settings
 
 FULFILMENT_PERCENTILES = {"median_hours": 50, "p95_hours": 95}
 
@@ -68,12 +74,24 @@ def fulfilment_times(slv_orders: DataFrame, slv_users: DataFrame) -> DataFrame:
     )
 
 
-def daily_order_calendar(dim_date: DataFrame, fct_orders: DataFrame) -> DataFrame:
-    """Every day of the date dimension with its orders and completed revenue; zeros on idle days."""
+def daily_order_calendar(fct_orders: DataFrame, settings: Settings) -> DataFrame:
+    """Every day of the calendar with its orders and completed revenue; zeros on idle days.
+
+    The calendar is that of the date dimension, widened to take in any order outside it.
+    """
     completed = F.col("is_completed")
     days = fct_orders.groupBy(F.col("order_date").alias("date_id")).agg(
         F.count("*").alias("total_orders"),
         F.count_if(completed).alias("completed_orders"),
         exact_total(F.when(completed, F.col("order_revenue"))).alias("completed_revenue"),
     )
-    return dim_date.join(money_as_doubles(days), "date_id", "left").fillna(0, days.columns[1:])
+    days = checkpointed(money_as_doubles(days))
+    first, last = days.agg(F.min("date_id"), F.max("date_id")).first()
+    if first:
+        settings = replace(
+            settings,
+            calendar_start=min(settings.calendar_start, first),
+            calendar_end=max(settings.calendar_end, last + timedelta(days=1)),
+        )
+    calendar = dim_date(days.sparkSession, settings)
+    return calendar.join(days, "date_id", "left").fillna(0, days.columns[1:])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import band
 from tallyhouse.functions.money import as_displayed
+from tallyhouse.session import checkpointed
 
 # A healthy cohort returns over three times its cost and pays it back within a year.
 HEALTHY_VALUE_RATIO = 3
@@ -56,5 +57,6 @@ def cohort_quality(cac: DataFrame) -> DataFrame:
 
 def score_heatmap(cac: DataFrame) -> DataFrame:
     """The composite score with a row per channel and a column per month, named like 2024-03."""
-    by_month = cac.withColumn("cohort", F.date_format("cohort_month", "yyyy-MM"))
+    cohort = F.date_format("cohort_month", "yyyy-MM").alias("cohort")
+    by_month = checkpointed(cac.select("acquisition_channel", cohort, "rfm_composite_score"))
     return by_month.groupBy("acquisition_channel").pivot("cohort").avg("rfm_composite_score")

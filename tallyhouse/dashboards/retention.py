@@ -21,9 +21,19 @@ def rollup(retention: DataFrame, segment: str | None = None, last_period: int =
     return _by_period(retention, last_period)
 
 
-def cohort_sizes(retention: DataFrame, segment: str | None = None) -> DataFrame:
-    """Each cohort's size, over the segments that bought in the month of registration."""
-    return rollup(retention, segment, last_period=0).select("cohort", "cohort_size")
+def cohort_sizes(
+    rpt_cohort_retention: DataFrame, dim_users: DataFrame, *, segment: str | None = None
+) -> DataFrame:
+    """Each cohort's registered users, beside the size that the retention charts work with.
+
+    That ``charted_size`` counts only the segments that bought in the month of registration.
+    """
+    users = dim_users if segment is None else dim_users.where(F.col("customer_segment") == segment)
+    cohorts = users.groupBy(F.date_format("cohort_month", "yyyy-MM").alias("cohort"))
+    charted = rollup(rpt_cohort_retention, segment, last_period=0)
+    charted = charted.select("cohort", F.col("cohort_size").alias("charted_size"))
+    sizes = cohorts.agg(F.count("*").alias("cohort_size")).join(charted, "cohort", "left")
+    return sizes.fillna(0, "charted_size")
 
 
 def matrix(retention: DataFrame, segment: str | None = None, last_period: int = 12) -> DataFrame:

@@ -27,8 +27,8 @@ def product_ranks() -> dict[str, Rank]:
 def product_sales(fct_order_items: DataFrame) -> DataFrame:
     """The product report without its ranks.
 
-    Lines keep the product text they were stored with. A product that was renamed between
-    incremental runs therefore has a row for each text until the fact is fully refreshed.
+    Lines keep the product text they were stored with, so a product that was renamed between
+    incremental runs has several. The report gives that of its latest line.
     """
     sales = sales_measures()
     measures = {
@@ -39,10 +39,15 @@ def product_sales(fct_order_items: DataFrame) -> DataFrame:
         "first_sold_at": F.min("created_at"),
         "last_sold_at": F.max("created_at"),
     }
+    texts = ("product_name", "category", "brand", "department")
+    latest = F.max(F.struct("created_at", "order_item_id", *texts))
     return (
         fct_order_items.where(F.col("status") == COMPLETE)
-        .groupBy("product_id", "product_name", "category", "brand", "department")
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .groupBy("product_id")
+        .agg(
+            *[latest[name].alias(name) for name in texts],
+            *[measure.alias(name) for name, measure in measures.items()],
+        )
     )
 
 

@@ -9,7 +9,7 @@ no larger a group than any other node.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import BROADCAST_BYTES, measured_bytes, spread_join
+from tallyhouse.operators.joins import BROADCAST_BYTES, broadcast_if_small, spread_join
 from tallyhouse.session import checkpointed
 
 
@@ -24,9 +24,7 @@ def holders_of_shared_values(
         .where(F.col("root") < F.col("largest"))
         .drop("largest")
     )
-    if measured_bytes(shared) <= broadcast_limit:
-        return spread_join(members, F.broadcast(shared), value, "inner").distinct()
-    # The join has to shuffle, so a busy value's repeats are removed before it.
+    shared = broadcast_if_small(shared, broadcast_limit)
     return spread_join(members.distinct(), shared, value, "inner")
 
 

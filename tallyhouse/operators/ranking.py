@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import null_safe_join
@@ -33,17 +33,14 @@ def with_ranks(
 ) -> DataFrame:
     """Add ranks in which ties share a rank and leave a gap: 1, 1, 3.
 
-    Input that is counted to fit one slice takes plain windows. Larger input is reduced to a count
-    per distinct value first, so that ties cost nothing, and those counts are summed in slices.
+    The rows are reduced to a count per distinct value first, so that ties cost nothing, and those
+    counts are summed in slices.
     """
     rows = checkpointed(rows)
-    if rows.count() <= rows_per_slice:
-        return rows.withColumns({name: _window_rank(rank) for name, rank in ranks.items()})
-
     ranked = rows
     for name, rank in ranks.items():
         key = [*rank.within, "_sort_key"]
-        ties = checkpointed(rows.groupBy(*rank.within, rank.sort_key.alias("_sort_key")).count())
+        ties = rows.groupBy(*rank.within, rank.sort_key.alias("_sort_key")).count()
         ranks_of_values = _with_rows_before(ties, rank.within, rows_per_slice).select(
             *key, (F.col("_before") + 1).alias(name)
         )
@@ -58,15 +55,16 @@ def exact_quantile(
     """The exact quantile of a column's non-null values, or ``None`` if it has none.
 
     It is the value at position ``level * (n - 1)`` of the sorted values, interpolated linearly.
-    Spark's own ``percentile`` gathers every distinct value in one task, so it is used only when
-    they are counted to be few. Otherwise the two neighbouring values are found in slices.
+    Spark's own ``percentile`` gathers every distinct value in one task; here the two neighbouring
+    values are found in slices.
     """
     value = F.col(column).cast("double").alias("_sort_key")
     ties = checkpointed(rows.where(F.col(column).isNotNull()).groupBy(value).count())
-    if ties.count() <= rows_per_slice:
-        return ties.agg(F.percentile("_sort_key", level, F.col("count"))).first()[0]
+    count = ties.agg(F.sum("count")).first()[0]
+    if not count:
+        return None
 
-    position = level * (ties.agg(F.sum("count")).first()[0] - 1)
+    position = level * (count - 1)
     below, above = math.floor(position), math.ceil(position)
     neighbours = _with_rows_before(ties, (), rows_per_slice).where(
         (F.col("_before") <= above) & (F.col("_before") + F.col("count") > below)
@@ -75,10 +73,6 @@ def exact_quantile(
     return low + (position - below) * (high - low)
 
 
-def _window_rank(rank: Rank) -> Column:
-    return F.rank().over(Window.partitionBy(*rank.within).orderBy(rank.sort_key)).cast("long")
-
-
 def _with_rows_before(ties: DataFrame, within: Sequence[str], rows_per_slice: int) -> DataFrame:
     """Add to each distinct ``_sort_key`` the number of its group's rows that sort before it."""
     through = {"_through": running_sum(F.col("count"))}

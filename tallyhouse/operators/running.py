@@ -4,24 +4,31 @@ A window sends a whole group to one task. Here a large group is first cut into s
 own order. Each slice gets a window of its own, and what the earlier slices add up to is carried
 in from a small side table. Most groups are too small to be cut and go through unchanged.
 
-The cut points are rows chosen by a hash of their values, so every evaluation of the plan and every
-retried task agrees on them. They decide how even the slices are, never what the result is. Nothing
-runs until the result is used, and Catalyst drops all of it if the running columns are not.
+The cut points are rows chosen by a hash of their values, about the same number from every stretch
+of a group, so slices keep their length however large the table. They decide how even the slices
+are, never what the result is.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import broadcast_if_small, null_safe_join
+from tallyhouse.session import checkpointed
+
 ROWS_PER_SLICE = 250_000
-SEARCH_STEPS = 16
-# Bounds both broadcasts. Input with more slices' worth of rows gets longer slices.
-MAX_CUTS = 2**SEARCH_STEPS - 1
+# A row finds its slice among about this many cut points at a time, coarse ones first.
+CUTS_PER_SEARCH = 4096
+
+# Random cuts fall unevenly. At a fifth of the wanted length, under 1% of slices exceed it.
+_CUTS_PER_SLICE = 5
+_SLICE = ["_group", "_slice"]
 
 
 @dataclass(frozen=True)
@@ -58,30 +65,14 @@ def with_running(
     """Add running aggregates within each group, in ascending order with nulls first.
 
     Null is a group value of its own, and no ``group_by`` means one group. Rows that tie on
-    ``order_by`` share a slice, so end it with a column that tells them apart. ``rows`` is read
-    twice more for a few columns; checkpoint it first if it is costly to compute.
+    ``order_by`` share a slice, so end it with a column that tells them apart. The call scans a
+    few columns of ``rows`` to find the large groups; checkpoint it first if that is costly.
     """
     place = F.struct(*order_by)
     # A constant would be folded away and leave the joins below without a key.
     group = F.struct(*group_by) if group_by else F.pmod(F.hash(place), F.lit(1))
-
-    cuts = _cut_points(rows.select(group.alias("_group"), place.alias("_place")), rows_per_slice)
-    in_group = group == F.col("_group")
-    sliced = _with_slice(rows.join(F.broadcast(cuts), in_group, "left"), place)
-    totals = _totals_at_cuts(sliced.where("_is_cut"), group, columns)
-    earlier = F.get("_totals", F.col("_slice") - 1).alias("_earlier")
-    carried = sliced.join(F.broadcast(totals), in_group, "left").select(*sliced.columns, earlier)
-
-    so_far = (
-        Window.partitionBy(*group_by, "_slice")
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    results = [
-        spec.combine(F.col("_earlier")[name], spec.aggregate(spec.value).over(so_far)).alias(name)
-        for name, spec in columns.items()
-    ]
-    return carried.select(*rows.columns, *results)
+    placed = rows.withColumns({"_group": group, "_place": place})
+    return _running(placed, columns, rows_per_slice, seed=0).select(*rows.columns, *columns)
 
 
 def with_row_number(
@@ -109,51 +100,66 @@ def storage_position(rows: DataFrame) -> Column:
     return position
 
 
-def _cut_points(places: DataFrame, rows_per_slice: int) -> DataFrame:
-    """For each group that gets cut, the sorted places at which its slices end."""
-    draw = F.xxhash64("_group", "_place")
-    # Random cuts fall unevenly. At a fifth of the wanted length, under 1% of slices exceed it.
-    spacing = max(rows_per_slice // 5, 1)
-    return (
-        places.where(F.pmod(draw, F.lit(spacing)) == 0)
-        .distinct()
-        .orderBy(draw, "_group", "_place")
-        .limit(MAX_CUTS)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+def _running(
+    rows: DataFrame, columns: Mapping[str, Running], rows_per_slice: int, seed: int
+) -> DataFrame:
+    """Add the running columns to rows that have a ``_group`` and a ``_place`` in it."""
+    spacing = max(rows_per_slice // _CUTS_PER_SLICE, 2)
+    is_cut = F.pmod(F.xxhash64(F.lit(seed), "_group", "_place"), F.lit(spacing)) == 0
+    cuts = checkpointed(rows.select("_group", "_place").where(is_cut).distinct())
+    # A group with one or two cuts is hardly ever longer than a slice.
+    large = cuts.groupBy("_group").count().where(F.col("count") > 2)
+    most_cuts = large.agg(F.max("count")).first()[0]
+    if not most_cuts:
+        return rows.withColumns(_so_far(columns, "_group"))
+
+    large = broadcast_if_small(large.select("_group"))
+    sliced = _with_slice(rows, null_safe_join(cuts, large, ["_group"], "left_semi"), most_cuts)
+
+    # A slice ends on the cut that names the next one, which takes over its totals.
+    totals = [spec.aggregate(spec.value).alias(f"_own_{name}") for name, spec in columns.items()]
+    per_slice = null_safe_join(sliced, large, ["_group"], "left_semi").groupBy(*_SLICE)
+    per_slice = checkpointed(per_slice.agg(F.max("_place").alias("_place"), *totals).drop("_slice"))
+    of_slices = {name: replace(spec, value=F.col(f"_own_{name}")) for name, spec in columns.items()}
+    carried = _running(per_slice, of_slices, max(rows_per_slice, 100), seed + 1).select(
+        "_group", F.col("_place").alias("_slice"), F.struct(*columns).alias("_earlier")
+    )
+    joined = null_safe_join(sliced, broadcast_if_small(checkpointed(carried)), _SLICE, "left")
+    own = _so_far(columns, *_SLICE)
+    return joined.withColumns(
+        {name: spec.combine(F.col("_earlier")[name], own[name]) for name, spec in columns.items()}
     )
 
 
-def _with_slice(rows: DataFrame, place: Column) -> DataFrame:
-    """Replace a row's ``_cuts`` by how many of them lie before it, found by binary search.
+def _so_far(columns: Mapping[str, Running], *partition_by: str) -> dict[str, Column]:
+    window = Window.partitionBy(*partition_by).orderBy("_place")
+    window = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {name: spec.aggregate(spec.value).over(window) for name, spec in columns.items()}
 
-    Each step reads the alias before it, so the search compiles to straight-line code. Do not join
-    or filter on ``_slice``: the optimizer would inline the steps, doubling the size with each.
-    """
-    passed, steps = "0", []
-    for stride in (2**power for power in reversed(range(SEARCH_STEPS))):
-        is_past = f"try_element_at(_cuts, {passed} + {stride}) < _place"
-        steps.append(f"{passed} + if({is_past}, {stride}, 0) AS _passed_{stride}")
-        passed = f"_passed_{stride}"
-    searched = rows.withColumn("_place", place).selectExpr("*", *steps)
-    return searched.select(
-        *[name for name in rows.columns if name not in ("_group", "_cuts")],
-        F.col("_cuts").isNotNull().alias("_is_cut"),
-        F.col(passed).alias("_slice"),
-    )
 
+def _with_slice(rows: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
+    """Add ``_slice``: the last cut of the row's group that lies before it, or null.
 
-def _totals_at_cuts(sliced: DataFrame, group: Column, columns: Mapping[str, Running]) -> DataFrame:
-    """For each group that was cut, the running aggregates at the end of each slice, in order."""
-    per_slice = sliced.groupBy(group.alias("_group"), "_slice").agg(
-        *[spec.aggregate(spec.value).alias(name) for name, spec in columns.items()]
-    )
-    so_far = Window.partitionBy("_group").orderBy("_slice")
-    totals = [
-        spec.aggregate(F.col(name)).over(so_far).alias(name) for name, spec in columns.items()
-    ]
-    return (
-        per_slice.select("_group", F.struct("_slice", *totals).alias("_total"))
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("_total")).alias("_totals"))
-    )
+    A group with very many cuts is searched through a thinned-out choice of them first, and then
+    only between two of those, so no list of cuts grows with the table.
+    """
+    nowhere = F.lit(None).cast(rows.schema["_place"].dataType)
+    rows, cuts = (frame.withColumn("_slice", nowhere) for frame in (rows, cuts))
+    for level in reversed(range(math.ceil(math.log(most_cuts, CUTS_PER_SEARCH)))):
+        chosen = cuts.where(F.pmod(F.hash("_place"), F.lit(CUTS_PER_SEARCH**level)) == 0)
+        lists = chosen.groupBy(*_SLICE).agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        lists = broadcast_if_small(checkpointed(lists))
+        rows, cuts = (_searched(null_safe_join(own, lists, _SLICE, "left")) for own in (rows, cuts))
+    return rows
+
+
+def _searched(rows: DataFrame) -> DataFrame:
+    """Move ``_slice`` on to the last of the row's ``_cuts`` before it, found by binary search."""
+
+    def step(passed: Column, stride: Column) -> Column:
+        is_past = F.get("_cuts", passed + stride) < F.col("_place")
+        return F.when(is_past, passed + stride).otherwise(passed)
+
+    strides = F.lit([2**power for power in reversed(range(20))])
+    last = F.when(F.isnotnull("_cuts"), F.get("_cuts", F.aggregate(strides, F.lit(-1), step)))
+    return rows.withColumn("_slice", F.coalesce(last, "_slice")).drop("_cuts")

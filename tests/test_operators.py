@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import running
 from tallyhouse.operators.components import (
     connected_components,
     holders_of_shared_values,
     links_by_shared_value,
 )
-from tallyhouse.operators.joins import lookup, near_keys_of, null_safe_join
+from tallyhouse.operators.joins import lookup, null_safe_join, with_keys_of
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.ranking import exact_quantile, highest_first, with_ranks
 from tallyhouse.operators.running import (
@@ -55,6 +56,14 @@ def test_running_aggregates_equal_a_plain_window(skewed, group, rows_per_slice):
     assert "NestedLoop" not in plan_of(sliced)
 
 
+def test_a_group_with_more_cuts_than_one_search_takes_keeps_short_slices(spark, monkeypatch):
+    monkeypatch.setattr(running, "CUTS_PER_SEARCH", 8)
+    rows = spark.range(3000).select((F.col("id") % 1).alias("_group"), F.col("id").alias("_place"))
+    sliced = running._with_slice(rows, rows.where("_place % 10 = 9"), most_cuts=300)
+    expected = [(place, place // 10 * 10 - 1 if place > 9 else None) for place in range(3000)]
+    assert rows_of(sliced, "_place", "_slice") == expected
+
+
 def test_copies_of_one_row_are_numbered_in_many_tasks(spark, tmp_path, conf):
     conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     copies = spark.range(4000).select(F.lit("s").alias("name"), F.lit(1).alias("value"))
@@ -120,11 +129,10 @@ def test_null_safe_join_matches_nulls(spark):
     assert rows_of(null_safe_join(rows, keys, ["x", "y"], "left_semi")) == [("a", None)]
 
 
-def test_near_keys_are_exact_while_few_and_a_range_beyond(skewed):
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_exactly_the_rows_with_the_keys_pass_however_many_those_are(skewed, limit):
     recent = skewed.where("name IS NULL OR name IN ('g5', 'hot')")
-    assert rows_of(near_keys_of(skewed, recent, "name")) == rows_of(recent)
-    in_range = skewed.where("name IS NULL OR name >= 'g5'")
-    assert rows_of(near_keys_of(skewed, recent, "name", limit=1)) == rows_of(in_range)
+    assert rows_of(with_keys_of(skewed, recent, "name", limit=limit)) == rows_of(recent)
 
 
 def smallest_connected(links):

@@ -7,22 +7,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.learning.features import (
+    BROWSING_WINDOW,
     as_vector,
     browsing_features,
-    browsing_history,
     created_between,
     fit_regression,
     order_features,
     order_history,
+    with_browsing,
 )
 
 
 def train(
-    orders: DataFrame, events: DataFrame, cutoff: datetime, period: timedelta
+    orders: DataFrame,
+    events: DataFrame,
+    cutoff: datetime,
+    period: timedelta,
+    browsing: timedelta = BROWSING_WINDOW,
 ) -> GeneralizedLinearRegressionModel:
     """Fit a logistic model to the users active one period ago, whose outcome the cut-off knows."""
     earlier = cutoff - period
-    examples = with_outcome(_active_users(orders, events, earlier, period), orders, earlier, period)
+    users = _active_users(orders, events, earlier, period, browsing)
+    examples = with_outcome(users, orders, earlier, period)
     return fit_regression(examples, _features(), F.col("churned"), "binomial")
 
 
@@ -32,9 +38,10 @@ def score(
     events: DataFrame,
     cutoff: datetime,
     period: timedelta,
+    browsing: timedelta = BROWSING_WINDOW,
 ) -> DataFrame:
     """The ``churn_probability`` of each user with an order in the period before the cut-off."""
-    users = _active_users(orders, events, cutoff, period)
+    users = _active_users(orders, events, cutoff, period, browsing)
     return model.transform(users.withColumn("features", as_vector(_features()))).select(
         "user_id", "days_since_last_order", F.col("prediction").alias("churn_probability")
     )
@@ -50,11 +57,11 @@ def with_outcome(
 
 
 def _active_users(
-    orders: DataFrame, events: DataFrame, cutoff: datetime, period: timedelta
+    orders: DataFrame, events: DataFrame, cutoff: datetime, period: timedelta, browsing: timedelta
 ) -> DataFrame:
     is_active = (F.max("created_at") >= cutoff - period).alias("is_active")
     active = order_history(orders, cutoff, is_active).where("is_active")
-    return active.join(browsing_history(events, cutoff), "user_id", "left")
+    return with_browsing(active, events, cutoff, browsing)
 
 
 def _features() -> list[Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.ml.functions import array_to_vector
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.functions.dates import calendar_days, utc_date
+from tallyhouse.plans.warehouse import LiveModels, Models
 from tallyhouse.session import checkpointed
 
-# Counts enter a model only up to here, so a shared kiosk account is not extrapolated from.
-SATURATION = 50
+BROWSING_WINDOW = timedelta(days=90)
 RIDGE_PENALTY = 0.005
 PRIOR_WEIGHT = 1e-3
 
@@ -25,6 +26,16 @@ def created_between(rows: DataFrame, start: datetime | None, end: datetime) -> D
     return before_end.where(F.col("created_at") >= start) if start else before_end
 
 
+def as_known_at(models: Models, cutoff: datetime) -> Models:
+    """The gold models on the day of the cut-off: the present users, with earlier orders only."""
+    past = {
+        name: created_between(models.lean[name], None, cutoff)
+        for name in ("slv_orders", "slv_order_items")
+    }
+    given = {"snap_users": models.lean["snap_users"], **past}
+    return LiveModels(models.spark, None, replace(models.settings, run_time=cutoff), given)
+
+
 def order_history(orders: DataFrame, cutoff: datetime, *more: Column) -> DataFrame:
     """How recently, how often and how evenly each user had ordered before the cut-off."""
     age = _age_in_days(cutoff)
@@ -52,7 +63,7 @@ def order_features() -> list[Column]:
     # Two months are added so that a user with a single order has a usual gap too.
     usual_gap = (tenure - idle + 60) / orders
     return [
-        F.least(idle, F.lit(365)) / 90,
+        idle / (idle + 365),
         F.log1p(idle),
         F.log1p(tenure),
         _damped(idle / usual_gap),
@@ -62,24 +73,27 @@ def order_features() -> list[Column]:
     ]
 
 
-def browsing_history(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """For each user seen in the ninety days before the cut-off, how recently and how much."""
+def with_browsing(
+    users: DataFrame, events: DataFrame, cutoff: datetime, window: timedelta
+) -> DataFrame:
+    """Add how recently and how much each user browsed in the ``window`` before the cut-off."""
     age = _age_in_days(cutoff)
-    return (
-        created_between(events, cutoff - timedelta(days=90), cutoff)
+    browsing = (
+        created_between(events, cutoff - window, cutoff)
         .groupBy("user_id")
         .agg(
             F.min(age).alias("days_since_last_visit"),
-            F.count_if(age <= 30).alias("events_in_30_days"),
-            F.count("*").alias("events_in_90_days"),
+            F.count_if(age <= window.days / 3).alias("events_lately"),
+            F.count("*").alias("events_in_window"),
         )
     )
+    unseen = {"days_since_last_visit": window.days, "events_lately": 0, "events_in_window": 0}
+    return users.join(browsing, "user_id", "left").fillna(unseen)
 
 
 def browsing_features() -> list[Column]:
-    """The model inputs that follow from ``browsing_history``, also for users who lack one."""
-    volumes = [F.coalesce(name, F.lit(0)) for name in ("events_in_30_days", "events_in_90_days")]
-    return [F.log1p(F.coalesce("days_since_last_visit", F.lit(90))), *map(_damped, volumes)]
+    """The model inputs that follow from ``with_browsing``."""
+    return [F.log1p("days_since_last_visit"), *map(_damped, ("events_lately", "events_in_window"))]
 
 
 def as_vector(features: list[Column]) -> Column:
@@ -110,4 +124,5 @@ def _age_in_days(cutoff: datetime) -> Column:
 
 
 def _damped(count: ColumnOrName) -> Column:
-    return F.log1p(F.least(count, F.lit(SATURATION)))
+    """A count on a scale so flat that even a shared kiosk account is no outlier on it."""
+    return F.log1p(F.log1p(count))

@@ -1,6 +1,6 @@
 """One-call learning jobs over a built warehouse or a folder of raw tables.
 
-The two predictors are backtests. They train and score with what was known at a past cut-off, store
+The predictors are backtests. They train and score with what was known at a past cut-off, store
 the model, and set the scores beside what then happened. ``GeneralizedLinearRegressionModel.load``
 reads a stored model back for later scoring.
 """
@@ -10,14 +10,15 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.learning import churn_risk, clusters, future_revenue
-from tallyhouse.learning.features import created_between
+from tallyhouse.learning import churn_risk, clusters, future_revenue, upsell
+from tallyhouse.learning.features import BROWSING_WINDOW, as_known_at
 from tallyhouse.models.customer_reports import buyers
-from tallyhouse.plans.warehouse import LiveModels, Models, open_models
+from tallyhouse.plans.warehouse import open_models
 from tallyhouse.session import scratch_folder
 from tallyhouse.settings import Settings
 
 FORECAST_MONTHS = 6
+UPSELL_PERIOD = timedelta(days=90)
 
 
 def rfm_clusters(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
@@ -30,6 +31,7 @@ def churn_risk_model(
     folder: str,
     settings: Settings | None = None,
     model_path: str | None = None,
+    browsing: timedelta = BROWSING_WINDOW,
 ) -> DataFrame:
     """Score the users who were active one inactivity period ago, beside whether they churned."""
     models = open_models(spark, folder, settings)
@@ -37,9 +39,9 @@ def churn_risk_model(
     cutoff = models.settings.run_time - period
     orders, events = models["slv_orders"], models["brz_events"]
 
-    model = churn_risk.train(orders, events, cutoff, period)
+    model = churn_risk.train(orders, events, cutoff, period, browsing)
     model.save(model_path or scratch_folder(spark))
-    scores = churn_risk.score(model, orders, events, cutoff, period)
+    scores = churn_risk.score(model, orders, events, cutoff, period, browsing)
     of_open_accounts = scores.join(models["brz_users"], "user_id", "left_semi")
     return churn_risk.with_outcome(of_open_accounts, orders, cutoff, period).select(
         "user_id", "days_since_last_order", "churned", "churn_probability"
@@ -61,23 +63,32 @@ def ltv_model(
     model = future_revenue.train(orders, cutoff, end - cutoff)
     model.save(model_path or scratch_folder(spark))
     scores = future_revenue.score(model, orders, models["brz_order_items"], cutoff)
-    formula = buyers(_as_known_at(models, cutoff)["rpt_customer_ltv"]).select(
+    formula = buyers(as_known_at(models, cutoff)["rpt_customer_ltv"]).select(
         "user_id", (F.col("predicted_12m_ltv") * (FORECAST_MONTHS / 12)).alias("formula_revenue")
     )
-    compared = future_revenue.with_outcome(formula, models["fct_orders"], cutoff, end - cutoff)
+    compared = future_revenue.with_outcome(formula, models.lean["fct_orders"], cutoff, end - cutoff)
     return compared.join(scores, "user_id")
 
 
+def upsell_model(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Score who would move up a value segment in the last ninety days, beside who did."""
+    models = open_models(spark, folder, settings)
+    end = models.settings.run_time
+    cutoff = end - UPSELL_PERIOD
+
+    model = upsell.train(models, cutoff, UPSELL_PERIOD)
+    model.save(model_path or scratch_folder(spark))
+    scores = upsell.score(model, models, cutoff)
+    return upsell.with_outcome(scores, models, end).select(
+        *scores.columns[:-1], "upgraded", "upsell_probability"
+    )
+
+
 def _month_start(settings: Settings, months_ago: int) -> datetime:
     year, month = divmod(settings.today.year * 12 + settings.today.month - 1 - months_ago, 12)
     return datetime(year, month + 1, 1, tzinfo=UTC)
-
-
-def _as_known_at(models: Models, cutoff: datetime) -> Models:
-    """The gold models over the present users and only the orders and lines before the cut-off."""
-    past = {
-        name: created_between(models[name], None, cutoff)
-        for name in ("slv_orders", "slv_order_items")
-    }
-    given = {"snap_users": models["snap_users"], **past}
-    return LiveModels(models.spark, None, models.settings, given)

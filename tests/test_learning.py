@@ -70,6 +70,39 @@ def test_predicted_revenue_beats_the_formula(spark):
     assert correlations.predicted_revenue > correlations.formula_revenue
 
 
+def test_upsell_scores_beat_the_gap_and_recency(spark):
+    users = queries.upsell_model(spark, sample_folder("sf0.1")).toPandas()
+    upgraded, probability = users.upgraded, users.upsell_probability
+    simple_scores = (-users.revenue_gap, -users.days_since_last_order)
+    baselines = [area_under_roc(upgraded, score) for score in simple_scores]
+    assert len(users) >= 1000
+    assert area_under_roc(upgraded, probability) > max(baselines)
+    assert ((probability - upgraded) ** 2).mean() < upgraded.var(ddof=0)
+
+
+def test_upsell_scores_ignore_the_future(spark, messy_folder, tmp_path):
+    def users_before(day):
+        tables = ("shop_orders", "order_items")
+        past = {name: f"SELECT * FROM {name} WHERE created_at < '{day}'" for name in tables}
+        return standalone("dim_users", past)
+
+    outcomes = f"""
+        SELECT user_id, past.customer_segment,
+               DATE '2025-04-02' - past.last_order_at::DATE AS days_since_last_order,
+               if(past.customer_segment = 'standard', 500, 150) - past.lifetime_revenue
+                   AS revenue_gap,
+               later.lifetime_revenue >= if(past.customer_segment = 'standard', 500, 150)
+                   AS upgraded
+        FROM ({users_before("2025-04-02")}) past JOIN ({users_before("2025-07-01")}) later
+            USING (user_id)
+        WHERE past.completed_orders > 0 AND past.customer_segment <> 'high_value'
+    """
+    scored = queries.upsell_model(spark, messy_folder)
+    assert_matches_sql(scored.drop("upsell_probability"), messy_folder, outcomes)
+    blind = queries.upsell_model(spark, without_activity_from(CHURN_CUTOFF, tmp_path))
+    assert_same_rows(blind.drop("upgraded"), scored.drop("upgraded"))
+
+
 def test_churn_risk_ignores_the_future_and_its_model_can_be_loaded(spark, messy_folder, tmp_path):
     scored = queries.churn_risk_model(spark, messy_folder, model_path=str(tmp_path / "model"))
     assert_matches_sql(scored.drop("churn_probability"), messy_folder, CHURN_OUTCOMES_SQL)
@@ -96,7 +129,8 @@ def test_predicted_revenue_ignores_the_future(spark, messy_folder, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.churn_risk_model, queries.ltv_model, queries.rfm_clusters]
+    "query",
+    [queries.churn_risk_model, queries.ltv_model, queries.upsell_model, queries.rfm_clusters],
 )
 def test_an_empty_shop_gives_no_rows(spark, empty_folder, query):
     assert query(spark, empty_folder).isEmpty()

@@ -8,7 +8,7 @@ import logging
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics import queries as analytics_queries
 from tallyhouse.dashboards import queries as dashboard_queries
 from tallyhouse.learning import queries as learning_queries
-from tallyhouse.plans.audit import model_sizes
-from tallyhouse.plans.backfill import HISTORIES, backfill_history
+from tallyhouse.plans.audit import file_skipping, model_sizes
+from tallyhouse.plans.backfill import HISTORIES, backfill_days, backfill_history
 from tallyhouse.plans.build import build_warehouse, check_models
-from tallyhouse.plans.catalog import LAYERS, SELECTORS, Model, select_models
+from tallyhouse.plans.catalog import LAYERS, MODELS, SELECTORS, Model, select_models
 from tallyhouse.plans.deploy import deploy
 from tallyhouse.plans.increments import RunOrderError
+from tallyhouse.plans.trial import trial_build
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality import queries as quality_queries
+from tallyhouse.quality import reports
 from tallyhouse.quality.checks import ERROR, PASS, CheckReport
 from tallyhouse.quality.contracts import ContractError
 from tallyhouse.quality.freshness import check_freshness
+from tallyhouse.quality.quarantine import screen_sources
 from tallyhouse.runlog import queries as runlog_queries
 from tallyhouse.runlog.calls import RunContext
 from tallyhouse.runlog.steps import SUCCESS
@@ -35,8 +38,9 @@ from tallyhouse.session import start_session
 from tallyhouse.settings import Settings
 from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.schemas import LOOKUP_SCHEMAS
-from tallyhouse.sources.tables import MissingTableError, SchemaDriftError
+from tallyhouse.sources.tables import MissingTableError, SchemaDriftError, tables_under
 from tallyhouse.streaming.jobs import JOBS
+from tallyhouse.streaming.warehouse_feed import feed_warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], bool]
 
@@ -69,7 +73,10 @@ SELF_EXPLAINING = (
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and give its exit code."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if misuse := _misuse(args):
+        parser.error(misuse)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or start_session(args.master, dict(args.conf))
@@ -80,6 +87,18 @@ def main(argv: Sequence[str] | None = None) -> int:
         return JOB_BROKE
 
 
+def _misuse(args: argparse.Namespace) -> str | None:
+    """What is wrong with a combination of options that are each valid."""
+    if args.run is _check and not (args.source or args.warehouse):
+        return "check needs --source, --warehouse or both"
+    if args.run is _backfill and args.first_day > args.last_day:
+        return "the first day is after the last"
+    if args.run is _query:
+        for name in _filters(args).keys() - inspect.signature(QUERIES[args.name]).parameters:
+            return f"{args.name} has no filter --{name}"
+    return None
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Build the warehouse, or bring it up to date, and check it."""
     build = build_warehouse(
@@ -95,6 +114,54 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
     return _show_findings(build.checks)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Reload a range of past days, with the late rows that the daily run has missed."""
+    days = (args.first_day, args.last_day)
+    build = backfill_days(spark, args.source, args.warehouse, *days, _settings(args))
+    return _show_findings(build.checks)
+
+
+def _feed(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Stream newly arrived files into bronze, bring everything else up to date, and check it."""
+    source = RawTables(spark, args.source)
+    warehouse = feed_warehouse(source, args.warehouse, _settings(args), args.files_per_batch)
+    return _show_findings(check_models(warehouse, select_models()))
+
+
+def _screen(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Set bad source rows aside, and store the others as a source for builds."""
+    screening = screen_sources(spark, args.source, args.target)
+    print(f"worst status before screening: {screening.raw_checks.status}")
+    is_clean = _show_findings(screening.accepted_checks)
+    return is_clean and not (args.strict and screening.raw_checks.status == ERROR)
+
+
+def _trial(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Build changed models beside the warehouse, check them and show which rows would change."""
+    trial = trial_build(
+        spark, args.source, args.changed, args.warehouse, args.target, _settings(args)
+    )
+    print(f"freshness of the sources: {trial.freshness.status}")
+    _show(trial.differences())
+    return _show_findings(trial.checks)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Rewrite a table that was loaded piecemeal into full, clustered files."""
+    table = Warehouse(spark, args.warehouse).table(args.name)
+    table.compact(args.rows_per_file)
+    _show(file_skipping(table, table.layout.cluster_by[0]))
+    return True
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """List the folders of earlier table versions, for a retention job to remove."""
+    for table in tables_under(spark, args.warehouse):
+        for folder in table.superseded():
+            print(folder)
+    return True
+
+
 def _backfill_history(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Before the first build, start the user and product histories from earlier extracts."""
     warehouse = Warehouse(spark, args.warehouse, args.source, _settings(args))
@@ -111,8 +178,10 @@ def _deploy(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Run the data checks on the stored models without building."""
-    warehouse = Warehouse(spark, args.warehouse, settings=_settings(args))
+    """Run the data checks on the raw tables, the stored models or both, without building."""
+    if not args.warehouse:
+        return _show_findings(reports.source_checks(spark, args.source))
+    warehouse = Warehouse(spark, args.warehouse, args.source, _settings(args))
     return _show_findings(check_models(warehouse, _models(args)))
 
 
@@ -161,12 +230,20 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Show or save a dashboard table or an analysis."""
-    query = QUERIES[args.name]
-    offered = {"settings": _settings(args), "checked_at": args.run_time}
+    """Show or save a dashboard table, an analysis or the results of a suite of checks."""
+    query = getattr(reports, args.name, QUERIES[args.name])
+    offered = {"settings": _settings(args), "checked_at": args.run_time, **_filters(args)}
     taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
-    rows = query(spark, args.folder, **taken)
-    return _deliver(rows if args.output else rows.orderBy(*rows.columns), args.output)
+    result = query(spark, args.folder, **taken)
+    report = result if isinstance(result, CheckReport) else CheckReport(result, PASS)
+    rows = report.results
+    _deliver(rows if args.output else rows.orderBy(*rows.columns), args.output)
+    return report.status != ERROR
+
+
+def _filters(args: argparse.Namespace) -> dict[str, str]:
+    chosen = {"segment": args.segment, "category": args.category}
+    return {name: value for name, value in chosen.items() if value is not None}
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -228,11 +305,31 @@ def _parser() -> argparse.ArgumentParser:
 
     build = add("build", _build, "source", "warehouse", "clock", "selection")
     build.add_argument("--full-refresh", action="store_true", help="reload incremental tables")
+    backfill = add("backfill", _backfill, "source", "warehouse", "clock")
+    backfill.add_argument("first_day", type=date.fromisoformat)
+    backfill.add_argument("last_day", type=date.fromisoformat)
     add("backfill-history", _backfill_history, "source", "warehouse", "clock")
     add("deploy", _deploy, "source", "warehouse", "clock", "origin")
-    add("check", _check, "warehouse", "clock", "selection")
+    add("feed", _feed, "source", "warehouse", "clock").add_argument("--files-per-batch", type=int)
+
+    trial = add("trial", _trial, "source", "warehouse", "clock")
+    trial.add_argument("changed", nargs="+", choices=MODELS, metavar="MODEL")
+    trial.add_argument("--target", help="where to build; by default a scratch folder")
+
+    screen = add("screen", _screen, "source")
+    screen.add_argument("target", help="the folder for the accepted and the quarantined rows")
+    screen.add_argument("--strict", action="store_true", help="fail on errors in the raw rows too")
+
+    check = add("check", _check, "clock", "selection")
+    check.add_argument("--source", help="the folder of raw tables")
+    check.add_argument("--warehouse", help="the warehouse's folder")
     add("freshness", _freshness, "source", "clock")
     add("audit", _audit, "warehouse", "selection")
+    add("superseded", _superseded, "warehouse")
+
+    compact = add("compact", _compact, "warehouse")
+    compact.add_argument("name", choices=[name for name in MODELS if MODELS[name].increment])
+    compact.add_argument("--rows-per-file", type=int, default=5_000_000)
 
     load_lookup = add("load-lookup", _load_lookup, "warehouse")
     load_lookup.add_argument("name", choices=LOOKUP_SCHEMAS)
@@ -251,6 +348,8 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, "clock", "output")
     query.add_argument("name", choices=sorted(QUERIES))
     query.add_argument("folder", help="a warehouse, or a folder of raw tables")
+    query.add_argument("--segment", help="a customer segment, for a dashboard with that filter")
+    query.add_argument("--category", help="a product category, for a dashboard with that filter")
 
     add("sql", _sql, "warehouse", "clock", "output").add_argument("statement")
     return parser

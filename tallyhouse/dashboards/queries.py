@@ -14,11 +14,14 @@ from tallyhouse.dashboards import (
     mrr,
     products,
     retention,
+    revenue_page,
     segments,
 )
 from tallyhouse.models.sales_reports import product_sales
 from tallyhouse.plans.warehouse import Models, Warehouse, open_models
+from tallyhouse.session import scratch_folder
 from tallyhouse.settings import Settings
+from tallyhouse.sources.tables import Table
 
 
 def exec_kpis(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
@@ -88,7 +91,7 @@ def retention_curves(
 
 def cohort_sizes(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The size of each registration cohort."""
-    return retention.cohort_sizes(open_models(spark, folder, settings)["rpt_cohort_retention"])
+    return open_models(spark, folder, settings).compute(retention.cohort_sizes)
 
 
 def churn_totals(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
@@ -247,6 +250,23 @@ def channel_revenue_matrix(
     return segments.channel_matrix(report, segment, category)
 
 
+def revenue_page_extract(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings | None = None,
+    segment: str | None = None,
+    category: str | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Store the revenue page for every selection at ``target``; give all, or the one asked for."""
+    report = open_models(spark, folder, settings)["rpt_revenue_by_segment"]
+    table = Table(spark, target or scratch_folder(spark), revenue_page.LAYOUT)
+    table.replace(revenue_page.all_panels(report))
+    if segment is None and category is None:
+        return table.read()
+    return revenue_page.one_selection(table.read(), segment, category)
+
+
 def product_kpis(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """The headline product figures."""
     return products.kpis(_product_sales(open_models(spark, folder, settings)))

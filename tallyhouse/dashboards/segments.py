@@ -7,6 +7,7 @@ category and department it has lines in.
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tallyhouse.operators.ranking import Rank, with_ranks
 from tallyhouse.session import checkpointed
 
 FILTERS = ("customer_segment", "category")
+TOP_COUNTRIES = 40
 
 # A margin band holds the percentages above its limit.
 MARGIN_LIMITS = {"high": 40, "medium": 25}
@@ -58,18 +60,21 @@ def margin_by_category(
     revenue: DataFrame, segment: str | None = None, category: str | None = None
 ) -> DataFrame:
     """Each category's margin as a percentage of its revenue, rated high, medium or low."""
-    totals = _totals_by(filtered(revenue, segment, category), ["category"], "total_gross_margin")
+    totals = totals_by(filtered(revenue, segment, category), ["category"], "total_gross_margin")
     margin = percent(ratio("total_gross_margin", "total_revenue"))
     rating = band(as_displayed(margin, 1), operator.gt, MARGIN_LIMITS, "low")
     return totals.withColumns({"margin_pct": margin, "margin_band": rating})
 
 
 def top_countries(
-    revenue: DataFrame, segment: str | None = None, category: str | None = None, length: int = 40
+    revenue: DataFrame,
+    segment: str | None = None,
+    category: str | None = None,
+    length: int = TOP_COUNTRIES,
 ) -> DataFrame:
     """The countries with the most revenue; a tie goes to the one that sorts first."""
     best_first = (F.desc("total_revenue"), "country")
-    countries = _totals_by(filtered(revenue, segment, category), ["country"])
+    countries = totals_by(filtered(revenue, segment, category), ["country"])
     position = F.row_number().over(Window.orderBy(*best_first)).cast("long")
     return countries.orderBy(*best_first).limit(length).select(position.alias("country_rank"), "*")
 
@@ -78,8 +83,12 @@ def subscriber_order_mix(
     revenue: DataFrame, segment: str | None = None, category: str | None = None
 ) -> DataFrame:
     """Monthly orders of subscribers and of others, and the unweighted mean subscriber share."""
-    months = filtered(revenue, segment, category).groupBy("billing_month")
-    return months.agg(
+    return order_mix(filtered(revenue, segment, category))
+
+
+def order_mix(revenue: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The figures of ``subscriber_order_mix``, apart for each value of ``within``."""
+    return revenue.groupBy(*within, "billing_month").agg(
         F.sum("subscriber_orders").alias("subscriber_orders"),
         F.sum("non_subscriber_orders").alias("non_subscriber_orders"),
         percent(F.avg("subscriber_revenue_share")).alias("subscriber_share_pct"),
@@ -91,7 +100,7 @@ def channel_matrix(
 ) -> DataFrame:
     """Revenue for every channel in every month in which any channel has some; zero in the gaps."""
     grid = ["acquisition_channel", "billing_month"]
-    cells = checkpointed(_totals_by(filtered(revenue, segment, category), grid))
+    cells = checkpointed(totals_by(filtered(revenue, segment, category), grid))
     months = cells.agg(F.collect_set("billing_month")).scalar()
     series = F.map_from_entries(F.collect_list(F.struct("billing_month", "total_revenue")))
     amount = F.coalesce(F.try_element_at("series", "billing_month"), F.lit(0.0))
@@ -103,7 +112,9 @@ def channel_matrix(
     )
 
 
-def _totals_by(revenue: DataFrame, group: list[str], *more_amounts: str) -> DataFrame:
+def totals_by(
+    revenue: DataFrame, group: list[str], *more_amounts: str, within: Sequence[str] = ()
+) -> DataFrame:
     """Exact revenue per group. Rows with a null in a group column have no place on a chart."""
-    groups = revenue.dropna(subset=group).groupBy(*group)
+    groups = revenue.dropna(subset=group).groupBy(*within, *group)
     return money_as_doubles(groups.agg(*exact_totals("total_revenue", *more_amounts)))

@@ -1,13 +1,32 @@
-"""Starting a history from earlier extracts, instead of from the day of the first build."""
+"""Filling in the past: days that the daily run has missed, and histories from before the first."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.snapshots import product_history, user_history, with_closing_day
-from tallyhouse.plans.warehouse import LiveModels, Warehouse
+from tallyhouse.plans.build import Build, build_warehouse
+from tallyhouse.plans.catalog import DAILY_BRONZE
+from tallyhouse.plans.warehouse import LiveModels, Source, Warehouse
+from tallyhouse.settings import Settings
 
 HISTORIES = {"snap_users": user_history, "snap_products": product_history}
 
 
+def backfill_days(
+    spark: SparkSession, source: Source, target: str, first: date, last: date, settings: Settings
+) -> Build:
+    """Reload the days from ``first`` to ``last`` with all their rows, however late those came.
+
+    The facts of those days are merged, dimensions and reports are rebuilt, and all of that is
+    checked. Bronze days outside the range are not written, and repeating the call doubles nothing.
+    """
+    selected = [*(model.name for model in DAILY_BRONZE), "dimensions"]
+    of_range = replace(settings, reload_days=(first, last))
+    return build_warehouse(spark, source, target, of_range, selected, downstream=True)
+
+
 def backfill_history(warehouse: Warehouse, name: str) -> DataFrame:
     """Store a history as the source's extracts tell it, then advance it to the present tables.
 

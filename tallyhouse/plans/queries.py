@@ -1,13 +1,19 @@
 """One-call builds from a folder of raw tables into a scratch warehouse, with what they left."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.audit import bronze_profile, model_sizes
 from tallyhouse.plans.build import build_warehouse, publish_models
-from tallyhouse.plans.catalog import BRONZE, select_models
+from tallyhouse.plans.catalog import BRONZE, MODELS, select_models
 from tallyhouse.plans.deploy import deploy
+from tallyhouse.plans.trial import trial_build
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.quality.quarantine import screen_sources
 from tallyhouse.runlog.calls import RunContext
+from tallyhouse.runlog.store import RunLog
 from tallyhouse.settings import Settings
 
 
@@ -36,4 +42,47 @@ def deploy_with_run_log(
     context: RunContext = RunContext(),
 ) -> DataFrame:
     """Deploy with checks gating the models downstream, and give the logged model steps."""
-    return deploy(spark, folder, None, context, settings).model_steps()
+    return deploy(spark, folder, None, context, settings).model_steps().drop("bytes_consumed_bytes")
+
+
+def deploy_cost_accounting(
+    spark: SparkSession, folder: str, settings: Settings | None = None
+) -> DataFrame:
+    """Deploy the screened sources, log that beside earlier builds, and give each step's cost."""
+    warehouse = Warehouse(spark, source=folder)
+    run_log = RunLog(spark, warehouse.operations_folder)
+    run_log.record(warehouse["build_runs"], warehouse["warehouse_jobs"])
+    accepted = screen_sources(spark, folder).accepted
+    deployment = deploy(spark, accepted, warehouse.root, RunContext(), settings)
+
+    steps = deployment.model_steps()
+    built = [MODELS[step.model_name] for step in steps.where("status = 'success'").collect()]
+    sizes = model_sizes(deployment.warehouse, built).withColumnRenamed("model", "model_name")
+    return steps.join(sizes, "model_name", "left").select(
+        "invocation_id",
+        "model_name",
+        "status",
+        "row_count",
+        "bytes_consumed_bytes",
+        F.lit(deployment.bytes_read).cast("long").alias("run_bytes"),
+        "run_status",
+        F.lit(run_log.summaries.read().count()).cast("long").alias("logged_runs"),
+    )
+
+
+def ci_trial_build(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings | None = None,
+    subscriber_min_orders: int = 3,
+    high_value_revenue: float = 1000,
+) -> DataFrame:
+    """Build the warehouse, and show which rows other limits for its user dimension would change."""
+    production = Warehouse(spark, source=folder, settings=settings)
+    publish_models(production, select_models())
+    proposed = replace(
+        production.settings,
+        subscriber_min_orders=subscriber_min_orders,
+        high_value_revenue=high_value_revenue,
+    )
+    return trial_build(spark, folder, ["dim_users"], production.root, None, proposed).differences()

@@ -134,6 +134,11 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
     return [CheckResult(check, failures.get(check_id, 0)) for check_id, check in enumerate(checks)]
 
 
+def graded(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> CheckReport:
+    """Run the checks and give a graded row for each."""
+    return CheckReport.of_results(spark, run_checks(tables, checks))
+
+
 def violations(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """Every offender of every check, with the number of rows behind it.
 

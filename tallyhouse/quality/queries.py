@@ -1,32 +1,26 @@
 """One-call data checks over a built warehouse or a folder of raw tables.
 
-These give the result rows and log a worst status other than pass. A caller that wants to act on
-the status uses the functions underneath, which return it in a ``CheckReport``.
+These give the result rows. The functions of the same names in ``reports`` give the worst status
+with them.
 """
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.warehouse import open_models
-from tallyhouse.quality import suites
-from tallyhouse.quality.business_rules import broken_rules
-from tallyhouse.quality.checks import Check, CheckReport, run_checks, violations
+from tallyhouse.quality import reports, suites
+from tallyhouse.quality.checks import violations
 from tallyhouse.quality.contracts import contract_report
-from tallyhouse.quality.freshness import check_freshness
 from tallyhouse.quality.integrity import orphan_report
+from tallyhouse.quality.quarantine import screen_sources
 from tallyhouse.settings import Settings
-from tallyhouse.sources import Tables
 from tallyhouse.sources.raw import RawTables
 
-# When the sources of the closed reporting period are checked for staleness.
-PERIOD_FRESHNESS_CHECK = datetime(2025, 7, 3, 6, tzinfo=UTC)
-
 
 def source_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Grade the declared checks on the raw tables."""
-    return _graded(spark, RawTables(spark, folder), suites.SOURCE_CHECKS)
+    return reports.source_checks(spark, folder).results
 
 
 def source_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,10 +29,15 @@ def source_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_freshness(
-    spark: SparkSession, folder: str, checked_at: datetime = PERIOD_FRESHNESS_CHECK
+    spark: SparkSession, folder: str, checked_at: datetime = reports.PERIOD_FRESHNESS_CHECK
 ) -> DataFrame:
     """Grade how stale each time-stamped raw table is."""
-    return check_freshness(RawTables(spark, folder), checked_at).results
+    return reports.source_freshness(spark, folder, checked_at).results
+
+
+def source_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Screen the raw tables into a scratch folder, and give the outcome for every id."""
+    return screen_sources(spark, folder).outcomes()
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,38 +47,33 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_checks(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Grade the declared checks on the bronze tables."""
-    return _graded(spark, open_models(spark, folder, settings), suites.BRONZE_CHECKS)
+    return reports.bronze_checks(spark, folder, settings).results
 
 
 def silver_checks(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Grade the declared checks on the silver views."""
-    return _graded(spark, open_models(spark, folder, settings), suites.SILVER_CHECKS)
+    return reports.silver_checks(spark, folder, settings).results
 
 
 def star_checks(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Grade the declared checks on the dimensions and facts."""
-    return _graded(spark, open_models(spark, folder, settings), suites.STAR_CHECKS)
+    return reports.star_checks(spark, folder, settings).results
 
 
 def report_checks(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Grade the declared checks on the reports."""
-    return _graded(spark, open_models(spark, folder, settings), suites.REPORT_CHECKS)
+    return reports.report_checks(spark, folder, settings).results
 
 
 def business_assertions(
     spark: SparkSession, folder: str, settings: Settings | None = None
 ) -> DataFrame:
     """List the rows that break a business rule."""
-    models = open_models(spark, folder, settings)
-    return broken_rules(models, models.settings).results
+    return reports.business_assertions(spark, folder, settings).results
 
 
 def model_contract_check(
     spark: SparkSession, folder: str, settings: Settings | None = None
 ) -> DataFrame:
     """Set every column of the models under contract against its declaration."""
-    return contract_report(open_models(spark, folder, settings))
-
-
-def _graded(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    return CheckReport.of_results(spark, run_checks(tables, checks)).results
+    return contract_report(open_models(spark, folder, settings).lean)

@@ -10,8 +10,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.schemas import RAW_SCHEMAS
-
 
 def sample_folder(size: str) -> str:
     """The folder of sample tables of the given size."""
@@ -36,11 +34,9 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the raw tables of a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in RAW_SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 

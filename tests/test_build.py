@@ -12,8 +12,11 @@ from tallyhouse.dashboards import queries as dashboards
 from tallyhouse.functions.audit import AUDIT_COLUMNS
 from tallyhouse.plain_sql import standalone
 from tallyhouse.plans.audit import missed_rows, model_sizes
-from tallyhouse.plans.build import build_warehouse, check_results, for_each_model
+from tallyhouse.plans.backfill import backfill_days
+from tallyhouse.plans.build import build_warehouse, check_results, for_each_model, publish_models
 from tallyhouse.plans.catalog import MODELS, select_models
+from tallyhouse.plans.increments import MergeSessions
+from tallyhouse.plans.trial import trial_build
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.settings import Settings
 from tallyhouse.sources.tables import MissingTableError, SchemaDriftError, Table
@@ -158,6 +161,39 @@ def test_a_session_that_straddles_the_lookback_keeps_its_earlier_events(daily):
     assert rows_of(sessions, "session_date", "num_events", "converted") == expected
 
 
+def test_the_daily_run_aggregates_only_the_days_with_new_events(daily):
+    parts = MergeSessions.parts_of(daily.table("fct_user_sessions"))
+    rewritten = {day.name for day in Path(parts.path).glob("*/published/*/old/*")}
+    assert rewritten == {"event_date=2025-07-01"}
+
+
+def test_a_backfill_recovers_the_late_rows_of_its_days_alone(spark, daily, next_source, tmp_path):
+    root = shutil.copytree(daily.root, tmp_path / "warehouse")
+    before, day = data_files(root, "bronze/*"), date(2025, 6, 28)
+    filled = backfill_days(spark, next_source, root, day, day, NEXT_DAY).warehouse
+    written = {path.parent.name for path in data_files(root, "bronze/*") ^ before}
+    assert written == {"created_date=2025-06-28"}
+    june = filled["rpt_mrr"].where("revenue_month = '2025-06-01'")
+    assert rows_of(june, "user_id", "monthly_revenue") == [(1, 7), (2, 10), (2, 400)]
+
+
+def test_a_trial_shows_what_would_change_and_leaves_production_alone(
+    spark, first, first_source, tmp_path
+):
+    root, proposed = first.warehouse.root, Settings(standard_revenue=135)
+    before = set(Path(root).rglob("*"))
+    trial = trial_build(spark, first_source, ["dim_users"], root, tmp_path, proposed)
+    differences = {model: tuple(counts) for model, *counts in rows_of(trial.differences())}
+
+    assert set(Path(root).rglob("*")) == before
+    assert {folder.name for folder in tmp_path.iterdir()} == {"gold", "ops"}
+    assert (len(differences), trial.checks.status) == (12, "pass")
+    assert differences["dim_users"] == (0, 0, 1, 3, "customer_segment")
+    assert differences["fct_orders"] == (0, 0, 3, 4, "customer_segment")
+    assert differences["rpt_product_analytics"] == (0, 0, 0, 1, "")
+    assert differences["rpt_cac_and_payback"][:4] == (0, 1, 1, 1)
+
+
 def test_the_daily_run_advances_the_history(daily):
     changed = daily["snap_users"].where("user_id > 2")
     now = NEXT_DAY.run_time
@@ -180,7 +216,7 @@ def test_a_selective_refresh_picks_up_late_rows_and_writes_nothing_else(spark, c
     rebuilt = {model.name for model in build.models}
     written = {path.relative_to(copy).parts[1] for path in data_files(copy) ^ before}
     assert len(rebuilt) == 14
-    assert written == rebuilt - {"slv_orders"} | {"check_results"}
+    assert written == rebuilt - {"slv_orders"} | {"fct_user_sessions_by_day", "check_results"}
     assert build.warehouse["fct_orders"].count() == 9
     assert build.warehouse["fct_order_items"].count() == 7
     assert {table for (table,) in rows_of(build.checks.results, "table_name")} == {
@@ -207,6 +243,15 @@ def test_a_missing_input_fails_the_build(spark, first_source, tmp_path):
         build_warehouse(spark, first_source, tmp_path, select=["rpt_mrr"])
 
 
+def test_a_build_keeps_a_channel_map_that_was_loaded_by_hand(spark, copy, first_source, tmp_path):
+    csv = tmp_path / "map.csv"
+    csv.write_text("raw_traffic_source,normalized_channel,is_paid\nBanner,by hand,false\n")
+    assert main(["load-lookup", "--warehouse", copy, "channel_map", str(csv)]) == 0
+    warehouse = Warehouse(spark, copy, first_source)
+    publish_models(warehouse, select_models(["slv_users"]), refresh_lookups=True)
+    assert rows_of(warehouse["channel_map"]) == [("Banner", "by hand", False)]
+
+
 def test_loaded_thresholds_replace_the_default_ones(spark, copy, tmp_path):
     csv = tmp_path / "thresholds.csv"
     csv.write_text("segment,churn_days,ltv_target_usd\nstandard,999,400\nlow_value,29,0\n")
@@ -227,6 +272,12 @@ def test_the_command_line_builds_checks_and_queries(spark, copy, first_source, t
     assert "error: there is no table" in capsys.readouterr().err
 
     assert main(["query", "cohort_sizes", copy, "--output", str(tmp_path / "sizes")]) == 0
-    assert rows_of(spark.read.parquet(str(tmp_path / "sizes"))) == [("2024-01", 4)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "sizes"))) == [("2024-01", 4, 4)]
+    assert main(["superseded", *where]) == 0
+    assert f"{copy}/gold/rpt_churn/v000001" in capsys.readouterr().out
+    page = ["query", "revenue_page_extract", copy, "--output", str(tmp_path / "page")]
+    assert main([*page, "--segment", "standard"]) == 0
+    shown = spark.read.parquet(str(tmp_path / "page")).where("panel = 'margin_by_category'")
+    assert rows_of(shown, "category_filter", "label", "total_revenue") == [(None, "Hats", 350)]
     assert main(["sql", *where, "SELECT max(email) FROM slv_users"]) == 0
     assert "user4@example.com" in capsys.readouterr().out

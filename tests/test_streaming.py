@@ -3,14 +3,18 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
 from tallyhouse.functions.audit import AUDIT_COLUMNS
 from tallyhouse.plain_sql import standalone
 from tallyhouse.sources.raw import RawTables
+from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import jobs
+from tallyhouse.streaming.deltas import Deltas
+from tallyhouse.streaming.warehouse_feed import feed_warehouse
 from tests.comparing import assert_matches_sql, rows_of
-from tests.shops import add_file, at, event, messy_shop, purchase, write_shop
+from tests.shops import add_file, at, event, messy_shop, purchase, tidy_shop, write_shop
 
 CASES = {
     "stream_events_ingest": (jobs.EventIngest, ["web_events"]),
@@ -73,6 +77,50 @@ def test_every_event_ends_in_exactly_one_of_the_two_tables(spark, tmp_path):
     assert rows_of(job.late_table.read(), "event_id") == [(2,)]
 
 
+def test_a_batch_neither_reads_nor_rewrites_what_is_stored(spark, tmp_path, monkeypatch):
+    add_file(tmp_path, "web_events", [event(1, "s", "2025-01-01"), event(2, "t", "2025-01-01")])
+    job = jobs.Sessions(RawTables(spark, str(tmp_path)), str(tmp_path / "out"))
+    before = set(job.catch_up().inputFiles())
+    add_file(tmp_path, "web_events", [event(3, "s", "2025-01-02")])
+    with monkeypatch.context() as patch:
+        patch.delattr(Table, "read")
+        job.start().awaitTermination()
+    after = set(job.read().inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 1
+    assert rows_of(job.read(), "session_id", "num_events") == [("s", 2), ("t", 1)]
+
+
+def test_deltas_are_folded_so_that_a_reader_opens_few(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("amount").alias("amount"))
+
+    deltas = Deltas(spark, str(tmp_path), ("id",), summed, fold=2)
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6):
+        amount = F.lit(2**batch_id).cast("long")
+        deltas.add(spark.range(1, numPartitions=1).withColumn("amount", amount), batch_id)
+        assert rows_of(deltas.read()) == [(0, 2 ** (batch_id + 1) - 1)]
+        assert len(deltas.read().inputFiles()) == (batch_id + 1).bit_count()
+
+
+def test_fed_rows_reach_the_reports_however_late_and_once_after_a_stop(
+    spark, tmp_path, monkeypatch
+):
+    shop = tidy_shop()
+    folder, target = write_shop(tmp_path / "raw", shop), str(tmp_path / "out")
+    feed_warehouse(RawTables(spark, folder), target)
+    purchase(shop, 2, "2024-02-01", 600, arrived_at=at("2025-06-30"))
+    for name in ("shop_orders", "order_items"):
+        add_file(folder, name, shop[name][-1:])
+
+    append = Table.append
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):
+        patch.setattr(Table, "append", lambda *call: append(*call) or 1 / 0)
+        feed_warehouse(RawTables(spark, folder), target)
+    warehouse = feed_warehouse(RawTables(spark, folder), target)
+    for name in ("fct_orders", "fct_user_sessions", "rpt_mrr"):
+        assert_matches_sql(warehouse[name], folder, standalone(name))
+
+
 def test_lines_wait_for_their_header(spark, tmp_path):
     shop = {}
     purchase(shop, 1, "2025-01-01", 0.1, 0.2)

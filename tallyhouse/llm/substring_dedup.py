@@ -27,11 +27,12 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm.corpus import ROW_KEY, row_key
 from tallyhouse.llm.groups import with_group_totals
 from tallyhouse.llm.words import Words, combine, gram_hashes, run_bounds, small_batches
+from tallyhouse.session import checkpointed, with_defaults
 
 WINDOW = 35
 
 _KEY = ", ".join(f"{name} long" for name in ROW_KEY)
-_STEPS = f"{_KEY}, position int, edge long, before long, after long"
+_STEPS = f"{_KEY}, position int, edge long, after long"
 _SPANS = f"{_KEY}, start int, end int, digest_high long, digest_low long"
 _CUT = "text string, n_words long, n_removed long, removed_spans array<struct<start:int,end:int>>"
 
@@ -49,12 +50,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     if window < 1:
         raise ValueError("window must be at least one word")
+    with_defaults(docs.sparkSession)
     # Both joins below read exactly these columns, so the texts are shuffled once for the two.
     without_text = F.struct("*").withField("text", F.lit("")).alias("row")
     texts = docs.select(*row_key(), "text", without_text)
 
     steps = texts.drop("row").mapInArrow(partial(_walks, window=window), _STEPS)
-    on_paths = texts.join(_compacted_paths(steps), ROW_KEY)
+    # The paths are small. Once they are stored, the graph's shuffles no longer take up disk.
+    on_paths = texts.join(checkpointed(_compacted_paths(steps)), ROW_KEY)
     spans = _verified(on_paths.mapInArrow(partial(_candidate_spans, window=window), _SPANS))
 
     added = StructType.fromDDL(_CUT)
@@ -68,21 +71,18 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 def _compacted_paths(steps: DataFrame) -> DataFrame:
     """Per document, the positions of the ``firsts`` and ``lasts`` edges of its repeated paths."""
-    degrees = {
-        "uses": F.count("*"),
-        "one_way_in": F.min("before") == F.max("before"),
-        "one_way_out": F.min("after") == F.max("after"),
-    }
+    degrees = {"uses": F.count("*"), "one_way_out": F.min("after") == F.max("after")}
     repeated = with_group_totals(
         steps, ["edge"], degrees, [*ROW_KEY, "position"], having=F.col("uses") > 1
     )
-    step = F.struct("position", "one_way_in", "one_way_out")
+    step = F.struct("position", "uses", "one_way_out")
     walks = repeated.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(step)).alias("walk"))
 
     def runs_on(index: Column) -> Column:
-        # The only successor of a repeated edge is repeated too, so it is next in this list.
-        joined = F.get("walk", index)["one_way_out"] & F.get("walk", index + 1)["one_way_in"]
-        return F.coalesce(joined, F.lit(False))
+        # The only successor of a repeated edge is repeated too, so it is next in this list. If it
+        # is used no more often, nothing else leads into it.
+        edge, following = F.get("walk", index), F.get("walk", index + 1)
+        return (edge["one_way_out"] & (edge["uses"] == following["uses"])).eqNullSafe(True)
 
     return walks.select(
         *ROW_KEY,
@@ -127,23 +127,20 @@ def _minimizers(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _walks(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """A row per step of each walk: its edge, and the edges before and after with their distance."""
+    """A row per step of each walk: its edge, and the edge after it with its distance."""
     for batch in small_batches(batches):
         words = Words.of(batch["text"])
         _, chosen, kmers = _minimizers(words, window)
         places = chosen[run_bounds(chosen)[:-1]]
         text = np.searchsorted(words.bounds, places, "right") - 1
         edges, gaps = kmers[places], np.diff(places).view(np.uint64)
-        before, after = np.zeros_like(edges), np.zeros_like(edges)
-        same_walk = text[1:] == text[:-1]
-        before[1:] = combine(edges[:-1], gaps) * same_walk
-        after[:-1] = combine(edges[1:], gaps) * same_walk
+        after = np.zeros_like(edges)
+        after[:-1] = combine(edges[1:], gaps) * (text[1:] == text[:-1])
         yield pa.record_batch(
             {name: batch[name].take(text) for name in ROW_KEY}
             | {
                 "position": (places - words.bounds[text]).astype(np.int32),
                 "edge": edges.view(np.int64),
-                "before": before.view(np.int64),
                 "after": after.view(np.int64),
             }
         )

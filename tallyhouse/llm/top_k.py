@@ -32,19 +32,19 @@ _GROUP = 4
 _BATCH_WORDS = 2**15
 
 _INDEX = "block long, vec_ids array<long>, lowest long, digits int, slices binary"
-_FOUND = "query_id long, query_hash long, vec_id long, score long"
+_FOUND = "query_id long, query_hash long, vec_id long, score long, overflow double"
 
 
 def quantised(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id`` and ``vector``, in which each component x of ``embedding`` is floor(scale * x).
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if
-    the vector is so long that its score with itself would not fit 62 bits.
+    Rows take no part if their id or vector is null, or if a component is null, not finite, or too
+    large for 62 bits once it is scaled.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     # A null component makes this null, and Spark sorts NaN above every number.
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.isnotnull("vec_id") & (square < 2.0**62))
+    fits = F.forall(scaled, lambda x: F.abs(x) < 2.0**62)
+    usable = embeddings.where(F.isnotnull("vec_id") & fits)
     vector = F.transform(scaled, lambda x: F.floor(x))
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
@@ -52,7 +52,8 @@ def quantised(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
 def build_index(vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Slice ``quantised`` vectors into a row per block. It needs no shuffle and can be stored."""
     blocks = vectors.select("vec_id", "vector")
-    return blocks.mapInArrow(partial(_slice_blocks, block_rows=block_rows), _INDEX)
+    # A retried task might get its rows in another order and cut other blocks, so they are fixed.
+    return checkpointed(blocks.mapInArrow(partial(_slice_blocks, block_rows=block_rows), _INDEX))
 
 
 def search(
@@ -70,7 +71,8 @@ def search(
         block_queries: About how many queries a task takes at a time.
 
     Returns:
-        ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id.
+        ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id. A
+        score beyond the range of a long is still ranked by its size, and shown as that limit.
     """
     queries = checkpointed(
         queries.select("vec_id", "vector", F.xxhash64("vec_id", "vector").alias("hash")).distinct()
@@ -88,7 +90,8 @@ def search(
     )
     found = blocks.join(batched, ["lane", "batch"]).mapInArrow(partial(_search, k=k), _FOUND)
 
-    best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
+    per_query = Window.partitionBy("query_id", "query_hash")
+    best_first = per_query.orderBy(F.desc("score"), F.desc("overflow"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
@@ -157,15 +160,18 @@ def _search_block(
         totals, surplus = _weighted_sum(sums, weights)
         query, row = _top_rows(totals, query_ids[:, None] != vec_ids, k)
 
-        digits = (totals[:64, query, row // 64] >> (row % 64).astype(np.uint64) & 1).view(np.int64)
-        # Terms may wrap around, but the score fits a long, so the wrapped sum is exact.
-        stored = (digits << np.arange(len(digits))[:, None]).sum(axis=0)
+        digits = totals[:, query, row // 64] >> (row % 64).astype(np.uint64) & 1
+        packed = np.packbits(digits.T.astype(bool), axis=1, bitorder="little")
+        stored = np.array([int.from_bytes(own.tobytes(), "little") for own in packed], object)
+        scores = stored - surplus + lowest * weights.sum(axis=1, dtype=object)[query]
+        limited = scores.clip(-(2**63), 2**63 - 1)
         yield pa.record_batch(
             {
                 "query_id": query_ids[query],
                 "query_hash": some.field("hash").take(query),
                 "vec_id": vec_ids[row],
-                "score": stored - surplus + lowest * weights.sum(axis=1)[query],
+                "score": limited.astype(np.int64),
+                "overflow": (scores - limited).astype(float),
             }
         )
 
@@ -198,7 +204,7 @@ def _subset_sums(slices: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _weighted_sum(sums: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.int64]:
+def _weighted_sum(sums: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, int]:
     """Sliced scores by query, and the constant by which they all exceed the true ones.
 
     The weights are read in two's complement from the top digit down, doubling the total at each.
@@ -217,7 +223,7 @@ def _weighted_sum(sums: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np
             total, surplus = ~terms[:, 0], (2 ** len(terms) - 1) << digit
         else:
             total = _add(np.concatenate([np.zeros_like(total[:1]), total]), terms[:, 0])
-    return total, np.uint64(surplus % 2**64).astype(np.int64)
+    return total, surplus
 
 
 def _top_rows(totals: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

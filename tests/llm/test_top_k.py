@@ -23,7 +23,8 @@ def by_brute_force(rows, k):
             if vec_id != query_id
         ]
         best = enumerate(sorted(scores)[:k], start=1)
-        results.update((query_id, rank, vec_id, -score) for rank, (score, vec_id) in best)
+        for rank, (score, vec_id) in best:
+            results[query_id, rank, vec_id, max(min(-score, 2**63 - 1), -(2**63))] += 1
     return results
 
 
@@ -51,6 +52,7 @@ def test_ties_go_to_the_smaller_id(spark):
 def test_odd_vectors(spark):
     usable = [(0, [1.0, -2.0, 3.0]), (1, [0.5]), (1, [0.5]), (2, []), (3, [-1e-9] * 9)]
     usable += [(5, [1e6, -1e6]), (6, [-1e6, 1.4e6]), (10, [0.0]), (10, [0.0]), (10, [-2.0])]
+    usable += [(7, [4e12, 1.0]), (8, [5e12]), (9, [-3e15])]
     unusable = [(None, [1.0]), (15, None), (20, [1.0, None]), (21, [math.nan]), (25, [-math.inf])]
     unusable += [(30, [1e300])]
     assert bag(found(spark, usable + unusable, 20)) == by_brute_force(usable, 20)

@@ -61,8 +61,10 @@ def responses_of(pages: DataFrame, date: str) -> DataFrame:
     )
 
 
-def write_archives(records: DataFrame, folder: str, level: int = 1) -> None:
-    """Write each partition as a ``.warc.gz`` file into a new folder, a gzip member per record.
+def write_archives(
+    records: DataFrame, folder: str, level: int = 1, records_per_file: int = 10_000
+) -> None:
+    """Write the records as ``.warc.gz`` files into a new folder, a gzip member per record.
 
     The files go through Spark's own writer, so a retried task leaves nothing twice or half.
 
@@ -71,6 +73,7 @@ def write_archives(records: DataFrame, folder: str, level: int = 1) -> None:
             ``http_head`` and ``payload``. Line breaks in a field are percent-encoded.
         folder: Where to write; it must not exist yet.
         level: The gzip level, from 1 for the fastest to 9 for the smallest.
+        records_per_file: When a task begins another file. A reader holds a whole file in memory.
     """
 
     @F.arrow_udf("binary")
@@ -78,7 +81,8 @@ def write_archives(records: DataFrame, folder: str, level: int = 1) -> None:
         return pa.array([_open_member(record.as_py(), level) for record in serialised], pa.binary())
 
     members = records.select(compressed(_serialised()).cast("string"))
-    members.write.text(folder, compression="none", lineSep="\0")
+    writer = members.write.option("maxRecordsPerFile", records_per_file)
+    writer.text(folder, compression="none", lineSep="\0")
     for file in Location(records.sparkSession, folder).children():
         if str(file).endswith(".txt"):
             file.rename(f"{str(file).removesuffix('.txt')}.warc.gz")

@@ -18,7 +18,8 @@ from tests.llm.corpora import (
 
 DRAW = random.Random(5)
 FIRST, SECOND, ASIDE, REMARK = (prose(DRAW, count) for count in (90, 70, 25, 200))
-BODY = f"<p>{FIRST}</p><h2>Part two</h2><p>Yes.</p><ul><li>One<li>Two</ul><p>{SECOND}</p><p>End.</p>"
+BODY = f"<p>{FIRST}</p><h2>Part two</h2><p>Yes.</p><ul><li>One<li>Two</ul>"
+BODY += f"<p>{SECOND}</p><p>End.</p>"
 ARTICLE = f"<h1>Title</h1>{BODY}"
 EXPECTED = "\n".join(["Title", FIRST, "Part two", "Yes.", "One", "Two", SECOND, "End."])
 LINKS = "<ul>" + "<li><a href='/x'>Another page</a></li>" * 8 + "</ul>"
@@ -49,7 +50,8 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_whole_and_alone(layout):
-    assert main_text(f"<!DOCTYPE html><html>{HEAD}<body>{LAYOUTS[layout]}</body></html>") == EXPECTED
+    page = f"<!DOCTYPE html><html>{HEAD}<body>{LAYOUTS[layout]}</body></html>"
+    assert main_text(page) == EXPECTED
 
 
 @pytest.mark.parametrize(

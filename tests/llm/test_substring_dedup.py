@@ -78,8 +78,8 @@ def test_null_ids_shared_ids_repeated_rows_and_very_long_texts(spark):
     draw = random.Random(0)
     one, two, three = (" ".join(invented_words(draw, 60)) for _ in range(3))
     long = " ".join(f"w{number % 150_000}" for number in range(200_000))
-    rows = [(1, one), (1, one), (1, two), (None, three), (None, None), (2, ""), (3, " \n"), (4, long)]
-    rows += [(5, "x" * 2_000_000), (6, two.upper())]
+    rows = [(1, one), (1, one), (1, two), (None, three), (None, None), (2, "")]
+    rows += [(3, " \n"), (4, long), (5, "x" * 2_000_000), (6, two.upper())]
     assert found(spark, rows, 35) == by_brute_force(rows, 35)
 
 

@@ -93,7 +93,9 @@ def test_a_plain_archive_from_another_tool_with_a_revisit_to_elsewhere(spark, tm
 
 
 def test_a_cut_off_archive_fails_with_its_name(spark, tmp_path):
-    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nab"))
+    # The record is cut off on purpose.
+    record = b"WARC/1.1\r\nContent-Length: 9\r\n\r\nab"
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record))
     with pytest.raises(PythonException, match="cut.warc.gz is not a whole"):
         read_archives(spark, str(tmp_path)).collect()
 

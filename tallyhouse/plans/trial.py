@@ -44,7 +44,7 @@ class TrialWarehouse(Warehouse):
     """A warehouse that stores only the ``rebuilt`` models, and reads the rest from production."""
 
     def __init__(
-        self, production: Warehouse, root: str | None, rebuilt: Collection[Model], settings: Settings
+        self, production: Warehouse, root: str | None, rebuilt: Sequence[Model], settings: Settings
     ) -> None:
         super().__init__(production.spark, root, production.source, settings)
         if self.root.rstrip("/") == production.root.rstrip("/"):

@@ -93,7 +93,7 @@ def _with_outcome(name: str, rows: DataFrame, accepted: RawTables) -> DataFrame:
         .when(_has_bad_value(name), "bad_value")
     )
     if name == "shop_orders":
-        users = accepted["shop_users"].select(F.col("id").alias("user_id"), F.lit(1).alias("_known"))
+        users = accepted["shop_users"].select("id", "id").toDF("user_id", "_known")
         numbered = spread_join(numbered, users, "user_id")
         outcome = outcome.when(F.isnull("_known"), "unknown_user")
     return numbered.select(*rows.columns, outcome.otherwise(ACCEPTED).alias("outcome"))

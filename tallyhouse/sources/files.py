@@ -85,10 +85,7 @@ class Location:
 
     @contextmanager
     def new_subfolder(self) -> Iterator[Location]:
-        """Make a folder with a fresh name and remove it when the block succeeds.
-
-        This is the only place where the library removes anything.
-        """
+        """Make a folder with a fresh name and remove it when the block succeeds."""
         folder = self / uuid.uuid4().hex
         self._fs.mkdirs(folder._path)
         yield folder

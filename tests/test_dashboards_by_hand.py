@@ -40,10 +40,10 @@ def movements(spark):
 @pytest.fixture(scope="module")
 def payback(spark):
     """Channels on both sides of each limit; the last has no payback at all."""
-    figures = [(6.04, 3.0), (6.06, 3.004), (11.94, 3.006), (12.04, 1.0), (12.06, 9.99), (None, None)]
+    figures = [(6.04, 3.0), (6.06, 3.004), (11.94, 3.006), (12.04, 1.0), (12.06, 9.99)]
     rows = [
         (JAN, "abcdef"[number], "standard", 10**number, *own, 60.0 * number, 2.0)
-        for number, own in enumerate(figures)
+        for number, own in enumerate([*figures, (None, None)])
     ]
     measures = doubles(
         "estimated_payback_months",

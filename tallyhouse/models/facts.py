@@ -156,7 +156,7 @@ def fct_user_sessions(slv_events: DataFrame, dim_users: DataFrame) -> DataFrame:
     A visitor who signs in midway gives two rows. Channel, browser and place are those of the
     earliest event that has them, so a rebuild picks the same values.
     """
-    return sessions_of_parts(session_parts(slv_events), dim_users)
+    return _sessions(slv_events, session_measures(), "created_at", dim_users)
 
 
 def session_parts(slv_events: DataFrame) -> DataFrame:
@@ -169,11 +169,23 @@ def session_parts(slv_events: DataFrame) -> DataFrame:
 
 def sessions_of_parts(parts: DataFrame, dim_users: DataFrame) -> DataFrame:
     """The session facts that ``session_parts`` add up to."""
+    return _sessions(parts, combined_session_measures(), "session_start", dim_users)
+
+
+def recent_sessions(parts: DataFrame, dim_users: DataFrame, settings: Settings) -> DataFrame:
+    """The session facts with an event in the window, each over all of its ``session_parts``."""
+    touched = parts.where(F.col("event_date").between(*settings.window))
+    return sessions_of_parts(with_keys_of(parts, touched, *SESSION_KEY), dim_users)
+
+
+def _sessions(
+    rows: DataFrame, measures: list[Column], time: str, dim_users: DataFrame
+) -> DataFrame:
     context = [
-        F.min(F.when(F.col(name).isNotNull(), F.struct("session_start", name)))[name].alias(name)
+        F.min(F.when(F.col(name).isNotNull(), F.struct(time, name)))[name].alias(name)
         for name in SESSION_CONTEXT
     ]
-    sessions = parts.groupBy(*SESSION_KEY).agg(*combined_session_measures(), *context)
+    sessions = rows.groupBy(*SESSION_KEY).agg(*measures, *context)
 
     user_context = ("customer_segment", "is_subscriber", "cohort_month")
     users = dim_users.select("user_id", "user_sk", *user_context)
@@ -191,9 +203,3 @@ def sessions_of_parts(parts: DataFrame, dim_users: DataFrame) -> DataFrame:
         "converted",
         *user_context,
     )
-
-
-def recent_sessions(parts: DataFrame, dim_users: DataFrame, settings: Settings) -> DataFrame:
-    """The session facts with an event in the window, each over all of its ``session_parts``."""
-    touched = parts.where(F.col("event_date").between(*settings.window))
-    return sessions_of_parts(with_keys_of(parts, touched, *SESSION_KEY), dim_users)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.audit import AUDIT_COLUMNS
 from tallyhouse.models.snapshots import CLOSED_ON
 from tallyhouse.plans.backfill import backfill_history
+from tallyhouse.plans.catalog import MODELS
 from tallyhouse.plans.warehouse import LiveModels, Warehouse
 from tallyhouse.settings import Settings
 
@@ -183,4 +184,6 @@ def snap_products(spark: SparkSession, folder: str, settings: Settings | None =
 
 def _published(name: str, live: LiveModels) -> DataFrame:
     warehouse = Warehouse(live.spark, settings=live.settings)
-    return warehouse.publish(name, upstream=live).drop(*AUDIT_COLUMNS)
+    if MODELS[name].is_view:
+        return warehouse.publish(name, upstream=live).drop(*AUDIT_COLUMNS)
+    return warehouse.store(name, live[name]).drop(*AUDIT_COLUMNS)

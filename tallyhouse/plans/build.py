@@ -89,18 +89,32 @@ def publish_models(
 
 
 def check_models(warehouse: Warehouse, models: Sequence[Model]) -> CheckReport:
-    """Run the declared checks on the models, and on their raw inputs if there is a source."""
-    sources = raw_inputs(models) if warehouse.source is not None else []
+    """Run the declared checks on the models, and on their raw inputs if there is a source.
 
-    def check(table: str) -> list[CheckResult]:
-        return run_checks(warehouse.lean, checks_on([table], warehouse.settings))
+    A view has its bronze table's ids row for row, so their uniqueness is settled once for both.
+    """
+    sources = raw_inputs(models) if warehouse.source is not None else []
+    tables = [*sources, *(model.name for model in models)]
+    checks = checks_on(tables, warehouse.settings)
+    unique_ids = {
+        (check.table, check.column): check
+        for check in checks
+        if check.name == "unique" and check.column.endswith("_id")
+    }
+    bronze_of = {model.name: model.inputs[0] for model in models if model.is_view}
+    settled_by = {
+        check: unique_ids.get((bronze_of.get(table), column), check)
+        for (table, column), check in unique_ids.items()
+    }
+
+    def run(table: str) -> list[CheckResult]:
+        own = [c for c in checks if c.table == table and settled_by.get(c, c) is c]
+        return run_checks(warehouse.lean, own)
 
     with ThreadPoolExecutor() as pool:
-        jobs = [
-            pool.submit(inheritable_thread_target(warehouse.spark)(check), table)
-            for table in (*sources, *(model.name for model in models))
-        ]
-    results = [result for job in jobs for result in job.result()]
+        jobs = [pool.submit(inheritable_thread_target(warehouse.spark)(run), t) for t in tables]
+    failures = {result.check: result.failures for job in jobs for result in job.result()}
+    results = [CheckResult(check, failures[settled_by.get(check, check)]) for check in checks]
     return CheckReport.of_results(warehouse.spark, results)
 
 

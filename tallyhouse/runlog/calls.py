@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 
@@ -74,13 +75,17 @@ def rejected_calls(calls: DataFrame) -> DataFrame:
     return calls.where(~_is_readable())
 
 
-def accepted_calls(calls: DataFrame) -> DataFrame:
+def accepted_calls(calls: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """The readable calls, with their ``invocation_id`` and their ``results`` as an array.
 
-    A call without a result file is accepted and has no steps.
+    A call without a result file is accepted and has no steps. If the ``rejected`` calls are known
+    already, no text is validated again.
     """
-    document = F.from_json("run_results", RESULT_FILE_SCHEMA)
-    parsed = calls.where(_is_readable()).select("*", F.inline(F.array(document)))
+    if rejected is None:
+        readable = calls.where(_is_readable())
+    else:
+        readable = calls.join(broadcast_if_small(rejected.select("log_id")), "log_id", "left_anti")
+    parsed = readable.select("*", F.inline(F.array(F.from_json("run_results", RESULT_FILE_SCHEMA))))
 
     own_id = F.nullif(F.from_json("metadata", "invocation_id STRING")["invocation_id"], F.lit(""))
     origin = (F.col("ci_run_id"), F.substring("commit_sha", 1, SHORT_HASH_LENGTH))
@@ -91,9 +96,9 @@ def accepted_calls(calls: DataFrame) -> DataFrame:
     return identified.drop("run_results", "metadata")
 
 
-def counted_calls(calls: DataFrame) -> DataFrame:
+def counted_calls(calls: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """The last accepted call of each build: a retry replaces what was logged before."""
-    return latest_per_key(accepted_calls(calls), ["invocation_id"], CALL_ORDER)
+    return latest_per_key(accepted_calls(calls, rejected), ["invocation_id"], CALL_ORDER)
 
 
 def _is_readable() -> Column:

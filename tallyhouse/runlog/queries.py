@@ -13,16 +13,15 @@ from tallyhouse.runlog.steps import (
     with_job_costs,
     with_run_context,
 )
-from tallyhouse.runlog.store import LOGGED_ON, RunLog, report_rejected
+from tallyhouse.runlog.store import LOGGED_ON, RunLog, validated
 from tallyhouse.session import checkpointed
 from tallyhouse.sources.raw import RawTables
 
 
 def run_log_steps(spark: SparkSession, folder: str) -> DataFrame:
     """Every step of every build, from the last readable call that logged the build."""
-    calls = RawTables(spark, folder)["build_runs"]
-    report_rejected(calls)
-    return run_steps(counted_calls(calls)).select(*STEP_COLUMNS)
+    calls, _ = validated(RawTables(spark, folder)["build_runs"])
+    return run_steps(calls).select(*STEP_COLUMNS)
 
 
 def run_log_rejected_calls(spark: SparkSession, folder: str) -> DataFrame:

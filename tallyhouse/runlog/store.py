@@ -38,12 +38,13 @@ class InvalidLogError(RuntimeError):
     """The run log is missing or empty, or a run in it does not add up."""
 
 
-def report_rejected(calls: DataFrame) -> int:
-    """Warn about calls with unreadable results and give their number."""
-    rejected, newest = rejected_calls(calls).agg(F.count("*"), F.max("logged_at")).first()
-    if rejected:
-        log.warning("rejected %d calls with unreadable results, the last at %s", rejected, newest)
-    return rejected
+def validated(calls: DataFrame) -> tuple[DataFrame, int]:
+    """The call that counts for each build, and the number of unreadable ones, which is logged."""
+    rejected = checkpointed(rejected_calls(calls).select(*CALL_ORDER))
+    number, newest = rejected.agg(F.count("*"), F.max("logged_at")).first()
+    if number:
+        log.warning("rejected %d calls with unreadable results, the last at %s", number, newest)
+    return counted_calls(calls, rejected), number
 
 
 def log_rows(calls: DataFrame, jobs: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -107,7 +108,7 @@ class RunLog:
             jobs: The warehouse's own record of its jobs, if there is one.
             force: Replace even a call that is stamped later, as a clock that runs ahead leaves it.
         """
-        rejected, counted = report_rejected(calls), counted_calls(calls)
+        counted, rejected = validated(calls)
         steps, summaries = log_rows(counted if force else self._not_superseded(counted), jobs)
         # The keys come from the summaries, so that a retry without steps clears the old ones.
         self.steps.merge(steps, ["invocation_id"], replaced_keys=summaries)

@@ -19,6 +19,8 @@ SQL_DEFAULTS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Sketches for every month and channel fit in memory; the default would sort the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Batches of long texts would otherwise take hundreds of megabytes outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # The default timestamp encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

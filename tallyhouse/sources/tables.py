@@ -72,9 +72,11 @@ class Layout:
         A hash of the first column, the id, splits even a day on which one key has most rows.
         """
         days = [self.partition_by] if self.partition_by else []
-        if order := [*days, *self.cluster_by]:
-            ranged = rows.repartitionByRange(*order, F.xxhash64(rows.columns[0]))
-            rows = ranged.sortWithinPartitions(*order)
+        if self.cluster_by:
+            ranged = rows.repartitionByRange(*days, *self.cluster_by, F.xxhash64(rows.columns[0]))
+            rows = ranged.sortWithinPartitions(*days, *self.cluster_by)
+        elif days:
+            rows = rows.hint("rebalance", *days)
         return rows.write.partitionBy(*days)
 
 

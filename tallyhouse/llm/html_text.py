@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,7 @@ def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> D
 def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     """The article of one page."""
     lines = _LineParser().lines_of(html)
+    _unmark_wrappers(lines)
     readable = [line for line in lines if not line.is_furniture()]
     candidates = [line for line in readable if line.block.in_content] or readable
     if not candidates:
@@ -99,6 +101,16 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     return "\n".join(line.text for line in _region(candidates, dense))
 
 
+def _unmark_wrappers(lines: list[_Line]) -> None:
+    """A form or a box named like furniture is none if it holds the title and most of the text."""
+    before = [0, *accumulate(line.plain_chars for line in lines)]
+    for title in (line for line in lines if line.block.tag == "h1"):
+        box = title.block.furniture
+        if box and (box.tag == "form" or box.tag not in _FURNITURE):
+            held = before[min(box.end_line, len(lines))] - before[box.first_line]
+            box.wraps_content |= 2 * (held - title.plain_chars) > before[-1]
+
+
 def _smoothed(values: np.ndarray, deviation: float) -> np.ndarray:
     radius = int(np.ceil(3 * deviation))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / deviation) ** 2)
@@ -213,9 +225,10 @@ class _Line:
 
     def is_furniture(self) -> bool:
         furniture = self.block.furniture
-        if furniture and furniture.tag == "header" and furniture.in_article:
+        if furniture and furniture.in_article:
             # An article's own header holds its title, which belongs to the text.
-            furniture = furniture.parent.furniture if self.block.tag in _HEADINGS else furniture
+            if self.block.tag in (_HEADINGS if furniture.tag == "header" else ("h1",)):
+                furniture = furniture.parent.furniture
         return furniture is not None and not furniture.wraps_content
 
     def is_prose(self) -> bool:
@@ -255,7 +268,7 @@ class _LineParser(HTMLParser):
         self._open = _Element(tag, dict(attributes), self._open, len(self._lines))
         self._open_tags[tag] += 1
         around = self._open.furniture
-        if around and (tag == "main" or (tag in ("article", "h1") and around.tag == "form")):
+        if around and (tag == "main" or (tag, around.tag) == ("article", "form")):
             around.wraps_content = True
 
     def handle_endtag(self, tag: str) -> None:

@@ -42,6 +42,9 @@ LAYOUTS = {
         <tr><td>{ASIDE}</table>""",
     "title apart": f"<div>{LINKS}</div><div><h1>Title</h1><div>{BODY}</div></div><div>Bye</div>",
     "article header": f"<article><header><h1>Title</h1><p>By A. Writer</header>{BODY}</article>",
+    "misleading names": f"""<div class="sidebar-left"><div>{LINKS}</div><div>{ARTICLE}</div>
+        <div class="sidebar"><p>{ASIDE}</p></div></div>""",
+    "named header": f"<article><div class='entry-header'><h1>Title</h1>Today</div>{BODY}</article>",
     "page in a form": f"<form><div>{LINKS}</div><div>{ARTICLE}</div></form>",
     "a div for each paragraph": f"""<div>{LINKS}</div>
         <div>{ARTICLE.replace("<p>", "<div>").replace("</p>", "</div>")}</div><div>Bye</div>""",

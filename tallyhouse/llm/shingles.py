@@ -5,7 +5,7 @@ therefore clears most documents outright, and leaves the others with their share
 global order, rarest first.
 
 Shingles and sets go by 64-bit fingerprints. They are shuffled as arrays, one for each bucket and
-batch of texts, and the number of buckets grows with the corpus so that each fits a task.
+batch of texts, and the number of buckets grows with the corpus. A task takes one at a time.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,23 +61,25 @@ def shared_shingles(
     """
     spark = docs.sparkSession
     total, probes = described.agg(F.sum("n_shingles"), F.sum(F.size("probes"))).first()
-    buckets = max(math.ceil((total or 0) / SHINGLES_PER_BUCKET), shuffle_partitions(spark))
+    tasks = shuffle_partitions(spark)
+    buckets = max(math.ceil((total or 0) / SHINGLES_PER_BUCKET), tasks)
     common = spark.sparkContext.broadcast(_common_shingles(described, probes or 0))
 
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(tasks, "bucket").groupBy("bucket")
+
     postings = docs.select("text").mapInArrow(
         partial(_postings, width=width, buckets=buckets, common=common),
         "bucket int, shingle array<long>, set_id array<long>",
     )
-    counted = postings.repartitionById(buckets, "bucket").mapInArrow(
-        partial(_count_holders, buckets=buckets, common=common),
+    counted = by_bucket(postings).applyInArrow(
+        lambda own_postings: _count_holders(own_postings, buckets, common.value),
         "bucket int, shingle array<long>, set_id array<long>, holders array<int>",
     )
     bucket = F.pmod("set_id", F.lit(buckets)).cast("int").alias("bucket")
     sizes = described.select(bucket, "set_id", "n_shingles").distinct()
-    counted, sizes = (
-        side.repartitionById(buckets, "bucket").groupBy("bucket") for side in (counted, sizes)
-    )
-    return counted.cogroup(sizes).applyInArrow(
+    both = by_bucket(counted).cogroup(by_bucket(sizes))
+    return both.applyInArrow(
         lambda own_postings, own_sizes: _gather_sets(own_postings, own_sizes, threshold),
         "set_id long, n_shingles long, shingles array<long>",
     )
@@ -167,18 +169,12 @@ def _postings(
             yield _by_bucket(keys, buckets, shingle=shingles, set_id=owners)
 
 
-def _count_holders(
-    batches: Iterable[pa.RecordBatch], buckets: int, common: Broadcast
-) -> Iterator[pa.RecordBatch]:
+def _count_holders(postings: pa.Table, buckets: int, common: pa.Table) -> pa.Table:
     """Send a bucket's shared shingles, with the number of their holders, to their sets' buckets."""
-    batches = list(batches)
-    if not batches:
-        return
-    shingles, owners = _unpacked(pa.Table.from_batches(batches), "shingle", "set_id")
-    batches.clear()
+    shingles, owners = _unpacked(postings, "shingle", "set_id")
     order = np.argsort(shingles)
     bounds = run_bounds(shingles[order])
-    estimates = _estimated_holders(shingles[order[bounds[:-1]]], common.value)
+    estimates = _estimated_holders(shingles[order[bounds[:-1]]], common)
     counts = np.diff(bounds)
     may_be_shared = (counts > 1) | (estimates > 0)
     order = order[np.repeat(may_be_shared, counts)]
@@ -194,7 +190,8 @@ def _count_holders(
     holders = np.where(estimates > 0, estimates, np.bincount(number, minlength=len(counts)))[number]
     order, holders = order[holders > 1], holders[holders > 1].astype(np.int32)
     shingles, owners = shingles[order], owners[order]
-    yield _by_bucket(owners, buckets, shingle=shingles, set_id=owners, holders=holders)
+    packed = _by_bucket(owners, buckets, shingle=shingles, set_id=owners, holders=holders)
+    return pa.table(packed)
 
 
 def _gather_sets(postings: pa.Table, sizes: pa.Table, threshold: Fraction) -> pa.Table:

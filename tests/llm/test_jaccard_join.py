@@ -83,8 +83,9 @@ def test_components_are_those_of_all_links_whatever_the_size_of_a_block(spark, s
 
 
 def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
-    # Many shingles count as common here, so that their own route is taken too.
+    # As in a large corpus, many shingles count as common and each task takes several buckets.
     monkeypatch.setattr(shingles, "PROBE_RATE", 4)
+    monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 1000)
     rows, similarity = tangled_corpus(9), Similarity(4, 0.85, 2048)
     links, members = similar_pairs(table(spark, rows), similarity)
     set_of = dict(members.select("doc_id", "set_id").collect())
@@ -100,10 +101,11 @@ def test_the_upper_levels_prune_by_bitmap_by_size_and_by_label(spark):
     def block(node, label, size, first):
         return (0, node, label, [(size, node, list(range(first, first + 100)))])
 
-    schema = "tree long, node long, label long, sets array<struct<n_shingles:long,set_id:long,"
+    schema = """tree long, node long, label long,
+        sets array<struct<n_shingles: long, set_id: long, shingles: array<long>>>"""
     blocks = [block(0, 7, 100, 0), block(1, 7, 100, 0), block(2, None, 100, 1)]
     blocks += [block(3, 8, 100, 50), block(4, 9, 150, 0)]
-    level = signature_tree._block_signatures(table(spark, blocks, f"{schema}shingles:array<long>>>"))
+    level = signature_tree._block_signatures(table(spark, blocks, schema))
     root = table(spark, [(0, 0, 0)], "tree long, node long, other_node long")
     pairs = signature_tree._promising_children(root, level, Similarity().fraction)
     assert set(bag(pairs, "node", "other_node")) == {(0, 2), (1, 2), (2, 2)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ def with_group_totals(
     totals: Mapping[str, Column],
     spread_by: Sequence[str],
     having: Column | None = None,
+    across_groups: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add aggregates of each row's group, keeping the groups whose totals satisfy ``having``.
 
@@ -27,7 +28,7 @@ def with_group_totals(
     group into lanes. A group notes which lanes it uses and its totals are copied to those alone,
     so small groups cost nothing extra. Adaptive execution splits a lane that is still too large.
 
-    ``rows`` is read twice.
+    ``across_groups`` may add further columns to the table of groups. ``rows`` is read twice.
     """
     laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), F.lit(LANES)).cast("int"))
     groups = laned.groupBy(*key).agg(
@@ -36,6 +37,8 @@ def with_group_totals(
     )
     if having is not None:
         groups = groups.where(having)
+    if across_groups:
+        groups = across_groups(groups)
     per_lane = (
         groups.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
         .where(F.bit_get("_lanes", "_lane") == 1)

@@ -94,11 +94,8 @@ def similar_pairs(
         row of ``docs`` its ``doc_id``, ``n_shingles`` and ``set_id``, which is null if it is empty.
     """
     described, sets, members = _forest(docs, similarity)
-    placed = signature_tree.assign_blocks(
-        members.withColumn("label", F.lit(None).cast("long")),
-        ["n_shingles"],
-        similarity.block_shingles,
-    )
+    each_alone = members.withColumn("label", F.col("set_id"))
+    placed = signature_tree.assign_blocks(each_alone, similarity.block_shingles)
     blocks = signature_tree.gather_blocks(placed, sets)
     links = signature_tree.links_in_trees(blocks, similarity.fraction, spanning=False)
     set_id = F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id")
@@ -147,8 +144,8 @@ def _forest(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
 def _roots(sets: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked set with the smallest set of its component, as ``node`` and ``root``."""
     threshold, block_shingles = similarity.fraction, similarity.block_shingles
-    unlabelled = members.withColumn("label", F.col("set_id"))
-    placed = checkpointed(signature_tree.assign_blocks(unlabelled, ["n_shingles"], block_shingles))
+    unlabelled = members.withColumn("label", F.col("tree"))
+    placed = checkpointed(signature_tree.assign_blocks(unlabelled, block_shingles))
 
     # Each block is compared together with the next, which settles trees of up to two blocks.
     own_and_previous = F.sequence(F.greatest(F.col("node") - 1, F.lit(0)), "node")
@@ -167,10 +164,7 @@ def _roots(sets: DataFrame, members: DataFrame, similarity: Similarity) -> DataF
     if unsettled.isEmpty():
         return known
 
-    # Connected sets lie side by side, and their groups in order of size.
-    sized = with_group_totals(unsettled, ["label"], {"group_size": F.min("n_shingles")}, ["set_id"])
-    order = ["group_size", "label", "n_shingles"]
-    placed = signature_tree.assign_blocks(checkpointed(sized), order, block_shingles)
+    placed = signature_tree.assign_blocks(unsettled, block_shingles)
     blocks = signature_tree.gather_blocks(placed, sets)
     distant = signature_tree.links_in_trees(blocks, threshold, spanning=True)
     return connected_components(known.union(distant.select("one", "other")))

@@ -1,8 +1,8 @@
 """Signature trees over sets, and the dual traversal that finds the similar pairs in them.
 
-A node holds the OR of its sets' shingle bitmaps and the range of their sizes. Two nodes can hold a
-similar pair only if their bitmaps have enough bits in common for their smallest sets, so the
-traversal descends into a pair of nodes only then.
+A node holds the OR of its sets' shingle bitmaps and the range of their sizes, from the smallest
+set to the most shingles that one shares. Two nodes can hold a similar pair only if the most overlap
+that these allow is enough for their smallest sets, and only then does the traversal descend.
 
 The upper levels are tables and are traversed by joins. They end in blocks of bounded size. A task
 takes a pair of blocks and carries on down to single sets, with a bit for each distinct shingle,
@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.groups import with_group_totals
 from tallyhouse.operators.running import running_sum, with_running
 from tallyhouse.session import checkpointed
 
@@ -35,20 +36,29 @@ _STEP_WORDS = 2**20
 _LINKS = "one long, other long, similarity double"
 
 
-def assign_blocks(members: DataFrame, order_by: list[str], block_shingles: int) -> DataFrame:
-    """Cut the ``members`` of each ``tree``, in the given order, into numbered ``node`` blocks.
+def assign_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal the ``members`` of each ``tree`` into ``node`` blocks of about ``block_shingles``.
 
-    A block holds at most twice ``block_shingles`` of ``n_shared`` shingles, or one large set more.
+    Members with the same ``label`` get a stretch of neighbouring blocks, over which a hash spreads
+    them, and the stretches follow each other in order of set size. So only labels are sorted, and
+    a huge group of near copies is a single row among them.
     """
     weight = F.least(F.greatest("n_shared", F.lit(LEAST_WEIGHT)), F.lit(block_shingles))
-    through = {"through": running_sum(weight)}
-    summed = with_running(members, ["tree"], [*order_by, "set_id"], through)
-    node = F.floor((F.col("through") - weight) / block_shingles)
-    return summed.select(*members.columns, node.alias("node"))
+
+    def lined_up(labels: DataFrame) -> DataFrame:
+        through = {"through": running_sum(F.col("weight"))}
+        return with_running(labels, ["tree"], ["smallest", "label"], through)
+
+    totals = {"weight": F.sum(weight), "smallest": F.min("n_shingles")}
+    placed = with_group_totals(
+        members, ["tree", "label"], totals, ["set_id"], across_groups=lined_up
+    )
+    node = F.floor((F.col("through") - 1 - F.pmod("set_id", "weight")) / block_shingles)
+    return placed.select(*members.columns, node.alias("node"))
 
 
 def gather_blocks(placed: DataFrame, sets: DataFrame) -> DataFrame:
-    """A row per ``tree`` and ``node`` with its ``sets``, and their ``label`` if all have one."""
+    """A row per ``tree`` and ``node`` with its ``sets``, and their ``label`` if all agree."""
     members = placed.select("tree", "node", "label", "set_id").join(sets, "set_id")
     member = F.struct("n_shingles", "set_id", "shingles")
     return members.groupBy("tree", "node").agg(
@@ -74,8 +84,8 @@ def links_in_trees(blocks: DataFrame, threshold: Fraction, spanning: bool) -> Da
     while last >= FAN_OUT ** len(levels):
         levels.append(checkpointed(_parents(levels[-1])))
 
-    roots = levels[-1].where(F.col("node") == 0)
-    pairs = roots.select("tree", "node", F.col("node").alias("other_node"))
+    root = F.lit(0).cast("long")
+    pairs = levels[-1].select("tree", root.alias("node"), root.alias("other_node")).distinct()
     for level in reversed(levels):
         pairs = _promising_children(pairs, level, threshold)
 
@@ -116,7 +126,7 @@ def _block_signatures(blocks: DataFrame) -> DataFrame:
         "node",
         "label",
         F.array_min("sets.n_shingles").alias("smallest"),
-        F.array_max("sets.n_shingles").alias("largest"),
+        F.array_max(F.transform("sets.shingles", lambda own: F.size(own))).alias("most_shared"),
         "signature.*",
     )
 
@@ -131,7 +141,7 @@ def _parents(level: DataFrame) -> DataFrame:
     return level.groupBy("tree", F.expr(f"node div {FAN_OUT}").alias("node")).agg(
         _common_label().alias("label"),
         F.min("smallest").alias("smallest"),
-        F.max("largest").alias("largest"),
+        F.max("most_shared").alias("most_shared"),
         bitmap.alias("bitmap"),
         F.max("lost").alias("lost"),
     )
@@ -148,7 +158,7 @@ def _promising_children(pairs: DataFrame, level: DataFrame, threshold: Fraction)
     one, other = F.col("at_node"), F.col("at_other_node")
     both = F.zip_with(one["bitmap"], other["bitmap"], lambda a, b: F.bit_count(a.bitwiseAND(b)))
     overlap = F.aggregate(both, F.least(one["lost"], other["lost"]), lambda total, n: total + n)
-    overlap = F.least(overlap, one["largest"], other["largest"])
+    overlap = F.least(overlap, one["most_shared"], other["most_shared"])
     is_known = F.coalesce(one["label"] == other["label"], F.lit(False))
     return pairs.where(
         (F.col("node") <= F.col("other_node"))

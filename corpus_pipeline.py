@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import decontamination, jaccard_join, mixing, quality, substring_dedup
-from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm.corpus import read_table, unpacked
 from tallyhouse.llm.queries import MIX_VOLUME, SOURCE_WEIGHTS
 from tallyhouse.session import scratch_folder
 
@@ -33,9 +33,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     cut = substring_dedup.remove_repeats(packed)
     is_untouched = F.col("n_removed") == 0
     n_chars = F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length("text"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     kept = cut.where(is_untouched | (F.col("n_removed") < F.col("n_words")))
-    return kept.select(row.alias("row")).select("row.*")
+    return unpacked(kept, {"text": F.col("text"), "n_chars": n_chars})
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,16 @@ def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(*row_key(*more), F.struct("*").alias("row"))
 
 
+def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """The columns packed in ``row``, and ``added`` ones that replace any of the same name.
+
+    Each is read by itself, so one that nobody uses is pruned before any shuffle.
+    """
+    packed = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}
+    named = {name.lower(): own.alias(name) for name, own in (*packed.items(), *added.items())}
+    return rows.select(*named.values())
+
+
 def word_count(text: Column | str) -> Column:
     """The number of words in a text; null has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

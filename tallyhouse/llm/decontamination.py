@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import ROW_KEY, keyed_rows, row_key
+from tallyhouse.llm.corpus import ROW_KEY, keyed_rows, row_key, unpacked
 from tallyhouse.operators.joins import BROADCAST_BYTES, broadcast_if_small
 from tallyhouse.session import checkpointed
 
@@ -107,15 +107,13 @@ def flag_contaminated(
             F.max("matched_words").alias("matched_words"),
         )
     )
-    row = (
-        F.col("row")
-        .withField("contaminated", F.isnotnull("n_items"))
-        .withField("n_items", F.coalesce("n_items", F.lit(0)))
-        .withField("item_id", F.col("item_id"))
-        .withField("matched_words", F.coalesce("matched_words", F.lit(0)))
-    )
-    flagged = keyed_rows(docs).join(broadcast_if_small(found), ROW_KEY, "left")
-    return flagged.select(row.alias("row")).select("row.*")
+    verdict = {
+        "contaminated": F.isnotnull("n_items"),
+        "n_items": F.coalesce("n_items", F.lit(0)),
+        "item_id": F.col("item_id"),
+        "matched_words": F.coalesce("matched_words", F.lit(0)),
+    }
+    return unpacked(keyed_rows(docs).join(broadcast_if_small(found), ROW_KEY, "left"), verdict)
 
 
 def drop_contaminated(

@@ -6,7 +6,7 @@
 2. Joining the walks to the edges' degrees marks where the graph branches. Repeated edges that
    follow each other without a branch compact into a path, which every walk crosses whole.
 3. The paths' coordinates lead back to the texts. A path of at least a window is verified as one
-   span, by a 128-bit digest of its words. Windows that hang over its ends are verified singly.
+   span, by a 96-bit digest of its words. Windows that hang over its ends are verified singly.
 
 The result is that of comparing every window with every other, while about one word in ten is
 shuffled.
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.corpus import ROW_KEY, row_key
+from tallyhouse.llm.corpus import ROW_KEY, row_key, unpacked
 from tallyhouse.llm.groups import with_group_totals
 from tallyhouse.llm.words import Words, combine, gram_hashes, run_bounds, small_batches
 from tallyhouse.session import checkpointed, with_defaults
@@ -33,7 +33,7 @@ WINDOW = 35
 
 _KEY = ", ".join(f"{name} long" for name in ROW_KEY)
 _STEPS = f"{_KEY}, position int, edge long, after long"
-_SPANS = f"{_KEY}, start int, end int, digest_high long, digest_low long"
+_SPANS = f"{_KEY}, start int, end int, digest_high long, digest_low int, uses int"
 _CUT = "text string, n_words long, n_removed long, removed_spans array<struct<start:int,end:int>>"
 
 
@@ -63,18 +63,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     added = StructType.fromDDL(_CUT)
     schema = StructType([texts.schema["row"], *added])
     cut = texts.join(spans, ROW_KEY, "left").mapInArrow(_cut_spans, schema)
-    row = F.col("row")
-    for name in added.names:
-        row = row.withField(name, F.col(name))
-    return cut.select(row.alias("row")).select("row.*")
+    return unpacked(cut, {name: F.col(name) for name in added.names})
 
 
 def _compacted_paths(steps: DataFrame) -> DataFrame:
     """Per document, the positions of the ``firsts`` and ``lasts`` edges of its repeated paths."""
     degrees = {"uses": F.count("*"), "one_way_out": F.min("after") == F.max("after")}
-    repeated = with_group_totals(
-        steps, ["edge"], degrees, [*ROW_KEY, "position"], having=F.col("uses") > 1
-    )
+    repeated = with_group_totals(steps, ["edge"], degrees, ROW_KEY, having=F.col("uses") > 1)
     step = F.struct("position", "uses", "one_way_out")
     walks = repeated.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(step)).alias("walk"))
 
@@ -93,13 +88,8 @@ def _compacted_paths(steps: DataFrame) -> DataFrame:
 
 def _verified(spans: DataFrame) -> DataFrame:
     """Per document, the ``starts`` and ``ends`` of the spans whose words occur more than once."""
-    repeated = with_group_totals(
-        spans,
-        ["digest_high", "digest_low"],
-        {"uses": F.count("*")},
-        [*ROW_KEY, "start"],
-        having=F.col("uses") > 1,
-    )
+    digest, total = ["digest_high", "digest_low"], {"all_uses": F.sum("uses")}
+    repeated = with_group_totals(spans, digest, total, ROW_KEY, having=F.col("all_uses") > 1)
     gathered = repeated.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("all"))
     return gathered.select(
         *ROW_KEY, F.col("all.start").alias("starts"), F.col("all.end").alias("ends")
@@ -162,26 +152,45 @@ def _candidate_spans(batches: Iterable[pa.RecordBatch], window: int) -> Iterator
 
         starts = np.concatenate([firsts[is_long], overhanging])
         ends = np.concatenate([path_ends[is_long], overhanging + window])
+        starts, ends, digests, uses = _settled_within_texts(words, starts, ends)
         text = np.searchsorted(words.bounds, starts, "right") - 1
-        digests = _digests(words, starts, ends)
         yield pa.record_batch(
             {name: batch[name].take(text) for name in ROW_KEY}
             | {
                 "start": (starts - words.bounds[text]).astype(np.int32),
                 "end": (ends - words.bounds[text]).astype(np.int32),
                 "digest_high": digests[0::2],
-                "digest_low": digests[1::2],
+                "digest_low": digests[1::2].astype(np.int32),
+                "uses": uses.astype(np.int32),
             }
         )
 
 
-def _digests(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Two longs per span: the digest of its words joined by single spaces."""
+def _settled_within_texts(words: Words, starts: np.ndarray, ends: np.ndarray) -> tuple:
+    """Digest the spans, and settle on the spot those that their own text has used before.
+
+    Such repeats are merged where they overlap and count as two uses, which needs no second opinion.
+    So a text that loops sends a few spans, not one per word. Gives starts, ends, two longs of
+    digest for each, and uses.
+    """
     joined = b" ".join(words.data.split())
-    offsets = np.concatenate([[0], np.cumsum(words.ends - words.starts + 1)])
-    spans = zip(offsets[starts].tolist(), (offsets[ends] - 1).tolist(), strict=True)
-    digests = b"".join([xxhash.xxh3_128_digest(joined[start:end]) for start, end in spans])
-    return np.frombuffer(digests, np.int64)
+    offsets = np.concatenate([[0], np.cumsum(words.ends - words.starts + 1)]).tolist()
+
+    def digest_of(start: int, end: int) -> bytes:
+        return xxhash.xxh3_128_digest(joined[offsets[start] : offsets[end] - 1])
+
+    texts = np.searchsorted(words.bounds, starts, "right")
+    firsts, repeats = {}, []
+    for start, end, text in sorted(np.column_stack([starts, ends, texts]).tolist()):
+        first = firsts.setdefault((text, digest_of(start, end)), [start, end, 0])
+        first[2] += 1
+        if first[2] > 1 and repeats and start < repeats[-1][1]:
+            repeats[-1][1] = max(end, repeats[-1][1])
+        elif first[2] > 1:
+            repeats.append([start, end, 2])
+    digests = [digest for _, digest in firsts] + [digest_of(*span[:2]) for span in repeats]
+    starts, ends, uses = np.array([*firsts.values(), *repeats]).T
+    return starts, ends, np.frombuffer(b"".join(digests), np.int64), uses
 
 
 def _flat_positions(positions: pa.ListArray, words: Words) -> np.ndarray:

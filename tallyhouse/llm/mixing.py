@@ -19,7 +19,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import word_count
+from tallyhouse.llm.corpus import unpacked, word_count
 from tallyhouse.operators.joins import broadcast_if_small, null_safe_join, union_all
 from tallyhouse.operators.running import with_row_number
 from tallyhouse.session import checkpointed
@@ -92,15 +92,9 @@ def plan_mix(
     if most_repeats and most_repeats > 1:
         numbered = numbered.unionByName(_numbered_repeats(decided.where(F.col("repeats") > 1)))
     copies = F.expr("(unit_copies + repeats - repeat) div repeats")
-    row = (
-        F.col("row")
-        .withField("size", F.col("size"))
-        .withField("source_size", F.col("source_size"))
-        .withField("target", F.col("target"))
-        .withField("copies", copies.cast("int"))
-        .withField("taken", copies * F.col("size"))
-    )
-    return numbered.select(row.alias("row")).select("row.*")
+    shown = {name: F.col(name) for name in ("size", "source_size", "target")}
+    taken = {"copies": copies.cast("int"), "taken": copies * F.col("size")}
+    return unpacked(numbered, shown | taken)
 
 
 def take_copies(plan: DataFrame) -> DataFrame:

@@ -59,6 +59,11 @@ def test_a_deep_tree_meets_the_targets_fairly_and_repeatably(spark):
         assert sum(row.copies for row in own) / len(own) == pytest.approx(deserved, abs=0.04)
 
 
+def test_texts_are_not_shuffled_for_a_plan_that_does_not_show_them(spark):
+    plan = plan_mix(table(spark, [(1, "a", "one two")], SOURCED), cyclic_weights([1]))
+    assert "struct(doc_id" not in plan_of(plan.select("doc_id", "taken"))
+
+
 def test_odd_rows_and_a_source_of_one_repeated_row(spark):
     rows = [(7, "twins", "same three words")] * 200 + [(None, "twins", "same three words")] * 3
     rows += [(1, "blank", None), (2, "blank", " "), (3, None, "x " * 100_000), (None, None, "")]

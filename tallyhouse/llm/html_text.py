@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -49,16 +50,26 @@ _CLOSES = {
 }
 # Words in a class, id or role by which pages name what surrounds an article.
 _FURNITURE_NAMES = frozenset(
-    "ad ads adv advert advertisement advertising alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog disclaimer footer header "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    "ad adbox ads adsbygoogle adslot adv advert advertisement advertising adverts alert banner "
+    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
+    "cookies dialog disclaimer disqus footer header masthead menu menubar modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo related replies reply responses "
+    "search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
 
 _WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
+# Names that tell a page's layout or an article's topic, and not what their element is.
+_OTHER_NAME = re.compile(
+    r"\b(?:(?:has|no|with|without|category|tag)[-_]|content-sidebar|comments-(?:open|closed))\S*"
+)
+_STORY_HEADER = re.compile(r"\b(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
+_COMMENTS_HEADING = re.compile(
+    r"(?:(?:\d+|one|no) (?:comments?|responses?|repl(?:y|ies))|(?:readers?'? |user )?comments"
+    r"|leave a (?:comment|reply))[\s\d():]*",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -88,8 +99,7 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     """The article of one page."""
     lines = _LineParser().lines_of(html)
     _unmark_wrappers(lines)
-    readable = [line for line in lines if not line.is_furniture()]
-    candidates = [line for line in readable if line.block.in_content] or readable
+    candidates = _marked_content(list(_readable(lines)))
     if not candidates:
         return ""
     ratios = np.zeros(len(lines))
@@ -102,13 +112,41 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
 
 
 def _unmark_wrappers(lines: list[_Line]) -> None:
-    """A form or a box named like furniture is none if it holds the title and most of the text."""
+    """A form or a box named like furniture is none if it holds the title and most of the text.
+
+    Nor is it if it stands around a titled article and the page has no title elsewhere.
+    """
     before = [0, *accumulate(line.plain_chars for line in lines)]
-    for title in (line for line in lines if line.block.tag == "h1"):
+    titles = [line for line in lines if line.block.tag == "h1"]
+    lacks_title = all(title.is_furniture() for title in titles)
+    for title in titles:
         box = title.block.furniture
         if box and (box.tag == "form" or box.tag not in _FURNITURE):
             held = before[min(box.end_line, len(lines))] - before[box.first_line]
             box.wraps_content |= 2 * (held - title.plain_chars) > before[-1]
+            around_article = title.block.in_article and not box.in_article
+            box.wraps_content |= lacks_title and around_article and title.is_prose()
+
+
+def _readable(lines: list[_Line]) -> Iterator[_Line]:
+    """The lines outside furniture, less those from a "Comments" heading to the end of its box."""
+    resume = 0
+    for line in lines:
+        if line.block.tag in _HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(line.text):
+            resume = max(resume, line.block.parent.end_line)
+        if line.number >= resume and not line.is_furniture():
+            yield line
+
+
+def _marked_content(readable: list[_Line]) -> list[_Line]:
+    """The lines that the page marks as content, unless they are teasers beside a longer story."""
+    marked = [line for line in readable if line.block.in_content]
+    titled = {line.block.container for line in readable if line.block.tag == "h1"}
+    story_chars = sum(line.plain_chars for line in readable if line.block.container in titled)
+    are_teasers = story_chars > sum(line.plain_chars for line in marked)
+    if not marked or (are_teasers and not any(box.in_content for box in titled)):
+        return readable
+    return marked
 
 
 def _smoothed(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -140,11 +178,17 @@ def _region(candidates: list[_Line], dense: list[_Line]) -> list[_Line]:
         return []
 
     parts = {best, *(part for part in set(home.values()) if part.continues(best, votes[part] > 0))}
+    # A title that stands right beside the container heads a story that is laid out in several.
+    headline = next((title for title in titles if title.block.parent is best.parent), None)
+    if headline:
+        parts.update(_story_parts(candidates, headline))
     opens, closes = min(part.first_line for part in parts), max(part.end_line for part in parts)
     # Sparse boxes nested at either end of the container are not yet, or no longer, the article.
     anchors = [number for number, container in home.items() if container in parts]
     paragraphs = (line.number for line in dense if line.block.tag == "p")
     anchors += [number for number in paragraphs if opens <= number < closes]
+    cells = (line for line in candidates if line.block.tag == "td")
+    anchors += [cell.number for cell in cells if cell.block.parent.container in parts]
     first, last = min(anchors), max(anchors)
     inside = [
         line
@@ -157,6 +201,21 @@ def _region(candidates: list[_Line], dense: list[_Line]) -> list[_Line]:
     return just_above[-1:] + inside
 
 
+def _story_parts(candidates: list[_Line], headline: _Line) -> set[_Element]:
+    """The headline's box and the containers of paragraphs in it, up to the first list of links."""
+    story, parts = headline.block.parent, set()
+    if story.tag not in _CONTAINERS - {"body"}:
+        return parts
+    for line in candidates:
+        if headline.number <= line.number < story.end_line:
+            container = line.block.container
+            if not line.is_prose():
+                return parts - {container}
+            if line.block.tag == "p" and story in (container, container.parent):
+                parts.add(container)
+    return parts
+
+
 def _containers(candidates: list[_Line], dense: list[_Line]) -> dict[int, _Element]:
     """Each line's container. Where several dense boxes hold a line each, they are paragraphs."""
 
@@ -189,9 +248,10 @@ class _Element:
         self.in_content = (
             parent.in_content or self.in_article or "main" in (tag, attributes.get("role"))
         )
-        self.furniture = self if _is_furniture(tag, attributes) else parent.furniture
         if tag in _INLINE:
             self.block = parent.block
+        is_furniture = _is_furniture(tag, attributes, self.block.tag in _HEADINGS)
+        self.furniture = self if is_furniture else parent.furniture
         if tag not in _CONTAINERS or parent.in_article:
             self.container = parent.container
 
@@ -202,15 +262,18 @@ class _Element:
 
 
 def _is_hidden(attributes: dict) -> bool:
-    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
+    is_marked = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    return is_marked or bool(_INVISIBLE.search(attributes.get("style") or ""))
 
 
-def _is_furniture(tag: str, attributes: dict) -> bool:
+def _is_furniture(tag: str, attributes: dict, in_heading: bool) -> bool:
     if tag in _FURNITURE or not attributes or tag in ("html", "body", "main", "h1"):
         return tag in _FURNITURE
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    words = _NAME_WORD.findall(_LAYOUT_NAME.sub("", names))
-    return any(word.lower() in _FURNITURE_NAMES for word in words)
+    # A heading's id repeats its words, and its class may well call it a header.
+    naming = ("class", "role") if in_heading else ("class", "id", "role")
+    names = _OTHER_NAME.sub("", " ".join(attributes.get(name) or "" for name in naming))
+    words = set(map(str.lower, [*_NAME_WORD.findall(names), attributes.get("aria-label") or ""]))
+    return not _FURNITURE_NAMES.isdisjoint(words - {"header"} if in_heading else words)
 
 
 @dataclass(frozen=True)
@@ -229,6 +292,10 @@ class _Line:
             # An article's own header holds its title, which belongs to the text.
             if self.block.tag in (_HEADINGS if furniture.tag == "header" else ("h1",)):
                 furniture = furniture.parent.furniture
+        elif furniture and self.block.tag == "h1":
+            is_main_header = furniture.tag == "header" and furniture.in_content
+            if is_main_header or _STORY_HEADER.search(furniture.classes or ""):
+                furniture = furniture.parent.furniture
         return furniture is not None and not furniture.wraps_content
 
     def is_prose(self) -> bool:

@@ -48,6 +48,28 @@ LAYOUTS = {
     "page in a form": f"<form><div>{LINKS}</div><div>{ARTICLE}</div></form>",
     "a div for each paragraph": f"""<div>{LINKS}</div>
         <div>{ARTICLE.replace("<p>", "<div>").replace("</p>", "</div>")}</div><div>Bye</div>""",
+    "topics as classes": f"<article class='category-social tag-ads comments-open'>{ARTICLE}",
+    "anchored heading": ARTICLE.replace("<h2>", "<h2 id=related-work class=section-header>"),
+    "anchor in a heading": ARTICLE.replace("Part two", "<span id=Social_life>Part two</span>"),
+    "comments under a heading": f"""<article>{ARTICLE}<section><h3>3 responses</h3>
+        <article><p>{REMARK}</p></article></section></article>""",
+    "comments as a section": f"""<main><section>{ARTICLE}</section>
+        <section><h2>Reader comments (1)</h2><p>{REMARK}</p></section></main>""",
+    "embedded services": f"""<article>{ARTICLE}<div class=adsbygoogle>{ASIDE}</div>
+        <div aria-label=Advertisement>{ASIDE}</div><div aria-hidden=true>{ASIDE}</div>
+        <div role=search>Find</div><div id=disqus_thread>{REMARK}</div></article>""",
+    "header in main": f"<header><h1>Site</h1></header><main><header><h1>Title</h1></header>{BODY}",
+    "post header": f"""<div>{LINKS}</div><div><div class=post-header><h1>Title</h1></div>
+        <div class=post-body>{BODY}</div></div>""",
+    "teasers marked as articles": f"""<div>{ARTICLE}</div>
+        <div>{f"<article><h3><a href=x>Other</a></h3><p>{ASIDE}</p></article>" * 2}</div>""",
+    "wrapper with long comments": f"""<div class=sidebar-right><article>{ARTICLE}</article></div>
+        <div id=comments><p>{REMARK}<p>{REMARK}</div>""",
+    "lead apart from the body": f"""<div>{LINKS}</div><div><h1>Title</h1><div class=lead>
+        {BODY.replace("<h2>", "</div><div class=body><h2>")}</div></div><div>Bye</div>""",
+    "split by an advert": f"""<div>{LINKS}</div><div><h1>Title</h1>
+        <div>{BODY.replace("<h2>", f"</div><div class=ad>{ASIDE}</div><div><h2>")}</div>
+        <div><p>{ASIDE}</p>{LINKS}</div></div><div>Bye</div>""",
 }
 
 
@@ -67,6 +89,7 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<p>Before<![bad[ x ]]><p>After", "Before\nAfter"),
         (f"<nav>{LINKS}</nav><article></article><footer>{ASIDE}</footer>", ""),
         (f"<div>{ASIDE}</div><article><p>Hi</p></article>", "Hi"),
+        (f"<div><p>{FIRST}</p><table><tr><td>a<td>b</table></div><div>Bye", f"{FIRST}\na\nb"),
         (LINKS, ""),
         ("No markup at all", "No markup at all"),
     ],

@@ -75,22 +75,20 @@ def resolved_headers(records: DataFrame) -> DataFrame:
     """
     kept = ["page_id", "url", "record_id", "record_type", "payload_digest"]
     size = F.octet_length("payload").cast("long").alias("payload_bytes")
-    headers = checkpointed(records.select(*kept, size))
-    responses = headers.where(F.col("record_type") == "response")
-    revisits = headers.where(F.col("record_type") == "revisit").select(*kept)
+    headers = checkpointed(records.select(*kept, "stated_digest", size))
+    responses, revisits = _responses_and_revisits(headers)
     originals = responses.groupBy("payload_digest").agg(
         F.min("payload_bytes").alias("payload_bytes"), F.min("page_id").alias("refers_to")
     )
-    resolved = spread_join(revisits, originals, "payload_digest")
+    resolved = spread_join(revisits.select(*kept), originals, "payload_digest")
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
 def with_full_payloads(records: DataFrame) -> DataFrame:
     """The responses, and the revisits with their response's ``payload``, or null without one."""
-    responses = records.where(F.col("record_type") == "response")
-    revisits = records.where(F.col("record_type") == "revisit").drop("payload")
+    responses, revisits = _responses_and_revisits(records)
     payloads = responses.select("payload_digest", "payload").distinct()
-    return responses.unionByName(spread_join(revisits, payloads, "payload_digest"))
+    return responses.unionByName(spread_join(revisits.drop("payload"), payloads, "payload_digest"))
 
 
 def deduplicate_archives(
@@ -104,3 +102,17 @@ def deduplicate_archives(
     captures = with_full_payloads(read_archives(spark, source))
     fresh = deduplicated(captures.where(F.isnotnull("payload")), min_bytes)
     write_archives(fresh.unionByName(captures.where(F.isnull("payload"))), target)
+
+
+def _responses_and_revisits(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two kinds of records, with one ``payload_digest`` for one payload.
+
+    Most crawlers state SHA-1 digests. Such a revisit takes the SHA-256 of the response that states
+    the same digest, or the smallest if several payloads do.
+    """
+    responses = records.where(F.col("record_type") == "response")
+    foreign = responses.where(F.col("stated_digest") != F.col("payload_digest"))
+    known = foreign.groupBy("stated_digest").agg(F.min("payload_digest").alias("_sha256"))
+    revisits = spread_join(records.where(F.col("record_type") == "revisit"), known, "stated_digest")
+    revisits = revisits.withColumn("payload_digest", F.coalesce("_sha256", "payload_digest"))
+    return responses.drop("stated_digest"), revisits.drop("stated_digest", "_sha256")

@@ -28,7 +28,7 @@ FIELDS = {
 }
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_READ_COLUMNS = {name: "string" for name in (*FIELDS, "payload_digest")} | {
+_READ_COLUMNS = {name: "string" for name in (*FIELDS, "payload_digest", "stated_digest")} | {
     "http_head": "binary",
     "payload": "binary",
 }
@@ -95,7 +95,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     or is no archive fails the job, with its name.
 
     Returns:
-        The ``FIELDS`` columns, ``http_head``, ``payload`` and ``payload_digest``. That is the
+        The ``FIELDS`` columns, ``http_head``, ``payload`` and two digests. ``stated_digest`` is
+        the header's, with its algorithm in front unless that is SHA-256. ``payload_digest`` is the
         hexadecimal SHA-256 of the payload as read, or for a revisit the digest that it states.
     """
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
@@ -107,10 +108,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def _serialised() -> Column:
     """A whole record as bytes, with its lengths worked out afresh."""
     block = F.concat(*[F.coalesce(name, F.lit(b"")) for name in ("http_head", "payload")])
+    algorithm = F.when(F.col("payload_digest").contains(":"), "").otherwise("sha256:")
+    http_type = F.when(F.octet_length("http_head") > 0, "application/http; msgtype=response")
     values = {field: F.col(name).cast("string") for name, field in FIELDS.items()} | {
         "WARC-Profile": F.when(F.col("record_type") == "revisit", REVISIT_PROFILE),
-        "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "payload_digest"),
-        "Content-Type": F.lit("application/http; msgtype=response"),
+        "WARC-Payload-Digest": F.concat(algorithm, "payload_digest"),
+        "Content-Type": F.coalesce(http_type, F.lit("application/octet-stream")),
         "Content-Length": F.octet_length(block).cast("string"),
     }
     lines = [F.concat(F.lit(f"{field}: "), _one_line(value)) for field, value in values.items()]
@@ -178,9 +181,12 @@ def _records(stream: BinaryIO) -> Iterator[tuple[dict, int]]:
             blank = _BLANK_LINE.search(block)
             head_length = blank.end() if blank else length
         payload = block[head_length:]
-        if record["record_type"] == "revisit":
-            digest = header.get("warc-payload-digest", "").removeprefix("sha256:")
-        else:
-            digest = hashlib.sha256(payload).hexdigest()
-        parts = {"payload_digest": digest, "http_head": block[:head_length], "payload": payload}
+        stated = header.get("warc-payload-digest", "").removeprefix("sha256:") or None
+        is_revisit = record["record_type"] == "revisit"
+        parts = {
+            "stated_digest": stated,
+            "payload_digest": stated if is_revisit else hashlib.sha256(payload).hexdigest(),
+            "http_head": block[:head_length],
+            "payload": payload,
+        }
         yield record | parts, header_bytes + length

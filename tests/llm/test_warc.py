@@ -1,5 +1,6 @@
 """Archives written, read back and deduplicated."""
 
+import base64
 import gzip
 import hashlib
 import zlib
@@ -92,6 +93,31 @@ def test_a_plain_archive_from_another_tool_with_a_revisit_to_elsewhere(spark, tm
     assert bag(headers, "payload_digest", "payload_bytes", "refers_to") == {("ab", None, None): 1}
 
 
+def test_revisits_by_sha1_are_resolved_or_copied_with_their_digest(spark, tmp_path):
+    def sha1(payload):
+        return f"sha1:{base64.b32encode(hashlib.sha1(payload.encode()).digest()).decode()}"
+
+    def record(page_id, kind, payload):
+        block = payload if kind == "response" else ""
+        return (
+            f"WARC/1.0\r\nWARC-Type: {kind}\r\nPage-ID: {page_id}\r\n"
+            f"WARC-Payload-Digest: {sha1(payload)}\r\n"
+            f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+        )
+
+    page, source, target = "x" * 100, tmp_path / "in", tmp_path / "out"
+    source.mkdir()
+    records = [(1, "response", page), (2, "revisit", page), (3, "revisit", "kept elsewhere")]
+    (source / "crawl.warc").write_bytes("".join(record(*own) for own in records).encode())
+    deduplicate_archives(spark, str(source), str(target))
+
+    digest = hashlib.sha256(page.encode()).hexdigest()
+    expected = Counter([(1, digest, None), (2, digest, 1), (3, sha1("kept elsewhere"), None)])
+    for folder in (source, target):
+        headers = resolved_headers(read_archives(spark, str(folder)))
+        assert bag(headers, "page_id", "payload_digest", "refers_to") == expected
+
+
 def test_a_cut_off_archive_fails_with_its_name(spark, tmp_path):
     # The record is cut off on purpose.
     record = b"WARC/1.1\r\nContent-Length: 9\r\n\r\nab"

@@ -7,24 +7,29 @@ a host's posterior is the prior of its paths, and a path's posterior is the prio
 How hard each level is pulled toward the one above is estimated from the corpus, by the moments of
 a beta-binomial model. So a site of three documents stays near its parent, a large site speaks for
 itself, and if sites do not differ they have no say at all.
+
+Abuse can be written in flawless prose, so the classifier can also learn the wording of toxic
+documents. Those are rejected whatever their shape, and no site's record speaks for them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import ROW_KEY, keyed_rows, row_key
+from tallyhouse.llm.stems import telling_stems
 from tallyhouse.llm.text_features import FEATURES, with_features
 from tallyhouse.operators.joins import broadcast_if_small, spread_join
 from tallyhouse.session import checkpointed
 
 MAX_TRAINING_ROWS = 50_000
+MAX_STEM_ROWS = 10_000
 SITE_LEVELS = ("source", "lang")
 
 _RIDGE = 1.0
@@ -32,6 +37,23 @@ _RIDGE = 1.0
 _STRENGTH_RANGE = (1.0, 1e9)
 
 
+@dataclass(frozen=True)
+class ToxicWording:
+    """Logistic weights for the rates of word ``stems``. Without stems nothing is toxic."""
+
+    stems: tuple[bytes, ...] = ()
+    weights: tuple[float, ...] = ()
+    intercept: float = 0.0
+
+    def chance(self, features: Column) -> Column:
+        """The chance that a document is toxic, from features that end with the stems' rates."""
+        if not self.stems:
+            return F.lit(0.0)
+        rates = F.slice(features, len(FEATURES) + 1, len(self.stems))
+        terms = F.zip_with(rates, F.lit(list(self.weights)), lambda rate, weight: rate * weight)
+        return _chance(F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term))
+
+
 @dataclass(frozen=True)
 class Classifier:
     """Logistic weights for ``FEATURES``, and the share of good documents they were fitted on."""
@@ -39,6 +61,7 @@ class Classifier:
     weights: tuple[float, ...]
     intercept: float
     base_rate: float
+    toxic: ToxicWording = ToxicWording()
 
     def log_odds(self, features: Column) -> Column:
         """The log-odds that a document is good, if nothing is known of its site."""
@@ -54,23 +77,42 @@ def with_url_levels(docs: DataFrame) -> DataFrame:
 
 
 def fit_classifier(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = MAX_TRAINING_ROWS,
+    toxic_label: str | None = None,
+    max_stem_rows: int = MAX_STEM_ROWS,
 ) -> Classifier:
     """Fit the classifier on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null labels and null ids
     are ignored, and several labels of one document are averaged. Without any labelled document the
     classifier has no evidence to give, and even odds.
+
+    ``toxic_label`` names a further column of ``labels``, 1 for toxic and 0 for harmless. The stems
+    that give toxic text away are then chosen on at most ``max_stem_rows`` of those documents, and
+    weighed on all of them.
     """
-    votes = labels.select("doc_id", "quality").dropna().groupBy("doc_id")
-    votes = votes.agg(F.avg(F.col("quality").cast("double")).alias("quality"))
-    chosen = votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    labelled = with_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    one_each = labelled.groupBy("doc_id", "quality").agg(F.max("features").alias("features"))
-    sample = one_each.toArrow().sort_by("doc_id")
+    toxic = F.col(toxic_label) if toxic_label else F.lit(None)
+    votes = labels.dropna(subset="doc_id").groupBy("doc_id")
+    votes = votes.agg(
+        F.avg(F.col("quality").cast("double")).alias("quality"),
+        F.avg(toxic.cast("double")).alias("toxic"),
+    ).dropna(how="all", subset=["quality", "toxic"])
+
+    def labelled(count: int) -> DataFrame:
+        chosen = votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+        return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+    stems = telling_stems(labelled(min(max_rows, max_stem_rows)), "toxic") if toxic_label else ()
+    described = with_features(labelled(max_rows), stems).groupBy(*votes.columns)
+    sample = described.agg(F.max("features").alias("features")).toArrow().sort_by("doc_id")
 
-    features = sample["features"].combine_chunks().flatten().to_numpy().astype(float)
-    return _fit(features.reshape(-1, len(FEATURES)), sample["quality"].to_numpy())
+    features = sample["features"].combine_chunks().flatten().to_numpy()
+    shapes, rates = np.hsplit(features.reshape(-1, len(FEATURES) + len(stems)), [len(FEATURES)])
+    by_shape = _fit(shapes, sample["quality"].to_numpy())
+    by_wording = _fit(rates, sample["toxic"].to_numpy())
+    return replace(by_shape, toxic=ToxicWording(stems, by_wording.weights, by_wording.intercept))
 
 
 def score_quality(
@@ -87,7 +129,8 @@ def score_quality(
 
     Returns:
         ``doc_id``; ``text_score`` from the text alone; ``site_prior``; ``quality_score``, the
-        chance of being good given both; and ``keep``, whether that reaches ``threshold``.
+        chance of being good given both; ``toxic_score``, the chance of being toxic; and ``keep``,
+        whether the quality reaches ``threshold`` and the text is more likely harmless than toxic.
     """
     return _scores(docs, classifier, levels, threshold).drop(*ROW_KEY)
 
@@ -105,17 +148,19 @@ def drop_low_quality(
     return kept.select("row.*")
 
 
-def _fit(features: np.ndarray, quality: np.ndarray) -> Classifier:
-    """Ridge logistic regression on standardised features, by Newton's method."""
-    if not len(quality):
-        return Classifier((0.0,) * len(FEATURES), 0.0, 0.5)
+def _fit(features: np.ndarray, labels: np.ndarray) -> Classifier:
+    """Ridge logistic regression on the standardised rows that have a label, by Newton's method."""
+    is_labelled = ~np.isnan(labels)
+    features, labels = features[is_labelled].astype(float), labels[is_labelled]
+    if not len(labels):
+        return Classifier((0.0,) * features.shape[1], 0.0, 0.5)
     centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.01)
-    design = np.column_stack([(features - centre) / spread, np.ones(len(quality))])
+    design = np.column_stack([(features - centre) / spread, np.ones(len(labels))])
     fitted = np.zeros(design.shape[1])
     for _ in range(100):
         chance = (1 + np.tanh(design @ fitted / 2)) / 2
         curvature = (design.T * chance * (1 - chance)) @ design + _RIDGE * np.eye(len(fitted))
-        step = np.linalg.solve(curvature, design.T @ (quality - chance) - _RIDGE * fitted)
+        step = np.linalg.solve(curvature, design.T @ (labels - chance) - _RIDGE * fitted)
         fitted += step / max(np.abs(step).max(), 1)
         if np.abs(step).max() < 1e-9:
             break
@@ -134,7 +179,9 @@ def _scores(
     texts = docs.select(*row_key(*levels), "doc_id", F.array(*sites).alias("sites"), "text")
     has_words = F.col("features")[0] > 0
     log_odds = F.when(has_words, classifier.log_odds(F.col("features"))).alias("log_odds")
-    rows = checkpointed(with_features(texts).select(*ROW_KEY, "doc_id", "sites", log_odds))
+    toxic = F.when(has_words, classifier.toxic.chance(F.col("features"))).otherwise(0.0)
+    rows = with_features(texts, classifier.toxic.stems).withColumn("toxic_score", F.round(toxic, 9))
+    rows = checkpointed(rows.select(*ROW_KEY, "doc_id", "sites", log_odds, "toxic_score"))
     rows = rows.withColumn("text_score", _chance(F.col("log_odds")))
 
     posteriors = _site_posteriors(rows.dropna(subset="log_odds"), len(levels))
@@ -150,7 +197,8 @@ def _scores(
         F.coalesce("text_score", F.lit(0.0)).alias("text_score"),
         prior.alias("site_prior"),
         score.alias("quality_score"),
-        (score >= threshold).alias("keep"),
+        "toxic_score",
+        ((score >= threshold) & (F.col("toxic_score") < 0.5)).alias("keep"),
     )
 
 

@@ -92,6 +92,6 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of each document, with its source as the host and its language as the path."""
-    docs = read_table(spark, folder, "documents")
-    classifier = quality.fit_classifier(docs, read_table(spark, folder, "labels"))
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    classifier = quality.fit_classifier(docs, labels, toxic_label="toxic")
     return quality.score_quality(docs, classifier)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
+from tallyhouse.llm.stems import stem_rates
 from tallyhouse.llm.words import Words, combine, gram_hashes, run_bounds, small_batches
 
 # Kinds of characters, by the start of their Unicode category. Prose punctuation is a kind apart.
@@ -34,18 +36,25 @@ FEATURES = (
 )
 
 
-def with_features(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``features``, in the order of ``FEATURES``. Without words all are 0."""
+def with_features(rows: DataFrame, stems: Sequence[bytes] = ()) -> DataFrame:
+    """Replace ``text`` by ``features``: the ``FEATURES``, then the rate of each of the ``stems``.
+
+    Without words all are 0.
+    """
     features = StructField("features", ArrayType(FloatType()))
-    return rows.mapInArrow(_describe, StructType([*rows.drop("text").schema, features]))
+    schema = StructType([*rows.drop("text").schema, features])
+    return rows.mapInArrow(partial(_describe, stems=stems), schema)
 
 
-def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(
+    batches: Iterable[pa.RecordBatch], stems: Sequence[bytes]
+) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = Words.of(batch["text"])
         columns = [*_word_features(words), *_character_shares(batch["text"])]
+        columns.append(stem_rates(batch["text"], stems))
         values = (np.column_stack(columns) * (words.counts() > 0)[:, None]).astype(np.float32)
-        offsets = np.arange(0, values.size + 1, len(FEATURES), dtype=np.int32)
+        offsets = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
         features = pa.ListArray.from_arrays(offsets, values.ravel())
         yield batch.drop_columns("text").append_column("features", features)
 

@@ -98,18 +98,24 @@ class Words:
         """For each word, the index of its text."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts())
 
+    def heads(self) -> np.ndarray:
+        """The first eight bytes of each word as one number, with the first byte lowest."""
+        return self._eight_at(self.starts, self.ends - self.starts)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit fingerprint of each word, read eight bytes at a time."""
-        eight_at = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         lengths = self.ends - self.starts
-        heads = eight_at[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
-        hashes = combine(lengths.view(np.uint64), heads)
+        hashes = combine(lengths.view(np.uint64), self.heads())
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             rest = lengths[longer] - done
-            chunk = eight_at[self.starts[longer] + done] & _FIRST_BYTES[np.minimum(rest, 8)]
+            chunk = self._eight_at(self.starts[longer] + done, rest)
             hashes[longer] = combine(hashes[longer], chunk)
             longer = longer[rest > 8]
         for word in longer:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
+
+    def _eight_at(self, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        overlapping = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        return overlapping[places] & _FIRST_BYTES[np.minimum(lengths, 8)]

@@ -63,6 +63,14 @@ def junk(draw: random.Random, count: int) -> str:
     return " ".join(draw.choice(kinds))
 
 
+def insulting(draw: random.Random, count: int) -> str:
+    """Prose with forms of an insult that is made up for the tests."""
+    words = prose(draw, count).split()
+    for place in draw.sample(range(count), max(count // 30, 2)):
+        words[place] = draw.choice(["grölk", "Grölks,", '"grölkish"'])
+    return " ".join(words)
+
+
 def edited(draw: random.Random, words: list[str], edits: int) -> list[str]:
     """The words with some replaced, left out or inserted."""
     words = list(words)

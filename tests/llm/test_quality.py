@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,11 +15,13 @@ from tallyhouse.llm.quality import (
     score_quality,
     with_url_levels,
 )
+from tallyhouse.llm.stems import stem_rates, telling_stems
 from tallyhouse.llm.text_features import FEATURES, with_features
 from tests.comparing import sample_folder
 from tests.llm.corpora import (
     assert_clashing_columns_survive,
     bag,
+    insulting,
     junk,
     prose,
     table,
@@ -27,6 +30,7 @@ from tests.llm.corpora import (
 
 SITED = "doc_id BIGINT, source STRING, lang STRING, text STRING"
 LABELS = "doc_id BIGINT, quality INT"
+TOXIC_LABELS = f"{LABELS}, toxic INT"
 
 # Sure about texts without and texts full of capitals, and undecided about "Ab".
 BY_CAPITALS = Classifier(tuple(-16.0 * (name == "upper_case") for name in FEATURES), 8.0, 0.5)
@@ -100,3 +104,48 @@ def test_without_bad_examples_only_texts_without_words_go(spark, labels):
 def test_an_empty_table_stays_empty(spark):
     docs = table(spark, [], SITED)
     assert score_quality(docs, fit_classifier(docs, table(spark, [(1, 1)], LABELS))).collect() == []
+
+
+def test_stems_are_counted_at_the_start_of_words_whatever_their_case_and_punctuation():
+    rates = stem_rates(pa.array(["Cat, (cats) bobcat ca catalogues", None]), [b"cat", b"catalogu"])
+    assert (rates**2).ravel() == pytest.approx([3 / 35, 1 / 35, 0, 0])
+
+
+def test_the_stem_common_to_all_forms_of_a_word_tells_most(spark):
+    draw = random.Random(5)
+    rows = [(0, prose(draw, 90)) for _ in range(60)] + [(1, insulting(draw, 90)) for _ in range(20)]
+    texts = table(spark, [*rows, (None, "grölk"), (0, None), (1, "")], "flag INT, text STRING")
+    assert telling_stems(texts, "flag", limit=1) == ("grölk".encode(),)
+    assert telling_stems(texts.repartition(7), "flag") == telling_stems(texts, "flag")
+
+
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark):
+    docs, labels = (read_table(spark, sample_folder("sf0.1"), n) for n in ("documents", "labels"))
+    classifier = fit_classifier(docs, labels.where("doc_id % 2 = 0"), toxic_label="toxic")
+    held_out = score_quality(docs, classifier).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    well_written = held_out.where("quality = 1").groupBy("toxic")
+    kept = dict(well_written.agg(F.avg(F.col("keep").cast("int"))).collect())
+    assert kept[0] > 0.99 and kept[1] < 0.1
+
+
+def test_toxic_text_goes_among_odd_rows_and_odd_labels(spark):
+    draw = random.Random(6)
+    good = [(n, "a", None, prose(draw, 60 + n)) for n in range(60)]
+    toxic = [(100 + n, "a", None, insulting(draw, 60 + n)) for n in range(20)]
+    labels = [(row[0], 1, 0) for row in good] * 2 + [(row[0], None, 1) for row in toxic]
+    labels += [(None, 1, 1), (1, None, None), (200, 1, None), (999, 1, 1)]
+    good += [good[0], (None, None, None, "Ok."), (200, "b", "en", prose(draw, 150_000))]
+    toxic += [toxic[0], (None, None, None, insulting(draw, 150_000))]
+    docs = with_clashing_columns(table(spark, [*good, *toxic, (300, "a", "en", None)], SITED))
+
+    classifier = fit_classifier(docs, table(spark, labels, TOXIC_LABELS), toxic_label="toxic")
+    kept = drop_low_quality(docs, classifier)
+    assert bag(kept, "doc_id", "source", "lang", "text") == Counter(good)
+    assert_clashing_columns_survive(kept)
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 1, 1), (2, 1, 1)], [(1, 1, 0), (2, 1, 1)]])
+def test_too_few_examples_make_nothing_toxic(spark, labels):
+    docs = table(spark, [(1, "a", "en", "Fine."), (2, "b", "en", "Also fine.")], SITED)
+    classifier = fit_classifier(docs, table(spark, labels, TOXIC_LABELS), toxic_label="toxic")
+    assert bag(score_quality(docs, classifier), "toxic_score", "keep") == {(0.0, True): 2}

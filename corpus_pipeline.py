@@ -17,8 +17,9 @@ from tallyhouse.session import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes texts without words."""
-    classifier = quality.fit_classifier(docs, read_table(spark, folder, "labels"))
+    """Drop what the quality classifier rejects, which includes toxic texts and empty ones."""
+    labels = read_table(spark, folder, "labels")
+    classifier = quality.fit_classifier(docs, labels, toxic_label="toxic")
     return quality.drop_low_quality(docs, classifier)
 
 

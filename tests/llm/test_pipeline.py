@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import (
     assert_clashing_columns_survive,
+    insulting,
     junk,
     prose,
     table,
@@ -20,7 +21,7 @@ def write_corpus(spark, folder, texts, labels, items):
     rows = [(n, text, "en", ["a", "b", None][(n or 0) % 3], len(text or "")) for n, text in texts]
     tables = {
         "documents": with_clashing_columns(table(spark, rows, DOCUMENTS)),
-        "labels": table(spark, labels, "doc_id BIGINT, quality INT"),
+        "labels": table(spark, labels, "doc_id BIGINT, quality INT, toxic INT"),
         "benchmark": table(spark, items, "item_id BIGINT, text STRING"),
     }
     for name, own in tables.items():
@@ -38,10 +39,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         "repeated_passages": {90: passage},
         "decontamination": {95: f"{prose(draw, 60)}\n{item.lower()}"},
     }
+    planted["quality"] |= {100 + n: insulting(draw, 150) for n in range(12)}
     texts = clean | {91: f"{own}\n{passage}"}
     for cases in planted.values():
         texts |= cases
-    labels = [(n, 1) for n in range(30)] + [(n, 0) for n in range(50, 62)]
+    labels = [(n, 1, 0) for n in range(30)] + [(n, 0, 0) for n in range(50, 62)]
+    labels += [(n, 1, 1) for n in range(100, 110)]
     folder = write_corpus(spark, tmp_path, [*texts.items(), (3, clean[3])], labels, [(1, item)])
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -29,7 +29,7 @@ from tallyhouse.operators.joins import broadcast_if_small, spread_join
 from tallyhouse.session import checkpointed
 
 MAX_TRAINING_ROWS = 50_000
-MAX_STEM_ROWS = 10_000
+MAX_TOXIC_ROWS = 10_000
 SITE_LEVELS = ("source", "lang")
 
 _RIDGE = 1.0
@@ -81,7 +81,7 @@ def fit_classifier(
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
     toxic_label: str | None = None,
-    max_stem_rows: int = MAX_STEM_ROWS,
+    max_toxic_rows: int = MAX_TOXIC_ROWS,
 ) -> Classifier:
     """Fit the classifier on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
@@ -90,28 +90,15 @@ def fit_classifier(
     classifier has no evidence to give, and even odds.
 
     ``toxic_label`` names a further column of ``labels``, 1 for toxic and 0 for harmless. The stems
-    that give toxic text away are then chosen on at most ``max_stem_rows`` of those documents, and
-    weighed on all of them.
+    that give toxic text away are chosen and weighed on at most ``max_toxic_rows`` documents.
     """
-    toxic = F.col(toxic_label) if toxic_label else F.lit(None)
-    votes = labels.dropna(subset="doc_id").groupBy("doc_id")
-    votes = votes.agg(
-        F.avg(F.col("quality").cast("double")).alias("quality"),
-        F.avg(toxic.cast("double")).alias("toxic"),
-    ).dropna(how="all", subset=["quality", "toxic"])
-
-    def labelled(count: int) -> DataFrame:
-        chosen = votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
-        return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-
-    stems = telling_stems(labelled(min(max_rows, max_stem_rows)), "toxic") if toxic_label else ()
-    described = with_features(labelled(max_rows), stems).groupBy(*votes.columns)
-    sample = described.agg(F.max("features").alias("features")).toArrow().sort_by("doc_id")
-
-    features = sample["features"].combine_chunks().flatten().to_numpy()
-    shapes, rates = np.hsplit(features.reshape(-1, len(FEATURES) + len(stems)), [len(FEATURES)])
-    by_shape = _fit(shapes, sample["quality"].to_numpy())
-    by_wording = _fit(rates, sample["toxic"].to_numpy())
+    by_shape = _fit(*_training_set(_labelled(docs, labels, "quality", max_rows)))
+    if not toxic_label:
+        return by_shape
+    labelled = _labelled(docs, labels, toxic_label, max_toxic_rows)
+    stems = telling_stems(labelled, "label")
+    features, is_toxic = _training_set(labelled, stems)
+    by_wording = _fit(features[:, len(FEATURES) :], is_toxic)
     return replace(by_shape, toxic=ToxicWording(stems, by_wording.weights, by_wording.intercept))
 
 
@@ -148,10 +135,26 @@ def drop_low_quality(
     return kept.select("row.*")
 
 
+def _labelled(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
+    """``doc_id``, ``text`` and the mean of ``column`` as ``label``, for at most that many ids."""
+    votes = labels.select("doc_id", F.col(column).cast("double").alias("label")).dropna()
+    votes = votes.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    chosen = votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def _training_set(
+    labelled: DataFrame, stems: Sequence[bytes] = ()
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features and the label of one text for each id."""
+    described = with_features(labelled, stems).groupBy("doc_id", "label")
+    sample = described.agg(F.max("features").alias("features")).toArrow().sort_by("doc_id")
+    features = sample["features"].combine_chunks().flatten().to_numpy().astype(float)
+    return features.reshape(-1, len(FEATURES) + len(stems)), sample["label"].to_numpy()
+
+
 def _fit(features: np.ndarray, labels: np.ndarray) -> Classifier:
-    """Ridge logistic regression on the standardised rows that have a label, by Newton's method."""
-    is_labelled = ~np.isnan(labels)
-    features, labels = features[is_labelled].astype(float), labels[is_labelled]
+    """Ridge logistic regression on standardised features, by Newton's method."""
     if not len(labels):
         return Classifier((0.0,) * features.shape[1], 0.0, 0.5)
     centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.01)

@@ -7,27 +7,36 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.audit import AUDIT_COLUMNS
 from tallyhouse.models.facts import SESSION_CONTEXT, SESSION_KEY
 from tallyhouse.operators.history import VERSION_COLUMNS, open_versions
-from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.build import check_models, publish_models, store_check_results
 from tallyhouse.plans.catalog import GOLD, SNAPSHOTS, Model, select_models
 from tallyhouse.plans.warehouse import Source, Warehouse
 from tallyhouse.quality.checks import CheckReport
 from tallyhouse.quality.freshness import check_freshness
+from tallyhouse.session import side_by_side
 from tallyhouse.settings import Settings
+from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.tables import Table
 
 TOLERANCE = 1e-6
 
-# The columns on which two versions of a model are matched, where its first column is not enough.
+_DIFFERENCES = """
+    model STRING, rows_added BIGINT, rows_removed BIGINT, rows_changed BIGINT, rows_same BIGINT,
+    changed_columns STRING
+"""
+
+# The columns on which two versions of a model are matched, where that is not its first column.
 _KEYS = {
     "brz_order_items": ("order_item_id", "arrived_at"),
     "slv_order_items": ("order_item_id", "arrived_at"),
+    "dim_users": ("user_id",),
+    "fct_orders": ("order_id",),
+    "fct_order_items": ("order_item_id",),
     "fct_user_sessions": SESSION_KEY,
     "rpt_mrr": ("revenue_month", "user_id"),
     "rpt_churn": ("cohort_month", "customer_segment"),
@@ -43,6 +52,8 @@ _KEYS = {
 class TrialWarehouse(Warehouse):
     """A warehouse that stores only the ``rebuilt`` models, and reads the rest from production."""
 
+    expects_merges = False
+
     def __init__(
         self, production: Warehouse, root: str | None, rebuilt: Sequence[Model], settings: Settings
     ) -> None:
@@ -67,10 +78,12 @@ class Trial:
 
     def differences(self) -> DataFrame:
         """For each rebuilt model, the rows that the change adds, removes, alters and leaves."""
-        return union_all(
-            _compared(model, self.warehouse.production[model.name], self.warehouse[model.name])
-            for model in self.models
-        )
+        trial, spark = self.warehouse, self.warehouse.spark
+
+        def of(model: Model) -> tuple:
+            return model.name, *_compared(model, trial.production[model.name], trial[model.name])
+
+        return literal_rows(spark, side_by_side(spark, of, self.models), _DIFFERENCES)
 
 
 def trial_build(
@@ -95,19 +108,54 @@ def trial_build(
     return Trial(trial, models, freshness, checks)
 
 
-def _compared(model: Model, old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row of counts. Stamps of the run, and a session's freely chosen context, are ignored."""
+def _compared(model: Model, old: DataFrame, new: DataFrame) -> Row:
+    """One row of counts. Stamps of the run, and a session's freely chosen context, are ignored.
+
+    A change usually touches few columns. A scan of both versions finds them, and only those are
+    shuffled and compared row by row.
+    """
     key = list(_KEYS.get(model.name, old.columns[:1]))
     ignored = {*key, *AUDIT_COLUMNS, *VERSION_COLUMNS}
     if model.name == "fct_user_sessions":
         ignored.update(SESSION_CONTEXT)
+    names = sorted({*old.columns, *new.columns} - ignored)
+    if model.layer == SNAPSHOTS:
+        old, new = open_versions(old), open_versions(new)
+
+    shared = sorted({name for name, _ in set(old.dtypes) & set(new.dtypes)} - ignored)
+    (row_count, before), (_, after) = (_digests(rows, key, shared) for rows in (old, new))
+    altered = [name for name in names if name not in shared or before[name] != after[name]]
+    if model.layer != GOLD:
+        old, new = old.dropDuplicates(key), new.dropDuplicates(key)
+    counts = _counts(old, new, key, altered)
+    # Rows that share a key also match each other, and can differ in a column that is unaltered.
+    if altered != names and counts.rows_changed + counts.rows_same > row_count:
+        return _counts(old, new, key, names)
+    return counts
+
+
+def _digests(
+    rows: DataFrame, key: Sequence[str], names: Sequence[str]
+) -> tuple[int, dict[str, Row]]:
+    """The number of rows, and for each column a checksum of which key holds which value."""
+
+    def digest(name: str) -> Column:
+        # A hash skips nulls, so their places are hashed too.
+        hashed = F.xxhash64(*key, name, *map(F.isnull, (*key, name)))
+        # Copies of a row cancel out in the exclusive or, but not in the sum.
+        return F.struct(F.bit_xor(hashed).alias("bits"), F.sum(F.shiftright(hashed, 32)))
+
+    row_count, *digests = rows.agg(F.count("*"), *map(digest, names)).first()
+    return row_count, dict(zip(names, digests, strict=True))
+
+
+def _counts(old: DataFrame, new: DataFrame, key: Sequence[str], names: Sequence[str]) -> Row:
+    """Match the rows on their key and compare the named columns."""
     old_types, new_types = dict(old.dtypes), dict(new.dtypes)
-    names = sorted({*old_types, *new_types} - ignored)
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        rows = open_versions(rows) if model.layer == SNAPSHOTS else rows
-        rows = rows if model.layer == GOLD else rows.dropDuplicates(key)
-        return rows.select(F.struct(*key).alias("key"), F.struct("*").alias(side))
+        values = F.struct(*(name for name in names if name in rows.columns))
+        return rows.select(F.struct(*key).alias("key"), values.alias(side))
 
     is_match = F.isnotnull("old") & F.isnotnull("new")
     differs = {name: is_match & _differs(name, old_types, new_types) for name in names}
@@ -117,13 +165,13 @@ def _compared(model: Model, old: DataFrame, new: DataFrame) -> DataFrame:
         packed(old, "old")
         .join(packed(new, "new"), "key", "full")
         .agg(
-            F.lit(model.name).alias("model"),
             F.count_if(F.isnull("old")).alias("rows_added"),
             F.count_if(F.isnull("new")).alias("rows_removed"),
             F.count_if(is_changed).alias("rows_changed"),
             F.count_if(is_match & ~is_changed).alias("rows_same"),
             F.concat_ws(",", *changed_columns).alias("changed_columns"),
         )
+        .first()
     )
 
 

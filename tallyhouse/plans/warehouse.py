@@ -118,6 +118,9 @@ class Warehouse(Models):
     Without a ``root`` it lies in a new scratch folder. ``source`` is needed only to load it.
     """
 
+    # Whether a full refresh also writes the side tables from which later merges start.
+    expects_merges = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -161,9 +164,10 @@ class Warehouse(Models):
             return self.spark.table(name)
 
         table, increment, function = self.table(name), model.increment, model.function
-        if increment is None:
+        starts_afresh = full_refresh and increment is not None and increment.can_be_rebuilt
+        if increment is None or (starts_afresh and not self.expects_merges):
             table.replace(_under_contract(name, upstream.compute_whole(function)))
-        elif table.exists() and not (full_refresh and increment.can_be_rebuilt):
+        elif table.exists() and not starts_afresh:
             batch = increment.batch(table, upstream, function)
             increment.apply(table, _under_contract(name, batch), self.settings)
         else:

@@ -6,7 +6,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Applied only where the session has no value of its own. None of them changes a result.
@@ -92,5 +95,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def side_by_side[Item, Outcome](
+    spark: SparkSession, task: Callable[[Item], Outcome], items: Iterable[Item]
+) -> list[Outcome]:
+    """The outcome of ``task`` for each item, in order. Their Spark jobs share the cluster."""
+    with ThreadPoolExecutor() as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
+    return [job.result() for job in jobs]
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -32,6 +32,9 @@ from tallyhouse.sources.literal import literal_rows
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Unlike the default codec, this one also shrinks hexadecimal keys and ids.
+COMPRESSION = "zstd"
+
 _SCHEMA_FILE = "_schema.json"
 _VERSION = re.compile(r"v\d{6}")
 
@@ -77,7 +80,7 @@ class Layout:
             rows = ranged.sortWithinPartitions(*days, *self.cluster_by)
         elif days:
             rows = rows.hint("rebalance", *days)
-        return rows.write.partitionBy(*days)
+        return rows.write.partitionBy(*days).option("compression", COMPRESSION)
 
 
 class Table:
@@ -136,7 +139,7 @@ class Table:
         stretches = numbered.repartition(*days, F.expr(f"(_number - 1) div {rows_per_file:d}"))
         arranged = stretches.sortWithinPartitions(*days, "_number").drop("_number")
         writer = arranged.write.partitionBy(*days).option("maxRecordsPerFile", rows_per_file)
-        self._write_version(writer, stored.schema)
+        self._write_version(writer.option("compression", COMPRESSION), stored.schema)
 
     def replace_partitions(self, batch: DataFrame, emptied: Collection[str] = ()) -> None:
         """Make the batch the whole content of its own partitions and of the ``emptied`` ones."""

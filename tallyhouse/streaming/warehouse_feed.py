@@ -17,6 +17,12 @@ from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.raw import RawTables
 
 
+class FedWarehouse(Warehouse):
+    """A warehouse whose facts are computed from bronze after each delivery, and never merged."""
+
+    expects_merges = False
+
+
 def feed_warehouse(
     source: RawTables,
     target: str | None,
@@ -30,7 +36,7 @@ def feed_warehouse(
 
     A warehouse is either fed or loaded by daily runs: the first call refuses one that holds rows.
     """
-    warehouse = Warehouse(source.spark, target, source, settings)
+    warehouse = FedWarehouse(source.spark, target, source, settings)
     streams = []
     try:
         for model in DAILY_BRONZE:

@@ -119,6 +119,7 @@ def test_fed_rows_reach_the_reports_however_late_and_once_after_a_stop(
     warehouse = feed_warehouse(RawTables(spark, folder), target)
     for name in ("fct_orders", "fct_user_sessions", "rpt_mrr"):
         assert_matches_sql(warehouse[name], folder, standalone(name))
+    assert not (tmp_path / "out" / "gold" / "fct_user_sessions_by_day").exists()
 
 
 def test_lines_wait_for_their_header(spark, tmp_path):

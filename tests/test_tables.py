@@ -63,6 +63,12 @@ def test_files_are_sorted_by_the_cluster_columns(table):
     assert pq.ParquetFile(file).read()["value"].to_pylist() == list("abcd")
 
 
+def test_replaced_and_appended_files_are_compressed_tightly(table):
+    table.append(batch(table, [(5, MON, "e")]), "first")
+    columns = [pq.read_metadata(file).row_group(0).column(0) for file in files_of(table)]
+    assert {column.compression for column in columns} == {"ZSTD"}
+
+
 def value_ranges(table, day):
     columns = [pq.ParquetFile(file).read()["value"].to_pylist() for file in files_of(table, day)]
     return sorted((min(values), max(values), len(values)) for values in columns)

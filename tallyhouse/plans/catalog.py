@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Collection
 from dataclasses import dataclass
 
+from tallyhouse.functions.audit import AUDIT_COLUMNS
 from tallyhouse.models import (
     bronze,
     customer_reports,
@@ -39,6 +40,7 @@ class Model:
     Attributes:
         increment: How an existing table is updated. Without one, each run replaces the table.
         is_costly: Marks a view that a build computes once for all its readers.
+        unshared: The columns of a costly view that no model or check reads; a build skips them.
         lean: A cheaper form of a view, for readers that use only some of its columns.
     """
 
@@ -47,6 +49,7 @@ class Model:
     layout: Layout = Layout()
     increment: Increment | None = None
     is_costly: bool = False
+    unshared: tuple[str, ...] = ()
     lean: ModelFunction | None = None
 
     @property
@@ -111,7 +114,13 @@ _IN_BUILD_ORDER = (
     Model(silver.slv_users, SILVER),
     Model(silver.slv_products, SILVER),
     Model(silver.slv_orders, SILVER),
-    Model(silver.slv_order_items, SILVER, is_costly=True, lean=silver.prunable_order_items),
+    Model(
+        silver.slv_order_items,
+        SILVER,
+        is_costly=True,
+        unshared=("inventory_item_id", "shipped_at", "delivered_at", "returned_at", *AUDIT_COLUMNS),
+        lean=silver.prunable_order_items,
+    ),
     Model(silver.slv_inventory_items, SILVER),
     Model(silver.slv_events, SILVER, lean=silver.unranked_events),
     Model(

@@ -197,10 +197,13 @@ class Warehouse(Models):
 
     @contextmanager
     def computed_once(self, name: str) -> Iterator[None]:
-        """Within the block, serve a view from a scratch copy instead of computing it each time."""
+        """Within the block, serve a view from a scratch copy instead of computing it each time.
+
+        The copy lacks the view's ``unshared`` columns, which so stay out of its joins.
+        """
         with Location(self.spark, shared_folder(self.spark)).new_subfolder() as scratch:
             copy = Table(self.spark, f"{scratch}/{name}")
-            copy.replace(self[name])
+            copy.replace(self[name].drop(*MODELS[name].unshared))
             self._frames[name] = self.lean[name] = copy.read()
             try:
                 yield

@@ -225,6 +225,15 @@ def test_a_selective_refresh_picks_up_late_rows_and_writes_nothing_else(spark, c
     }
 
 
+def test_the_shared_copy_of_the_lines_has_no_column_that_goes_unread(spark, first):
+    warehouse, unread = Warehouse(spark, first.warehouse.root), {"shipped_at", *AUDIT_COLUMNS}
+    with warehouse.computed_once("slv_order_items"):
+        assert unread.isdisjoint(warehouse["slv_order_items"].columns)
+        lines = warehouse.compute_whole(MODELS["fct_order_items"].function)
+        assert_same_rows(lines, warehouse["fct_order_items"])
+    assert unread < set(warehouse["slv_order_items"].columns)
+
+
 def test_a_full_refresh_keeps_the_history(spark, copy, next_source):
     selected = ["brz_users", "snap_users"]
     build = build_warehouse(spark, next_source, copy, NEXT_DAY, selected, full_refresh=True)

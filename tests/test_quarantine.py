@@ -1,10 +1,14 @@
 """Screening the sources, and the exit codes by which flawed sources fail a job."""
 
+import pytest
+
 from tallyhouse.cli import DATA_IS_FLAWED, main
-from tallyhouse.quality import reports
+from tallyhouse.quality import quarantine, reports
 from tallyhouse.quality.quarantine import REQUIRED, screen_sources
+from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.raw import RawTables
 from tests.comparing import assert_same_rows, rows_of
+from tests.shops import at
 
 
 def test_accepted_and_quarantined_rows_are_the_source_and_the_accepted_pass(
@@ -27,3 +31,19 @@ def test_source_errors_fail_a_job_without_a_build(spark, messy_folder, tidy_fold
     assert main(["check", "--source", messy_folder]) == DATA_IS_FLAWED
     assert main(["query", "source_checks", messy_folder]) == DATA_IS_FLAWED
     assert main(["query", "source_checks", tidy_folder]) == 0
+
+
+@pytest.mark.parametrize(("limit", "sorted_ids"), [(1000, {None, 2}), (0, {None, 1, 2})])
+def test_only_repeated_ids_are_sorted_unless_they_are_many(spark, monkeypatch, limit, sorted_ids):
+    number, seen = quarantine.with_row_number, set()
+
+    def watched(rows, *arguments):
+        seen.update(row_id for (row_id,) in rows_of(rows, "id"))
+        return number(rows, *arguments)
+
+    monkeypatch.setattr(quarantine, "with_row_number", watched)
+    old, new = at("2025-01-01"), at("2025-01-02")
+    expected = [(None, old, 2), (None, new, 1), (1, old, 1), (2, old, 3), (2, new, 1), (2, new, 2)]
+    rows = literal_rows(spark, [row[:2] for row in expected], "id BIGINT, created_at TIMESTAMP")
+    assert rows_of(quarantine._with_version(rows, limit)) == expected
+    assert seen == sorted_ids

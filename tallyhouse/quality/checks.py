@@ -1,21 +1,21 @@
-"""Declaring data checks and running any number of them in one job.
+"""Declaring data checks and running any number of them at once.
 
-Each table is scanned once. A row emits one small record for every check that it might offend, and
-a single aggregation over the records of all tables settles every check.
+A table's checks share one scan. A row emits one small record for every check that it might offend,
+and a single aggregation over those records settles them. Only a text that repeats is read again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections import ChainMap, defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
-from tallyhouse.session import checkpointed
+from tallyhouse.session import checkpointed, side_by_side
 from tallyhouse.sources import Tables
 from tallyhouse.sources.literal import literal_rows
 
@@ -123,15 +123,20 @@ def worst_status(statuses: Iterable[str]) -> str:
 
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
-    """Run every check, whatever the others find. Only a count per check leaves the cluster."""
+    """Run every check, whatever the others find. Only a count per check leaves the cluster.
+
+    Each table gets a job of its own. In a common job Spark would deal out the tasks by shuffled
+    bytes, and leave a table of many narrow rows to one or two of them.
+    """
     if not checks:
         return []
-    per_check = _offences(tables, checks, name_rows=False).groupBy("check_id")
-    failures = {
-        check_id: offenders if checks[check_id].repeats else rows
-        for check_id, offenders, rows in per_check.agg(F.count("*"), F.sum("row_count")).collect()
-    }
-    return [CheckResult(check, failures.get(check_id, 0)) for check_id, check in enumerate(checks)]
+    frames = {name: tables[name] for name in dict.fromkeys(check.table for check in checks)}
+
+    def run(name: str) -> dict[Check, int]:
+        return _failures(frames[name], [check for check in checks if check.table == name])
+
+    failures = ChainMap(*side_by_side(frames[checks[0].table].sparkSession, run, frames))
+    return [CheckResult(check, failures[check]) for check in checks]
 
 
 def graded(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> CheckReport:
@@ -155,12 +160,39 @@ def violations(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     return labelled.select(*CHECK_LABELS, "offender", "row_count")
 
 
-def _offences(tables: Tables, checks: Sequence[Check], name_rows: bool) -> DataFrame:
+def _failures(table: DataFrame, checks: Sequence[Check]) -> dict[Check, int]:
+    """The failures of each check on one table.
+
+    Texts whose hashes all differ are unique. Only where hashes repeat are the texts themselves
+    counted, so the result is exact.
+    """
+
+    def counted(own: Sequence[Check], hashed: Collection[Check] = ()) -> dict[Check, int]:
+        offences = _offences({own[0].table: table}, own, name_rows=False, hashed=hashed)
+        totals = offences.groupBy("check_id").agg(F.count("*"), F.sum("row_count"))
+        return dict.fromkeys(own, 0) | {
+            own[check_id]: offenders if own[check_id].repeats else rows
+            for check_id, offenders, rows in totals.collect()
+        }
+
+    texts = {name for name, data_type in table.dtypes if data_type == "string"}
+    hashed = [check for check in checks if check.column in texts and (check.repeats or 0) > 1]
+    failures = counted(checks, hashed)
+    if in_doubt := [check for check in hashed if failures[check]]:
+        failures |= counted(in_doubt)
+    return failures
+
+
+def _offences(
+    tables: Tables, checks: Sequence[Check], name_rows: bool, hashed: Collection[Check] = ()
+) -> DataFrame:
     """Rows per check and offender. Unless ``name_rows``, a check on single rows has just one."""
     by_table = defaultdict(dict)
     for check_id, check in enumerate(checks):
         by_table[check.table][check_id] = check
-    suspects = union_all(_suspects(tables[name], own, name_rows) for name, own in by_table.items())
+    suspects = union_all(
+        _suspects(tables[name], own, name_rows, hashed) for name, own in by_table.items()
+    )
     rows_needed = F.lit([check.repeats or 1 for check in checks])
     return (
         suspects.groupBy("check_id", "number", "text")
@@ -170,7 +202,9 @@ def _offences(tables: Tables, checks: Sequence[Check], name_rows: bool) -> DataF
     )
 
 
-def _suspects(table: DataFrame, checks: dict[int, Check], name_rows: bool) -> DataFrame:
+def _suspects(
+    table: DataFrame, checks: dict[int, Check], name_rows: bool, hashed: Collection[Check]
+) -> DataFrame:
     """A record for each row and check that it may offend. Ids stay numbers, which group faster."""
     types = dict(table.dtypes)
     fields = []
@@ -179,6 +213,8 @@ def _suspects(table: DataFrame, checks: dict[int, Check], name_rows: bool) -> Da
         number, text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
         if types.get(offender) == "bigint":
             number = F.col(offender)
+        elif check in hashed:
+            number = F.xxhash64(offender)
         elif offender:
             text = F.col(offender).cast("string")
         fields += [F.when(check.suspect(F.col(check.column)), check_id), number, text]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plain_sql import with_inputs
 from tallyhouse.plans.catalog import MODELS
 from tallyhouse.plans.warehouse import LiveModels, Warehouse
+from tallyhouse.quality import checks as checks_module
 from tallyhouse.quality import queries, suites
 from tallyhouse.quality.business_rules import broken_rules
 from tallyhouse.quality.checks import (
@@ -86,6 +87,26 @@ def test_a_report_has_the_worst_status(spark, flawed, first, status):
     assert CheckReport.of_results(spark, results).status == status
 
 
+def test_tables_are_checked_apart_and_unique_texts_as_numbers(spark, monkeypatch):
+    union_all, jobs = checks_module.union_all, []
+
+    def watched(frames):
+        jobs.append(records := union_all(frames))
+        return records
+
+    monkeypatch.setattr(checks_module, "union_all", watched)
+    keys = spark.range(50).select(F.md5(F.hex("id")).alias("key"))
+    results = run_checks({"a": keys, "b": keys}, [unique("a", "key"), unique("b", "key")])
+    assert [result.failures for result in results] == [0, 0]
+    assert [rows_of(job.agg(F.count("number"), F.count("text"))) for job in jobs] == [[(50, 0)]] * 2
+
+
+def test_texts_that_share_a_hash_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda name: F.length(name).cast("long"))
+    texts = literal_rows(spark, [("a",), ("b",), ("cc",), ("cc",)], "key STRING")
+    assert run_checks({"t": texts}, [unique("t", "key")])[0].failures == 1
+
+
 def test_violations_name_values_or_row_ids(flawed):
     found = violations(flawed, FLAWED_CHECKS[:5])
     assert rows_of(found, "check_name", "column_name", "offender", "row_count") == [

@@ -7,8 +7,26 @@ from tallyhouse.functions import ColumnOrName, as_column
 
 NULL_PART = "<null>"
 
+# The columns from which each key of the facts and their dimensions is made.
+KEY_PARTS = {
+    "user_sk": ("user_id",),
+    "product_sk": ("product_id",),
+    "order_sk": ("order_id",),
+    "order_item_sk": ("order_item_id",),
+    "session_sk": ("session_id", "user_id"),
+}
+
 
 def surrogate_key(*parts: ColumnOrName) -> Column:
     """The hex MD5 of the parts' texts joined by dashes, so the same in every run."""
     texts = [F.coalesce(as_column(part).cast("string"), F.lit(NULL_PART)) for part in parts]
     return F.md5(F.concat_ws("-", *texts))
+
+
+def named_key(name: str, where: Column | None = None) -> Column:
+    """One of the keys in ``KEY_PARTS``, under its name; null in rows that fail ``where``.
+
+    A key is long and does not compress, so it is best made after the last shuffle of its rows.
+    """
+    key = surrogate_key(*KEY_PARTS[name])
+    return (key if where is None else F.when(where, key)).alias(name)

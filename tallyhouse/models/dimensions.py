@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import band
 from tallyhouse.functions.dates import calendar_days, utc_date, utc_month
-from tallyhouse.functions.keys import surrogate_key
+from tallyhouse.functions.keys import named_key, surrogate_key
 from tallyhouse.functions.money import exact_sum, money_as_doubles
 from tallyhouse.models.silver import COMPLETE
 from tallyhouse.models.snapshots import PRODUCT_TRACKING
@@ -51,7 +51,7 @@ def dim_users(
     )
     floors = {"high_value": settings.high_value_revenue, "standard": settings.standard_revenue}
     return users.select(
-        surrogate_key("user_id").alias("user_sk"),
+        named_key("user_sk"),
         "user_id",
         "email",
         "first_name",
@@ -99,7 +99,7 @@ def dim_products(snap_products: DataFrame, slv_order_items: DataFrame) -> DataFr
     )
     products = open_versions(snap_products).join(sales, "product_id", "left")
     return products.fillna(0, list(measures)).select(
-        surrogate_key("product_id").alias("product_sk"),
+        named_key("product_sk"),
         "product_id",
         *PRODUCT_TRACKING.attributes,
         *measures,

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date, whole_seconds
-from tallyhouse.functions.keys import surrogate_key
+from tallyhouse.functions.keys import named_key
 from tallyhouse.functions.money import exact_total, money_as_doubles
+from tallyhouse.models.silver import line_margins
 from tallyhouse.operators.joins import lookup, with_keys_of
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.settings import Settings
@@ -41,12 +42,12 @@ def fct_orders(
     context = ("is_subscriber", "customer_segment", "cohort_month")
 
     orders = slv_orders.join(money_as_doubles(totals), "order_id", "left").fillna(0, measures)
-    users = dim_users.select("user_id", "user_sk", *context)
+    users = dim_users.select("user_id", _has("user_sk"), *context)
     return lookup(orders, users, "user_id", spread_by="order_id").select(
-        surrogate_key("order_id").alias("order_sk"),
+        named_key("order_sk"),
         "order_id",
         "user_id",
-        "user_sk",
+        named_key("user_sk", F.col("_has_user_sk")),
         "status",
         "is_completed",
         "is_refunded",
@@ -77,19 +78,20 @@ def fct_order_items(
     slv_order_items: DataFrame, dim_users: DataFrame, dim_products: DataFrame
 ) -> DataFrame:
     """The latest version of each order line, with its dimension keys."""
-    users = dim_users.select("user_id", "user_sk", "customer_segment", "cohort_month")
-    products = dim_products.select("product_id", "product_sk")
-
-    lines = latest_per_key(slv_order_items, ["order_item_id"], LINE_VERSION_ORDER)
-    lines = lookup(lines, users, "user_id", spread_by="order_item_id")
-    return lookup(lines, products, "product_id", spread_by="order_item_id").select(
-        surrogate_key("order_item_id").alias("order_item_sk"),
+    users = dim_users.select("user_id", _has("user_sk"), "customer_segment", "cohort_month")
+    products = dim_products.select("product_id", _has("product_sk"))
+
+    # Silver leaves a product's lines together, so at this point its text costs little to shuffle.
+    lines = lookup(slv_order_items, products, "product_id", spread_by="order_item_id")
+    lines = latest_per_key(lines, ["order_item_id"], LINE_VERSION_ORDER)
+    return lookup(lines, users, "user_id", spread_by="order_item_id").select(
+        named_key("order_item_sk"),
         "order_item_id",
         "order_id",
         "user_id",
-        "user_sk",
+        named_key("user_sk", F.col("_has_user_sk")),
         "product_id",
-        "product_sk",
+        named_key("product_sk", F.col("_has_product_sk")),
         "product_name",
         "category",
         "brand",
@@ -99,8 +101,7 @@ def fct_order_items(
         "sale_price",
         "retail_price",
         "unit_cost",
-        "gross_margin",
-        "gross_margin_pct",
+        *line_margins(F.col("unit_cost")),
         "created_at",
         F.col("created_date").alias("order_date"),
         "customer_segment",
@@ -178,6 +179,11 @@ def recent_sessions(parts: DataFrame, dim_users: DataFrame, settings: Settings)
     return sessions_of_parts(with_keys_of(parts, touched, *SESSION_KEY), dim_users)
 
 
+def _has(key: str) -> Column:
+    """Stands for a dimension's key in a join, after which ``named_key`` makes it from the id."""
+    return F.isnotnull(key).alias(f"_has_{key}")
+
+
 def _sessions(
     rows: DataFrame, measures: list[Column], time: str, dim_users: DataFrame
 ) -> DataFrame:
@@ -188,11 +194,11 @@ def _sessions(
     sessions = rows.groupBy(*SESSION_KEY).agg(*measures, *context)
 
     user_context = ("customer_segment", "is_subscriber", "cohort_month")
-    users = dim_users.select("user_id", "user_sk", *user_context)
-    return lookup(with_session_outcome(sessions), users, "user_id", spread_by="session_id").select(
-        surrogate_key(*SESSION_KEY).alias("session_sk"),
+    users = dim_users.select("user_id", _has("user_sk"), *user_context)
+    return with_session_outcome(lookup(sessions, users, "user_id", spread_by="session_id")).select(
+        named_key("session_sk"),
         *SESSION_KEY,
-        "user_sk",
+        named_key("user_sk", F.col("_has_user_sk")),
         "session_start",
         "session_end",
         "session_date",

@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.audit import AUDIT_COLUMNS
@@ -93,6 +93,12 @@ def prunable_order_items(
     return _costed_lines(brz_order_items, brz_products, brz_inventory_items, lookup)
 
 
+def line_margins(unit_cost: Column) -> list[Column]:
+    """What a line earns over its cost, as an amount and as a share of its price."""
+    margin = F.col("sale_price") - unit_cost
+    return [margin.alias("gross_margin"), ratio(margin, "sale_price").alias("gross_margin_pct")]
+
+
 def _costed_lines(
     brz_order_items: DataFrame,
     brz_products: DataFrame,
@@ -109,13 +115,11 @@ def _costed_lines(
     lines = join(lines, catalog, "product_id", spread_by="order_item_id")
 
     unit_cost = F.coalesce("paid_cost", "list_cost")
-    margin = F.col("sale_price") - unit_cost
     return lines.select(
         *brz_order_items.drop(*AUDIT_COLUMNS).columns,
         *product_columns,
         unit_cost.alias("unit_cost"),
-        margin.alias("gross_margin"),
-        ratio(margin, "sale_price").alias("gross_margin_pct"),
+        *line_margins(unit_cost),
         "is_returned",
         *AUDIT_COLUMNS,
     )

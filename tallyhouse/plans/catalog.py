@@ -146,19 +146,21 @@ _IN_BUILD_ORDER = (
     Model(
         facts.fct_orders,
         GOLD,
-        Layout("order_date", ("user_sk", "billing_month")),
+        Layout("order_date", ("user_sk", "billing_month"), ("order_sk", "user_sk")),
         MergeRecent(facts.recent_orders, ("order_id",)),
     ),
     Model(
         facts.fct_order_items,
         GOLD,
-        Layout("order_date", ("product_id", "category")),
+        Layout(
+            "order_date", ("product_id", "category"), ("order_item_sk", "user_sk", "product_sk")
+        ),
         MergeRecent(facts.recent_order_items, ("order_item_id",)),
     ),
     Model(
         facts.fct_user_sessions,
         GOLD,
-        Layout("session_date", ("user_id", "acquisition_channel")),
+        Layout("session_date", ("user_id", "acquisition_channel"), ("session_sk", "user_sk")),
         MergeSessions(),
     ),
     Model(revenue_reports.rpt_mrr, GOLD, Layout("revenue_month")),

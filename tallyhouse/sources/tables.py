@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.keys import KEY_PARTS, named_key
 from tallyhouse.operators.joins import broadcast_if_small, null_safe_join, with_keys_of
 from tallyhouse.operators.running import with_row_number
 from tallyhouse.session import checkpointed
@@ -64,10 +65,12 @@ class Layout:
     Attributes:
         partition_by: A date column; each value gets a folder. Partial writes need one.
         cluster_by: The order of the rows, which lets filters skip files and Parquet pages.
+        keys: Columns that hold their ``named_key`` or null. They are made anew after the shuffle.
     """
 
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    keys: tuple[str, ...] = ()
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of well-sized files: small days share a task and a busy day is split by range.
@@ -76,12 +79,27 @@ class Layout:
         """
         days = [self.partition_by] if self.partition_by else []
         if self.cluster_by:
-            ranged = rows.repartitionByRange(*days, *self.cluster_by, F.xxhash64(rows.columns[0]))
-            rows = ranged.sortWithinPartitions(*days, *self.cluster_by)
+            order = [*days, *self.cluster_by]
+            rows = self._in_ranges(rows, order).sortWithinPartitions(*order)
         elif days:
             rows = rows.hint("rebalance", *days)
         return rows.write.partitionBy(*days).option("compression", COMPRESSION)
 
+    def _in_ranges(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Shuffle by range, with a bit in place of each key.
+
+        As every column is named anew afterwards, Spark also keeps constant ones out of the shuffle.
+        """
+        columns, held = {name: F.col(name).alias(name) for name in rows.columns}, F.lit(0)
+        for bit, name in enumerate(self.keys):
+            held += F.shiftleft(F.isnotnull(name).cast("int"), bit)
+            columns[name] = named_key(name, F.bit_get("_held_keys", F.lit(bit)) == 1)
+        first = rows.columns[0]
+        spread = F.xxhash64(*(KEY_PARTS[first] if first in self.keys else [first]))
+        narrow = rows.withColumn("_held_keys", held).drop(*self.keys)
+        ranged = narrow.repartitionByRange(*(columns[name] for name in order), spread)
+        return ranged.select(*columns.values())
+
 
 class Table:
     """One table folder and the ways to write to it."""

@@ -11,6 +11,7 @@ from tallyhouse.models.revenue_reports import monthly_revenue
 from tallyhouse.operators import joins
 from tallyhouse.operators.joins import lookup, within_range_of
 from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.plans.catalog import MODELS
 from tallyhouse.plans.warehouse import LiveModels
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 from tests.comparing import plan_of, rows_of
@@ -73,6 +74,17 @@ def test_untouched_sessions_never_reach_the_final_aggregate(models, monkeypatch)
     assert keys[0] == keys[1] < keys[2]
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize(
+    "name", ["brz_events", "fct_orders", "fct_order_items", "fct_user_sessions"]
+)
+def test_surrogate_keys_and_run_stamps_are_never_shuffled(models, capsys, name):
+    MODELS[name].layout.writer(models[name])._df.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled
+    assert not re.findall(r"\b([a-z]\w*_sk|_run_id)#", " ".join(shuffled))
+
+
 def test_a_batchs_id_range_reaches_the_scan(spark, models, conf):
     conf("spark.sql.maxMetadataStringLength", "500")
     plan = plan_of(within_range_of(models["order_items"], spark.range(40, 43), "id"))

@@ -29,6 +29,9 @@ def product_sales(fct_order_items: DataFrame) -> DataFrame:
 
     Lines keep the product text they were stored with, so a product that was renamed between
     incremental runs has several. The report gives that of its latest line.
+
+    Orders and buyers are counted apart, from the ids alone. In one aggregation with the rest,
+    every line would be sorted three times over and shuffled with room for all texts and totals.
     """
     sales = sales_measures()
     measures = {
@@ -41,14 +44,17 @@ def product_sales(fct_order_items: DataFrame) -> DataFrame:
     }
     texts = ("product_name", "category", "brand", "department")
     latest = F.max(F.struct("created_at", "order_item_id", *texts))
-    return (
-        fct_order_items.where(F.col("status") == COMPLETE)
-        .groupBy("product_id")
-        .agg(
-            *[latest[name].alias(name) for name in texts],
-            *[measure.alias(name) for name, measure in measures.items()],
-        )
+    distinct = ("total_orders", "unique_buyers")
+    by_product = fct_order_items.where(F.col("status") == COMPLETE).groupBy("product_id")
+    counts = by_product.agg(*[measures[name].alias(name) for name in distinct])
+    totals = by_product.agg(
+        *[latest[name].alias(name) for name in texts],
+        *[measure.alias(name) for name, measure in measures.items() if name not in distinct],
     )
+    # Lines without a product are a row of the report too, so their key must match itself.
+    key = F.coalesce(F.col("product_id").cast("string"), F.lit("")).alias("_product")
+    report = lookup(totals.select("*", key), counts.select(key, *distinct), "_product")
+    return report.select("product_id", *texts, *measures)
 
 
 def rpt_revenue_by_segment(

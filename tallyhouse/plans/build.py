@@ -18,6 +18,7 @@ from tallyhouse.plans.catalog import LAYERS, MODELS, Model, raw_inputs, select_m
 from tallyhouse.plans.warehouse import Source, Warehouse
 from tallyhouse.quality.checks import CheckReport, CheckResult, run_checks
 from tallyhouse.quality.suites import checks_on
+from tallyhouse.session import build_defaults
 from tallyhouse.settings import Settings
 from tallyhouse.sources.tables import Layout, MissingTableError, Table
 
@@ -111,7 +112,7 @@ def check_models(warehouse: Warehouse, models: Sequence[Model]) -> CheckReport:
         own = [c for c in checks if c.table == table and settled_by.get(c, c) is c]
         return run_checks(warehouse.lean, own)
 
-    with ThreadPoolExecutor() as pool:
+    with build_defaults(warehouse.spark), ThreadPoolExecutor() as pool:
         jobs = [pool.submit(inheritable_thread_target(warehouse.spark)(run), t) for t in tables]
     failures = {result.check: result.failures for job in jobs for result in job.result()}
     results = [CheckResult(check, failures[settled_by.get(check, check)]) for check in checks]
@@ -126,7 +127,7 @@ def publisher(
     selected = {model.name for model in models}
     readers = Counter(name for model in models for name in model.inputs)
     worth_sharing = [view for view in MODELS.values() if view.is_costly and readers[view.name] > 1]
-    with ExitStack() as shared_views:
+    with build_defaults(warehouse.spark), ExitStack() as shared_views:
         for view in worth_sharing:
             if selected.isdisjoint({view.name, *view.prerequisites}):
                 shared_views.enter_context(warehouse.computed_once(view.name))

@@ -6,8 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,12 @@ SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
+# Applied only while a warehouse is built, which scans its tables of many days dozens of times.
+BUILD_DEFAULTS = {
+    # By default each day's file counts as 4 MB more than it is, which leaves tasks nearly empty.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 # Chosen only for a session that the library starts itself.
 START_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -66,6 +73,19 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def build_defaults(spark: SparkSession) -> Iterator[None]:
+    """Within the block, also fill in the defaults of a build."""
+    unset = [key for key in BUILD_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, BUILD_DEFAULTS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -13,7 +13,13 @@ from tallyhouse.functions.audit import AUDIT_COLUMNS
 from tallyhouse.plain_sql import standalone
 from tallyhouse.plans.audit import missed_rows, model_sizes
 from tallyhouse.plans.backfill import backfill_days
-from tallyhouse.plans.build import build_warehouse, check_results, for_each_model, publish_models
+from tallyhouse.plans.build import (
+    build_warehouse,
+    check_results,
+    for_each_model,
+    publish_models,
+    publisher,
+)
 from tallyhouse.plans.catalog import MODELS, select_models
 from tallyhouse.plans.increments import MergeSessions
 from tallyhouse.plans.trial import trial_build
@@ -234,6 +240,23 @@ def test_the_shared_copy_of_the_lines_has_no_column_that_goes_unread(spark, firs
     assert unread < set(warehouse["slv_order_items"].columns)
 
 
+def test_a_build_reads_many_small_days_in_few_tasks(spark, conf, tmp_path):
+    conf("spark.sql.files.maxPartitionBytes", "16m")
+    conf("spark.sql.files.minPartitionNum", "1")
+    days, open_cost = str(tmp_path / "days"), "spark.sql.files.openCostInBytes"
+    spark.range(24).selectExpr("id", "id AS day").write.partitionBy("day").parquet(days)
+
+    def tasks_in_a_build():
+        with publisher(Warehouse(spark, tmp_path / "warehouse"), []):
+            return spark.read.parquet(days).rdd.getNumPartitions()
+
+    assert tasks_in_a_build() == 1
+    assert spark.conf.get(open_cost, None) is None
+    conf(open_cost, "8m")
+    assert tasks_in_a_build() == 12
+    assert spark.conf.get(open_cost) == "8m"
+
+
 def test_a_full_refresh_keeps_the_history(spark, copy, next_source):
     selected = ["brz_users", "snap_users"]
     build = build_warehouse(spark, next_source, copy, NEXT_DAY, selected, full_refresh=True)

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.revenue import mrr_bridge
 from tallyhouse.models import facts
 from tallyhouse.models.revenue_reports import monthly_revenue
+from tallyhouse.models.sales_reports import product_sales
 from tallyhouse.operators import joins
 from tallyhouse.operators.joins import lookup, within_range_of
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.plans.catalog import MODELS
 from tallyhouse.plans.warehouse import LiveModels
+from tallyhouse.session import checkpointed
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 from tests.comparing import plan_of, rows_of
 
@@ -85,6 +87,15 @@ def test_surrogate_keys_and_run_stamps_are_never_shuffled(models, capsys, name):
     assert not re.findall(r"\b([a-z]\w*_sk|_run_id)#", " ".join(shuffled))
 
 
+def test_a_products_orders_and_buyers_are_counted_from_ids_alone(models, capsys):
+    report = product_sales(checkpointed(models["fct_order_items"]))
+    report.explain("formatted")
+    (copied,) = re.findall(r"\) Expand\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert set(re.findall(r"(\w+)#", copied)) == {"product_id", "order_id", "user_id"}
+    assert "Join" not in plan_of(report.select("category", "total_revenue"))
+    assert report.where("product_id IS NULL AND total_orders > 0").count() == 1
+
+
 def test_a_batchs_id_range_reaches_the_scan(spark, models, conf):
     conf("spark.sql.maxMetadataStringLength", "500")
     plan = plan_of(within_range_of(models["order_items"], spark.range(40, 43), "id"))

@@ -87,25 +87,25 @@ _IN_BUILD_ORDER = (
     Model(
         bronze.brz_orders,
         BRONZE,
-        Layout("created_date", ("user_id", "status")),
+        Layout("created_date", ("user_id", "status"), counts_days=True),
         ReloadRecentDays(),
     ),
     Model(
         bronze.brz_order_items,
         BRONZE,
-        Layout("created_date", ("order_id", "user_id", "status")),
+        Layout("created_date", ("order_id", "user_id", "status"), counts_days=True),
         ReloadRecentDays(),
     ),
     Model(
         bronze.brz_inventory_items,
         BRONZE,
-        Layout("created_date", ("product_id", "product_category")),
+        Layout("created_date", ("product_id", "product_category"), counts_days=True),
         ReloadRecentDays(),
     ),
     Model(
         bronze.brz_events,
         BRONZE,
-        Layout("event_date", ("user_id", "event_type", "session_id")),
+        Layout("event_date", ("user_id", "event_type", "session_id"), counts_days=True),
         ReloadRecentDays(),
     ),
     Model(bronze.brz_users, BRONZE, Layout(cluster_by=("country", "traffic_source"))),

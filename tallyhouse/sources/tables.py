@@ -14,6 +14,7 @@ Nothing is deleted; ``Table.superseded`` lists what may go. A table has one writ
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Collection, Iterator, Sequence
@@ -36,6 +37,10 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Unlike the default codec, this one also shrinks hexadecimal keys and ids.
 COMPRESSION = "zstd"
 
+# Where days are written whole: the rows that a task aims for, and the most that one day may have.
+ROWS_PER_TASK = 250_000
+WHOLE_DAY_ROWS = 1_000_000
+
 _SCHEMA_FILE = "_schema.json"
 _VERSION = re.compile(r"v\d{6}")
 
@@ -66,11 +71,14 @@ class Layout:
         partition_by: A date column; each value gets a folder. Partial writes need one.
         cluster_by: The order of the rows, which lets filters skip files and Parquet pages.
         keys: Columns that hold their ``named_key`` or null. They are made anew after the shuffle.
+        counts_days: For rows whose day is cheap to read by itself. The days are counted first, and
+            unless one is too busy they are written whole, which saves a pass over all columns.
     """
 
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     keys: tuple[str, ...] = ()
+    counts_days: bool = False
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of well-sized files: small days share a task and a busy day is split by range.
@@ -80,13 +88,13 @@ class Layout:
         days = [self.partition_by] if self.partition_by else []
         if self.cluster_by:
             order = [*days, *self.cluster_by]
-            rows = self._in_ranges(rows, order).sortWithinPartitions(*order)
+            rows = self._shuffled(rows, order).sortWithinPartitions(*order)
         elif days:
             rows = rows.hint("rebalance", *days)
         return rows.write.partitionBy(*days).option("compression", COMPRESSION)
 
-    def _in_ranges(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Shuffle by range, with a bit in place of each key.
+    def _shuffled(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Shuffle by day or by range, with a bit in place of each key.
 
         As every column is named anew afterwards, Spark also keeps constant ones out of the shuffle.
         """
@@ -97,8 +105,20 @@ class Layout:
         first = rows.columns[0]
         spread = F.xxhash64(*(KEY_PARTS[first] if first in self.keys else [first]))
         narrow = rows.withColumn("_held_keys", held).drop(*self.keys)
-        ranged = narrow.repartitionByRange(*(columns[name] for name in order), spread)
-        return ranged.select(*columns.values())
+        if self.counts_days and (tasks := self._tasks_for_whole_days(rows)):
+            dealt = narrow.repartitionById(tasks, F.pmod(F.unix_date(self.partition_by), tasks))
+        else:
+            dealt = narrow.repartitionByRange(*(columns[name] for name in order), spread)
+        return dealt.select(*columns.values())
+
+    def _tasks_for_whole_days(self, rows: DataFrame) -> int | None:
+        """How many tasks should take the days in turn; ``None`` if a day has to be split."""
+        sizes = rows.groupBy(self.partition_by).count()
+        days, total, busiest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+        if not days or busiest > WHOLE_DAY_ROWS:
+            return None
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return min(days, max(cores, math.ceil(total / ROWS_PER_TASK)))
 
 
 class Table:

@@ -12,7 +12,7 @@ from tallyhouse.models.sales_reports import product_sales
 from tallyhouse.operators import joins
 from tallyhouse.operators.joins import lookup, within_range_of
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.plans.catalog import MODELS
+from tallyhouse.plans.catalog import DAILY_BRONZE, MODELS
 from tallyhouse.plans.warehouse import LiveModels
 from tallyhouse.session import checkpointed
 from tallyhouse.sources.schemas import RAW_SCHEMAS
@@ -87,6 +87,13 @@ def test_surrogate_keys_and_run_stamps_are_never_shuffled(models, capsys, name):
     assert not re.findall(r"\b([a-z]\w*_sk|_run_id)#", " ".join(shuffled))
 
 
+@pytest.mark.parametrize("name", [model.name for model in DAILY_BRONZE])
+def test_daily_bronze_is_written_without_a_pass_to_sample_ranges(models, name):
+    plan = plan_of(MODELS[name].layout.writer(models[name])._df)
+    assert plan.count("Exchange") == 1
+    assert "rangepartitioning" not in plan
+
+
 def test_a_products_orders_and_buyers_are_counted_from_ids_alone(models, capsys):
     report = product_sales(checkpointed(models["fct_order_items"]))
     report.explain("formatted")

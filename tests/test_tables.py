@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.audit import file_skipping
+from tallyhouse.sources import tables
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.tables import Layout, MissingTableError, SchemaDriftError, Table
@@ -84,6 +85,31 @@ def test_a_busy_day_is_split_into_files_with_separate_ranges(spark, table, conf,
     assert all(one[1] <= other[0] for one, other in pairwise(ranges))
 
 
+def test_counted_days_are_written_whole_and_sorted(spark, tmp_path):
+    table = Table(spark, tmp_path / "table", Layout("day", ("value",), counts_days=True))
+    days = [MON, TUE, date(1969, 12, 30), None]
+    rows = [(n, days[n % 4], f"{99 - n}") for n in range(40)]
+    table.replace(batch(table, rows))
+    assert rows_of(table.read()) == rows
+    columns = [pq.ParquetFile(file).read()["value"].to_pylist() for file in files_of(table)]
+    assert [len(values) for values in columns] == [10] * 4
+    assert all(values == sorted(values) for values in columns)
+    table.replace(batch(table, []))
+    assert table.read().isEmpty()
+
+
+def test_a_counted_day_that_is_too_busy_is_still_split(spark, tmp_path, conf, monkeypatch):
+    conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    monkeypatch.setattr(tables, "WHOLE_DAY_ROWS", 39_999)
+    table = Table(spark, tmp_path / "table", Layout("day", ("value",), counts_days=True))
+    value = F.md5(F.hex("id")).alias("value")
+    table.replace(spark.range(40_000, numPartitions=8).select("id", F.lit(MON).alias("day"), value))
+    ranges = value_ranges(table, MON)
+    assert len(ranges) > 4
+    assert sum(rows for _, _, rows in ranges) == 40_000
+    assert all(one[1] <= other[0] for one, other in pairwise(ranges))
+
+
 def test_compaction_fills_files_with_unbroken_stretches(table):
     for name, parity in (("even", 0), ("odd", 1), ("odd", 1)):
         table.append(batch(table, [(n, MON, f"{n:02}") for n in range(parity, 24, 2)]), name)
